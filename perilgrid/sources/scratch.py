@@ -1,0 +1,39 @@
+"""Scratch space on the storage that all executors share."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from perilgrid.session import is_local
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="perilgrid-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``, which lasts until the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_shared_folder(spark), f"perilgrid-{uuid4().hex}")
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    return system.makeQualified(folder).toString()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, and read them from there.
+
+    This cuts the lineage in a way that outlives any executor. Unlike a checkpoint, it also keeps
+    column pruning and tells Spark the true size, on which the choice to broadcast depends.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
