@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perilgrid.functions.numbers import or_zero
 from perilgrid.functions.severity import PLAUSIBLE_MAGNITUDES
-from perilgrid.functions.sphere import EARTH_RADIUS_KM, POSITION, distance_km, position
+from perilgrid.functions.sphere import EARTH_RADIUS_KM, POSITION, distance_km
 from perilgrid.functions.times import SECOND, seconds_between, slot_of
 from perilgrid.operators.combine import join_on, look_up, union_all
 from perilgrid.operators.graphs import trace_roots
@@ -125,7 +125,7 @@ def _latest_greater(
         (other["magnitude"] > F.col("magnitude"))
         & (other["event_time"] < time)
         & (other["event_time"] >= time - F.lit(window))
-        & (distance_km(position(), other) <= radius_km)
+        & (distance_km("other") <= radius_km)
     )
     if crowded:
         pairs = _pairs_through_bands(probes, candidates, qualifies, window, radius_km)
@@ -158,7 +158,7 @@ def _pairs_through_bands(
         (F.col("greatest") > F.col("magnitude"))
         & (F.col("earliest") < time)
         & (other["event_time"] >= time - F.lit(window))
-        & (distance_km(position(), other) <= F.col("extent_km") + radius_km)
+        & (distance_km("other") <= F.col("extent_km") + radius_km)
     )
     opened = join_on(promising.where(~qualifies).select(*probes.columns, "band"), banded, keys, "inner")
     return union_all([promising, opened])

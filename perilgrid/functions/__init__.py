@@ -1 +1,5 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions, all built from Spark's own functions.
+
+Every operator on a column is a call into the JVM, and a large plan makes thousands. Columns are
+immutable and belong to no session, so builders that many plans share keep theirs with ``@cache``.
+"""

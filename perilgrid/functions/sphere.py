@@ -1,5 +1,7 @@
 """Positions and distances on the globe."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,25 +14,31 @@ LONGITUDES = (-180, 180)
 POSITION = ("latitude", "longitude")
 
 
+@cache
 def on_globe() -> Column:
     """Whether a row's position is in range. Null and NaN coordinates don't pass."""
     return F.col("latitude").between(*LATITUDES) & F.col("longitude").between(*LONGITUDES)
 
 
+@cache
 def is_located() -> Column:
     """Whether a row lies elsewhere than at (0, 0), which feeds send for an unknown position."""
     return (F.col("latitude") != 0) | (F.col("longitude") != 0)
 
 
+@cache
 def position() -> Column:
     """A row's position as one value."""
     return F.struct(*POSITION)
 
 
-def distance_km(here: Column, there: Column) -> Column:
-    """The great-circle distance between two structs that have a latitude and a longitude."""
-    north = F.sin(F.radians(there["latitude"] - here["latitude"]) / 2)
-    east = F.sin(F.radians(there["longitude"] - here["longitude"]) / 2)
-    narrowing = F.cos(F.radians(here["latitude"])) * F.cos(F.radians(there["latitude"]))
+@cache
+def distance_km(other: str) -> Column:
+    """The great-circle distance from a row's position to the one in its struct column ``other``."""
+    latitude, longitude = map(F.col, POSITION)
+    other_latitude, other_longitude = (F.col(f"{other}.{name}") for name in POSITION)
+    north = F.sin(F.radians(other_latitude - latitude) / 2)
+    east = F.sin(F.radians(other_longitude - longitude) / 2)
+    narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
     haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))

@@ -6,6 +6,7 @@ avoided: nothing here depends on that setting.
 """
 
 from datetime import datetime, timedelta, timezone
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+@lru_cache
 def utc(moment: datetime | None) -> Column:
     """A time as a literal. A time without a zone is taken to be UTC."""
     if moment and moment.tzinfo:

@@ -14,7 +14,7 @@ from perilgrid.plans.bronze import all_records, record_id
 from perilgrid.plans.ingest import ingest_responses
 from perilgrid.session import side_by_side
 from perilgrid.sources.inputs import read_input
-from perilgrid.sources.responses import split_by_verdict, with_verdict
+from perilgrid.sources.responses import with_verdict
 from perilgrid.sources.schemas import RAW
 from perilgrid.sources.uploads import describe_uploads
 
@@ -56,12 +56,10 @@ def ingest_weather_responses(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def split_error_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store usable responses and error bodies in two tables, and report each one's verdict."""
-    lake = open_lake(spark, out_dir)
-    tables = (lake.table("accepted_responses"), lake.rejected)
-    parts = split_by_verdict(with_verdict(read_input(spark, data_dir, "feed_responses")))
-    side_by_side(spark, [partial(table.replace, rows) for table, rows in zip(tables, parts)])
-    return union_all(table.read() for table in tables).select(
+    """Store usable responses and each kind of error body apart, and report each one's verdict."""
+    table = open_lake(spark, out_dir).table("judged_responses", "verdict")
+    table.replace(with_verdict(read_input(spark, data_dir, "feed_responses")))
+    return table.read().select(
         "response_id", "source", "fetched_at", "verdict", F.length("payload").alias("payload_chars")
     )
 

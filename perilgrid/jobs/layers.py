@@ -13,7 +13,7 @@ from perilgrid.operators.versions import LOOKBACK, classify_updates, high_water_
 from perilgrid.plans import gold
 from perilgrid.plans.bronze import latest_versions, record_columns, typed_population
 from perilgrid.plans.ingest import responses_to_marts
-from perilgrid.plans.lake import load_bronze, merge_bronze, refresh_events, refresh_layers
+from perilgrid.plans.lake import load_bronze, merge_bronze, refresh_layers, update_silver
 from perilgrid.plans.monitoring import layer_contents
 from perilgrid.plans.publish import publish, variants_as_json
 from perilgrid.sources.scratch import materialize
@@ -111,10 +111,14 @@ def silver_hazard_events(
     as_of: datetime = AS_OF,
     cutoffs: Sequence[datetime] = (CUTOFF,),
 ) -> DataFrame:
-    """Store all feeds as one table of events, loading up to each cutoff and merging the rest."""
+    """Store all feeds as one table of events, loading up to each cutoff and merging the rest.
+
+    Bronze isn't stored here, so a record counts as changed when its winning version was loaded.
+    """
     lake = open_lake(spark, out_dir)
     for loaded_before in (*cutoffs, None):
-        refresh_events(lake, views(spark, data_dir, as_of, loaded_before).all_landed(), as_of)
+        bronze = views(spark, data_dir, as_of, loaded_before).all_bronze()
+        update_silver(lake, bronze, as_of, changed_at="_loaded_at")
     return variants_as_json(lake.events())
 
 

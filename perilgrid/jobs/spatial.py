@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.analytics import exposure
-from perilgrid.feeds import USGS
+from perilgrid.feeds import FEEDS, USGS
 from perilgrid.functions.hexgrid import COARSE, FINE
 from perilgrid.functions.sphere import POSITION, on_globe
 from perilgrid.jobs.defaults import CENSUS_YEAR, open_lake, views
 from perilgrid.operators import cells
+from perilgrid.operators.combine import union_all
+from perilgrid.operators.standard_cells import with_h3_cells
 from perilgrid.plans import enrich, population
 from perilgrid.plans.bronze import all_records
 from perilgrid.sources.inputs import read_input
@@ -23,6 +25,20 @@ def index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.select(*POSITION, FINE.id_column, COARSE.id_column, "row_count")
 
 
+def standard_hexagon_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every event its standard H3 cells, so that it joins outside data keyed by them."""
+    shown = ["hazard_id", "source", "hazard_type", "event_date", *POSITION]
+    inputs = views(spark, data_dir)
+    events = union_all(inputs.conformed(feed).select(*shown) for feed in FEEDS)
+    # Without this step Spark would plan and compile the long id expression once for every feed.
+    return with_h3_cells(materialize(events))
+
+
+def standard_hexagon_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn a population raster into people per standard H3 cell, for readers of the exports."""
+    return population.grid_pixels_on_h3(read_input(spark, data_dir, "population_pixels"))
+
+
 def expand_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the footprint of each severe earthquake cell by cell."""
     inputs = views(spark, data_dir)

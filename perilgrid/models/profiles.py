@@ -29,8 +29,8 @@ def clustered_profiles(air: DataFrame, clusters: int = 4, seed: int = 1) -> Data
     """The daily profiles with the ``cluster_id`` that k-means gives each."""
     # An infinite reading makes its quarter NaN, which stands for that quarter having it all.
     shares = (F.nanvl(name, F.lit(float(len(QUARTERS)))) for name in QUARTERS)
-    profiles = materialize(daily_profiles(air).orderBy("location_id"))
-    if profiles.isEmpty():
+    profiles = materialize(daily_profiles(air).sortWithinPartitions("location_id"))
+    if profiles.select(*QUARTERS).distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.array(*shares)))
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +21,24 @@ _STRIPS_PER_ROW = math.ceil(FINE.columns / _STRIP_CELLS)
 _UNUSED_BITS_PER_ROW = _STRIPS_PER_ROW * _STRIP_CELLS - FINE.columns
 
 
-def with_cell(rows: DataFrame, grid: Grid, name: str = "cell") -> DataFrame:
-    """Add the cell of each row's position, as a number."""
+@cache
+def _placement(grid: Grid) -> tuple[dict[str, Column], Column]:
+    """A position's fractional coordinates and the cell they give, apart so that each runs once."""
     q, r = grid.project(F.col("latitude"), F.col("longitude"))
-    cell = grid.cell(*nearest_hexagon(F.col("_q"), F.col("_r")))
-    return rows.withColumns({"_q": q, "_r": r}).withColumn(name, cell).drop("_q", "_r")
+    return {"_q": q, "_r": r}, grid.cell(*nearest_hexagon(F.col("_q"), F.col("_r")))
+
+
+def with_cell(rows: DataFrame, grid: Grid, name: str = "cell", spark_type: str = "bigint") -> DataFrame:
+    """Add the cell of each row's position, as a number unless told otherwise."""
+    coordinates, cell = _placement(grid)
+    return rows.withColumns(coordinates).withColumn(name, cell.cast(spark_type)).drop(*coordinates)
 
 
 def index_cells(rows: DataFrame, grids: Sequence[Grid] = (FINE, COARSE)) -> DataFrame:
     """Add each grid's cell id as text. Each comes from the position, not from a finer cell."""
     for grid in grids:
-        rows = with_cell(rows, grid, grid.id_column)
-    names = [grid.id_column for grid in grids]
-    return rows.withColumns({name: F.col(name).cast("string") for name in names})
+        rows = with_cell(rows, grid, grid.id_column, "string")
+    return rows
 
 
 def with_disk(events: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFrame:

@@ -20,7 +20,7 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     of a hot key then meet in one task. Null-safe equality gives that side a shuffle of its own.
     """
     aliases = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

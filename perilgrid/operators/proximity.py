@@ -86,7 +86,7 @@ def within_distance(
     keys = ["tile", *also_on]
     placed = with_tile(others, tile_km).select(*keys, F.struct(*others.columns).alias("other"))
     pairs = join_on(tiles_in_reach(points, radius_km, tile_km), placed, keys, "inner")
-    measured = pairs.withColumn("distance_km", distance_km(position(), F.col("other")))
+    measured = pairs.withColumn("distance_km", distance_km("other"))
     return measured.where(F.col("distance_km") <= radius_km)
 
 
@@ -112,7 +112,7 @@ def nearest_within(points: DataFrame, sites: DataFrame, site_id: str, radius_km:
     )
     nearest = (
         join_on(spots, shortlist, ["patch"], "inner")
-        .withColumn("distance_km", distance_km(position(), F.col("other")))
+        .withColumn("distance_km", distance_km("other"))
         .where(F.col("distance_km") <= radius_km)
         .groupBy(*POSITION)
         .agg(F.min(F.struct("distance_km", f"other.{site_id}")).alias("best"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     Spark applies the rank limit before the shuffle too, so each task sends one row per key however
     often a record was resent, and columns that nobody asks for are never read.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, version))
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    ranked = rows.withColumn("_rank", _rank_from_newest(tuple(keys), tuple(version)))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
+@cache
+def _rank_from_newest(keys: tuple[str, ...], version: tuple[str, ...]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, version)))
 
 
 def classify_updates(

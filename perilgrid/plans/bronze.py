@@ -1,6 +1,7 @@
 """Bronze: the latest valid version of each record, still in its feed's own columns."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from perilgrid.sources.schemas import LINEAGE, LOAD_DATE, ORIGIN, POPULATION
 PerFeed = Mapping[Feed, DataFrame]
 
 
+@cache
 def is_valid(feed: Feed) -> Column:
     """Whether a landed row has an id, which may be empty, and a position on the globe."""
     return F.col(feed.id_column).isNotNull() & on_globe()
 
 
+@cache
 def record_id(feed: Feed) -> Column:
     """A row's id as text, under the name that reports across feeds use."""
     return F.col(feed.id_column).cast("string").alias("record_id")
@@ -50,13 +53,17 @@ def record_columns(feed: Feed) -> list[str]:
     return list(dict.fromkeys([*renamed, feed.day]))
 
 
-def valid_versions(feed: Feed, landed: DataFrame) -> DataFrame:
-    """Every valid landed row in bronze's columns, with NaN measures as null."""
+@cache
+def _cleaned_columns(feed: Feed) -> dict[str, Column]:
     doubles = (name for name, spark_type in feed.fields.items() if spark_type == "double")
     measures = {name: nan_to_null(F.col(name)) for name in doubles if name not in POSITION}
-    derived = {"source": F.lit(feed.name), feed.day: F.col(feed.time).cast("date")}
+    return measures | {"source": F.lit(feed.name), feed.day: F.col(feed.time).cast("date")}
+
+
+def valid_versions(feed: Feed, landed: DataFrame) -> DataFrame:
+    """Every valid landed row in bronze's columns, with NaN measures as null."""
     valid = landed.where(is_valid(feed)).drop(LOAD_DATE)
-    return valid.withColumnsRenamed(feed.renames).withColumns(measures | derived)
+    return valid.withColumnsRenamed(feed.renames).withColumns(_cleaned_columns(feed))
 
 
 def latest_versions(feed: Feed, landed: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS
 from perilgrid.functions.times import utc_now
-from perilgrid.operators.combine import join_on
 from perilgrid.plans.lake import Lake, refresh_layers
 from perilgrid.session import side_by_side
 from perilgrid.sources.responses import FLATTENERS, split_by_verdict, with_verdict
 from perilgrid.sources.schemas import ORIGIN
+from perilgrid.sources.scratch import materialize
 
 
 def ingest_responses(
@@ -43,13 +43,16 @@ def _append_records(lake: Lake, responses: DataFrame, extent: Row) -> None:
     origin = [name for name in ORIGIN if name in records.columns]
     stored = lake.raw.scan(extent.source, extent.first_date, extent.last_date)
     repeats = stored.where(F.col("response_id").between(extent.first_id, extent.last_id))
-    lake.raw.append(extent.source, join_on(records, repeats.select(*origin), origin, "left_anti"))
+    if not repeats.select(*origin).isEmpty():
+        records = records.join(repeats, origin, "left_anti")
+    lake.raw.append(extent.source, records)
 
 
 def _set_errors_aside(lake: Lake, responses: DataFrame) -> None:
     _, rejected = split_by_verdict(with_verdict(responses))
     if lake.rejected.exists():
         rejected = rejected.join(lake.rejected.read(), "response_id", "left_anti")
+    rejected = materialize(rejected)
     if not rejected.isEmpty():
         lake.rejected.append(rejected)
 

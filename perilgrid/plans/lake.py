@@ -4,7 +4,6 @@ Every step first writes its rows and only then records its progress, and every w
 without effect. A run that stops anywhere is therefore resumed by starting it again.
 """
 
-import time
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS, Feed
+from perilgrid.functions.times import utc, utc_now
 from perilgrid.operators.versions import NO_LOOKBACK, high_water_mark, rows_after_mark
 from perilgrid.plans import gold
 from perilgrid.plans.bronze import PerFeed, latest_versions, typed_population, version_columns
@@ -25,8 +25,8 @@ from perilgrid.sources.raw import RawStore
 from perilgrid.sources.schemas import LOAD_DATE
 from perilgrid.sources.table import Table
 
-# Stamped on bronze rows by the merge that wrote them, and greater for every later merge.
-MERGE_ID = "_merge_id"
+# When a bronze row was written, by which silver finds the rows it hasn't seen.
+MERGED_AT = "_merged_at"
 
 
 class Lake:
@@ -66,11 +66,19 @@ class Lake:
         marts = [self.exposure, self.summary, self.alerts]
         return [*self.bronze.values(), self.population, self.silver, *marts]
 
+    def stored_bronze(self) -> PerFeed:
+        """The rows of each bronze table that has been written."""
+        return {feed: table.read() for feed, table in self.bronze.items() if table.exists()}
+
     def events(self) -> DataFrame:
         """The stored silver rows."""
         return self.silver.read().select(*EVENTS)
 
 
+def _mark(progress: dict, name: str) -> datetime | None:
+    return datetime.fromisoformat(progress[name]) if name in progress else None
+
+
 def merge_bronze(lake: Lake, feed: Feed, landed: DataFrame, full: bool = False) -> None:
     """Merge landed rows, in any order and however often, into a feed's bronze table.
 
@@ -78,8 +86,10 @@ def merge_bronze(lake: Lake, feed: Feed, landed: DataFrame, full: bool = False)
     the rows replace the table.
     """
     table = lake.bronze[feed]
-    merge_id = max(time.time_ns(), lake.silver.progress().get(feed.name, 0) + 1)
-    rows = latest_versions(feed, landed).withColumn(MERGE_ID, F.lit(merge_id))
+    # The stamp must pass silver's mark even if this machine's clock lags behind the last one's.
+    seen_until = _mark(lake.silver.progress(), feed.name) or datetime.min
+    merged_at = max(utc_now(), seen_until + timedelta.resolution)
+    rows = latest_versions(feed, landed).withColumn(MERGED_AT, utc(merged_at))
     if full or not table.exists():
         table.replace(rows)
         return
@@ -97,36 +107,38 @@ def load_bronze(
     found. Give a ``lookback`` if several loaders can commit out of the order of their load times.
     """
     table = lake.bronze[feed]
-    loaded_until = None if full else table.progress().get("loaded_until")
-    if loaded_until:
-        mark = datetime.fromisoformat(loaded_until)
-        landed = rows_after_mark(landed, "_loaded_at", mark, lookback)
-        if LOAD_DATE in landed.columns:
-            landed = landed.where(F.col(LOAD_DATE) >= (mark - lookback).date())
+    mark = None if full else _mark(table.progress(), "loaded_until")
+    landed = rows_after_mark(landed, "_loaded_at", mark, lookback)
+    if mark and LOAD_DATE in landed.columns:
+        landed = landed.where(F.col(LOAD_DATE) >= utc(mark - lookback).cast("date"))
     newest = high_water_mark(landed, "_loaded_at")
-    if newest or not loaded_until:
+    if newest or not mark:
         merge_bronze(lake, feed, landed, full)
     if newest:
         table.save_progress(loaded_until=newest.isoformat())
 
 
-def update_silver(lake: Lake, as_of: datetime, full: bool = False) -> None:
-    """Merge the bronze rows that are new or changed since silver last took up their feed."""
-    consumed = {} if full else lake.silver.progress()
+def update_silver(
+    lake: Lake, bronze: PerFeed, as_of: datetime, full: bool = False, changed_at: str = MERGED_AT
+) -> None:
+    """Merge by hazard id the bronze rows that are new or changed since silver last saw their feed.
+
+    Each feed has its own mark on the column ``changed_at``, and a feed without one is read in full.
+    """
+    progress = {} if full else lake.silver.progress()
     changed = {
-        feed: table.read().where(F.col(MERGE_ID) > consumed.get(feed.name, 0))
-        for feed, table in lake.bronze.items()
-        if table.exists()
+        feed: rows_after_mark(rows, changed_at, _mark(progress, feed.name))
+        for feed, rows in bronze.items()
     }
     marks = side_by_side(
-        lake.spark, [partial(high_water_mark, rows, MERGE_ID) for rows in changed.values()]
+        lake.spark, [partial(high_water_mark, rows, changed_at) for rows in changed.values()]
     )
     reached = {feed: mark for feed, mark in zip(changed, marks) if mark}
     if full or not lake.silver.exists():
         lake.silver.replace(unify_events(changed, as_of))
     elif reached:
         lake.silver.merge(unify_events({feed: changed[feed] for feed in reached}, as_of), EVENT_KEY)
-    lake.silver.save_progress(**{feed.name: mark for feed, mark in reached.items()})
+    lake.silver.save_progress(**{feed.name: mark.isoformat() for feed, mark in reached.items()})
 
 
 def rebuild_gold(lake: Lake, as_of: datetime) -> None:
@@ -153,7 +165,7 @@ def refresh_events(
     """Bring the feeds' bronze tables and silver up to date with the landed rows."""
     loads = [partial(load_bronze, lake, feed, rows, full, lookback) for feed, rows in landed.items()]
     side_by_side(lake.spark, loads)
-    update_silver(lake, as_of, full)
+    update_silver(lake, lake.stored_bronze(), as_of, full)
 
 
 def refresh_layers(

@@ -7,6 +7,17 @@ from perilgrid.functions.hexgrid import FINE
 from perilgrid.functions.numbers import is_measured, nan_to_null
 from perilgrid.functions.sphere import on_globe
 from perilgrid.operators.cells import with_cell
+from perilgrid.operators.standard_cells import with_h3_cells
+
+
+def _usable(pixels: DataFrame) -> DataFrame:
+    return pixels.where(on_globe() & is_measured(F.col("population")))
+
+
+def _sum_pixels(pixels: DataFrame, cell: str) -> DataFrame:
+    return pixels.groupBy(cell, "year").agg(
+        F.sum("population").alias("population"), F.count("*").alias("pixel_count")
+    )
 
 
 def grid_pixels(pixels: DataFrame) -> DataFrame:
@@ -15,13 +26,13 @@ def grid_pixels(pixels: DataFrame) -> DataFrame:
     A pixel belongs wholly to the cell of its centre, so every year's total is conserved. Pixels
     off the globe or marked as no-data are skipped.
     """
-    usable = pixels.where(on_globe() & is_measured(F.col("population")))
-    return (
-        with_cell(usable, FINE)
-        .groupBy("cell", "year")
-        .agg(F.sum("population").alias("population"), F.count("*").alias("pixel_count"))
-        .select(F.col("cell").cast("string").alias(FINE.id_column), "year", "population", "pixel_count")
-    )
+    cells = _sum_pixels(with_cell(_usable(pixels), FINE, FINE.id_column), FINE.id_column)
+    return cells.withColumn(FINE.id_column, F.col(FINE.id_column).cast("string"))
+
+
+def grid_pixels_on_h3(pixels: DataFrame, resolution: int = 7) -> DataFrame:
+    """Like :func:`grid_pixels`, but per standard H3 cell."""
+    return _sum_pixels(with_h3_cells(_usable(pixels), [resolution]), f"h3_res{resolution}")
 
 
 def totals_by_cell(population: DataFrame, year: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from perilgrid.functions.times import at_clock, compact_text, utc
 from perilgrid.operators.cells import index_cells
 from perilgrid.operators.combine import union_all
 from perilgrid.plans.bronze import PerFeed
+from perilgrid.sources.schemas import null_column
 
 EVENTS: Schema = {
     "hazard_id": "string",
@@ -50,7 +52,7 @@ ALERT_TYPES = {
 }
 
 # The radius assumed for feeds that give no measure of extent.
-FIRE_RADIUS_KM, AIR_RADIUS_KM, NATURAL_EVENT_RADIUS_KM = 1, 10, 20
+FIRE_RADIUS_KM, AIR_RADIUS_KM, NATURAL_EVENT_RADIUS_KM = 1.0, 10.0, 20.0
 
 # The feed's own columns that its events keep, in ``extra``.
 EXTRAS = {
@@ -64,6 +66,7 @@ EXTRAS = {
 _ADDED_WHEN_UNIFIED = ("h3_index_res7", "h3_index_res5", "extra", "_dbt_updated_at")
 
 
+@cache
 def hazard_id(feed: Feed) -> Column:
     """The feed's name and a record's key joined with '_'; null if any part of the key is."""
     pieces = [F.lit(feed.name)]
@@ -73,9 +76,12 @@ def hazard_id(feed: Feed) -> Column:
     return F.concat(*pieces)
 
 
+@cache
 def fallback_key(feed: Feed) -> Column:
     """The bronze key as text for a row without a hazard id, and null for any other."""
-    incomplete = F.array_contains(F.array(*(F.col(name).isNull() for name in feed.key)), True)
+    if feed.key == (feed.id_column,):
+        return null_column(FALLBACK_KEY, "string")
+    incomplete = F.array_contains(F.array(*map(F.isnull, feed.key)), True)
     key = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in feed.key)))
     return F.when(incomplete, key).alias(FALLBACK_KEY)
 
@@ -131,7 +137,7 @@ def _natural_event() -> dict:
     return {
         "hazard_type": F.lower("category"),
         "severity_level": "medium",
-        "severity_score": 50,
+        "severity_score": 50.0,
         "place_name": F.col("title"),
         "affected_radius_km": NATURAL_EVENT_RADIUS_KM,
         "status": F.col("status"),
@@ -147,11 +153,8 @@ _RULES = {
 }
 
 
-def conform(feed: Feed, bronze: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
-    """A feed's bronze rows in the common columns, then its ``extra_`` columns, then ``carry``.
-
-    A common column for which the feed has no rule is null.
-    """
+@cache
+def _conformed_columns(feed: Feed) -> list[Column]:
     usual = {
         "hazard_id": hazard_id(feed),
         "source": feed.name,
@@ -163,12 +166,29 @@ def conform(feed: Feed, bronze: DataFrame, carry: Sequence[Column | str] = ()) -
         "_source_updated_at": F.col("_ingested_at"),
     }
     values = usual | _RULES[feed]()
-    common = (name for name in EVENTS if name not in _ADDED_WHEN_UNIFIED)
-    return bronze.select(
-        *(F.lit(values.get(name)).cast(EVENTS[name]).alias(name) for name in common),
+
+    def common(name: str) -> Column:
+        return F.lit(values[name]).alias(name) if name in values else null_column(name, EVENTS[name])
+
+    return [
+        *(common(name) for name in EVENTS if name not in _ADDED_WHEN_UNIFIED),
         *(F.col(name).alias(f"extra_{name}") for name in EXTRAS[feed]),
-        *carry,
-    )
+    ]
+
+
+@cache
+def _extra(feed: Feed) -> Column:
+    """Going through JSON leaves out null values, which ``to_variant_object`` would keep."""
+    as_json = F.to_json(F.struct(*EXTRAS[feed]), {"ignoreNullFields": "true"})
+    return F.parse_json(as_json).alias("extra")
+
+
+def conform(feed: Feed, bronze: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
+    """A feed's bronze rows in the common columns, then its ``extra_`` columns, then ``carry``.
+
+    A common column for which the feed has no rule is null.
+    """
+    return bronze.select(*_conformed_columns(feed), *carry)
 
 
 def unify_events(bronze: PerFeed, as_of: datetime) -> DataFrame:
@@ -176,12 +196,6 @@ def unify_events(bronze: PerFeed, as_of: datetime) -> DataFrame:
 
     Nothing is matched across feeds, so an earthquake that two feeds report stays two events.
     """
-
-    def events(feed: Feed, rows: DataFrame) -> DataFrame:
-        # Going through JSON leaves null values out, which ``to_variant_object`` would keep.
-        extra = F.parse_json(F.to_json(F.struct(*EXTRAS[feed]), {"ignoreNullFields": "true"}))
-        conformed = conform(feed, rows, [extra.alias("extra"), fallback_key(feed)])
-        return conformed.drop(*(f"extra_{name}" for name in EXTRAS[feed]))
-
-    unified = index_cells(union_all(events(feed, rows) for feed, rows in bronze.items()))
-    return unified.withColumn("_dbt_updated_at", utc(as_of)).select(*EVENTS, FALLBACK_KEY)
+    conformed = (conform(feed, rows, [_extra(feed), fallback_key(feed)]) for feed, rows in bronze.items())
+    unified = index_cells(union_all(conformed)).withColumn("_dbt_updated_at", utc(as_of))
+    return unified.select(*EVENTS, FALLBACK_KEY)

@@ -1,8 +1,9 @@
 """Spark settings that the jobs work best with, and running independent steps side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PREPARED: WeakSet[SparkSession] = WeakSet()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on this machine."""
@@ -29,6 +32,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings. Whatever the session's owner has set stays as it is."""
+    if spark in _PREPARED:
+        return spark
     settings = dict(DEFAULT_SETTINGS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -37,9 +42,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    _PREPARED.add(spark)
     return spark
 
 
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one on whatever master ``spark-submit`` or ``settings`` name."""
+    # Recording a call site for every column operator makes building a plan several times slower.
+    fixed = {"spark.app.name": "perilgrid", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    builder = SparkSession.builder.config(map=fixed | dict(settings or {}))
+    return apply_defaults(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps at once, so that a small feed never waits for a large one.
 

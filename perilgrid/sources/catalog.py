@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from perilgrid.feeds import Schema
 from perilgrid.sources.schemas import ddl
 
+# Appends leave Snappy data files and nothing else, not even a marker of success.
+WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # "IF NOT EXISTS" is a check followed by a create, which threads of one job must not interleave.
 _CREATING = threading.Lock()
 
@@ -32,11 +35,12 @@ def declare_table(
     table = f"{database}.{name}"
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     layout = f"PARTITIONED BY (`{partition}`)" if partition else ""
+    options = ", ".join(f"'{option}' = '{value}'" for option, value in WRITE_OPTIONS.items())
     with _CREATING:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet"
-            f" OPTIONS (compression 'snappy') {layout} LOCATION '{location}'"
+            f" OPTIONS ({options}) {layout} LOCATION '{location}'"
             f" TBLPROPERTIES ('perilgrid.folder' = '{location}')"
         )
     if spark.sql(f"SHOW TBLPROPERTIES {table} ('perilgrid.folder')").first()["value"] != path:

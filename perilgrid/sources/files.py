@@ -1,6 +1,7 @@
 """The few file system calls that the library needs, on whatever storage Spark can reach."""
 
 import json
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -8,10 +9,12 @@ from pyspark.sql import SparkSession
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+@lru_cache
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
+@lru_cache(maxsize=1024)
 def _locate(spark: SparkSession, path: str):
     location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

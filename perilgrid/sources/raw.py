@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.sources import files
-from perilgrid.sources.catalog import database_for, declare_table
+from perilgrid.sources.catalog import WRITE_OPTIONS, database_for, declare_table
 from perilgrid.sources.schemas import RAW, ddl, fit_to, no_rows
 
 RETENTION_DAYS = 90
@@ -30,16 +30,13 @@ class RawStore:
         return f"{self.root}/source={source}"
 
     def write(self, source: str, rows: DataFrame) -> None:
-        """Add files without telling the catalog. No rows means that nothing is written."""
-        if not rows.isEmpty():
-            _by_poll_date(source, rows).write.parquet(
-                self.folder(source), mode="append", partitionBy="date", compression="snappy"
-            )
+        """Add files without telling the catalog. An empty batch writes none."""
+        writer = _by_poll_date(source, rows).write.options(**WRITE_OPTIONS)
+        writer.parquet(self.folder(source), mode="append", partitionBy="date")
 
     def append(self, source: str, rows: DataFrame) -> None:
-        """Add files through the source's table. No rows means that nothing is written."""
-        if not rows.isEmpty():
-            _by_poll_date(source, rows).write.insertInto(self.table(source))
+        """Add files through the source's table. An empty batch writes none."""
+        _by_poll_date(source, rows).write.insertInto(self.table(source))
 
     def table(self, source: str) -> str:
         """The name of the source's catalog table, which is created on first use."""
@@ -49,6 +46,7 @@ class RawStore:
 
     def refresh(self, source: str) -> None:
         """Make the table show exactly the unexpired folders, with any files placed there by hand."""
+        files.make_folder(self.spark, self.folder(source))
         table = self.table(source)
         self.spark.catalog.recoverPartitions(table)
         if expired := self.expired_dates(source):

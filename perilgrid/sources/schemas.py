@@ -1,6 +1,6 @@
 """Declared schemas. Nothing that the library reads has its types guessed from the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS, POPULATION_SOURCE, WEATHER_SOURCE, Schema
@@ -94,15 +94,16 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {spark_type}" for name, spark_type in schema.items())
 
 
+def null_column(name: str, spark_type: str) -> Column:
+    """A named column of nulls of a type."""
+    return F.expr(f"CAST(NULL AS {spark_type}) AS `{name}`")
+
+
 def fit_to(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, in its order and types; those that the rows lack are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(name) if name in present else F.lit(None)).cast(spark_type).alias(name)
-            for name, spark_type in schema.items()
-        )
-    )
+    values = {name: f"`{name}`" for name in rows.columns}
+    casts = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return rows.selectExpr(*casts)
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -194,11 +194,12 @@ class Table:
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _empty(self, note: dict) -> DataFrame:
-        return self.spark.createDataFrame([], StructType.fromJson(note["schema"])).limit(0)
+        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet().limit(0)
 
     def _is_in(self, partitions: Partitions) -> Column:
         folder = F.coalesce(F.col(self.partition).cast("string"), F.lit(files.NULL_FOLDER))
-        return folder.isin([value or files.NULL_FOLDER for value in partitions])
+        listed = "/".join(value or files.NULL_FOLDER for value in partitions)
+        return F.array_contains(F.split(F.lit(listed), "/"), folder)
 
     def _note(self) -> dict:
         if not files.exists(self.spark, self.path):

@@ -16,7 +16,7 @@ from perilgrid.session import side_by_side
 from perilgrid.sources import files
 from perilgrid.sources.landing import wrap_rows
 from perilgrid.sources.schemas import LOAD_DATE, RAW, ddl
-from perilgrid.streaming.runner import MAX_BATCH_SIZE, for_each_batch, start
+from perilgrid.streaming.runner import MAX_BATCH_BYTES, for_each_batch, start
 
 
 def start_ingest(lake: Lake, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -33,11 +33,11 @@ def start_landing(lake: Lake, source: str, every: timedelta | None = None) -> St
     raw = (
         lake.spark.readStream.schema(ddl(RAW[source] | {"date": "date"}))
         .option("ignoreCorruptFiles", True)
-        .option("maxBytesPerTrigger", MAX_BATCH_SIZE)
+        .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         # A file that is copied in keeps its old modification time, and must still be picked up.
         .option("maxFileAge", "36500d")
         .parquet(folder)
-        .where(F.col("date").isNull() | (F.col("date") >= lake.raw.kept_from()))
+        .where(F.col("date").isNull() | (F.col("date") >= lake.raw.kept_from().isoformat()))
     )
     rows = wrap_rows(raw, source, from_instant(F.current_timestamp()))
     if files.exists(lake.spark, landing.backfilled):
@@ -62,7 +62,7 @@ def start_upsert(
             for feed, rows in landed.items()
         ]
         side_by_side(lake.spark, merges)
-        update_silver(lake, as_of or utc_now())
+        update_silver(lake, lake.stored_bronze(), as_of or utc_now())
 
     named = (rows.withColumn("source", F.lit(feed.name)) for feed, rows in landed.items())
     return for_each_batch(union_all(named), merge, lake.checkpoint("upsert"), every)

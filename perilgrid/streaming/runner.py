@@ -13,15 +13,15 @@ from perilgrid.functions.times import utc
 from perilgrid.session import side_by_side
 from perilgrid.sources.schemas import INPUTS, ddl
 
-# A backlog is worked off in batches of about this size.
-MAX_BATCH_SIZE = "256g"
+# A backlog is worked off in batches of about this many bytes.
+MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, max_batch_size: str | None = MAX_BATCH_SIZE
+    spark: SparkSession, folder: str, table: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files arriving in a folder, as a stream with an input table's declared schema."""
-    limit = {"maxBytesPerTrigger": max_batch_size} if max_batch_size else {}
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
     return spark.readStream.schema(ddl(INPUTS[table])).options(**limit).parquet(folder)
 
 

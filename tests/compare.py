@@ -32,6 +32,12 @@ def run_sql(connection: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
+def data_files(folder: str) -> dict[str, int]:
+    """The Parquet files under a local folder, each with the time at which it was written."""
+    found = Path(folder.removeprefix("file:")).rglob("*.parquet")
+    return {str(path): path.stat().st_mtime_ns for path in found}
+
+
 def _canonical_json(text: str | None) -> str | None:
     try:
         return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
