@@ -41,7 +41,9 @@ def _episode_spans(readings: DataFrame, gap: timedelta) -> DataFrame:
 
 def with_episode(readings: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     """Add to each severe reading the number of its ``episode`` at its station."""
-    slots = _episode_spans(readings, gap).select("location_id", "slot", F.col("stretch").alias("episode"))
+    slots = _episode_spans(readings, gap).select(
+        "location_id", "slot", F.col("stretch").alias("episode")
+    )
     slotted = readings.withColumn("slot", slot_of(F.col("reading_time"), gap))
     return look_up(slotted, slots, ["location_id", "slot"]).drop("slot")
 

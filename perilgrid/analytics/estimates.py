@@ -22,7 +22,7 @@ _TRACKED_KEYS = 10_000
 
 
 def air_quantiles(air: DataFrame) -> DataFrame:
-    """Typical and extreme bronze readings per country and pollutant; each is a value that occurs."""
+    """Typical and extreme bronze readings per country and pollutant; each really occurs."""
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return air.where(is_measured(F.col("value"))).groupBy("country", "parameter").agg(
         F.count("*").alias("readings"),
@@ -52,7 +52,11 @@ def cells_in_period(sketches: DataFrame, first: date, last: date) -> DataFrame:
 
 def cells_per_grain(sketches: DataFrame) -> DataFrame:
     """Each feed's rows and distinct cells per day, per month and overall."""
-    starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "all": F.lit(None).cast("date")}
+    starts = {
+        "day": F.col("day"),
+        "month": F.trunc("day", "month"),
+        "all": F.lit(None).cast("date"),
+    }
     periods = F.create_map(*(F.lit(part) for pair in starts.items() for part in pair))
     spread = sketches.select("*", F.explode(periods).alias("grain", "period_start"))
     return _combined(spread, "grain", "period_start")

@@ -52,7 +52,9 @@ def people_within_radius(events: DataFrame, population: DataFrame) -> DataFrame:
     inside = (
         within_distance(circles, centres, radius, tile_km, also_on=("tile_km",))
         .groupBy(*circle)
-        .agg(F.count("*").alias("cells_inside"), F.sum("other.population").alias("population_within"))
+        .agg(
+            F.count("*").alias("cells_inside"), F.sum("other.population").alias("population_within")
+        )
     )
     totals = {name: or_zero(name) for name in ("cells_inside", "population_within")}
     return look_up(events, inside, circle).withColumns(totals)
@@ -76,7 +78,9 @@ def people_counted_once(silver: DataFrame, population: DataFrame) -> DataFrame:
         join_population(covered, cells).select(*group, F.col("population").alias("people_exposed")),
     ]
     figures = ["event_count", "summed_exposure", "covered_cells", "people_exposed"]
-    return union_all(parts).groupBy(*group).agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
+    return union_all(parts).groupBy(*group).agg(
+        *(or_zero(F.sum(name)).alias(name) for name in figures)
+    )
 
 
 def country_rollup(exposure: DataFrame, cell_countries: DataFrame) -> DataFrame:

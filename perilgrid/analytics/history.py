@@ -14,7 +14,9 @@ from perilgrid.plans.bronze import valid_versions, version_columns
 def revision_history(landed: DataFrame) -> DataFrame:
     """Every timed revision of every landed earthquake, with the period in which it was current."""
     versions = valid_versions(USGS, landed).dropna(subset="updated_at")
-    revisions = latest_per_key(versions, ["event_id", "updated_at"], version_columns(USGS, landed))
+    revisions = latest_per_key(
+        versions, ["event_id", "updated_at"], version_columns(USGS, landed.columns)
+    )
     return with_neighbours(revisions, ["event_id"], "updated_at", ["magnitude"], HOUR).select(
         "event_id",
         F.col("position").cast("int").alias("version_no"),
@@ -35,7 +37,9 @@ def level_changes(landed: DataFrame) -> DataFrame:
     alert = ["event_id", "event_type"]
     colour, before = F.col("alert_level"), F.col("previous.alert_level")
     coloured = valid_versions(GDACS, landed).where(colour.isin(*ALERT_SCORES))
-    polls = latest_per_key(coloured, [*alert, "_ingested_at"], version_columns(GDACS, landed))
+    polls = latest_per_key(
+        coloured, [*alert, "_ingested_at"], version_columns(GDACS, landed.columns)
+    )
     direction = F.when(alert_score(colour) > alert_score(before), "raised").otherwise("lowered")
     return (
         with_neighbours(polls, alert, "_ingested_at", ["alert_level"], HOUR)

@@ -79,8 +79,12 @@ def incident_members(landed: PerFeed) -> DataFrame:
     roots = trace_roots(_closest_links(sightings)).select(F.col("node").alias("unit"), "root")
 
     detections = _records(FIRMS, with_cell(bronze[FIRMS], FINE), "cell", "acq_date")
-    detections = look_up(detections, patches.select("cell", "acq_date", "unit"), ["cell", "acq_date"])
-    readings = _records(OPENAQ, with_episode(severe_readings(bronze[OPENAQ])), "location_id", "episode")
+    detections = look_up(
+        detections, patches.select("cell", "acq_date", "unit"), ["cell", "acq_date"]
+    )
+    readings = _records(
+        OPENAQ, with_episode(severe_readings(bronze[OPENAQ])), "location_id", "episode"
+    )
     readings = _with_unit(materialize(readings), ["location_id", "episode"], F.min("hazard_id"))
     members = union_all(rows.select(*_MEMBER, "unit") for rows in (reports, detections, readings))
     incident_id = F.coalesce("root", "unit", "hazard_id").alias("incident_id")
@@ -141,7 +145,9 @@ def _tracks(versions: DataFrame, reports: DataFrame) -> DataFrame:
     keeps one sighting per cell and slot of time.
     """
     kind = F.col("hazard_type")
-    current = join_on(versions, reports.select("hazard_id", kind), ["hazard_id", "hazard_type"], "left_semi")
+    current = join_on(
+        versions, reports.select("hazard_id", kind), ["hazard_id", "hazard_type"], "left_semi"
+    )
     times = F.array("event_time", F.when(kind != "earthquake", F.col("_ingested_at")))
     seen = (
         with_cell(current.where(kind.isin(*TOLERANCES) & is_located()), FINE)
@@ -152,7 +158,11 @@ def _tracks(versions: DataFrame, reports: DataFrame) -> DataFrame:
     slot = F.floor(F.col("second") / _seconds()).alias("slot")
     return (
         seen.groupBy(F.col("hazard_id").alias("unit"), "source", kind, "cell", slot)
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.min(position()).alias("at"))
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.min(position()).alias("at"),
+        )
         .select("unit", "source", kind, "slot", "first", "last", "at.*")
     )
 
@@ -172,25 +182,32 @@ def _fire_sightings(patches: DataFrame) -> DataFrame:
 
 
 def _closest_links(sightings: DataFrame) -> DataFrame:
-    """Every sighted unit as a ``node``, with the unit it attaches to as its ``parent``."""
+    """Every linked unit as a ``node``, with the unit it attaches to as its ``parent``."""
     ranks = {feed.name: rank for rank, feed in enumerate(AUTHORITY)}
-    ranked = sightings.withColumn("rank", translate_label(F.col("source"), ranks)).drop("source")
     rank, slot, other = F.col("rank"), F.col("slot"), F.col("other")
-    # Naming the wanted feed in the join key keeps a feed's own records from meeting each other.
+    ranked = sightings.withColumn("rank", translate_label(F.col("source"), ranks))
+    ranked = ranked.withColumn("who", F.struct("rank", "unit")).drop("source", "unit")
+
+    # Every pair has one side in the two small feeds of reports, so only those search. Naming the
+    # other feed in the join key keeps a feed's own records from meeting each other.
     probes = (
-        ranked.where(rank > 0)
-        .withColumn("rank", F.explode(F.sequence(F.lit(0), rank - 1)))
-        .where((rank > 0) | (F.col("hazard_type") == "earthquake"))
+        ranked.where(rank.isin(ranks[GDACS.name], ranks[EONET.name]))
+        .withColumn(
+            "rank", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(ranks[FIRMS.name])), rank))
+        )
         .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
     )
-    anchors = ranked.where(rank < ranks[FIRMS.name])
     apart = F.greatest(F.col("first") - other["last"], other["first"] - F.col("last"), F.lit(0))
     mismatch = F.col("distance_km") / _kilometres() + apart / _seconds()
+    leader, follower = (pick("who", other["who"])["unit"] for pick in (F.least, F.greatest))
     closest = (
-        within_distance(probes, anchors, _kilometres(), 2 * _kilometres(), ("hazard_type", "rank", "slot"))
+        within_distance(
+            probes, ranked, _kilometres(), 4 * _kilometres(), ("hazard_type", "rank", "slot")
+        )
         .where(apart <= _seconds())
-        .groupBy("unit")
-        .agg(F.min(F.struct(mismatch, other["unit"].alias("id")))["id"].alias("parent"))
+        .groupBy(follower.alias("node"))
+        .agg(F.min(F.struct(mismatch, leader.alias("id")))["id"].alias("parent"))
+    )
+    return union_all([closest, closest.select(F.col("parent").alias("node"))]).groupBy("node").agg(
+        F.max("parent").alias("parent")
     )
-    units = sightings.select("unit").distinct()
-    return units.join(closest, "unit", "left").withColumnRenamed("unit", "node")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perilgrid.functions.numbers import or_zero
 from perilgrid.functions.severity import PLAUSIBLE_MAGNITUDES
 from perilgrid.functions.sphere import EARTH_RADIUS_KM, POSITION, distance_km
-from perilgrid.functions.times import SECOND, seconds_between, slot_of
+from perilgrid.functions.times import EPOCH, SECOND, seconds_between, slot_of, utc
 from perilgrid.operators.combine import join_on, look_up, union_all
 from perilgrid.operators.graphs import trace_roots
 from perilgrid.operators.proximity import MARGIN_KM, tiles_in_reach, with_tile, within_distance
@@ -21,7 +21,7 @@ MATCH_GAP, MATCH_KM = timedelta(seconds=60), 100.0
 AFTERSHOCK_SPAN, AFTERSHOCK_KM = timedelta(days=7), 50.0
 
 # The mean number of quakes sharing a tile and slot of time up to which they are simply compared.
-MAX_CROWDING = 200
+MAX_CROWDING = 32
 _WINDOW_GROWTH = 16
 
 _ORIGIN = ("event_time", *POSITION)
@@ -32,7 +32,9 @@ def match_alerts(
 ) -> DataFrame:
     """Each bronze earthquake alert with the bronze quake nearest in time among those in range."""
     time = F.col("event_time")
-    reports = alerts.where(F.col("event_type") == "EQ").select(F.col("event_id").alias("alert_id"), *_ORIGIN)
+    reports = alerts.where(F.col("event_type") == "EQ").select(
+        F.col("event_id").alias("alert_id"), *_ORIGIN
+    )
     slots = F.sequence(slot_of(time - F.lit(gap), 2 * gap), slot_of(time + F.lit(gap), 2 * gap))
     asked = reports.select(*_ORIGIN).distinct().withColumn("slot", F.explode(slots))
     shocks = (
@@ -81,8 +83,8 @@ def sequences(
     candidates = with_tile(distinct, radius_km)
 
     settled, orphans = [], quakes
-    for window in _search_windows(candidates, span, max_crowding):
-        found = _latest_greater(orphans, candidates, window, radius_km, crowded=bool(settled))
+    for window, crowded in _search_windows(candidates, span, max_crowding):
+        found = _latest_greater(orphans, candidates, window, radius_km, crowded)
         searched = materialize(orphans.join(found, "event_id", "left"))
         settled.append(searched.dropna(subset="parent"))
         orphans = searched.where(F.col("parent").isNull()).drop("parent")
@@ -98,17 +100,15 @@ def sequences(
     )
 
 
-def _search_windows(candidates: DataFrame, span: timedelta, max_crowding: float) -> list[timedelta]:
-    """Growing windows that end with ``span`` and start with the widest that isn't crowded."""
-
-    def crowding(window: timedelta) -> float:
-        sizes = candidates.groupBy("tile", slot_of(F.col("event_time"), window)).count()
-        return sizes.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0] or 0
-
-    windows = [span]
-    while windows[0] > _WINDOW_GROWTH * SECOND and crowding(windows[0]) > max_crowding:
-        windows.insert(0, windows[0] // (_WINDOW_GROWTH * SECOND) * SECOND)
-    return windows
+def _search_windows(
+    candidates: DataFrame, window: timedelta, max_crowding: float
+) -> list[tuple[timedelta, bool]]:
+    """Growing windows up to the given one, from the widest that isn't crowded, and which are."""
+    sizes = candidates.groupBy("tile", slot_of(F.col("event_time"), window)).count()
+    crowding = sizes.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0] or 0
+    crowded, shorter = crowding > max_crowding, window // (_WINDOW_GROWTH * SECOND) * SECOND
+    earlier = _search_windows(candidates, shorter, max_crowding) if crowded and shorter else []
+    return [*earlier, (window, crowded)]
 
 
 def _latest_greater(
@@ -146,7 +146,7 @@ def _pairs_through_bands(
     time, other = F.col("event_time"), F.col("other")
     keys = ["tile", "slot", "band"]
     banded = candidates.withColumn("band", F.floor(other["magnitude"] * 10))
-    age = F.struct(-(other["event_time"] - F.lit("1970-01-01").cast("timestamp_ntz")), other["event_id"])
+    age = F.struct(utc(EPOCH) - other["event_time"], other["event_id"])
     degrees = sum(F.max(other[name]) - F.min(other[name]) for name in POSITION)
     bands = banded.groupBy(*keys).agg(
         F.min_by(other, age).alias("other"),
@@ -160,5 +160,7 @@ def _pairs_through_bands(
         & (other["event_time"] >= time - F.lit(window))
         & (distance_km("other") <= F.col("extent_km") + radius_km)
     )
-    opened = join_on(promising.where(~qualifies).select(*probes.columns, "band"), banded, keys, "inner")
+    opened = join_on(
+        promising.where(~qualifies).select(*probes.columns, "band"), banded, keys, "inner"
+    )
     return union_all([promising, opened])

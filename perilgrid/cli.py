@@ -84,7 +84,9 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Export the stored exposure and summary marts as open Parquet data."""
     lake = _lake(spark, args)
-    publish({mart.name: mart.read() for mart in (lake.exposure, lake.summary)}, args.to, args.mirror)
+    publish(
+        {mart.name: mart.read() for mart in (lake.exposure, lake.summary)}, args.to, args.mirror
+    )
 
 
 def _alert(spark: SparkSession, args: Arguments) -> int:

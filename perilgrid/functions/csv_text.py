@@ -25,11 +25,12 @@ def csv_fields(line: Column) -> Column:
 
 def csv_record(header: Column, fields: Column) -> Column:
     """A line's fields by column name; null where the line is short. Repeated names count once."""
-    names = F.array_distinct(header)
-    values = F.transform(
-        names, lambda name: F.try_element_at(fields, F.array_position(header, name).cast("int"))
-    )
-    return F.map_from_arrays(names, values)
+
+    def is_first_of_its_name(entry: Column, index: Column) -> Column:
+        return F.array_position(header, entry["name"]) == index + 1
+
+    entries = F.zip_with(header, fields, lambda name, field: F.struct(name.alias("name"), field))
+    return F.map_from_entries(F.filter(entries, is_first_of_its_name))
 
 
 def _unquote(field: Column) -> Column:

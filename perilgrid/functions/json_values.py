@@ -1,20 +1,8 @@
-"""Typed reads from JSON held as a variant. A bad field gives null and never costs its row."""
+"""Reading from JSON held as a variant. A bad field gives null and never costs its row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from perilgrid.functions.numbers import parse_number, parse_whole_number
-from perilgrid.functions.times import parse_iso_time
-
-_PARSERS = {
-    "string": lambda text: text,
-    "double": parse_number,
-    "bigint": parse_whole_number,
-    "int": lambda text: parse_whole_number(text).try_cast("int"),
-    "timestamp_ntz": parse_iso_time,
-    "date": lambda text: parse_iso_time(text).cast("date"),
-}
-
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
@@ -51,13 +39,3 @@ def text_at(document: Column, path: str) -> Column:
 def text_or_blank_at(document: Column, path: str) -> Column:
     """The value at a path as text: empty if it is missing, but null if it is JSON null."""
     return F.when(value_at(document, path).isNull(), "").otherwise(text_at(document, path))
-
-
-def typed_at(document: Column, path: str, spark_type: str) -> Column:
-    """The value at a path as a Spark type. Numbers may come as text, and times as ISO 8601."""
-    return _PARSERS[spark_type](text_at(document, path))
-
-
-def number_at(document: Column, path: str) -> Column:
-    """The finite number, or numeric text, at a path."""
-    return typed_at(document, path, "double")

@@ -1,5 +1,5 @@
 """Ready-made jobs. Each is called as ``job(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds the input tables. Jobs that store tables take an ``out_dir`` too; without one they
-work in a scratch folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+``data_dir`` holds the input tables. Jobs that store tables take an ``out_dir`` too; without one
+they work in a scratch folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 """

@@ -74,7 +74,9 @@ def approx_air_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.air_quantiles(views(spark, data_dir).bronze(OPENAQ))
 
 
-def approx_affected_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_affected_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a daily sketch of each feed's cells; estimate them per day, month and overall."""
     table = open_lake(spark, out_dir).table("daily_cell_sketches")
     table.replace(estimates.daily_cell_sketches(all_records(views(spark, data_dir).all_landed())))
@@ -86,7 +88,9 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
     return estimates.heavy_keys(all_records(views(spark, data_dir).all_landed()), share)
 
 
-def predict_fire_confidence(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def predict_fire_confidence(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn confidence classes from detections before a cutoff, and grade all the others."""
     return confidence.graded_detections(views(spark, data_dir).bronze(FIRMS), cutoff)
 
@@ -96,7 +100,9 @@ def forecast_pm25(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF)
     return forecast.hour_ahead(views(spark, data_dir).bronze(OPENAQ), cutoff)
 
 
-def predict_reviewed_magnitude(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def predict_reviewed_magnitude(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn how reviews corrected magnitudes before a cutoff, and correct the later ones."""
     return magnitudes.corrected_magnitudes(views(spark, data_dir).landed(USGS), cutoff)
 

@@ -31,7 +31,9 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.violations(inputs.bronze(USGS), inputs.silver())
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_invalid_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the landed rows that bronze drops, whole and by source, and list their reasons."""
     table = open_lake(spark, out_dir).quarantine
     landed = views(spark, data_dir).all_landed()
@@ -58,7 +60,9 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_failures(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, window: timedelta = timedelta(days=7)
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, window: timedelta = timedelta(
+        days=7
+    )
 ) -> DataFrame:
     """List the last week's failed polls with their messages, for whoever answers the alert."""
     return monitoring.recent_failures(read_input(spark, data_dir, "poller_runs"), as_of, window)

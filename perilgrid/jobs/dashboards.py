@@ -21,14 +21,18 @@ def daily_event_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return dashboard.events_per_day(events, as_of)
 
 
-def population_exposed_total(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def population_exposed_total(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The headline number: exposure summed over the severe events of the last seven days."""
-    return dashboard.exposure_headline(views(spark, data_dir).exposure(), as_of)
+    exposure = views(spark, data_dir).exposure("event_time", "event_date")
+    return dashboard.exposure_headline(exposure, as_of)
 
 
 def top_exposed_events(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The table of the events that expose the most people."""
-    return dashboard.most_exposed(views(spark, data_dir).exposure(), count)
+    exposure = views(spark, data_dir).exposure(*dashboard.RANKING_COLUMNS)
+    return dashboard.most_exposed(exposure, count)
 
 
 def weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What jobs assume when they aren't told. No job reads the clock, so every result can be repeated."""
+"""What jobs assume unless told otherwise. No result depends on the clock."""
 
 from datetime import datetime
 

@@ -25,37 +25,51 @@ def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, source: str
     return spark.table(lake.raw.table(source)).select(*RAW[source])
 
 
-def ingest_usgs_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_usgs_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the earthquakes in saved responses to their raw table, and return that table."""
     return _ingest(spark, data_dir, out_dir, USGS.name)
 
 
-def ingest_gdacs_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_gdacs_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the disaster alerts in saved responses to their raw table, and return that table."""
     return _ingest(spark, data_dir, out_dir, GDACS.name)
 
 
-def ingest_eonet_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_eonet_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the natural events in saved responses to their raw table, and return that table."""
     return _ingest(spark, data_dir, out_dir, EONET.name)
 
 
-def ingest_firms_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_firms_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the fire detections in saved CSV responses to their raw table, and return it."""
     return _ingest(spark, data_dir, out_dir, FIRMS.name)
 
 
-def ingest_openaq_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_openaq_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the air readings in saved responses to their raw table, and return that table."""
     return _ingest(spark, data_dir, out_dir, OPENAQ.name)
 
 
-def ingest_weather_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_weather_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append an observation per answered weather request to their raw table, and return it."""
     return _ingest(spark, data_dir, out_dir, WEATHER_SOURCE)
 
 
-def split_error_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_error_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store usable responses and each kind of error body apart, and report each one's verdict."""
     table = open_lake(spark, out_dir).table("judged_responses", "verdict")
     table.replace(with_verdict(read_input(spark, data_dir, "feed_responses")))

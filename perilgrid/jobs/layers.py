@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from perilgrid.feeds import EONET, FIRMS, GDACS, OPENAQ, USGS, Feed
 from perilgrid.jobs.defaults import AS_OF, CUTOFF, CUTOFFS, open_lake, views
 from perilgrid.operators.combine import union_all
-from perilgrid.operators.versions import LOOKBACK, classify_updates, high_water_mark, rows_after_mark
+from perilgrid.operators.versions import (
+    LOOKBACK,
+    classify_updates,
+    high_water_mark,
+    rows_after_mark,
+)
 from perilgrid.plans import gold
 from perilgrid.plans.bronze import latest_versions, record_columns, typed_population
 from perilgrid.plans.ingest import responses_to_marts
@@ -134,7 +139,8 @@ def gold_event_exposure(
 def gold_daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the mart of severe events and exposure per day, type, level and country."""
     mart = open_lake(spark, out_dir).summary
-    mart.replace(gold.daily_summary(views(spark, data_dir).exposure()))
+    exposure = views(spark, data_dir).exposure(*gold.SUMMARY_GROUP, "severity_score")
+    mart.replace(gold.daily_summary(exposure))
     return mart.read().withColumn("hazard_ids", F.array_join("hazard_ids", ","))
 
 
@@ -155,7 +161,7 @@ def refresh_layers_full(
     full: bool = True,
     database: str | None = None,
 ) -> DataFrame:
-    """Rebuild all ten tables, or without ``full`` bring them up to date, and report their content."""
+    """Rebuild all ten tables, or without ``full`` update them, and report their content."""
     lake, inputs = open_lake(spark, out_dir, database), views(spark, data_dir)
     refresh_layers(lake, inputs.all_landed(), inputs.table("population_cells"), as_of, full)
     return layer_contents(lake)
@@ -181,9 +187,11 @@ def refresh_layers_incremental(
 def responses_to_gold(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Run the whole flow from saved responses to the marts, and report exposure per severe event."""
+    """Run the whole flow from saved responses to the marts, and report the exposure mart."""
     lake, inputs = open_lake(spark, out_dir), views(spark, data_dir)
-    responses_to_marts(lake, inputs.table("feed_responses"), inputs.table("population_cells"), as_of)
+    responses_to_marts(
+        lake, inputs.table("feed_responses"), inputs.table("population_cells"), as_of
+    )
     return lake.exposure.read().select(*_EXPOSURE_REPORT)
 
 
@@ -213,7 +221,9 @@ def publish_gold(
             F.col(figures[mart]).alias("people"),
         )
 
-    rows = union_all(read_back(place, mart) for place in ("published", "mirror") for mart in figures)
+    rows = union_all(
+        read_back(place, mart) for place in ("published", "mirror") for mart in figures
+    )
     return rows.groupBy("destination", "mart", "event_date").agg(
         F.count("*").alias("row_count"), F.sum("people").alias("population_exposed")
     )
@@ -253,7 +263,9 @@ def merge_with_lookback(
     mark = high_water_mark(table.read(), "_ingested_at")
     landed = views(spark, data_dir).landed(OPENAQ)
     merge_bronze(lake, OPENAQ, rows_after_mark(landed, "_ingested_at", mark, lookback))
-    return table.read().select(*OPENAQ.key, "value", "latitude", "longitude", "_ingested_at", OPENAQ.day)
+    return table.read().select(
+        *OPENAQ.key, "value", "latitude", "longitude", "_ingested_at", OPENAQ.day
+    )
 
 
 def upsert_quake_revisions(

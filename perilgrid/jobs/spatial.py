@@ -82,7 +82,8 @@ def distinct_population_exposed(spark: SparkSession, data_dir: str) -> DataFrame
 def country_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report severe events and exposure by country, hazard type and month, with subtotals."""
     inputs = views(spark, data_dir)
-    return exposure.country_rollup(inputs.exposure(), inputs.table("cell_countries"))
+    exposed = inputs.exposure("hazard_type", "event_date", "country_iso3", COARSE.id_column)
+    return exposure.country_rollup(exposed, inputs.table("cell_countries"))
 
 
 def multi_hazard_cells(spark: SparkSession, data_dir: str) -> DataFrame:

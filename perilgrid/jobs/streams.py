@@ -33,7 +33,9 @@ def _replay_feeds(
     replay(tables, "_loaded_at", CUTOFFS, f"{lake.root}/inbox", start_by_feed)
 
 
-def stream_responses_to_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_responses_to_raw(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Flatten all feeds' responses into the raw store as they arrive, and count what it holds."""
     lake, table = open_lake(spark, out_dir), "feed_responses"
     replay(
@@ -46,7 +48,9 @@ def stream_responses_to_raw(spark: SparkSession, data_dir: str, out_dir: str | N
     return monitoring.raw_contents(lake.raw)
 
 
-def stream_upsert_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_silver(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep bronze and silver current from the five feeds' streams, and return silver."""
     lake = open_lake(spark, out_dir)
     _replay_feeds(lake, data_dir, FEEDS, partial(loads.start_upsert, lake, as_of=AS_OF))
@@ -54,7 +58,9 @@ def stream_upsert_silver(spark: SparkSession, data_dir: str, out_dir: str | None
     return lake.events().drop(*details, "_dbt_updated_at")
 
 
-def stream_daily_exposure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_exposure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the daily counts and exposure of severe events live as events arrive and are revised."""
     lake, population = open_lake(spark, out_dir), read_input(spark, data_dir, "population_cells")
     start = partial(severe.start_daily_exposure, lake, population=population)
@@ -62,7 +68,9 @@ def stream_daily_exposure(spark: SparkSession, data_dir: str, out_dir: str | Non
     return severe.daily_exposure(lake).read()
 
 
-def stream_severe_notices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_severe_notices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Issue one notice when a hazard is first seen as high, and one when first seen as critical."""
     lake = open_lake(spark, out_dir)
     _replay_feeds(lake, data_dir, _MEASURED_FEEDS, partial(severe.start_notices, lake))
@@ -72,19 +80,27 @@ def stream_severe_notices(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_hourly_air(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep hourly air-quality figures per country and pollutant from overlapping polls."""
     lake = open_lake(spark, out_dir)
-    _replay_feeds(lake, data_dir, [OPENAQ], lambda rows: activity.start_hourly_air(lake, rows[OPENAQ]))
+    _replay_feeds(
+        lake, data_dir, [OPENAQ], lambda rows: activity.start_hourly_air(lake, rows[OPENAQ])
+    )
     return activity.hourly_air(lake)
 
 
 def stream_fire_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track fire detections per coarse cell over a sliding day, counting each once."""
     lake = open_lake(spark, out_dir)
-    _replay_feeds(lake, data_dir, [FIRMS], lambda rows: activity.start_fire_counts(lake, rows[FIRMS]))
+    _replay_feeds(
+        lake, data_dir, [FIRMS], lambda rows: activity.start_fire_counts(lake, rows[FIRMS])
+    )
     return activity.fire_counts(lake)
 
 
-def stream_station_uptime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_station_uptime(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Track each station's unbroken reporting, so that silence isn't mistaken for clean air."""
     lake = open_lake(spark, out_dir)
-    _replay_feeds(lake, data_dir, [OPENAQ], lambda rows: activity.start_station_uptime(lake, rows[OPENAQ]))
+    _replay_feeds(
+        lake, data_dir, [OPENAQ], lambda rows: activity.start_station_uptime(lake, rows[OPENAQ])
+    )
     return activity.station_uptime(lake)

@@ -45,7 +45,9 @@ def graded_detections(detections: DataFrame, train_before: datetime) -> DataFram
     classes = F.lit(list(CLASSES))
     used = ["event_id", "confidence", "acq_date", "brightness", "frp", "daynight", "satellite"]
     rows = _with_features(materialize(detections.select(*used)))
-    known = F.col("confidence").isin(*CLASSES) & (F.col("acq_date") < utc(train_before).cast("date"))
+    known = F.col("confidence").isin(*CLASSES) & (
+        F.col("acq_date") < utc(train_before).cast("date")
+    )
     label = F.array_position(classes, F.col("confidence")) - 1
     training = rows.where(known).select("features", label.alias("label"))
     others = rows.where(~known.eqNullSafe(True))

@@ -34,11 +34,13 @@ _MAX_VALUE = 100_000.0
 def hourly_values(air: DataFrame) -> DataFrame:
     """Each station's mean fine-particle value, ``actual``, per numbered ``hour``."""
     hour = slot_of(F.col("reading_time"), HOUR).alias("hour")
-    return fine_particle_readings(air).groupBy("location_id", hour).agg(F.avg("value").alias("actual"))
+    return fine_particle_readings(air).groupBy("location_id", hour).agg(
+        F.avg("value").alias("actual")
+    )
 
 
 def _with_history(hours: DataFrame) -> DataFrame:
-    """Add ``previous_value``, ``level``, the hour's own ``departure`` and the model's ``inputs``."""
+    """Add ``previous_value``, ``level``, the hour's ``departure`` and the model's ``inputs``."""
     station = Window.partitionBy("location_id").orderBy("hour")
     earlier = station.rangeBetween(Window.unboundedPreceding, -1)
     value, departure = F.log1p(F.least("actual", F.lit(_MAX_VALUE))), F.col("departure")
@@ -49,7 +51,10 @@ def _with_history(hours: DataFrame) -> DataFrame:
         return F.pmod(F.col("hour") - hours_ago, F.lit(24)) * (2 * math.pi / 24)
 
     def cycle(hours_ago: int) -> Column:
-        fits = (F.sum(departure * wave(phase(0))).over(earlier) * wave(phase(hours_ago)) for wave in (F.sin, F.cos))
+        fits = (
+            F.sum(departure * wave(phase(0))).over(earlier) * wave(phase(hours_ago))
+            for wave in (F.sin, F.cos)
+        )
         return 2 * sum(fits) / (F.count(departure).over(earlier) + _CYCLE_PRIOR_HOURS)
 
     recent = [F.avg(departure).over(station.rangeBetween(-back, -1)) for back in LOOKBACK_HOURS]
@@ -63,7 +68,7 @@ def _with_history(hours: DataFrame) -> DataFrame:
 
 
 def hour_ahead(air: DataFrame, train_before: datetime) -> DataFrame:
-    """Fit on the hours before ``train_before``, and forecast each later hour that follows another."""
+    """Fit on hours before ``train_before``; forecast each later hour that follows another."""
     hours = _with_history(hourly_values(air)).dropna(subset="previous_value")
     hours = materialize(hours.withColumn("hour_start", slot_start(F.col("hour"), HOUR)))
     start = F.col("hour_start")

@@ -27,7 +27,7 @@ def first_and_reviewed(landed: DataFrame) -> DataFrame:
         .dropna(subset=["event_time", "updated_at"])
         .where(F.col("magnitude").between(*PLAUSIBLE_MAGNITUDES))
     )
-    report = F.struct(*version_columns(USGS, landed), "event_time", "magnitude", "depth_km")
+    report = F.struct(*version_columns(USGS, landed.columns), "event_time", "magnitude", "depth_km")
     status = F.col("status")
     return (
         usable.groupBy("event_id")

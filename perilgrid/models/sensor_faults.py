@@ -43,7 +43,7 @@ def _neighbour(name: str) -> Column:
 
 
 def normal_behaviour(readings: DataFrame) -> DataFrame:
-    """Per sensor: its ``usual_value``, its ``usual_step`` as a log ratio, and its ``pair_share``."""
+    """Each sensor's ``usual_value``, ``usual_step`` as a log ratio, and ``pair_share``."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     step = F.when((value > 0) & (before > 0), F.abs(F.log(value) - F.log(before)))
     run_ends = (value == before) & ~value.eqNullSafe(after)

@@ -28,7 +28,9 @@ def _placement(grid: Grid) -> tuple[dict[str, Column], Column]:
     return {"_q": q, "_r": r}, grid.cell(*nearest_hexagon(F.col("_q"), F.col("_r")))
 
 
-def with_cell(rows: DataFrame, grid: Grid, name: str = "cell", spark_type: str = "bigint") -> DataFrame:
+def with_cell(
+    rows: DataFrame, grid: Grid, name: str = "cell", spark_type: str = "bigint"
+) -> DataFrame:
     """Add the cell of each row's position, as a number unless told otherwise."""
     coordinates, cell = _placement(grid)
     return rows.withColumns(coordinates).withColumn(name, cell.cast(spark_type)).drop(*coordinates)

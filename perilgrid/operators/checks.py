@@ -41,7 +41,9 @@ def check_coordinates() -> Check:
     return Check("coordinates_valid", latitude.fails | longitude.fails)
 
 
-def count_failures(rows: DataFrame, checks: Sequence[Check], unique: str | None = None) -> DataFrame:
+def count_failures(
+    rows: DataFrame, checks: Sequence[Check], unique: str | None = None
+) -> DataFrame:
     """One row per check with ``rows_checked`` and ``failures``, even for an empty table.
 
     ``unique`` adds a check that counts that column's repeated values, in the same pass.

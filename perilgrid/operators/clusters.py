@@ -41,4 +41,6 @@ def with_cluster(patches: DataFrame, day: str | None = None) -> DataFrame:
         )
         .join(nodes.select(F.col("node").alias("target")), "target", "left_semi")
     )
-    return with_component(nodes, edges).select(*patches.columns, F.col("component").alias("cluster"))
+    return with_component(nodes, edges).select(
+        *patches.columns, F.col("component").alias("cluster")
+    )

@@ -90,7 +90,9 @@ def within_distance(
     return measured.where(F.col("distance_km") <= radius_km)
 
 
-def nearest_within(points: DataFrame, sites: DataFrame, site_id: str, radius_km: float) -> DataFrame:
+def nearest_within(
+    points: DataFrame, sites: DataFrame, site_id: str, radius_km: float
+) -> DataFrame:
     """Add the nearest site's id and ``distance_km``; both are null if none is within the radius.
 
     Ties go to the smallest id. Points aren't compared with every site in range. One point of each

@@ -166,7 +166,7 @@ def _with_exprs(rows: DataFrame, **expressions: str) -> DataFrame:
 
 
 def _with_face_position(rows: DataFrame) -> DataFrame:
-    """Add the nearest ``_face``, and the position projected onto it as ``_along`` and ``_across``."""
+    """Add the nearest ``_face``, and the position on it as ``_along`` and ``_across``."""
 
     def dot(vector: str) -> str:
         return f"(_x * {vector}[0] + _y * {vector}[1] + _z * {vector}[2])"
@@ -210,7 +210,9 @@ def _with_id(rows: DataFrame, resolution: int, name: str) -> DataFrame:
     width, first = len(_BASE_RANGE), _BASE_RANGE[0]
     place = f"int((_face * {width} + _q - {first}) * {width} + _r - {first})"
     lead = f"coalesce({', '.join([*(f'_step{level}' for level in levels), '0'])})"
-    rows = _with_exprs(rows, _base=f"{_array(numbers)}[{place}]", _turn=f"{_array(turns)}[{place}][{lead}]")
+    rows = _with_exprs(
+        rows, _base=f"{_array(numbers)}[{place}]", _turn=f"{_array(turns)}[{place}][{lead}]"
+    )
 
     # From the top, an id holds its mode, resolution, base cell and three bits for each digit.
     digit_bits = {level: 3 * (MAX_RESOLUTION - level) for level in range(MAX_RESOLUTION + 1)}

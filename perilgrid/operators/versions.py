@@ -50,7 +50,9 @@ def classify_updates(
         new, old = F.struct(*version), F.struct(*(stored[name].alias(name) for name in version))
         stale = new < old if ties_win else new <= old
     action = F.when(stored.isNull(), "inserted").when(stale, "stale").otherwise("updated")
-    matched = look_up(updates, target.select(*keys, described.alias("_stored")), keys)
+    # Unlike the outer join, a semi-join can broadcast few updates and leave the table unshuffled.
+    contested = join_on(target, updates.select(*keys), keys, "left_semi")
+    matched = look_up(updates, contested.select(*keys, described.alias("_stored")), keys)
     return matched.withColumn("_action", action)
 
 

@@ -1,6 +1,6 @@
 """Bronze: the latest valid version of each record, still in its feed's own columns."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -32,18 +32,20 @@ def record_id(feed: Feed) -> Column:
 def all_records(landed: PerFeed) -> DataFrame:
     """The landed rows of several feeds together, in the columns that they share."""
     return union_all(
-        rows.select(F.lit(feed.name).alias("source"), record_id(feed), *POSITION, "_ingested_at", *LINEAGE)
+        rows.select(
+            F.lit(feed.name).alias("source"), record_id(feed), *POSITION, "_ingested_at", *LINEAGE
+        )
         for feed, rows in landed.items()
     )
 
 
-def version_columns(feed: Feed, rows: DataFrame) -> list[str]:
+def version_columns(feed: Feed, available: Collection[str]) -> list[str]:
     """What decides between versions of a record, most significant first.
 
     The feed's own revision time outranks the poll, so a stale revision loses even if it is polled
     later. The origin of the row breaks ties, so the outcome never depends on the order of loads.
     """
-    origin = [name for name in ORIGIN if name in rows.columns]
+    origin = [name for name in ORIGIN if name in available]
     return [*feed.revision, "_ingested_at", *origin, *LINEAGE]
 
 
@@ -68,7 +70,9 @@ def valid_versions(feed: Feed, landed: DataFrame) -> DataFrame:
 
 def latest_versions(feed: Feed, landed: DataFrame) -> DataFrame:
     """A feed's bronze rows. Validation comes first, so an invalid revision replaces nothing."""
-    return latest_per_key(valid_versions(feed, landed), feed.key, version_columns(feed, landed))
+    return latest_per_key(
+        valid_versions(feed, landed), feed.key, version_columns(feed, landed.columns)
+    )
 
 
 def typed_population(landed: DataFrame) -> DataFrame:

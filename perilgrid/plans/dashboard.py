@@ -15,6 +15,8 @@ from perilgrid.plans.gold import happened_since
 LEVEL_COLOURS = {"low": "green", "medium": "yellow", "high": "orange", "critical": "red"}
 POINT_RADIUS_PER_SCORE = 100
 
+RANKING_COLUMNS = ("hazard_id", "event_date", "hazard_type", "place_name", "severity_score")
+
 
 def map_points(alerts: DataFrame) -> DataFrame:
     """One point per active alert, sized by score and coloured by level."""
@@ -32,8 +34,12 @@ def map_points(alerts: DataFrame) -> DataFrame:
 def events_per_day(summary: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """The summary's event counts per day and hazard type, over the whole days before ``as_of``."""
     today = utc(as_of).cast("date")
-    recent = summary.where(F.col("event_date").between(F.date_sub(today, days), F.date_sub(today, 1)))
-    return recent.groupBy("event_date", "hazard_type").agg(F.sum("event_count").alias("event_count"))
+    recent = summary.where(
+        F.col("event_date").between(F.date_sub(today, days), F.date_sub(today, 1))
+    )
+    return recent.groupBy("event_date", "hazard_type").agg(
+        F.sum("event_count").alias("event_count")
+    )
 
 
 def exposure_headline(exposure: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
@@ -47,13 +53,6 @@ def exposure_headline(exposure: DataFrame, as_of: datetime, days: int = 7) -> Da
 
 def most_exposed(exposure: DataFrame, count: int = 10) -> DataFrame:
     """The events that expose the most people, ranked from 1; ties go to the smallest id."""
-    shown = exposure.select(
-        "hazard_id",
-        "event_date",
-        "hazard_type",
-        "place_name",
-        "severity_score",
-        "estimated_population_exposed",
-    )
+    shown = exposure.select(*RANKING_COLUMNS, "estimated_population_exposed")
     order = [F.desc("estimated_population_exposed"), F.asc_nulls_last("hazard_id")]
     return top_rows(shown, order, count, "rank")

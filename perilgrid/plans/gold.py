@@ -13,6 +13,7 @@ from perilgrid.operators.combine import look_up
 from perilgrid.plans.population import populated_cells
 
 ACTIVE_DAYS = 7
+EXPOSURE_INPUTS = ("hazard_id", "severity_level", "h3_index_res7", "affected_radius_km")
 SUMMARY_GROUP = ("event_date", "hazard_type", "severity_level", "country_iso3")
 
 # About as many ids as one task and one Parquet row can safely hold in a list.
@@ -29,7 +30,9 @@ def exposure_by_disk(disks: DataFrame, cells: DataFrame) -> DataFrame:
     return covered.groupBy("cell", "k").agg(F.sum("population").alias("people"))
 
 
-def with_exposure(events: DataFrame, cells: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFrame:
+def with_exposure(
+    events: DataFrame, cells: DataFrame, km_per_ring: float = KM_PER_RING
+) -> DataFrame:
     """Add ``estimated_population_exposed``: the people in each event's disk, or 0 without an id."""
     disks = with_disk(events, km_per_ring)
     people = or_zero(F.when(F.col("hazard_id").isNotNull(), F.col("people")))
@@ -49,7 +52,9 @@ def event_exposure(
     People in overlapping disks count for each event, and all years of the grid are added up
     unless ``year`` picks one.
     """
-    exposed = with_exposure(silver.where(is_severe()), populated_cells(population, year), km_per_ring)
+    exposed = with_exposure(
+        silver.where(is_severe()), populated_cells(population, year), km_per_ring
+    )
     return exposed.withColumn("_gold_updated_at", utc(as_of))
 
 

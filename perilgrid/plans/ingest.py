@@ -63,7 +63,10 @@ def backfill(
     """Land the sources' raw files that haven't landed yet, and return the load time they got."""
     loaded_at = utc_now()
     landings = map(lake.landing, sources)
-    side_by_side(lake.spark, [partial(table.backfill, lake.raw, loaded_at, first, last) for table in landings])
+    side_by_side(
+        lake.spark,
+        [partial(table.backfill, lake.raw, loaded_at, first, last) for table in landings],
+    )
     return loaded_at
 
 

@@ -49,7 +49,9 @@ class Lake:
         self.quarantine = self.table("quarantined_rows", "source")
         self.rejected = self.table("rejected_responses")
 
-    def table(self, name: str, partition: str | None = None, cluster_by: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, partition: str | None = None, cluster_by: Sequence[str] = ()
+    ) -> Table:
         """A table under the lake's root."""
         return Table(self.spark, self.root, name, partition, cluster_by)
 
@@ -93,7 +95,7 @@ def merge_bronze(lake: Lake, feed: Feed, landed: DataFrame, full: bool = False)
     if full or not table.exists():
         table.replace(rows)
         return
-    shared = rows.select(*set(rows.columns) & set(table.read().columns))
+    shared = set(rows.columns) & set(table.columns())
     keys = [*feed.key, feed.day] if feed.time in feed.key else feed.key
     table.merge(rows, keys, version_columns(feed, shared), ties_win=False)
 
@@ -163,7 +165,9 @@ def refresh_events(
     lookback: timedelta = NO_LOOKBACK,
 ) -> None:
     """Bring the feeds' bronze tables and silver up to date with the landed rows."""
-    loads = [partial(load_bronze, lake, feed, rows, full, lookback) for feed, rows in landed.items()]
+    loads = [
+        partial(load_bronze, lake, feed, rows, full, lookback) for feed, rows in landed.items()
+    ]
     side_by_side(lake.spark, loads)
     update_silver(lake, lake.stored_bronze(), as_of, full)
 
@@ -182,6 +186,8 @@ def refresh_layers(
     grid and the marts are always replaced.
     """
     events = partial(refresh_events, lake, landed, as_of, full, lookback)
-    side_by_side(lake.spark, [events, partial(lake.population.replace, typed_population(population))])
+    side_by_side(
+        lake.spark, [events, partial(lake.population.replace, typed_population(population))]
+    )
     rebuild_gold(lake, as_of)
     side_by_side(lake.spark, [partial(table.register, lake.database) for table in lake.layers()])

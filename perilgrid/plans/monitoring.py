@@ -30,7 +30,9 @@ def _runs_with_status(runs: DataFrame, *statuses: str) -> DataFrame:
     return wanted.select("run_id", "source", "status", "run_time").distinct()
 
 
-def recent_failures(runs: DataFrame, as_of: datetime, window: timedelta = ALERT_WINDOW) -> DataFrame:
+def recent_failures(
+    runs: DataFrame, as_of: datetime, window: timedelta = ALERT_WINDOW
+) -> DataFrame:
     """The failed runs that the alert sees at ``as_of``. It fires if there is any."""
     seen = (F.col("run_time") > utc(as_of - window)) & (F.col("run_time") <= utc(as_of))
     return runs.where((F.col("status") == "ERROR") & seen).distinct()
@@ -150,7 +152,9 @@ def raw_contents(store: RawStore) -> DataFrame:
     """Per polled source and date, the raw rows, the responses they came from and their ids."""
     ids = {feed.name: feed.id_column for feed in FEEDS} | {WEATHER_SOURCE: "hazard_id"}
     rows = union_all(
-        store.scan(source).select("source", "date", "response_id", F.col(name).cast("string").alias("id"))
+        store.scan(source).select(
+            "source", "date", "response_id", F.col(name).cast("string").alias("id")
+        )
         for source, name in ids.items()
     )
     return rows.groupBy("source", F.col("date").alias("poll_date")).agg(
@@ -175,7 +179,10 @@ def load_outcome(lake: Lake, source: str) -> DataFrame:
     """Per poll date of a source, the rows that have landed and the raw files that gave none."""
     landing, poll_date = lake.landing(source), file_date().alias("poll_date")
     base_name = F.substring_index("raw_file_name", "/", -1).alias("barren_file")
-    entries = [landing.read().select(poll_date), landing.unloaded_files(lake.raw).select(poll_date, base_name)]
+    entries = [
+        landing.read().select(poll_date),
+        landing.unloaded_files(lake.raw).select(poll_date, base_name),
+    ]
     return union_all(entries).groupBy("poll_date").agg(
         F.count_if(F.col("barren_file").isNull()).alias("rows_loaded"),
         F.count("barren_file").alias("files_without_rows"),
@@ -213,7 +220,9 @@ def expire_raw(
 
     def readable(name: str) -> DataFrame:
         rows = union_all(
-            store.scan(source).select(F.lit(source).alias("source"), F.col("date").alias("poll_date"))
+            store.scan(source).select(
+                F.lit(source).alias("source"), F.col("date").alias("poll_date")
+            )
             for source in sources
         )
         return rows.groupBy("source", "poll_date").agg(F.count("*").alias(name))

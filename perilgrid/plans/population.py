@@ -36,7 +36,7 @@ def grid_pixels_on_h3(pixels: DataFrame, resolution: int = 7) -> DataFrame:
 
 
 def totals_by_cell(population: DataFrame, year: int) -> DataFrame:
-    """Each id's people over all years and in one year. Malformed ids are reported like any other."""
+    """Each id's people over all years and in one year. Malformed ids are reported too."""
     people = nan_to_null(F.col("population"))
     return population.groupBy(FINE.id_column).agg(
         F.sum(people).alias("pop_in_cell"),

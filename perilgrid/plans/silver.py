@@ -168,7 +168,9 @@ def _conformed_columns(feed: Feed) -> list[Column]:
     values = usual | _RULES[feed]()
 
     def common(name: str) -> Column:
-        return F.lit(values[name]).alias(name) if name in values else null_column(name, EVENTS[name])
+        return F.lit(values[name]).alias(name) if name in values else null_column(
+            name, EVENTS[name]
+        )
 
     return [
         *(common(name) for name in EVENTS if name not in _ADDED_WHEN_UNIFIED),
@@ -196,6 +198,8 @@ def unify_events(bronze: PerFeed, as_of: datetime) -> DataFrame:
 
     Nothing is matched across feeds, so an earthquake that two feeds report stays two events.
     """
-    conformed = (conform(feed, rows, [_extra(feed), fallback_key(feed)]) for feed, rows in bronze.items())
+    conformed = (
+        conform(feed, rows, [_extra(feed), fallback_key(feed)]) for feed, rows in bronze.items()
+    )
     unified = index_cells(union_all(conformed)).withColumn("_dbt_updated_at", utc(as_of))
     return unified.select(*EVENTS, FALLBACK_KEY)

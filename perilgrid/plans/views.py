@@ -42,7 +42,9 @@ class Views:
         """A feed's rows that arrived at or after ``start``."""
         return self.landed(feed).where(F.col("_loaded_at") >= utc(start))
 
-    def all_landed(self, feeds: Sequence[Feed] = FEEDS, new_columns: bool = False) -> bronze.PerFeed:
+    def all_landed(
+        self, feeds: Sequence[Feed] = FEEDS, new_columns: bool = False
+    ) -> bronze.PerFeed:
         """The landed rows of each feed."""
         return {feed: self.landed(feed, new_columns) for feed in feeds}
 
@@ -72,7 +74,11 @@ class Views:
         rows[OPENAQ] = rows[OPENAQ].where(F.col("parameter") == FINE_PARTICLES)
         return silver.unify_events(rows, self.as_of).where(is_severe()).select(*silver.EVENTS)
 
-    def exposure(self) -> DataFrame:
-        """The exposure mart. It reads the severe events twice, so they are computed beforehand."""
-        severe = materialize(self.severe())
+    def exposure(self, *wanted: str) -> DataFrame:
+        """The exposure mart, optionally with little more than the ``wanted`` silver columns.
+
+        It reads the severe events twice, so those are computed beforehand.
+        """
+        columns = dict.fromkeys([*gold.EXPOSURE_INPUTS, *wanted]) if wanted else silver.EVENTS
+        severe = materialize(self.severe().select(*columns))
         return gold.event_exposure(severe, self.table("population_cells"), self.as_of)

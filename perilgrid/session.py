@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +12,8 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, so Spark had better split such a stage up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a field is still a usable response.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state lives on disk, and each batch uploads only what it changed.
@@ -22,7 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PREPARED: WeakSet[SparkSession] = WeakSet()
+_APPLIED = "perilgrid.defaultsApplied"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -32,9 +33,9 @@ def is_local(spark: SparkSession) -> bool:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings. Whatever the session's owner has set stays as it is."""
-    if spark in _PREPARED:
+    if spark.conf.get(_APPLIED, None):
         return spark
-    settings = dict(DEFAULT_SETTINGS)
+    settings = DEFAULT_SETTINGS | {_APPLIED: "true"}
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # One machine lists folders faster than it can schedule a job to list them.
@@ -42,12 +43,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    _PREPARED.add(spark)
     return spark
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one on whatever master ``spark-submit`` or ``settings`` name."""
+    """The running session, or a new one on the master that ``spark-submit`` names."""
     # Recording a call site for every column operator makes building a plan several times slower.
     fixed = {"spark.app.name": "perilgrid", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     builder = SparkSession.builder.config(map=fixed | dict(settings or {}))

@@ -6,6 +6,7 @@ All tables are external: dropping one, or one of its partitions, never removes a
 import hashlib
 import re
 import threading
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,10 @@ from perilgrid.feeds import Schema
 from perilgrid.sources.schemas import ddl
 
 # Appends leave Snappy data files and nothing else, not even a marker of success.
-WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+WRITE_OPTIONS = {
+    "compression": "snappy",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 # "IF NOT EXISTS" is a check followed by a create, which threads of one job must not interleave.
 _CREATING = threading.Lock()
@@ -31,13 +35,15 @@ def database_for(root: str, database: str | None = None) -> str:
 def declare_table(
     spark: SparkSession, database: str, name: str, path: str, schema: Schema, partition: str | None
 ) -> str:
-    """Create the Parquet table over a folder, or add the columns it lacks. Returns its full name."""
+    """Create the Parquet table over a folder, or add the columns it lacks. Returns its name."""
     table = f"{database}.{name}"
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     layout = f"PARTITIONED BY (`{partition}`)" if partition else ""
     options = ", ".join(f"'{option}' = '{value}'" for option, value in WRITE_OPTIONS.items())
     with _CREATING:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{dirname(location)}/_catalog'"
+        )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet"
             f" OPTIONS ({options}) {layout} LOCATION '{location}'"

@@ -1,4 +1,4 @@
-"""Landing tables: every raw row kept whole as a variant, with its file, row number and load time."""
+"""Landing tables: every raw row as one variant, with its file, row number and load time."""
 
 from datetime import date, datetime
 from urllib.parse import unquote
@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import Schema
-from perilgrid.functions.json_values import parse_object, typed_at
+from perilgrid.functions.json_values import parse_object, text_at
 from perilgrid.functions.times import utc
 from perilgrid.operators.combine import join_on, union_all
 from perilgrid.sources import files
 from perilgrid.sources.raw import RawStore
 from perilgrid.sources.schemas import LANDING, LOAD_DATE, RAW, ddl, no_rows
 from perilgrid.sources.scratch import materialize
+from perilgrid.sources.texts import with_typed
 
 # Up to this many missed files are opened by name; more are picked out of their date folders.
 MAX_NAMED_FILES = 10_000
@@ -53,12 +54,14 @@ def extract_typed(landing: DataFrame, fields: Schema) -> DataFrame:
     """
     value = F.col("raw_value")
     if dict(landing.dtypes)["raw_value"] == "string":
-        landing = landing.withColumn("raw_value", parse_object(value))
-        read = typed_at
+        texts = {name: text_at(value, f"$.{name}") for name in fields}
+        typed = with_typed(landing.withColumn("raw_value", parse_object(value)), texts, fields)
     else:
-        read = F.try_variant_get
-    columns = {name: read(value, f"$.{name}", spark_type) for name, spark_type in fields.items()}
-    return landing.withColumns(columns).drop("raw_value")
+        columns = {
+            name: F.try_variant_get(value, f"$.{name}", kind) for name, kind in fields.items()
+        }
+        typed = landing.withColumns(columns)
+    return typed.drop("raw_value")
 
 
 class Landing:

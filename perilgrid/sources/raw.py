@@ -45,7 +45,7 @@ class RawStore:
         return declare_table(self.spark, self.database, f"raw_{source}", folder, schema, "date")
 
     def refresh(self, source: str) -> None:
-        """Make the table show exactly the unexpired folders, with any files placed there by hand."""
+        """Make the table show exactly the unexpired folders, with any hand-placed files."""
         files.make_folder(self.spark, self.folder(source))
         table = self.table(source)
         self.spark.catalog.recoverPartitions(table)

@@ -5,24 +5,20 @@ shuffles, and a bad field costs neither its record nor its response.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import EONET, FIRMS, GDACS, OPENAQ, USGS, WEATHER_SOURCE
 from perilgrid.functions.csv_text import csv_fields, csv_lines, csv_record
-from perilgrid.functions.json_values import (
-    array_at,
-    number_at,
-    parse_object,
-    text_at,
-    text_or_blank_at,
-    typed_at,
-)
+from perilgrid.functions.json_values import array_at, parse_object, text_at, text_or_blank_at
 from perilgrid.functions.numbers import parse_number, parse_whole_number, plain_decimal
+from perilgrid.functions.sphere import POSITION
 from perilgrid.functions.text import or_else
-from perilgrid.functions.times import from_epoch_millis, parse_iso_date, parse_iso_time
+from perilgrid.functions.times import from_epoch_millis, parse_iso_date
 from perilgrid.sources.schemas import RAW, WEATHER_MEASURES, fit_to
+from perilgrid.sources.texts import Parser, with_typed
 
 # The fire feed reports errors in the body: with this text anywhere, or this word near the start.
 FIRE_KEY_ERROR = "Invalid API key"
@@ -38,7 +34,7 @@ def _is_fire_error() -> Column:
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:
-    """Add each response's ``verdict``: ``empty``, ``feed_error``, ``unparsable`` or ``accepted``."""
+    """Add the ``verdict``: ``empty``, ``feed_error``, ``unparsable`` or ``accepted``."""
     payload, is_csv = F.col("payload"), F.col("source") == FIRMS.name
     verdict = (
         F.when(payload.isNull() | (payload == ""), "empty")
@@ -62,97 +58,99 @@ def _json_records(responses: DataFrame, source: str, path: str) -> DataFrame:
     return own.select("*", elements.alias("_index", "record")).drop("payload")
 
 
-def _raw_rows(records: DataFrame, source: str, **fields: Column) -> DataFrame:
+def _raw_rows(
+    records: DataFrame, source: str, texts: dict[str, Column], **parsers: Parser
+) -> DataFrame:
     stamps = {
         "record_no": F.col("_index") + 1,
         "raw_json": F.to_json("record"),
         "_ingested_at": F.col("fetched_at"),
     }
-    return fit_to(records.withColumns(fields | stamps), RAW[source])
+    return fit_to(
+        with_typed(records, texts, RAW[source], **parsers).withColumns(stamps), RAW[source]
+    )
+
+
+def _field(path: str) -> Column:
+    return text_at(F.col("record"), f"$.{path}")
+
+
+def _field_or_blank(path: str) -> Column:
+    return text_or_blank_at(F.col("record"), f"$.{path}")
 
 
 def flatten_usgs(responses: DataFrame) -> DataFrame:
     """One row per earthquake feature. Its times come as epoch milliseconds."""
-    record = F.col("record")
-    return _raw_rows(
-        _json_records(responses, USGS.name, "$.features"),
-        USGS.name,
-        event_id=text_at(record, "$.id"),
-        magnitude=number_at(record, "$.properties.mag"),
-        place=text_at(record, "$.properties.place"),
-        event_time=from_epoch_millis(number_at(record, "$.properties.time")),
-        updated_at=from_epoch_millis(number_at(record, "$.properties.updated")),
-        longitude=number_at(record, "$.geometry.coordinates[0]"),
-        latitude=number_at(record, "$.geometry.coordinates[1]"),
-        depth_km=number_at(record, "$.geometry.coordinates[2]"),
-        alert=text_at(record, "$.properties.alert"),
-        status=text_at(record, "$.properties.status"),
-    )
 
+    def millis(text: Column) -> Column:
+        return from_epoch_millis(parse_number(text))
 
-def flatten_gdacs(responses: DataFrame) -> DataFrame:
-    """One row per disaster alert, timed by its start or, if it names none, by its end."""
-    record = F.col("record")
+    texts = {
+        "event_id": _field("id"),
+        "magnitude": _field("properties.mag"),
+        "place": _field("properties.place"),
+        "event_time": _field("properties.time"),
+        "updated_at": _field("properties.updated"),
+        "longitude": _field("geometry.coordinates[0]"),
+        "latitude": _field("geometry.coordinates[1]"),
+        "depth_km": _field("geometry.coordinates[2]"),
+        "alert": _field("properties.alert"),
+        "status": _field("properties.status"),
+    }
+    records = _json_records(responses, USGS.name, "$.features")
+    return _raw_rows(records, USGS.name, texts, event_time=millis, updated_at=millis)
 
-    def detail(name: str) -> Column:
-        return text_at(record, f"$.properties.{name}")
 
+def flatten_gdacs(responses: DataFrame) -> DataFrame:
+    """One row per disaster alert, timed by its start or, if it names none, by its end."""
     texts = {
-        "_time": or_else(detail("fromdate"), detail("todate")),
-        "_people": or_else(detail("population"), "0"),
+        "event_id": _field("properties.eventid"),
+        "event_type": _field("properties.eventtype"),
+        "alert_level": _field("properties.alertlevel"),
+        "event_name": _field("properties.eventname"),
+        "event_time": or_else(_field("properties.fromdate"), _field("properties.todate")),
+        "longitude": _field("geometry.coordinates[0]"),
+        "latitude": _field("geometry.coordinates[1]"),
+        "country": _field("properties.iso3"),
+        "affected_population": or_else(_field("properties.population"), "0"),
     }
-    return _raw_rows(
-        _json_records(responses, GDACS.name, "$.features").withColumns(texts),
-        GDACS.name,
-        event_id=detail("eventid"),
-        event_type=detail("eventtype"),
-        alert_level=detail("alertlevel"),
-        event_name=detail("eventname"),
-        event_time=parse_iso_time(F.col("_time")),
-        longitude=number_at(record, "$.geometry.coordinates[0]"),
-        latitude=number_at(record, "$.geometry.coordinates[1]"),
-        country=detail("iso3"),
-        affected_population=parse_whole_number(F.col("_people"), cut_fraction=True),
-    )
+    records = _json_records(responses, GDACS.name, "$.features")
+    whole_people = partial(parse_whole_number, cut_fraction=True)
+    return _raw_rows(records, GDACS.name, texts, affected_population=whole_people)
 
 
 def flatten_eonet(responses: DataFrame) -> DataFrame:
     """One row per natural event, with its first category and the last position it lists."""
-    record, last = F.col("record"), F.col("_last")
+    last = F.col("_last")
+    texts = {
+        "event_id": _field("id"),
+        "title": _field_or_blank("title"),
+        "category": _field_or_blank("categories[0].title"),
+        "status": _field_or_blank("status"),
+        "longitude": text_at(last, "$.coordinates[0]"),
+        "latitude": text_at(last, "$.coordinates[1]"),
+        "event_date": text_at(last, "$.date"),
+    }
+    track = array_at(F.col("record"), "$.geometry")
     records = _json_records(responses, EONET.name, "$.events")
     return _raw_rows(
-        records.withColumn("_last", F.try_element_at(array_at(record, "$.geometry"), F.lit(-1))),
-        EONET.name,
-        event_id=text_at(record, "$.id"),
-        title=text_or_blank_at(record, "$.title"),
-        category=text_or_blank_at(record, "$.categories[0].title"),
-        status=text_or_blank_at(record, "$.status"),
-        longitude=number_at(last, "$.coordinates[0]"),
-        latitude=number_at(last, "$.coordinates[1]"),
-        event_date=typed_at(last, "$.date", "timestamp_ntz"),
+        records.withColumn("_last", F.try_element_at(track, F.lit(-1))), EONET.name, texts
     )
 
 
 def flatten_openaq(responses: DataFrame) -> DataFrame:
     """One row per air reading, in the country that was asked for. Blank numbers are 0."""
-    record = F.col("record")
-
-    def number(path: str) -> Column:
-        return parse_number(or_else(text_at(record, path), "0"))
-
-    time = or_else(text_at(record, "$.date.utc"), text_at(record, "$.date.local"))
-    return _raw_rows(
-        _json_records(responses, OPENAQ.name, "$.results").withColumn("_time", time),
-        OPENAQ.name,
-        location_id=typed_at(record, "$.location_id", "bigint"),
-        city=text_or_blank_at(record, "$.city"),
-        parameter=text_or_blank_at(record, "$.parameter"),
-        value=number("$.value"),
-        unit=text_or_blank_at(record, "$.unit"),
-        reading_time=parse_iso_time(F.col("_time")),
-        latitude=number("$.coordinates.latitude"),
-        longitude=number("$.coordinates.longitude"),
-    )
+    texts = {
+        "location_id": _field("location_id"),
+        "city": _field_or_blank("city"),
+        "parameter": _field_or_blank("parameter"),
+        "value": or_else(_field("value"), "0"),
+        "unit": _field_or_blank("unit"),
+        "reading_time": or_else(_field("date.utc"), _field("date.local")),
+        "latitude": or_else(_field("coordinates.latitude"), "0"),
+        "longitude": or_else(_field("coordinates.longitude"), "0"),
+    }
+    return _raw_rows(_json_records(responses, OPENAQ.name, "$.results"), OPENAQ.name, texts)
 
 
 def flatten_firms(responses: DataFrame) -> DataFrame:
@@ -161,36 +159,30 @@ def flatten_firms(responses: DataFrame) -> DataFrame:
     The feed has no ids, so a detection is identified by its date, time and position.
     """
 
-    def text(name: str) -> Column:
-        return F.coalesce(F.col("record")[name], F.lit(""))
-
-    def number(name: str) -> Column:
-        return parse_number(or_else(F.col("record")[name], "0"))
+    def text(name: str, blank: str = "") -> Column:
+        return or_else(F.col("record")[name], blank)
 
-    lines = F.col("_lines")
+    lines, joint = F.col("_lines"), F.lit("_")
     records = (
         responses.where((F.col("source") == FIRMS.name) & ~_is_fire_error())
         .select("response_id", "source", "fetched_at", csv_lines(F.col("payload")).alias("_lines"))
         .withColumn("_header", csv_fields(F.get(lines, 0)))
         .select("*", F.posexplode(F.slice(lines, 2, F.size(lines))).alias("_index", "_line"))
-        .withColumn("_fields", F.explode(F.array(csv_fields(F.col("_line")))))
-        .withColumn("record", csv_record(F.col("_header"), F.col("_fields")))
-        .withColumns({"latitude": number("latitude"), "longitude": number("longitude")})
-    )
-    latitude, longitude = plain_decimal(F.col("latitude")), plain_decimal(F.col("longitude"))
-    joint = F.lit("_")
-    return _raw_rows(
-        records,
-        FIRMS.name,
-        event_id=F.concat(text("acq_date"), joint, text("acq_time"), joint, latitude, joint, longitude),
-        brightness=number("bright_ti4"),
-        frp=number("frp"),
-        confidence=text("confidence"),
-        acq_date=parse_iso_date(text("acq_date")),
-        acq_time=text("acq_time"),
-        satellite=text("satellite"),
-        daynight=text("daynight"),
+        .withColumn("record", csv_record(F.col("_header"), csv_fields(F.col("_line"))))
     )
+    located = with_typed(records, {name: text(name, "0") for name in POSITION}, FIRMS.fields)
+    north, east = (plain_decimal(F.col(name)) for name in POSITION)
+    texts = {
+        "event_id": F.concat(text("acq_date"), joint, text("acq_time"), joint, north, joint, east),
+        "brightness": text("bright_ti4", "0"),
+        "frp": text("frp", "0"),
+        "confidence": text("confidence"),
+        "acq_date": text("acq_date"),
+        "acq_time": text("acq_time"),
+        "satellite": text("satellite"),
+        "daynight": text("daynight"),
+    }
+    return _raw_rows(located, FIRMS.name, texts, acq_date=parse_iso_date)
 
 
 def is_weather_request() -> Column:
@@ -201,18 +193,17 @@ def is_weather_request() -> Column:
 
 def flatten_weather(responses: DataFrame) -> DataFrame:
     """One observation per valid weather request that got an answer."""
-    answer = F.col("_answer")
-    measures = {
-        name: typed_at(answer, f"$.current.{_WEATHER_FIELDS.get(name, name)}", spark_type)
-        for name, spark_type in WEATHER_MEASURES.items()
+    texts = {
+        name: _field(f"current.{_WEATHER_FIELDS.get(name, name)}") for name in WEATHER_MEASURES
     }
     answered = (
         responses.where((F.col("source") == WEATHER_SOURCE) & is_weather_request())
-        .withColumn("_answer", parse_object(F.col("payload")))
-        .where(F.to_json(answer) != "{}")
-        .withColumns(measures | {"_ingested_at": F.col("fetched_at")})
+        .withColumns(
+            {"record": parse_object(F.col("payload")), "_ingested_at": F.col("fetched_at")}
+        )
+        .where(F.size(F.col("record").try_cast("map<string,variant>")) > 0)
     )
-    return fit_to(answered, RAW[WEATHER_SOURCE])
+    return fit_to(with_typed(answered, texts, WEATHER_MEASURES), RAW[WEATHER_SOURCE])
 
 
 FLATTENERS: dict[str, Callable[[DataFrame], DataFrame]] = {

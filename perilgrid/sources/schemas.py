@@ -102,7 +102,9 @@ def null_column(name: str, spark_type: str) -> Column:
 def fit_to(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, in its order and types; those that the rows lack are null."""
     values = {name: f"`{name}`" for name in rows.columns}
-    casts = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items())
+    casts = (
+        f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items()
+    )
     return rows.selectExpr(*casts)
 
 

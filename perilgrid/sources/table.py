@@ -12,17 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perilgrid.operators.combine import union_all
+from perilgrid.operators.combine import join_on, union_all
 from perilgrid.operators.versions import classify_updates, upsert
 from perilgrid.sources import files
 from perilgrid.sources.catalog import declare_table
 
-# Values of the partition column, as text. There is one per date, however large the table is.
-Partitions = list[str | None]
+# Partition values as their folders spell them. There is one per date, however large the table is.
+Partitions = list[str]
 
 
 class Table:
-    """The folder ``root/name``, split by a date or number and sorted within files by ``cluster_by``.
+    """The folder ``root/name``, split by ``partition`` and sorted in its files by ``cluster_by``.
 
     Beside it, ``root/_state`` holds a note with the table's schema and load progress, and
     ``root/_staging`` holds the rows of its latest merge.
@@ -49,6 +49,10 @@ class Table:
         """Whether the table has been written in full."""
         return "schema" in self._note()
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns, without listing any file."""
+        return StructType.fromJson(self._note()["schema"]).names
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as of now. Read again after any write."""
         note = self._note()
@@ -62,7 +66,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions of this table in which the rows belong."""
-        return _distinct_values(rows, F.col(self.partition))
+        values = rows.select(self.partition).distinct().select(self._folder_value())
+        return [value for (value,) in values.collect()]
 
     def progress(self) -> dict:
         """What loaders have recorded about the table. Replacing the table forgets it."""
@@ -87,7 +92,7 @@ class Table:
             self.replace(rows)
             return
         self._finish_swap()
-        self._write(rows.select(*StructType.fromJson(self._note()["schema"]).names), "append")
+        self._write(rows.select(*self.columns()), "append")
 
     def merge(
         self,
@@ -114,27 +119,23 @@ class Table:
         version: Sequence[str] = (),
         ties_win: bool = True,
     ) -> tuple[DataFrame, Partitions]:
-        """The partitions that a merge would change and their new content, leaving the table as is."""
+        """The new content of the partitions that a merge would change, and which those are."""
+        updates = self._stage("updates", updates)
         if not self.exists():
-            updates = self._stage("updates", updates)
             return updates, self.partitions_of(updates)
         self._finish_swap()
-        stored = self.read()
-        if self.partition in keys:
-            updates = self._stage("updates", updates)
-            touched = self.partitions_of(updates)
-            stored = stored.where(self._is_in(touched))
-            if not version or not touched:
-                return upsert(stored, updates, keys), touched
-
-        classified = classify_updates(stored, updates, keys, version, ties_win, [self.partition])
-        changes = self._stage("changes", classified.where(F.col("_action") != "stale"))
+        stored = self.read(self.partitions_of(updates) if self.partition in keys else None)
+
         # A revision can move a row to another date, which changes the partition it leaves too.
-        entered = F.col(self.partition)
-        left = F.when(F.col("_action") == "updated", F.col("_stored")[self.partition])
-        touched = _distinct_values(changes, entered, left.otherwise(entered))
-        kept = stored.where(self._is_in(touched))
-        return upsert(kept, changes.drop("_action", "_stored"), keys), touched
+        if version:
+            judged = classify_updates(stored, updates, keys, version, ties_win, [self.partition])
+            changes = self._stage("changes", judged.where("_action <> 'stale'"))
+            replaced = changes.where("_action = 'updated'").select("_stored.*")
+            updates = changes.drop("_action", "_stored")
+        else:
+            replaced = join_on(stored, updates.select(*keys), keys, "left_semi")
+        touched = self.partitions_of(union_all([updates, replaced]))
+        return upsert(stored.where(self._is_in(touched)), updates, keys), touched
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, **progress) -> None:
         """Make the rows the whole content of the given partitions, which may end up empty.
@@ -169,9 +170,10 @@ class Table:
         staged = self._scan(f"{self._staging}/partitions", note)
         self._write(staged, "overwrite", overwrite="dynamic")
         # Dynamic overwrite passes over partitions for which it has no rows.
-        for emptied in set(pending) - set(_distinct_values(staged, F.col(self.partition))):
-            folder = f"{self.path}/{self.partition}={emptied or files.NULL_FOLDER}"
-            self._empty(note).drop(self.partition).write.parquet(folder, mode="overwrite")
+        for emptied in set(pending) - set(self.partitions_of(staged)):
+            folder = f"{self.path}/{self.partition}={emptied}"
+            if files.exists(self.spark, folder):
+                self._empty(note).drop(self.partition).write.parquet(folder, mode="overwrite")
         self._save_note(note)
 
     def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
@@ -197,9 +199,10 @@ class Table:
         return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet().limit(0)
 
     def _is_in(self, partitions: Partitions) -> Column:
-        folder = F.coalesce(F.col(self.partition).cast("string"), F.lit(files.NULL_FOLDER))
-        listed = "/".join(value or files.NULL_FOLDER for value in partitions)
-        return F.array_contains(F.split(F.lit(listed), "/"), folder)
+        return F.array_contains(F.split(F.lit("/".join(partitions)), "/"), self._folder_value())
+
+    def _folder_value(self) -> Column:
+        return F.coalesce(F.col(self.partition).cast("string"), F.lit(files.NULL_FOLDER))
 
     def _note(self) -> dict:
         if not files.exists(self.spark, self.path):
@@ -208,9 +211,3 @@ class Table:
 
     def _save_note(self, note: dict) -> None:
         files.write_note(self.spark, self._note_path, note)
-
-
-def _distinct_values(rows: DataFrame, *partitions: Column) -> Partitions:
-    values = F.explode(F.array(*partitions)).alias("value")
-    distinct = rows.select(values).distinct().select(F.col("value").cast("string"))
-    return [row["value"] for row in distinct.collect()]

@@ -4,11 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import Feed, Schema
-from perilgrid.functions.json_values import number_at, parse_object, text_at, typed_at
-from perilgrid.functions.numbers import parse_number
+from perilgrid.functions.json_values import parse_object, text_at
+from perilgrid.functions.sphere import POSITION
 from perilgrid.functions.text import translate_label
-from perilgrid.functions.times import parse_iso_time
 from perilgrid.sources.landing import extract_typed, file_source
+from perilgrid.sources.texts import with_typed
+
+_DESCRIPTION: Schema = {
+    "record_id": "string",
+    "record_time": "timestamp_ntz",
+    "measure": "double",
+    "latitude": "double",
+    "longitude": "double",
+    "_ingested_at": "timestamp_ntz",
+}
 
 # The fields that identify, date and measure a record, where a feed has its own name for them.
 _ID_FIELDS = {"openaq": "location_id"}
@@ -36,20 +45,12 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
         return translate_label(F.col("source"), texts, usual and text_at(record, f"$.{usual}"))
 
     parsed = {"source": file_source(), "record": parse_object(F.col("raw_value"))}
-    texts = {"_time": own_field(_TIME_FIELDS, "event_time"), "_measure": own_field(_MEASURE_FIELDS)}
-    return (
-        uploads.withColumns(parsed)
-        .withColumns(texts)
-        .select(
-            "raw_file_name",
-            "raw_row_number",
-            "source",
-            record.isNotNull().alias("is_object"),
-            own_field(_ID_FIELDS, "event_id").alias("record_id"),
-            parse_iso_time(F.col("_time")).alias("record_time"),
-            parse_number(F.col("_measure")).alias("measure"),
-            number_at(record, "$.latitude").alias("latitude"),
-            number_at(record, "$.longitude").alias("longitude"),
-            typed_at(record, "$._ingested_at", "timestamp_ntz").alias("_ingested_at"),
-        )
+    texts = {
+        "record_id": own_field(_ID_FIELDS, "event_id"),
+        "record_time": own_field(_TIME_FIELDS, "event_time"),
+        "measure": own_field(_MEASURE_FIELDS),
+        **{name: text_at(record, f"$.{name}") for name in (*POSITION, "_ingested_at")},
+    }
+    return with_typed(uploads.withColumns(parsed), texts, _DESCRIPTION).select(
+        "raw_file_name", "raw_row_number", "source", record.isNotNull().alias("is_object"), *texts
     )

@@ -53,7 +53,9 @@ def start_hourly_air(
     value = F.col("value")
     usable = readings.dropna(subset=["location_id", "reading_time"]).where(is_measured(value))
     reading = ["location_id", "country", "parameter", "reading_time", "value"]
-    increments = first_sightings(usable, reading, time="reading_time", max_lateness=max_lateness).select(
+    increments = first_sightings(
+        usable, reading, time="reading_time", max_lateness=max_lateness
+    ).select(
         "country",
         "parameter",
         *_slot_columns("reading_time", HOUR),
@@ -90,7 +92,9 @@ def start_fire_counts(
         .dropna(subset="event_time")
     )
     detection = ["event_id", COARSE.id_column, "event_time"]
-    new = first_sightings(index_cells(timed, [COARSE]), detection, time="event_time", max_lateness=max_lateness)
+    new = first_sightings(
+        index_cells(timed, [COARSE]), detection, time="event_time", max_lateness=max_lateness
+    )
     increments = new.select(
         COARSE.id_column,
         *_slot_columns("event_time", FIRE_SLIDE),
@@ -122,7 +126,9 @@ def start_station_uptime(
 ) -> StreamingQuery:
     """Keep :func:`station_uptime` current, as each station's first and last report of each hour."""
     report, time = ["location_id", "reading_time"], F.col("reading_time")
-    new = first_sightings(readings.dropna(subset=report), report, time="reading_time", max_lateness=max_lateness)
+    new = first_sightings(
+        readings.dropna(subset=report), report, time="reading_time", max_lateness=max_lateness
+    )
     increments = new.select(
         "location_id",
         *_slot_columns("reading_time", HOUR),

@@ -19,7 +19,9 @@ from perilgrid.sources.schemas import LOAD_DATE, RAW, ddl
 from perilgrid.streaming.runner import MAX_BATCH_BYTES, for_each_batch, start
 
 
-def start_ingest(lake: Lake, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+def start_ingest(
+    lake: Lake, responses: DataFrame, every: timedelta | None = None
+) -> StreamingQuery:
     """Flatten a stream of responses into the raw store, exactly once."""
     return for_each_batch(
         responses, lambda batch, _: ingest_responses(lake, batch), lake.checkpoint("ingest"), every
@@ -27,7 +29,7 @@ def start_ingest(lake: Lake, responses: DataFrame, every: timedelta | None = Non
 
 
 def start_landing(lake: Lake, source: str, every: timedelta | None = None) -> StreamingQuery:
-    """Land each of a source's raw files exactly once, old ones too, passing over unreadable ones."""
+    """Land each of a source's raw files exactly once, old ones too, skipping unreadable ones."""
     landing, folder = lake.landing(source), lake.raw.folder(source)
     files.make_folder(lake.spark, folder)
     raw = (
@@ -58,7 +60,12 @@ def start_upsert(
 
     def merge(batch: DataFrame, _: int) -> None:
         merges = [
-            partial(merge_bronze, lake, feed, batch.where(F.col("source") == feed.name).select(*rows.columns))
+            partial(
+                merge_bronze,
+                lake,
+                feed,
+                batch.where(F.col("source") == feed.name).select(*rows.columns),
+            )
             for feed, rows in landed.items()
         ]
         side_by_side(lake.spark, merges)

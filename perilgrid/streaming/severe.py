@@ -31,18 +31,20 @@ _NOTICE_SCHEMA = "hazard_id string, severity_level string, source string, notice
 
 
 def _event_versions(landed: PerFeed) -> DataFrame:
-    """Each valid landed row as an event of its own, leaving out pollutants that are never severe."""
+    """Each valid landed row as an event of its own, except pollutants that are never severe."""
 
     def versions(feed: Feed, rows: DataFrame) -> DataFrame:
         if feed is OPENAQ:
             rows = rows.where(F.col("parameter") == FINE_PARTICLES)
-        return conform(feed, valid_versions(feed, rows), [fallback_key(feed), "_ingested_at", *LINEAGE])
+        return conform(
+            feed, valid_versions(feed, rows), [fallback_key(feed), "_ingested_at", *LINEAGE]
+        )
 
     return union_all(versions(feed, rows) for feed, rows in landed.items())
 
 
 def start_notices(lake: Lake, landed: PerFeed, every: timedelta | None = None) -> StreamingQuery:
-    """Append one notice when a hazard is first seen as high, and one when first seen as critical."""
+    """Append one notice when a hazard is first seen as high, and another for critical."""
     severe = _event_versions(landed).where(is_severe() & F.col("hazard_id").isNotNull())
     new = first_sightings(
         severe, ["hazard_id", "severity_level", "source"], [F.min("_loaded_at").alias("noticed_at")]
@@ -58,7 +60,9 @@ def start_notices(lake: Lake, landed: PerFeed, every: timedelta | None = None) -
 
 def notices(lake: Lake) -> DataFrame:
     """The notices issued so far, each with the ``batch_id`` that issued it."""
-    return lake.spark.read.schema(f"{_NOTICE_SCHEMA}, batch_id bigint").parquet(f"{lake.root}/severe_notices")
+    return lake.spark.read.schema(f"{_NOTICE_SCHEMA}, batch_id bigint").parquet(
+        f"{lake.root}/severe_notices"
+    )
 
 
 def daily_exposure(lake: Lake) -> Table:
@@ -75,7 +79,13 @@ def start_daily_exposure(
     summed afresh. The totals are written first: if the stream stops in between, the batch still
     counts as new when it comes again.
     """
-    described = ["hazard_type", "severity_level", "severity_score", "event_date", "affected_radius_km"]
+    described = [
+        "hazard_type",
+        "severity_level",
+        "severity_score",
+        "event_date",
+        "affected_radius_km",
+    ]
     winners = lake.table("live_event_versions", "event_date")
     cells = materialize(populated_cells(population))
 

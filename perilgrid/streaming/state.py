@@ -17,7 +17,7 @@ def first_sightings(
     time: str | None = None,
     max_lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Each distinct key of a stream, with ``figures`` over its rows, in the batch that first has it.
+    """Each key of a stream, with ``figures`` over its rows, in the batch that first has it.
 
     This is ``dropDuplicates`` written as an aggregate, so that a flood of copies is combined before
     the shuffle: a key is new as long as all its rows carry one batch's timestamp. Keys are kept in

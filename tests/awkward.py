@@ -108,7 +108,13 @@ def _population() -> list[dict]:
 
     across_180 = [cell(q % FINE.columns, r) for q in range(-3, 3) for r in range(2)]
     at_pole = [cell(q, r) for q in (5755, 12000) for r in (3479, 3480, 3481)]
-    malformed = [f"0{cell(0, 0)}", f"{cell(0, 0)}\n", f" {cell(0, 0)}", cell(FINE.columns, 0), "9" * 19]
+    malformed = [
+        f"0{cell(0, 0)}",
+        f"{cell(0, 0)}\n",
+        f" {cell(0, 0)}",
+        cell(FINE.columns, 0),
+        "9" * 19,
+    ]
     rows = [(text, 1500.0, 2020) for text in (*across_180, *at_pole, *malformed)]
     rows += [(cell(0, 0), NAN, 2020), (cell(0, 0), 0.25, None), (cell(0, 2), None, 2020)]
     return [dict(zip(INPUTS["population_cells"], row)) for row in rows]

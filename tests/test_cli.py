@@ -28,7 +28,9 @@ def test_refresh_then_publish(spark, inputs, tmp_path):
     lake = ["--lake", str(tmp_path / "lake")]
     assert main(["refresh", *inputs, *lake, "--database", "from_cli"]) == 0
     assert values(spark.table("from_cli.quality_results"), "passed") == [True] * 8
-    assert main(["publish", *lake, "--to", str(tmp_path / "a"), "--mirror", str(tmp_path / "b")]) == 0
+    assert main(
+        ["publish", *lake, "--to", str(tmp_path / "a"), "--mirror", str(tmp_path / "b")]
+    ) == 0
     exported = pq.read_table(tmp_path / "b" / "gold_event_exposure").to_pylist()
     assert [json.loads(row["extra"])["magnitude"] for row in exported] == [6.5]
 

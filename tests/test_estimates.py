@@ -26,7 +26,10 @@ def exact(sample):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample, exact):
-    listed = exact("SELECT country, parameter, list(value ORDER BY value) FROM bronze_openaq WHERE value >= 0 GROUP BY ALL")
+    listed = exact(
+        "SELECT country, parameter, list(value ORDER BY value)"
+        " FROM bronze_openaq WHERE value >= 0 GROUP BY ALL"
+    )
     groups = {(country, parameter): readings for country, parameter, readings in listed}
     found = analyses.approx_air_quantiles(spark, sample).collect()
     assert len(found) == len(groups)
@@ -40,21 +43,31 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample, exact):
 
 def test_distinct_cells_per_period_come_from_stored_daily_sketches(spark, sample, exact, lake):
     source = "landed_records JOIN index_cells USING (latitude, longitude)"
-    starts = {"day": "_ingested_at::DATE", "month": "date_trunc('month', _ingested_at)::DATE", "all": "NULL::DATE"}
+    starts = {
+        "day": "_ingested_at::DATE",
+        "month": "date_trunc('month', _ingested_at)::DATE",
+        "all": "NULL::DATE",
+    }
     counts = "count(*), count(DISTINCT h3_index_res7)"
     expected = {
         (feed, grain, day): (rows, pytest.approx(cells, rel=0.05, abs=2))
         for grain, start in starts.items()
-        for feed, day, rows, cells in exact(f"SELECT source, {start}, {counts} FROM {source} GROUP BY ALL")
+        for feed, day, rows, cells in exact(
+            f"SELECT source, {start}, {counts} FROM {source} GROUP BY ALL"
+        )
     }
     found = analyses.approx_affected_cells(spark, sample, lake.root).collect()
     assert {tuple(row[:3]): tuple(row[3:]) for row in found} == expected
 
-    week = estimates.cells_in_period(lake.table("daily_cell_sketches").read(), date(2024, 1, 1), date(2024, 1, 7))
+    week = estimates.cells_in_period(
+        lake.table("daily_cell_sketches").read(), date(2024, 1, 1), date(2024, 1, 7)
+    )
     polled = "_ingested_at::DATE BETWEEN '2024-01-01' AND '2024-01-07'"
     assert values(week, *week.columns) == [
         (feed, rows, pytest.approx(cells, rel=0.05, abs=2))
-        for feed, rows, cells in exact(f"SELECT source, {counts} FROM {source} WHERE {polled} GROUP BY ALL ORDER BY 1")
+        for feed, rows, cells in exact(
+            f"SELECT source, {counts} FROM {source} WHERE {polled} GROUP BY ALL ORDER BY 1"
+        )
     ]
 
 

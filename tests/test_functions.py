@@ -88,7 +88,18 @@ def test_decimals_are_written_without_an_exponent(spark):
 
 def test_only_one_complete_object_is_json(spark):
     cases = {' {"a": 1}\n': '{"a":1}', "{}": "{}", '{"a": 1, "a": 2}': '{"a":2}'}
-    bad = ['{"a": 1', '{"a": 1} x', '{"a": 1}]', "{}{}", "{},{}", "[]", "null", "{'a': 1}", "", None]
+    bad = [
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}]',
+        "{}{}",
+        "{},{}",
+        "[]",
+        "null",
+        "{'a': 1}",
+        "",
+        None,
+    ]
     check(spark, lambda text: F.to_json(parse_object(text)), "string", cases | dict.fromkeys(bad))
 
 

@@ -31,7 +31,13 @@ def chord_km(here: tuple, there: tuple) -> float:
 def scattered(seed: int, count: int) -> list[tuple]:
     """Points crowded around longitude 180, both poles, a high latitude and one small town."""
     rng = random.Random(seed)
-    areas = [(-1, 1, 179, 181), (89, 90, 0, 360), (-90, -89, 0, 360), (74, 76, -5, 5), (9, 9.1, 9, 9.1)]
+    areas = [
+        (-1, 1, 179, 181),
+        (89, 90, 0, 360),
+        (-90, -89, 0, 360),
+        (74, 76, -5, 5),
+        (9, 9.1, 9, 9.1),
+    ]
     boxes = (rng.choice(areas) for _ in range(count))
     spots = [(rng.uniform(s, n), (rng.uniform(w, e) + 180) % 360 - 180) for s, n, w, e in boxes]
     spots += [(90.0, 0.0), (-90.0, 45.0), (0.0, 180.0), (0.0, -180.0)]
@@ -42,11 +48,17 @@ def scattered(seed: int, count: int) -> list[tuple]:
 def test_a_point_lies_in_the_cell_with_the_nearest_centre(spark, grid):
     placed = cells.with_cell(frame(spark, POINTS, scattered(1, 600)), grid)
     cell = F.col("cell")
-    for latitude, longitude, q, r in values(placed, "latitude", "longitude", column_of(cell), row_of(cell)):
-        x, y = grid.columns * (longitude + 180) / 360, grid.row_scale * math.sin(math.radians(latitude))
+    for latitude, longitude, q, r in values(
+        placed, "latitude", "longitude", column_of(cell), row_of(cell)
+    ):
+        x, y = grid.columns * (longitude + 180) / 360, grid.row_scale * math.sin(
+            math.radians(latitude)
+        )
         gaps = {
             (dq, dr): math.hypot(
-                math.remainder(x - (q + dq) - (r + dr) / 2, grid.columns), (y - r - dr) * math.sqrt(0.75)
+                math.remainder(
+                    x - (q + dq) - (r + dr) / 2, grid.columns
+                ), (y - r - dr) * math.sqrt(0.75)
             )
             for dq, dr in product((-1, 0, 1), repeat=2)
         }
@@ -54,8 +66,19 @@ def test_a_point_lies_in_the_cell_with_the_nearest_centre(spark, grid):
 
 
 def test_rings_follow_the_radius(spark):
-    radii = {1.0: 1, 5.2: 1, 10.0: 2, 105.0: 21, 0.0: 0, -15.0: None, math.inf: FINE.columns, None: None}
-    events = frame(spark, "affected_radius_km double, h3_index_res7 string", [(km, "1") for km in radii])
+    radii = {
+        1.0: 1,
+        5.2: 1,
+        10.0: 2,
+        105.0: 21,
+        0.0: 0,
+        -15.0: None,
+        math.inf: FINE.columns,
+        None: None,
+    }
+    events = frame(
+        spark, "affected_radius_km double, h3_index_res7 string", [(km, "1") for km in radii]
+    )
     assert dict(values(cells.with_disk(events), "affected_radius_km", "k")) == radii
 
 
@@ -67,7 +90,11 @@ def test_cells_and_strips_describe_the_same_disks(spark):
         for dq, dr in product(range(-k, k + 1), repeat=2)
         if abs(dq + dr) <= k
     )
-    rows = frame(spark, "id int, cell bigint, k int", [(n, cell_id(q, 5), k) for n, (q, k) in enumerate(disks)])
+    rows = frame(
+        spark,
+        "id int, cell bigint, k int",
+        [(n, cell_id(q, 5), k) for n, (q, k) in enumerate(disks)],
+    )
     assert values(cells.expand_disks(rows), "id", "cell") == expected
 
     wider = cells.expand_disks(rows.withColumn("k", F.lit(42))).select("cell").distinct()
@@ -79,15 +106,23 @@ def test_cells_and_strips_describe_the_same_disks(spark):
 
 def test_a_disk_around_the_whole_globe_counts_no_cell_twice(spark):
     strips = cells.disk_strips(frame(spark, "cell bigint, k int", [(cell_id(100, 0), 7200)]))
-    equator = frame(spark, "cell bigint, population double", [(cell_id(q, 0), 1.0) for q in range(FINE.columns)])
+    equator = frame(
+        spark, "cell bigint, population double", [(cell_id(q, 0), 1.0) for q in range(FINE.columns)]
+    )
     assert cells.join_population(strips, equator).count() == FINE.columns
 
 
-@pytest.mark.parametrize(("radius_km", "tile_km"), [(50.0, 50.0), (120.0, 10.0), (10.0, 400.0), (25e3, 900.0)])
+@pytest.mark.parametrize(
+    ("radius_km", "tile_km"), [(50.0, 50.0), (120.0, 10.0), (10.0, 400.0), (25e3, 900.0)]
+)
 def test_distance_join_finds_each_pair_once(spark, radius_km, tile_km):
     points, others = scattered(2, 150), scattered(3, 150)
-    pairs = proximity.within_distance(frame(spark, POINTS, points), frame(spark, POINTS, others), radius_km, tile_km)
-    expected = [(a[0], b[0]) for a, b in product(points, others) if chord_km(a[1:], b[1:]) <= radius_km]
+    pairs = proximity.within_distance(
+        frame(spark, POINTS, points), frame(spark, POINTS, others), radius_km, tile_km
+    )
+    expected = [
+        (a[0], b[0]) for a, b in product(points, others) if chord_km(a[1:], b[1:]) <= radius_km
+    ]
     assert values(pairs, "id", "other.id") == expected
 
 
@@ -95,7 +130,11 @@ def test_nearest_site_matches_brute_force(spark):
     points, sites = scattered(4, 600), scattered(5, 150)[:-4]
     sites += [(-1 - number, *spot) for number, *spot in sites[:10]]
     found = proximity.nearest_within(
-        frame(spark, POINTS, points), frame(spark, POINTS, sites).withColumnRenamed("id", "site"), "site", 25.0
+        frame(spark, POINTS, points), frame(spark, POINTS, sites).withColumnRenamed(
+            "id", "site"
+        ), "site", 25.0
     )
     nearest = [min((chord_km(point[1:], site[1:]), site[0]) for site in sites) for point in points]
-    assert values(found, "id", "site") == [(n, site if km <= 25 else None) for n, (km, site) in enumerate(nearest)]
+    assert values(found, "id", "site") == [
+        (n, site if km <= 25 else None) for n, (km, site) in enumerate(nearest)
+    ]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perilgrid.analytics import quakes
+from perilgrid.feeds import USGS
 from perilgrid.operators.graphs import trace_roots, with_component
 from tests.rows import at, frame, values
 from tests.test_geometry import chord_km
@@ -26,7 +27,11 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, configure, ed
 
     labelled = with_component(
         frame(spark, "node bigint", [(node,) for node in nodes]),
-        frame(spark, "source bigint, target bigint, block int", [(*e, rng.randrange(99)) for e in edges]),
+        frame(
+            spark,
+            "source bigint, target bigint, block int",
+            [(*e, rng.randrange(99)) for e in edges],
+        ),
         edges_per_chunk,
     )
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -65,6 +70,7 @@ def test_parents_in_a_swarm_do_not_depend_on_the_search_windows(spark, max_crowd
         ]
         return min(candidates)[1] if candidates else None
 
-    schema = "event_id string, magnitude double, event_time timestamp_ntz, latitude double, longitude double"
+    names = ("event_id", "magnitude", "event_time", "latitude", "longitude")
+    schema = {name: USGS.fields[name] for name in names}
     found = quakes.sequences(frame(spark, schema, swarm), max_crowding=max_crowding)
     assert values(found, "event_id", "parent_id") == sorted((q[0], parent(*q[1:])) for q in swarm)

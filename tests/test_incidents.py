@@ -13,13 +13,28 @@ from tests.rows import at, landed, values
 
 def test_a_made_up_day_of_hazards(spark):
     def storm(hours: int, longitude: float) -> dict:
-        return {"event_id": "storm", "event_type": "TC", "longitude": longitude, "_ingested_at": at(hours=hours)}
+        return {
+            "event_id": "storm",
+            "event_type": "TC",
+            "longitude": longitude,
+            "_ingested_at": at(hours=hours),
+        }
 
     rows = {
         USGS: [{"event_id": "main"}, {"event_id": "after", "event_time": at(seconds=50)}],
         GDACS: [
-            {"event_id": "quake", "event_type": "EQ", "event_time": at(seconds=5), "latitude": 20.6},
-            {"event_id": "fire", "event_type": "WF", "alert_level": "Red", "event_name": "Ridge fire"},
+            {
+                "event_id": "quake",
+                "event_type": "EQ",
+                "event_time": at(seconds=5),
+                "latitude": 20.6,
+            },
+            {
+                "event_id": "fire",
+                "event_type": "WF",
+                "alert_level": "Red",
+                "event_name": "Ridge fire",
+            },
             {"event_id": "north-flood", "latitude": 20.7},
             {"event_id": "south-flood", "latitude": 20.2},
             storm(0, 179.8),
@@ -37,9 +52,14 @@ def test_a_made_up_day_of_hazards(spark):
             {"event_id": "far", "longitude": 80.0},
             {"event_id": "undated", "acq_date": None},
         ],
-        OPENAQ: [{"value": value, "reading_time": at(hours=n)} for n, value in enumerate((200.0, 300.0, 10.0))],
+        OPENAQ: [
+            {"value": value, "reading_time": at(hours=n)}
+            for n, value in enumerate((200.0, 300.0, 10.0))
+        ],
     }
-    members = materialize(incidents.incident_members({feed: landed(spark, feed, *own) for feed, own in rows.items()}))
+    members = materialize(
+        incidents.incident_members({feed: landed(spark, feed, *own) for feed, own in rows.items()})
+    )
     grouped = members.groupBy("incident_id").agg(F.collect_set("hazard_id").alias("ids"))
     merged = {name: set(ids) - {name} for name, ids in values(grouped, "incident_id", "ids")}
     alone = ["usgs_after", "gdacs_south-flood", "eonet_old-flood", "eonet_volcano", "eonet_unnamed"]
@@ -59,8 +79,10 @@ def test_a_made_up_day_of_hazards(spark):
 
 def test_every_record_is_in_exactly_one_incident_of_its_own_hazard(spark, data_dir, duck):
     members = materialize(analyses.incident_members(spark, data_dir))
-    described = "source <> 'openaq' OR severity_level IN ('high', 'critical') AND hazard_id IS NOT NULL"
-    expected = run_sql(duck, f"SELECT hazard_id FROM ({statement('silver_hazard_events')}) WHERE {described}")
+    described = "source <> 'openaq' OR severity_level IN ('high', 'critical') AND hazard_id <> ''"
+    expected = run_sql(
+        duck, f"SELECT hazard_id FROM ({statement('silver_hazard_events')}) WHERE {described}"
+    )
     assert_same_rows(members.select("hazard_id"), expected)
     shown = ["incident_id", "hazard_type"]
     assert_same_rows(incidents.incidents(members).select(*shown), members.select(*shown).distinct())

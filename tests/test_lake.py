@@ -57,7 +57,10 @@ def test_events_without_an_id_neither_pile_up_nor_merge(lake):
     untimed = [{"reading_time": None, "location_id": station} for station in (1, 2)]
     refresh(lake, readings=untimed)
     refresh(lake, readings=[untimed[0] | NEXT_DAY | {"value": 300.0}])
-    assert values(lake.events(), "hazard_id", "severity_level") == [(None, "critical"), (None, "low")]
+    assert values(lake.events(), "hazard_id", "severity_level") == [
+        (None, "critical"),
+        (None, "low"),
+    ]
 
 
 def test_a_lookback_finds_a_load_that_committed_out_of_order(spark, lake):
@@ -78,7 +81,9 @@ def test_bronze_gains_the_columns_of_later_loads(spark, lake):
 
 def test_a_full_refresh_replaces_everything_and_names_the_tables(spark, lake):
     refresh(lake, [{"event_id": "gone", "event_time": at(days=-9)}], [{}])
-    rows = {feed: landed(spark, feed) for feed in FEEDS} | {USGS: landed(spark, USGS, {"magnitude": 6.0})}
+    rows = {feed: landed(spark, feed) for feed in FEEDS} | {
+        USGS: landed(spark, USGS, {"magnitude": 6.0})
+    }
     refresh_layers(lake, rows, frame(spark, POPULATION, []), AS_OF, full=True)
     sizes = [spark.table(f"{lake.database}.{table.name}").count() for table in lake.layers()]
     assert sizes == [1, 0, 0, 0, 0, 0, 1, 1, 1, 0]
@@ -92,13 +97,17 @@ def exposure_rows(spark, count: int):
         "hazard_id string, event_date date, hazard_type string, severity_level string,"
         " country_iso3 string, severity_score double, estimated_population_exposed double"
     )
-    return frame(spark, schema, [(f"e{n:02}", None, "flood", "high", None, 1.0, 2.0) for n in range(count)])
+    return frame(
+        spark, schema, [(f"e{n:02}", None, "flood", "high", None, 1.0, 2.0) for n in range(count)]
+    )
 
 
 def test_a_group_too_large_for_one_row_is_split_without_loss(spark):
     parts = gold.daily_summary(exposure_rows(spark, 90), max_ids_per_row=30).collect()
     assert len(parts) == 3
-    assert sorted(name for part in parts for name in part.hazard_ids) == [f"e{n:02}" for n in range(90)]
+    assert sorted(name for part in parts for name in part.hazard_ids) == [
+        f"e{n:02}" for n in range(90)
+    ]
     assert all(part.total_population_exposed == 2 * len(part.hazard_ids) for part in parts)
 
 

@@ -1,4 +1,4 @@
-"""The models beat their baselines on held-out rows, see nothing they shouldn't, and take odd rows."""
+"""The models beat their baselines on held-out rows, never see the answer, and take odd rows."""
 
 import math
 import random
@@ -32,7 +32,9 @@ def checked(rows, sample: str, known_part: str):
 def test_forecast_beats_repeating_the_last_hour(spark, sample):
     hours = checked(analyses.forecast_pm25(spark, sample), sample, "hours_to_forecast")
     assert hours.predicted.between(0, 1e6).all()
-    error, baseline = ((hours[name] - hours.actual).abs().mean() for name in ("predicted", "previous_value"))
+    error, baseline = (
+        (hours[name] - hours.actual).abs().mean() for name in ("predicted", "previous_value")
+    )
     assert error <= 0.95 * baseline
 
 
@@ -41,14 +43,20 @@ def test_a_forecast_ignores_its_own_and_later_hours(spark):
     later = F.col("reading_time") >= utc(NOON)
     altered = air.withColumn("value", F.when(later, math.inf).otherwise(F.col("value")))
     forecasts = [forecast.hour_ahead(rows, CUTOFF) for rows in (air, altered)]
-    assert_same_rows(*(rows.where(F.col("hour_start") <= utc(NOON)).drop("actual") for rows in forecasts))
+    assert_same_rows(
+        *(rows.where(F.col("hour_start") <= utc(NOON)).drop("actual") for rows in forecasts)
+    )
     assert all(map(math.isfinite, values(forecasts[1], "predicted")))
 
 
 def test_corrected_magnitudes_are_closer_to_the_review(spark, sample):
-    quakes = checked(analyses.predict_reviewed_magnitude(spark, sample), sample, "magnitudes_to_correct")
+    quakes = checked(
+        analyses.predict_reviewed_magnitude(spark, sample), sample, "magnitudes_to_correct"
+    )
     assert quakes.predicted_magnitude.map(math.isfinite).all()
-    errors = quakes[["predicted_magnitude", "first_magnitude"]].sub(quakes.reviewed_magnitude, axis=0)
+    errors = quakes[["predicted_magnitude", "first_magnitude"]].sub(
+        quakes.reviewed_magnitude, axis=0
+    )
     error, baseline = errors.abs().mean()
     assert error <= 0.8 * baseline
 
@@ -65,7 +73,9 @@ def test_a_graded_detection_s_own_confidence_plays_no_part(spark):
     fires = views(spark, sample_dir("sf0.01")).bronze(FIRMS)
     earlier = F.col("acq_date") < CUTOFF.date()
     hidden = fires.withColumn("confidence", F.when(earlier, F.col("confidence")).otherwise("low"))
-    assert_same_rows(*(confidence.graded_detections(rows, CUTOFF).drop("confidence") for rows in (fires, hidden)))
+    assert_same_rows(
+        *(confidence.graded_detections(rows, CUTOFF).drop("confidence") for rows in (fires, hidden))
+    )
 
 
 def test_clusters_explain_most_of_the_spread_of_profiles(spark, sample):
@@ -78,20 +88,31 @@ def test_clusters_explain_most_of_the_spread_of_profiles(spark, sample):
 
 @pytest.mark.parametrize("examples", [0, 1, 3])
 def test_models_answer_with_little_or_no_training_data(spark, examples):
-    past = [{"event_id": f"old{n}", "event_time": at(days=-30), "acq_date": at(days=-30).date()} for n in range(examples)]
+    past = [
+        {"event_id": f"old{n}", "event_time": at(days=-30), "acq_date": at(days=-30).date()}
+        for n in range(examples)
+    ]
     reviews = [fields | {"status": "reviewed", "updated_at": at(hours=1)} for fields in past]
     quakes = landed(spark, USGS, *past, *reviews, {"depth_km": math.inf})
     assert values(magnitudes.corrected_magnitudes(quakes, CUTOFF), "predicted_magnitude") == [5.0]
 
     fires = landed(spark, FIRMS, *past, {"brightness": None, "frp": -math.inf, "satellite": "new"})
-    assert values(confidence.graded_detections(fires, CUTOFF), "predicted_confidence") == ["nominal"]
+    assert values(
+        confidence.graded_detections(fires, CUTOFF), "predicted_confidence"
+    ) == ["nominal"]
 
     times = [*(at(days=-30, hours=n) for n in range(examples + 1)), at(), at(hours=1)]
     air = landed(spark, OPENAQ, *({"reading_time": time} for time in times))
     assert values(forecast.hour_ahead(air, CUTOFF), "predicted") == [pytest.approx(20.0)]
 
-    days = ({"location_id": n, "reading_time": at(hours=h)} for n in range(examples) for h in (0, 6, 12, 18))
-    assert values(profiles.clustered_profiles(landed(spark, OPENAQ, *days)), "cluster_id") == [0] * examples
+    days = (
+        {"location_id": n, "reading_time": at(hours=h)}
+        for n in range(examples)
+        for h in (0, 6, 12, 18)
+    )
+    assert values(
+        profiles.clustered_profiles(landed(spark, OPENAQ, *days)), "cluster_id"
+    ) == [0] * examples
 
 
 def test_planted_faults_are_flagged_and_a_real_episode_is_not(spark):
@@ -100,8 +121,13 @@ def test_planted_faults_are_flagged_and_a_real_episode_is_not(spark):
     series[100:107] = [90.0, 240.0, 420.0, 510.0, 380.0, 200.0, 80.0]
     series[200:204] = [41.5] * 4
     series[20], series[50], series[70] = 1985.0, 0.0, -999.0
-    readings = [{"reading_time": at(hours=hour), "value": value} for hour, value in enumerate(series)]
-    readings += [{"location_id": 2, "parameter": None, "value": 900.0}, {"location_id": 3, "value": None}]
+    readings = [
+        {"reading_time": at(hours=hour), "value": value} for hour, value in enumerate(series)
+    ]
+    readings += [
+        {"location_id": 2, "parameter": None, "value": 900.0},
+        {"location_id": 3, "value": None},
+    ]
     faults = sensor_faults.judged_readings(landed(spark, OPENAQ, *readings)).dropna(subset="fault")
     assert values(faults, "reading_time", "fault", "raises_alert") == [
         (at(hours=20), "spike", True),

@@ -42,11 +42,15 @@ def test_neighbours_and_running_totals_cross_blocks(spark, series):
         F.row_number().over(by_key).cast("bigint").alias("position"),
         F.lag(item).over(by_key).alias("previous"),
         F.lead(item).over(by_key).alias("following"),
-        F.zeroifnull(F.sum("value").over(by_key.rowsBetween(Window.unboundedPreceding, -1))).alias("total_before"),
+        F.zeroifnull(
+            F.sum("value").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+        ).alias("total_before"),
         F.sum("value").over(Window.partitionBy("key")).alias("total"),
     )
     neighbours = {name: F.to_json(name) for name in ("previous", "following")}
-    assert_same_rows(*(side.withColumns(neighbours).select(*expected.columns) for side in (found, expected)))
+    assert_same_rows(
+        *(side.withColumns(neighbours).select(*expected.columns) for side in (found, expected))
+    )
 
 
 def test_trailing_day_matches_brute_force_and_forgets_huge_values(spark, series):

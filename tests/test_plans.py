@@ -41,7 +41,9 @@ def test_filters_reach_the_scan(spark, data_dir, plan_of):
 def test_active_alerts_skip_old_date_folders(spark, lake, plan_of):
     refresh_events(lake, {USGS: landed(spark, USGS, {})}, NOON)
     plan = plan_of(gold.active_alerts(lake.events(), NOON + timedelta(days=7)))
-    assert f">= {NOON.date()})]" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    assert f">= {NOON.date()})]" in plan.partition("PartitionFilters")[2].partition(
+        "PushedFilters"
+    )[0]
 
 
 def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, configure, plan_of):
@@ -53,7 +55,9 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, configure, plan_of
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    rows = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
+    rows = spark.range(300_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load"
+    )
     joined = look_up(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("load"))
     assert joined.collect()[0][0] == 100_000
     assert "skew=true" in plan_of(joined)

@@ -11,7 +11,10 @@ from perilgrid.plans.silver import unify_events
 from perilgrid.sources.schemas import INPUTS
 from tests.rows import NOON, at, frame, landed, values
 
-EVENTS = "hazard_id string, source string, event_date date, severity_level string, latitude double, longitude double"
+EVENTS = (
+    "hazard_id string, source string, event_date date, severity_level string,"
+    " latitude double, longitude double"
+)
 
 
 def test_each_check_counts_and_lists_the_same_planted_faults(spark):
@@ -33,7 +36,9 @@ def test_each_check_counts_and_lists_the_same_planted_faults(spark):
         "magnitude_range": 1,
         "severity_level_accepted": 1,
     }
-    assert dict(values(quality.run_checks(quakes, silver, NOON), "check_name", "failures")) == expected
+    assert dict(
+        values(quality.run_checks(quakes, silver, NOON), "check_name", "failures")
+    ) == expected
     listed = quality.violations(quakes, silver)
     assert dict(values(listed.groupBy("check_name").count(), "check_name", "count")) == expected
     assert values(listed.dropna(subset="bad_number"), "bad_number") == [10.1, 90.5, 181.0]
@@ -41,7 +46,9 @@ def test_each_check_counts_and_lists_the_same_planted_faults(spark):
 
 def test_empty_tables_pass_and_results_add_up_in_the_audit_table(spark, lake):
     for day in range(2):
-        lake.audit.append(quality.run_checks(landed(spark, USGS), frame(spark, EVENTS, []), at(days=day)))
+        lake.audit.append(
+            quality.run_checks(landed(spark, USGS), frame(spark, EVENTS, []), at(days=day))
+        )
     assert values(lake.audit.read(), "rows_checked", "failures", "passed") == [(0, 0, True)] * 16
 
 
@@ -53,12 +60,20 @@ def test_reconciliation_notices_a_lost_row(spark):
 
 
 def test_a_failure_exactly_an_hour_old_no_longer_fires_the_alert(spark):
-    runs = frame(spark, INPUTS["poller_runs"], [(1, "usgs", "ERROR", at(hours=-1)), (2, "usgs", "ERROR", NOON)])
+    runs = frame(
+        spark,
+        INPUTS["poller_runs"],
+        [(1, "usgs", "ERROR", at(hours=-1)), (2, "usgs", "ERROR", NOON)],
+    )
     assert values(monitoring.recent_failures(runs, NOON), "run_id") == [2]
     with pytest.raises(ValueError):
         monitoring.alert_history(runs, interval=timedelta(minutes=7))
 
 
 def test_a_box_may_span_longitude_180(spark):
-    fires = landed(spark, FIRMS, *({"longitude": east} for east in (169.0, 170.0, -170.0, 0.0, float("nan"))))
-    assert values(scope.in_scope(fires, scope.Scope(box=(170, 0, -170, 30))), "longitude") == [-170.0, 170.0]
+    fires = landed(
+        spark, FIRMS, *({"longitude": east} for east in (169.0, 170.0, -170.0, 0.0, float("nan")))
+    )
+    assert values(
+        scope.in_scope(fires, scope.Scope(box=(170, 0, -170, 30))), "longitude"
+    ) == [-170.0, 170.0]

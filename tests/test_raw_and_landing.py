@@ -47,7 +47,9 @@ def quake_responses(spark):
 def test_a_scan_never_opens_other_dates(lake):
     poll(lake, a=0, b=1, c=3, d=4)
     damage(lake, days=4)
-    assert values(lake.raw.scan("usgs", at(days=1).date(), at(days=3).date()), "event_id") == ["b", "c"]
+    assert values(
+        lake.raw.scan("usgs", at(days=1).date(), at(days=3).date()), "event_id"
+    ) == ["b", "c"]
     assert lake.raw.scan("usgs", at(days=9).date()).isEmpty()
     assert lake.raw.scan("firms").isEmpty()
 
@@ -85,7 +87,9 @@ def test_a_landed_row_is_the_whole_raw_row(spark, lake):
     typed = lake.landing("usgs").typed()
     assert_same_rows(typed.select(*USGS.fields), rows.select(*USGS.fields))
     assert values(typed, "raw_row_number", "_loaded_at") == [(1, loaded_at), (2, loaded_at)]
-    assert all(name.startswith("source=usgs/date=2024-01-25/") for name in values(typed, "raw_file_name"))
+    assert all(
+        name.startswith("source=usgs/date=2024-01-25/") for name in values(typed, "raw_file_name")
+    )
 
 
 @pytest.mark.parametrize("max_named_files", [100, 1])
@@ -139,7 +143,9 @@ def test_a_failed_write_is_raised(spark, lake):
 def test_a_half_written_batch_is_completed_and_not_doubled(spark, lake):
     responses = quake_responses(spark)
     first = record(USGS, event_id="a", response_id=values(responses, "response_id")[0], record_no=1)
-    lake.raw.write("usgs", frame(spark, USGS.fields | {"response_id": "bigint", "record_no": "int"}, [first]))
+    lake.raw.write(
+        "usgs", frame(spark, USGS.fields | {"response_id": "bigint", "record_no": "int"}, [first])
+    )
     ingest_responses(lake, responses)
     assert values(spark.table(lake.raw.table("usgs")), "event_id") == ["a", "b"]
 

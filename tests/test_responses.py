@@ -21,7 +21,9 @@ def test_a_bad_earthquake_field_costs_only_itself(spark):
         None,
     ]
     rows = flattened(spark, "usgs", {"features": features}, {"features": {}}, "<html>", None)
-    assert values(rows, "record_no", "event_id", "magnitude", "latitude", "longitude", "event_time") == [
+    assert values(
+        rows, "record_no", "event_id", "magnitude", "latitude", "longitude", "event_time"
+    ) == [
         (1, "q1", 7.0, 20.5, 77.5, None),
         (2, "2", None, None, 1.5, None),
         (3, None, None, None, None, None),
@@ -63,7 +65,11 @@ def test_a_natural_event_is_at_its_last_listed_position(spark):
 def test_blank_air_numbers_are_zero_and_bad_ones_null(spark):
     results = [
         {"location_id": "7", "value": "", "date": {"local": "2024-01-28T05:30:00+05:30"}},
-        {"value": "NaN", "coordinates": {"latitude": 21.5}, "date": {"utc": "x", "local": "2024-01-28"}},
+        {
+            "value": "NaN",
+            "coordinates": {"latitude": 21.5},
+            "date": {"utc": "x", "local": "2024-01-28"},
+        },
     ]
     rows = flattened(spark, "openaq", {"results": results}, country="IN")
     assert values(rows, "location_id", "country", "value", "latitude", "reading_time") == [
@@ -76,7 +82,8 @@ def test_fire_columns_are_found_by_name(spark):
     rows = flattened(
         spark,
         "firms",
-        'frp,acq_time,longitude,satellite,latitude,acq_date\r\n\r\n120.5,45,77,"N,1",20.250,2024-01-28\r\n',
+        "frp,acq_time,longitude,satellite,latitude,acq_date\r\n\r\n"
+        '120.5,45,77,"N,1",20.250,2024-01-28\r\n',
         "latitude,longitude,frp,acq_date\n0.0005,,nan,2024-1-2\nnorth,3",
         "Error: INVALID area\n1,2",
     )

@@ -56,7 +56,9 @@ def test_cells_tile_the_globe_without_seams_at_faces_or_pentagons(spark):
     latitude = np.arcsin(2 * (index + 0.5) / len(index) - 1)
     longitude = (index * np.pi * (3 - np.sqrt(5))) % (2 * np.pi) - np.pi
     spiral = pd.DataFrame({"latitude": np.degrees(latitude), "longitude": np.degrees(longitude)})
-    points = with_h3_cells(spark.createDataFrame(spiral).repartition(8), [0, 1, 2, 3]).toArrow().to_pandas()
+    points = with_h3_cells(
+        spark.createDataFrame(spiral).repartition(8), [0, 1, 2, 3]
+    ).toArrow().to_pandas()
     vectors = pd.DataFrame(unit_vectors(np.radians(points.latitude), np.radians(points.longitude)))
 
     for resolution in range(4):

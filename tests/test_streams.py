@@ -40,11 +40,15 @@ def stop_after_write(monkeypatch):
 
 
 def test_a_batch_that_comes_again_is_counted_once(lake, stop_after_write):
-    activity.start_hourly_air(lake, deliver(lake, OPENAQ, {}, {}, {"value": 0.0})).awaitTermination()
+    activity.start_hourly_air(
+        lake, deliver(lake, OPENAQ, {}, {}, {"value": 0.0})
+    ).awaitTermination()
     stream = deliver(lake, OPENAQ, {}, {"value": 40.0}, {"value": -0.0})
     stop_after_write("live_hourly_air", lambda: activity.start_hourly_air(lake, stream))
     activity.start_hourly_air(lake, stream).awaitTermination()
-    assert values(activity.hourly_air(lake), "readings", "mean_value", "max_value") == [(3, 20.0, 40.0)]
+    assert values(
+        activity.hourly_air(lake), "readings", "mean_value", "max_value"
+    ) == [(3, 20.0, 40.0)]
 
 
 def test_a_late_report_joins_two_stretches_unless_lateness_is_bounded(spark, tmp_path):
@@ -62,7 +66,9 @@ def test_a_late_report_joins_two_stretches_unless_lateness_is_bounded(spark, tmp
 
 def test_each_notice_is_issued_once_in_the_batch_that_first_shows_it(lake):
     for day, sizes in enumerate([(6.1, 5.0), (6.2, 7.5), (6.3, 7.5, 3.0)]):
-        stream = deliver(lake, USGS, *({"magnitude": size, "_loaded_at": at(days=30 * day)} for size in sizes))
+        stream = deliver(
+            lake, USGS, *({"magnitude": size, "_loaded_at": at(days=30 * day)} for size in sizes)
+        )
         severe.start_notices(lake, {USGS: stream}).awaitTermination()
     assert values(severe.notices(lake), "batch_id", "severity_level", "noticed_at") == [
         (0, "high", NOON),
@@ -75,7 +81,9 @@ def test_silver_catches_up_after_a_stop_and_ignores_a_stale_batch(lake, stop_aft
         return loads.start_upsert(lake, {USGS: stream}, NOON)
 
     start(deliver(lake, USGS, {"_loaded_at": at(days=9)})).awaitTermination()
-    revised = deliver(lake, USGS, {"magnitude": 7.0, "event_time": at(days=-5), "updated_at": at(days=2)})
+    revised = deliver(
+        lake, USGS, {"magnitude": 7.0, "event_time": at(days=-5), "updated_at": at(days=2)}
+    )
     stop_after_write("bronze_usgs", lambda: start(revised))
     start(deliver(lake, USGS, {"magnitude": 1.0, "updated_at": at(days=1)})).awaitTermination()
     assert values(lake.events(), "severity_level", "event_time") == [("critical", at(days=-5))]
@@ -90,7 +98,9 @@ def test_downgraded_and_redated_events_leave_their_groups(spark, lake, stop_afte
     revisions = deliver(lake, USGS, {"magnitude": 4.0}, moved | {"event_time": at(days=3)})
     stop_after_write("live_daily_exposure", lambda: start(revisions))
     start(revisions).awaitTermination()
-    assert values(severe.daily_exposure(lake).read(), "event_date", "event_count") == [(at(days=3).date(), 1)]
+    assert values(
+        severe.daily_exposure(lake).read(), "event_date", "event_count"
+    ) == [(at(days=3).date(), 1)]
 
 
 def test_a_stream_can_stay_up_and_poll(lake):
