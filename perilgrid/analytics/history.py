@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from perilgrid.feeds import GDACS, USGS
 from perilgrid.functions.severity import ALERT_SCORES, alert_score
-from perilgrid.functions.times import HOUR
 from perilgrid.operators.ordered import with_neighbours
 from perilgrid.operators.versions import latest_per_key
 from perilgrid.plans.bronze import valid_versions, version_columns
@@ -13,11 +12,11 @@ from perilgrid.plans.bronze import valid_versions, version_columns
 
 def revision_history(landed: DataFrame) -> DataFrame:
     """Every timed revision of every landed earthquake, with the period in which it was current."""
+    revision = ["event_id", "updated_at"]
     versions = valid_versions(USGS, landed).dropna(subset="updated_at")
-    revisions = latest_per_key(
-        versions, ["event_id", "updated_at"], version_columns(USGS, landed.columns)
-    )
-    return with_neighbours(revisions, ["event_id"], "updated_at", ["magnitude"], HOUR).select(
+    revisions = latest_per_key(versions, revision, version_columns(USGS, landed.columns))
+    revisions = revisions.select(*revision, "magnitude", "status")
+    return with_neighbours(revisions, ["event_id"], "updated_at").select(
         "event_id",
         F.col("position").cast("int").alias("version_no"),
         F.col("updated_at").alias("valid_from"),
@@ -37,12 +36,11 @@ def level_changes(landed: DataFrame) -> DataFrame:
     alert = ["event_id", "event_type"]
     colour, before = F.col("alert_level"), F.col("previous.alert_level")
     coloured = valid_versions(GDACS, landed).where(colour.isin(*ALERT_SCORES))
-    polls = latest_per_key(
-        coloured, [*alert, "_ingested_at"], version_columns(GDACS, landed.columns)
-    )
+    poll = [*alert, "_ingested_at"]
+    polls = latest_per_key(coloured, poll, version_columns(GDACS, landed.columns))
     direction = F.when(alert_score(colour) > alert_score(before), "raised").otherwise("lowered")
     return (
-        with_neighbours(polls, alert, "_ingested_at", ["alert_level"], HOUR)
+        with_neighbours(polls.select(*poll, colour), alert, "_ingested_at")
         .where(colour != before)
         .select(
             *alert,

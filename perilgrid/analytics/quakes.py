@@ -20,7 +20,8 @@ MATCH_GAP, MATCH_KM = timedelta(seconds=60), 100.0
 # How long after a greater quake, and how far from it, a quake is its aftershock.
 AFTERSHOCK_SPAN, AFTERSHOCK_KM = timedelta(days=7), 50.0
 
-# The mean number of quakes sharing a tile and slot of time up to which they are simply compared.
+# Quakes are compared directly while a quake shares its tile and slot of time with at most this many
+# on average, and with at most its square anywhere.
 MAX_CROWDING = 32
 _WINDOW_GROWTH = 16
 
@@ -32,9 +33,7 @@ def match_alerts(
 ) -> DataFrame:
     """Each bronze earthquake alert with the bronze quake nearest in time among those in range."""
     time = F.col("event_time")
-    reports = alerts.where(F.col("event_type") == "EQ").select(
-        F.col("event_id").alias("alert_id"), *_ORIGIN
-    )
+    reports = alerts.where(F.col("event_type") == "EQ").withColumnRenamed("event_id", "alert_id")
     slots = F.sequence(slot_of(time - F.lit(gap), 2 * gap), slot_of(time + F.lit(gap), 2 * gap))
     asked = reports.select(*_ORIGIN).distinct().withColumn("slot", F.explode(slots))
     shocks = (
@@ -80,7 +79,7 @@ def sequences(
     usable = F.col("event_time").isNotNull() & F.col("magnitude").between(*PLAUSIBLE_MAGNITUDES)
     quakes = materialize(quakes.where(usable).select("event_id", "magnitude", *_ORIGIN))
     distinct = quakes.groupBy("magnitude", *_ORIGIN).agg(F.min("event_id").alias("event_id"))
-    candidates = with_tile(distinct, radius_km)
+    candidates = materialize(with_tile(distinct, radius_km))
 
     settled, orphans = [], quakes
     for window, crowded in _search_windows(candidates, span, max_crowding):
@@ -105,7 +104,8 @@ def _search_windows(
 ) -> list[tuple[timedelta, bool]]:
     """Growing windows up to the given one, from the widest that isn't crowded, and which are."""
     sizes = candidates.groupBy("tile", slot_of(F.col("event_time"), window)).count()
-    crowding = sizes.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0] or 0
+    mean_size, greatest_size = F.sum(F.pow("count", 2)) / F.sum("count"), F.max("count")
+    crowding = sizes.agg(F.greatest(mean_size, F.sqrt(greatest_size))).first()[0] or 0
     crowded, shorter = crowding > max_crowding, window // (_WINDOW_GROWTH * SECOND) * SECOND
     earlier = _search_windows(candidates, shorter, max_crowding) if crowded and shorter else []
     return [*earlier, (window, crowded)]
@@ -160,7 +160,7 @@ def _pairs_through_bands(
         & (other["event_time"] >= time - F.lit(window))
         & (distance_km("other") <= F.col("extent_km") + radius_km)
     )
-    opened = join_on(
-        promising.where(~qualifies).select(*probes.columns, "band"), banded, keys, "inner"
-    )
-    return union_all([promising, opened])
+    # A null band meets nothing in the outer join, and so keeps its last quake.
+    to_open = F.when(~qualifies, F.col("band")).alias("band")
+    decided = promising.select(*probes.columns, to_open, other.alias("last"))
+    return join_on(decided, banded, keys, "left").withColumn("other", F.coalesce("other", "last"))

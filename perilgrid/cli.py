@@ -4,10 +4,11 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from perilgrid.feeds import USGS
+from perilgrid.feeds import POPULATION_SOURCE, USGS
 from perilgrid.functions.times import utc_now
 from perilgrid.jobs import analyses, audits, dashboards, ingest, layers, spatial, streams
 from perilgrid.plans import monitoring, quality
@@ -38,60 +39,59 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.lake, args.database)
-
-
 def _audit(lake: Lake, as_of: datetime) -> None:
     lake.audit.append(quality.run_checks(lake.bronze[USGS].read(), lake.events(), as_of))
     lake.audit.register(lake.database)
 
 
-def _ingest(spark: SparkSession, args: Arguments) -> None:
+def _ingest(lake: Lake, args: Arguments) -> None:
     """Take saved responses through raw, landing, bronze and silver to the marts."""
-    lake = _lake(spark, args)
-    responses = read_input(spark, args.input, "feed_responses")
-    population = read_input(spark, args.input, "population_cells")
+    responses = read_input(lake.spark, args.input, "feed_responses")
+    population = read_input(lake.spark, args.input, "population_cells")
     responses_to_marts(lake, responses, population, args.as_of)
     _audit(lake, args.as_of)
 
 
-def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Bring bronze, silver and gold up to date with landed tables, and run the data tests."""
-    lake, inputs = _lake(spark, args), Views(spark, args.input, args.as_of)
-    landed, population = inputs.all_landed(new_columns=True), inputs.table("population_cells")
+def _refresh(lake: Lake, args: Arguments) -> None:
+    """Bring bronze, silver and gold up to date with landed rows, and run the data tests."""
+    if args.input:
+        inputs = Views(lake.spark, args.input, args.as_of)
+        landed, population = inputs.all_landed(new_columns=True), inputs.table("population_cells")
+    else:
+        landed, population = lake.landed(), lake.landing(POPULATION_SOURCE).typed()
+        if lake.population.exists() and population.isEmpty():
+            population = None
     lookback = timedelta(hours=args.lookback_hours)
     refresh_layers(lake, landed, population, args.as_of, args.full, lookback)
     _audit(lake, args.as_of)
 
 
-def _backfill(spark: SparkSession, args: Arguments) -> None:
+def _backfill(lake: Lake, args: Arguments) -> None:
     """Land raw files that were missed or placed by hand, and show those that gave no rows."""
-    lake = _lake(spark, args)
     backfill(lake, args.source, args.first, args.last)
     for source in args.source:
         lake.raw.refresh(source)
         lake.landing(source).unloaded_files(lake.raw, args.first, args.last).show(truncate=False)
 
 
-def _expire(spark: SparkSession, args: Arguments) -> None:
+def _expire(lake: Lake, args: Arguments) -> None:
     """Take old polls out of the raw store, and print the folders that storage can reclaim."""
-    store = _lake(spark, args).raw
-    for source, day in store.expire(args.as_of.date(), args.days):
-        print(f"{store.folder(source)}/date={day}")
+    for source, day in lake.raw.expire(args.as_of.date(), args.days):
+        print(f"{lake.raw.folder(source)}/date={day}")
 
 
-def _publish(spark: SparkSession, args: Arguments) -> None:
+def _publish(lake: Lake, args: Arguments) -> None:
     """Export the stored exposure and summary marts as open Parquet data."""
-    lake = _lake(spark, args)
-    publish(
-        {mart.name: mart.read() for mart in (lake.exposure, lake.summary)}, args.to, args.mirror
-    )
+    marts = {mart.name: mart.read() for mart in (lake.exposure, lake.summary)}
+    publish(marts, args.to, args.mirror)
 
 
 def _alert(spark: SparkSession, args: Arguments) -> int:
-    """Show the polls that failed in the past hour, and exit with 1 if there are any."""
-    failures = monitoring.recent_failures(read_input(spark, args.input, "poller_runs"), args.as_of)
+    """Show the polls and runs that failed in the past hour, and exit with 1 if there are any."""
+    runs = read_input(spark, args.input, "poller_runs")
+    if args.lake and (own_runs := Lake(spark, args.lake).runs).exists():
+        runs = runs.unionByName(own_runs.read())
+    failures = monitoring.recent_failures(runs, args.as_of)
     failures.show(truncate=False)
     return 0 if failures.isEmpty() else 1
 
@@ -108,44 +108,59 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         rows.show()
 
 
+def _on_lake(step: Callable[[Lake, Arguments], None], spark: SparkSession, args: Arguments) -> None:
+    lake = Lake(spark, args.lake, args.database)
+    with monitoring.logged_run(lake, args.command):
+        step(lake, args)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="perilgrid", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
+    tables = "folder of input tables"
 
-    def command(action: Callable, reads_input: bool, needs_lake: bool) -> argparse.ArgumentParser:
-        name = action.__name__.removeprefix("_")
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--as-of", type=_utc_time, default=utc_now(), help="default: now")
-        if reads_input:
-            options.add_argument("--input", required=True, help="folder of input tables")
-        if needs_lake:
-            options.add_argument("--lake", required=True, help="root folder of the stored tables")
-            options.add_argument("--database", help="catalog database that names the tables")
         return options
 
-    command(_ingest, reads_input=True, needs_lake=True)
+    def lake_command(name: str, step: Callable) -> argparse.ArgumentParser:
+        options = command(name, step)
+        options.set_defaults(action=partial(_on_lake, step))
+        options.add_argument("--lake", required=True, help="root folder of the stored tables")
+        options.add_argument("--database", help="catalog database that names the tables")
+        return options
+
+    options = lake_command("ingest", _ingest)
+    options.add_argument("--input", required=True, help=tables)
 
-    options = command(_refresh, reads_input=True, needs_lake=True)
+    options = lake_command("refresh", _refresh)
+    origin = options.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--input", help=tables)
+    origin.add_argument("--from-landing", action="store_true", help="read the lake's own landing")
     options.add_argument("--full", action="store_true", help="rebuild instead of merging")
     options.add_argument("--lookback-hours", type=float, default=0, help="re-read recent loads")
 
-    options = command(_backfill, reads_input=False, needs_lake=True)
+    options = lake_command("backfill", _backfill)
     options.add_argument("--source", nargs="+", choices=list(RAW), default=list(RAW))
     options.add_argument("--first", type=date.fromisoformat, help="first poll date")
     options.add_argument("--last", type=date.fromisoformat, help="last poll date")
 
-    options = command(_expire, reads_input=False, needs_lake=True)
+    options = lake_command("expire", _expire)
     options.add_argument("--days", type=int, default=RETENTION_DAYS, help="days of polls to keep")
 
-    options = command(_publish, reads_input=False, needs_lake=True)
+    options = lake_command("publish", _publish)
     options.add_argument("--to", required=True, help="folder of the export")
     options.add_argument("--mirror", nargs="*", default=[], help="folders of further copies")
 
-    command(_alert, reads_input=True, needs_lake=False)
+    options = command("alert", _alert)
+    options.add_argument("--input", required=True, help=tables)
+    options.add_argument("--lake", help="a lake whose own runs count too")
 
-    options = command(_run, reads_input=True, needs_lake=False)
+    options = command("run", _run)
     options.add_argument("job", choices=list(all_jobs()), metavar="job", help="%(choices)s")
+    options.add_argument("--input", required=True, help=tables)
     options.add_argument("--lake", help="where the job keeps its tables; default: scratch space")
     options.add_argument("--cutoff", type=_utc_time, help="end of the history or training data")
     options.add_argument("--save", help="a new folder for the result, as Parquet")

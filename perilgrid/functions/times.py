@@ -44,6 +44,11 @@ def epoch_seconds(time: Column) -> Column:
     return (time - utc(datetime.min)).cast("bigint") + _FIRST_SECOND
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970."""
+    return ((time - utc(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with fractions."""
     return (end - start).cast("decimal(18,6)").cast("double")

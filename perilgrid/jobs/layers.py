@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import EONET, FIRMS, GDACS, OPENAQ, USGS, Feed
+from perilgrid.functions.times import epoch_micros
 from perilgrid.jobs.defaults import AS_OF, CUTOFF, CUTOFFS, open_lake, views
 from perilgrid.operators.combine import union_all
 from perilgrid.operators.versions import (
@@ -18,7 +19,7 @@ from perilgrid.operators.versions import (
 from perilgrid.plans import gold
 from perilgrid.plans.bronze import latest_versions, record_columns, typed_population
 from perilgrid.plans.ingest import responses_to_marts
-from perilgrid.plans.lake import load_bronze, merge_bronze, refresh_layers, update_silver
+from perilgrid.plans.lake import MERGED_AT, load_bronze, merge_bronze, refresh_layers, update_silver
 from perilgrid.plans.monitoring import layer_contents
 from perilgrid.plans.publish import publish, variants_as_json
 from perilgrid.sources.scratch import materialize
@@ -120,10 +121,11 @@ def silver_hazard_events(
 
     Bronze isn't stored here, so a record counts as changed when its winning version was loaded.
     """
-    lake = open_lake(spark, out_dir)
+    lake, loaded_at = open_lake(spark, out_dir), epoch_micros(F.col("_loaded_at"))
     for loaded_before in (*cutoffs, None):
         bronze = views(spark, data_dir, as_of, loaded_before).all_bronze()
-        update_silver(lake, bronze, as_of, changed_at="_loaded_at")
+        stamped = {feed: rows.withColumn(MERGED_AT, loaded_at) for feed, rows in bronze.items()}
+        update_silver(lake, stamped, as_of)
     return variants_as_json(lake.events())
 
 

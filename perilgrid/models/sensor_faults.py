@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from perilgrid.feeds import OPENAQ
 from perilgrid.functions.numbers import finite_or_null
 from perilgrid.functions.severity import SEVERE_LEVELS, air_level
-from perilgrid.functions.times import DAY
 from perilgrid.operators.combine import look_up, union_all
 from perilgrid.operators.ordered import with_neighbours
 from perilgrid.plans.silver import hazard_id
@@ -70,7 +69,7 @@ def judged_readings(air: DataFrame) -> DataFrame:
     readings = materialize(air.dropna(subset=["reading_time", "value"]).select(*OPENAQ.key, value))
     possible = (finite_or_null(value) >= 0).eqNullSafe(True)
     in_context = materialize(
-        with_neighbours(readings.where(possible), _SENSOR, "reading_time", ["value"], DAY).select(
+        with_neighbours(readings.where(possible), _SENSOR, "reading_time").select(
             *readings.columns,
             _neighbour("previous").alias("before"),
             _neighbour("following").alias("after"),

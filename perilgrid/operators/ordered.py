@@ -1,22 +1,21 @@
 """Work on each key's rows in order, without giving any key to a single task.
 
-A window partitioned by key alone sorts a hot station or feed on one core. These operators cut each
-key into blocks of its order, usually slots of time, and work inside the blocks. Only one summary
-row per block is ever ordered by key, and the calendar bounds how many of those there are.
+A window partitioned by key alone sorts a hot station or feed on one core. These operators cut the
+order into blocks of bounded size and work inside the blocks. Only one summary row per block is ever
+ordered by key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilgrid.functions.numbers import or_zero
-from perilgrid.functions.times import slot_of
-from perilgrid.operators.combine import look_up
+from perilgrid.operators.combine import join_on, look_up
+from perilgrid.sources.scratch import materialize
 
 _START = Window.unboundedPreceding
-_BLOCKS_PER_E_FOLD = 256
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -25,81 +24,85 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: s
     return rows.orderBy(*order).limit(count).select(F.row_number().over(ranking).alias(rank), "*")
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, amount: Column
-) -> DataFrame:
-    """Add ``total_before``, the sum of ``amount`` over the key's earlier rows, and its ``total``.
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, which numbers ranges of the order that hold about equally many rows.
 
-    ``block`` must not decrease along ``order``.
+    The ranges follow the data, so neither a hot key nor a burst in time makes a large block. Spark
+    finds them from a sample, so the rows are stored for every reader to see the same blocks.
     """
-    rows = rows.withColumns({"_block": block, "_amount": amount})
-    blocks = [*keys, "_block"]
-    whole_key = Window.partitionBy(*keys)
-    earlier_blocks = whole_key.orderBy("_block").rowsBetween(_START, -1)
-    earlier_rows = Window.partitionBy(*blocks).orderBy(*order).rowsBetween(_START, -1)
-    summed = F.sum("_amount")
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("_block", F.spark_partition_id()))
 
-    per_block = rows.groupBy(*blocks).agg(summed.alias("_amount"))
-    offsets = per_block.select(
-        *blocks, summed.over(earlier_blocks).alias("_offset"), summed.over(whole_key).alias("total")
-    )
-    return (
-        look_up(rows.withColumn("_within", summed.over(earlier_rows)), offsets, blocks)
-        .withColumn("total_before", or_zero("_offset") + or_zero("_within"))
-        .drop("_block", "_amount", "_offset", "_within")
-    )
+
+def _border_summaries(blocked: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Figures per key and block for the only keys that can span blocks: those that end one.
+
+    Such a key is the first or last of any block it is in, so there are at most two rows per
+    shuffle partition, whatever the data. That bound is what allows broadcasting them.
+    """
+    last_keys = blocked.groupBy("_block").agg(F.max(F.struct(*keys)).alias("key")).select("key.*")
+    spanning = join_on(blocked, F.broadcast(last_keys), keys, "left_semi")
+    return spanning.groupBy(*keys, "_block").agg(*figures)
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str], block: timedelta
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column
 ) -> DataFrame:
+    """Add ``total_before``, the sum of ``amount`` over the key's earlier rows."""
+    blocked, blocks, summed = _in_blocks(rows, keys, order), [*keys, "_block"], F.sum(amount)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(_START, -1)
+    earlier_rows = Window.partitionBy(*blocks).orderBy(*order).rowsBetween(_START, -1)
+
+    sums = _border_summaries(blocked, keys, summed.alias("sum"))
+    offsets = sums.select(*blocks, F.sum("sum").over(earlier_blocks).alias("_offset"))
+    inside = blocked.withColumn("_within", summed.over(earlier_rows))
+    total = (or_zero("_offset") + or_zero("_within")).alias("total_before")
+    return look_up(inside, F.broadcast(offsets), blocks).select(*rows.columns, total)
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add each row's ``position`` from 1 and its ``previous`` and ``following`` row.
 
-    The neighbours are structs of ``time`` and the ``carry`` columns, null at either end. A key's
-    times must be distinct and not null.
+    The neighbours are structs of all columns but the keys, null at either end. A key's times must
+    be distinct.
     """
-    rows = rows.withColumn("_block", slot_of(F.col(time), block))
-    blocks = [*keys, "_block"]
-    item = F.struct(time, *carry)
+    blocked, blocks = _in_blocks(rows, keys, [time]), [*keys, "_block"]
+    item = F.struct(time, *(name for name in rows.columns if name not in (*keys, time)))
     across = Window.partitionBy(*keys).orderBy("_block")
     within = Window.partitionBy(*blocks).orderBy(time)
 
-    ends = rows.groupBy(*blocks).agg(
-        F.count("*").alias("size"), F.min(item).alias("first"), F.max(item).alias("last")
-    )
-    borders = ends.select(
+    figures = (F.count("*").alias("size"), F.min(item).alias("first"), F.max(item).alias("last"))
+    borders = _border_summaries(blocked, keys, *figures).select(
         *blocks,
         F.sum("size").over(across.rowsBetween(_START, -1)).alias("_offset"),
         F.lag("last").over(across).alias("_before"),
         F.lead("first").over(across).alias("_after"),
     )
-    inside = rows.select(
+    inside = blocked.select(
         "*",
-        F.row_number().over(within).alias("position"),
-        F.lag(item).over(within).alias("previous"),
-        F.lead(item).over(within).alias("following"),
+        F.row_number().over(within).alias("_position"),
+        F.lag(item).over(within).alias("_previous"),
+        F.lead(item).over(within).alias("_following"),
+    )
+    return look_up(inside, F.broadcast(borders), blocks).select(
+        *rows.columns,
+        (or_zero("_offset") + F.col("_position")).alias("position"),
+        F.coalesce("_previous", "_before").alias("previous"),
+        F.coalesce("_following", "_after").alias("following"),
     )
-    completed = {
-        "position": or_zero("_offset") + F.col("position"),
-        "previous": F.coalesce("previous", "_before"),
-        "following": F.coalesce("following", "_after"),
-    }
-    joined = look_up(inside, borders, blocks).withColumns(completed)
-    return joined.drop("_block", "_offset", "_before", "_after")
 
 
 def number_stretches(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Add ``stretch``, shared by a key's spans that follow each other within ``gap``.
 
     ``spans`` has ``started_at`` and ``ended_at``, one row per key and slot of time. Slots no wider
-    than the gap cannot hold a break, so the rows inside them can be summed up beforehand.
+    than the gap cannot hold a break, so the rows inside them can be summed up beforehand, and the
+    calendar then bounds a key's rows.
     """
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     continues = F.col("started_at") <= F.lag("ended_at").over(in_order) + F.lit(gap)
-    return (
-        spans.withColumn("stretch", F.when(continues, 0).otherwise(1))
-        .withColumn("stretch", F.sum("stretch").over(in_order.rowsBetween(_START, 0)))
-    )
+    opened = spans.withColumn("stretch", F.when(continues, 0).otherwise(1))
+    return opened.withColumn("stretch", F.sum("stretch").over(in_order.rowsBetween(_START, 0)))
 
 
 def with_trailing_day(
@@ -128,7 +131,7 @@ def with_trailing_day(
     until_now = one_day.orderBy("_clock").rangeBetween(_START, Window.currentRow)
     after_now = one_day.orderBy(F.desc("_clock"), "_carried").rowsBetween(_START, 0)
 
-    def both_days(aggregate, value: Column) -> tuple[Column, Column]:
+    def both_days(aggregate: Callable, value: Column) -> tuple[Column, Column]:
         today = aggregate(F.when(~carried, value)).over(until_now)
         return today, aggregate(F.when(carried, value)).over(after_now)
 
@@ -147,10 +150,10 @@ def exact_percentiles(
     """Per key, the smallest values that the given percentages of the weight don't exceed.
 
     Spark's exact percentile gathers all of a key's values in one task. Here ``counts`` holds each
-    distinct value with its weight, and is ranked in blocks on a logarithmic scale.
+    distinct value with its weight, and is ranked in blocks.
     """
-    block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_E_FOLD)
-    ranked = with_running_total(counts, keys, [value], block, F.col(weight))
+    totals = counts.groupBy(*keys).agg(F.sum(weight).alias("total"))
+    ranked = look_up(with_total_before(counts, keys, [value], F.col(weight)), totals, keys)
     reached = (F.col("total_before") + F.col(weight)) * 100
     return ranked.groupBy(*keys).agg(
         *(

@@ -69,8 +69,8 @@ def upsert(
     return union_all([join_on(target, updates.select(*keys), keys, "left_anti"), updates])
 
 
-def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
-    """The greatest time in a column; ``None`` if there are no rows."""
+def high_water_mark(rows: DataFrame, column: str) -> datetime | int | None:
+    """The greatest value of a column; ``None`` if there are no rows."""
     return rows.agg(F.max(column)).first()[0]
 
 
@@ -82,5 +82,5 @@ def is_after_mark(time: Column, mark: Column, lookback: timedelta = NO_LOOKBACK)
 def rows_after_mark(
     rows: DataFrame, column: str, mark: datetime | None, lookback: timedelta = NO_LOOKBACK
 ) -> DataFrame:
-    """The rows that a mark admits, as a filter on a constant that reaches the scan."""
+    """The rows whose time in ``column`` a mark admits; all of them if there is no mark yet."""
     return rows.where(is_after_mark(F.col(column), utc(mark), lookback))

@@ -76,5 +76,4 @@ def responses_to_marts(
     """The whole flow: raw files, landing, bronze, silver and gold. Safe to run again."""
     ingest_responses(lake, responses)
     backfill(lake, [feed.name for feed in FEEDS])
-    landed = {feed: lake.landing(feed.name).typed() for feed in FEEDS}
-    refresh_layers(lake, landed, population, as_of)
+    refresh_layers(lake, lake.landed(), population, as_of)

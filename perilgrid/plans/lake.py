@@ -7,12 +7,13 @@ without effect. A run that stops anywhere is therefore resumed by starting it ag
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from time import time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS, Feed
-from perilgrid.functions.times import utc, utc_now
+from perilgrid.functions.times import utc
 from perilgrid.operators.versions import NO_LOOKBACK, high_water_mark, rows_after_mark
 from perilgrid.plans import gold
 from perilgrid.plans.bronze import PerFeed, latest_versions, typed_population, version_columns
@@ -25,7 +26,8 @@ from perilgrid.sources.raw import RawStore
 from perilgrid.sources.schemas import LOAD_DATE
 from perilgrid.sources.table import Table
 
-# When a bronze row was written, by which silver finds the rows it hasn't seen.
+# When a bronze row was written, by which silver finds the rows it hasn't seen. It is held in epoch
+# microseconds, as Spark skips Parquet data by the statistics of numbers but not of zoneless times.
 MERGED_AT = "_merged_at"
 
 
@@ -46,6 +48,7 @@ class Lake:
         self.summary = self.table("gold_daily_summary", cluster_by=["event_date"])
         self.alerts = self.table("gold_active_alerts")
         self.audit = self.table("quality_results")
+        self.runs = self.table("run_log")
         self.quarantine = self.table("quarantined_rows", "source")
         self.rejected = self.table("rejected_responses")
 
@@ -68,6 +71,10 @@ class Lake:
         marts = [self.exposure, self.summary, self.alerts]
         return [*self.bronze.values(), self.population, self.silver, *marts]
 
+    def landed(self) -> PerFeed:
+        """The typed rows of each feed's landing table."""
+        return {feed: self.landing(feed.name).typed() for feed in FEEDS}
+
     def stored_bronze(self) -> PerFeed:
         """The rows of each bronze table that has been written."""
         return {feed: table.read() for feed, table in self.bronze.items() if table.exists()}
@@ -77,10 +84,6 @@ class Lake:
         return self.silver.read().select(*EVENTS)
 
 
-def _mark(progress: dict, name: str) -> datetime | None:
-    return datetime.fromisoformat(progress[name]) if name in progress else None
-
-
 def merge_bronze(lake: Lake, feed: Feed, landed: DataFrame, full: bool = False) -> None:
     """Merge landed rows, in any order and however often, into a feed's bronze table.
 
@@ -89,9 +92,8 @@ def merge_bronze(lake: Lake, feed: Feed, landed: DataFrame, full: bool = False)
     """
     table = lake.bronze[feed]
     # The stamp must pass silver's mark even if this machine's clock lags behind the last one's.
-    seen_until = _mark(lake.silver.progress(), feed.name) or datetime.min
-    merged_at = max(utc_now(), seen_until + timedelta.resolution)
-    rows = latest_versions(feed, landed).withColumn(MERGED_AT, utc(merged_at))
+    merged_at = max(time_ns() // 1000, lake.silver.progress().get(feed.name, 0) + 1)
+    rows = latest_versions(feed, landed).withColumn(MERGED_AT, F.lit(merged_at))
     if full or not table.exists():
         table.replace(rows)
         return
@@ -107,9 +109,11 @@ def load_bronze(
 
     Progress is the time of arrival and not of the poll, so a file that lands weeks late is still
     found. Give a ``lookback`` if several loaders can commit out of the order of their load times.
+    A landed table that lies in ``_load_date`` folders has only its new folders read.
     """
     table = lake.bronze[feed]
-    mark = None if full else _mark(table.progress(), "loaded_until")
+    saved = None if full else table.progress().get("loaded_until")
+    mark = datetime.fromisoformat(saved) if saved else None
     landed = rows_after_mark(landed, "_loaded_at", mark, lookback)
     if mark and LOAD_DATE in landed.columns:
         landed = landed.where(F.col(LOAD_DATE) >= utc(mark - lookback).cast("date"))
@@ -120,27 +124,25 @@ def load_bronze(
         table.save_progress(loaded_until=newest.isoformat())
 
 
-def update_silver(
-    lake: Lake, bronze: PerFeed, as_of: datetime, full: bool = False, changed_at: str = MERGED_AT
-) -> None:
+def update_silver(lake: Lake, bronze: PerFeed, as_of: datetime, full: bool = False) -> None:
     """Merge by hazard id the bronze rows that are new or changed since silver last saw their feed.
 
-    Each feed has its own mark on the column ``changed_at``, and a feed without one is read in full.
+    Each feed has its own mark, and a feed without one is read in full.
     """
-    progress = {} if full else lake.silver.progress()
+    seen = {} if full else lake.silver.progress()
     changed = {
-        feed: rows_after_mark(rows, changed_at, _mark(progress, feed.name))
+        feed: rows.where(F.col(MERGED_AT) > seen[feed.name]) if feed.name in seen else rows
         for feed, rows in bronze.items()
     }
     marks = side_by_side(
-        lake.spark, [partial(high_water_mark, rows, changed_at) for rows in changed.values()]
+        lake.spark, [partial(high_water_mark, rows, MERGED_AT) for rows in changed.values()]
     )
     reached = {feed: mark for feed, mark in zip(changed, marks) if mark}
     if full or not lake.silver.exists():
         lake.silver.replace(unify_events(changed, as_of))
     elif reached:
         lake.silver.merge(unify_events({feed: changed[feed] for feed in reached}, as_of), EVENT_KEY)
-    lake.silver.save_progress(**{feed.name: mark.isoformat() for feed, mark in reached.items()})
+    lake.silver.save_progress(**{feed.name: mark for feed, mark in reached.items()})
 
 
 def rebuild_gold(lake: Lake, as_of: datetime) -> None:
@@ -175,19 +177,19 @@ def refresh_events(
 def refresh_layers(
     lake: Lake,
     landed: PerFeed,
-    population: DataFrame,
+    population: DataFrame | None,
     as_of: datetime,
     full: bool = False,
     lookback: timedelta = NO_LOOKBACK,
 ) -> None:
     """Build each layer from the stored one before it, and name all tables in the catalog.
 
-    Bronze and silver take up only what is new, unless ``full`` has them rebuilt. The population
-    grid and the marts are always replaced.
+    Bronze and silver take up only what is new, unless ``full`` has them rebuilt. The marts are
+    always replaced, and so is the population grid if one is given.
     """
-    events = partial(refresh_events, lake, landed, as_of, full, lookback)
-    side_by_side(
-        lake.spark, [events, partial(lake.population.replace, typed_population(population))]
-    )
+    steps = [partial(refresh_events, lake, landed, as_of, full, lookback)]
+    if population is not None:
+        steps.append(partial(lake.population.replace, typed_population(population)))
+    side_by_side(lake.spark, steps)
     rebuild_gold(lake, as_of)
     side_by_side(lake.spark, [partial(table.register, lake.database) for table in lake.layers()])

@@ -1,22 +1,24 @@
 """Watching the loads themselves: failed polls, late files and what the tables hold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from time import time_ns
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS, WEATHER_SOURCE, Feed
 from perilgrid.functions.numbers import or_zero
-from perilgrid.functions.times import HOUR, seconds_between, slot_of, slot_start, utc
+from perilgrid.functions.times import seconds_between, slot_of, slot_start, utc, utc_now
 from perilgrid.operators.combine import look_up, union_all
-from perilgrid.operators.ordered import exact_percentiles, top_rows, with_running_total
+from perilgrid.operators.ordered import exact_percentiles, top_rows, with_total_before
 from perilgrid.operators.versions import LOOKBACK, is_after_mark
 from perilgrid.plans.bronze import PerFeed, all_records
 from perilgrid.plans.lake import Lake
 from perilgrid.sources.landing import file_date, file_source
 from perilgrid.sources.raw import RETENTION_DAYS, RawStore
-from perilgrid.sources.schemas import LINEAGE
+from perilgrid.sources.schemas import INPUTS, LINEAGE, fit_to
 from perilgrid.sources.scratch import materialize
 
 # The failure alert is evaluated this often, and looks this far back.
@@ -24,6 +26,22 @@ ALERT_INTERVAL = timedelta(minutes=15)
 ALERT_WINDOW = timedelta(hours=1)
 
 
+@contextmanager
+def logged_run(lake: Lake, name: str) -> Iterator[None]:
+    """Append how the enclosed step ended to the lake's run log, in the form of the pollers' log."""
+    status, message = "OK", None
+    try:
+        yield
+    except BaseException as error:
+        status, message = "ERROR", f"{type(error).__name__}: {error}"
+        raise
+    finally:
+        entry = (time_ns(), name, status, utc(utc_now()), message)
+        schema = INPUTS["poller_runs"]
+        row = lake.spark.range(1).withColumns(dict(zip(schema, map(F.lit, entry))))
+        lake.runs.append(fit_to(row, schema))
+
+
 def _runs_with_status(runs: DataFrame, *statuses: str) -> DataFrame:
     """The timed runs with one of the statuses. The log repeats rows, and each run counts once."""
     wanted = runs.where(F.col("status").isin(*statuses) & F.col("run_time").isNotNull())
@@ -66,13 +84,9 @@ def outages(runs: DataFrame) -> DataFrame:
     before them.
     """
     failed, time = F.col("status") == "ERROR", F.col("run_time")
-    numbered = with_running_total(
-        _runs_with_status(runs, "OK", "ERROR"),
-        keys=["source"],
-        order=["run_time", "run_id"],
-        block=slot_of(time, HOUR),
-        amount=(~failed).cast("bigint"),
-    )
+    decisive = _runs_with_status(runs, "OK", "ERROR")
+    successes = (~failed).cast("bigint")
+    numbered = with_total_before(decisive, ["source"], ["run_time", "run_id"], successes)
     first_failure = F.min(F.when(failed, F.struct("run_time", "run_id")))
     return (
         numbered.groupBy("source", "total_before")

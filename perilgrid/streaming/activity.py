@@ -53,9 +53,8 @@ def start_hourly_air(
     value = F.col("value")
     usable = readings.dropna(subset=["location_id", "reading_time"]).where(is_measured(value))
     reading = ["location_id", "country", "parameter", "reading_time", "value"]
-    increments = first_sightings(
-        usable, reading, time="reading_time", max_lateness=max_lateness
-    ).select(
+    new = first_sightings(usable, reading, time="reading_time", max_lateness=max_lateness)
+    increments = new.select(
         "country",
         "parameter",
         *_slot_columns("reading_time", HOUR),

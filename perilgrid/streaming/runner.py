@@ -27,10 +27,11 @@ def read_stream(
 
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     """Start a stream that looks for input ``every`` so often, or else stops once caught up."""
-    pace = {
-        "processingTime": f"{every.total_seconds()} seconds"
-    } if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def for_each_batch(

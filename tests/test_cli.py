@@ -28,9 +28,8 @@ def test_refresh_then_publish(spark, inputs, tmp_path):
     lake = ["--lake", str(tmp_path / "lake")]
     assert main(["refresh", *inputs, *lake, "--database", "from_cli"]) == 0
     assert values(spark.table("from_cli.quality_results"), "passed") == [True] * 8
-    assert main(
-        ["publish", *lake, "--to", str(tmp_path / "a"), "--mirror", str(tmp_path / "b")]
-    ) == 0
+    folders = ["--to", str(tmp_path / "a"), "--mirror", str(tmp_path / "b")]
+    assert main(["publish", *lake, *folders]) == 0
     exported = pq.read_table(tmp_path / "b" / "gold_event_exposure").to_pylist()
     assert [json.loads(row["extra"])["magnitude"] for row in exported] == [6.5]
 
@@ -38,11 +37,15 @@ def test_refresh_then_publish(spark, inputs, tmp_path):
 def test_ingest_then_backfill_and_expire(spark, inputs, tmp_path, capsys):
     lake = ["--lake", str(tmp_path / "lake"), "--database", "polled"]
     assert main(["ingest", *inputs, *lake]) == 0
+    by_hand = tmp_path / "lake" / "raw" / "source=usgs" / "date=2024-01-25" / "upload.parquet"
+    pq.write_table(arrow_table(USGS.fields, [record(USGS, magnitude=6.0)]), by_hand)
     assert main(["backfill", *lake, "--source", "usgs", "worldpop"]) == 0
+    assert main(["refresh", *lake, "--from-landing"]) == 0
     assert main(["expire", *lake, "--as-of", "2025-01-01"]) == 0
     assert "source=usgs/date=2024-01-25" in capsys.readouterr().out
     assert spark.table("polled.raw_usgs").isEmpty()
-    assert values(spark.table("polled.gold_event_exposure"), "hazard_id") == ["usgs_polled"]
+    exposure = spark.table("polled.gold_event_exposure")
+    assert values(exposure, "hazard_id") == ["usgs_polled", "usgs_q"]
 
 
 def test_the_alert_sets_the_exit_code(inputs):
@@ -50,6 +53,14 @@ def test_the_alert_sets_the_exit_code(inputs):
     assert main(["alert", *inputs, "--as-of", "2024-01-25T14:30"]) == 0
 
 
+def test_a_failed_command_is_raised_logged_and_alerted(inputs, tmp_path):
+    lake = ["--lake", str(tmp_path / "unbuilt")]
+    with pytest.raises(FileNotFoundError):
+        main(["publish", *lake, "--to", str(tmp_path / "a")])
+    assert main(["alert", *inputs]) == 0
+    assert main(["alert", *inputs, *lake]) == 1
+
+
 def test_a_job_runs_by_name(inputs, tmp_path):
     assert main(["run", "conform_usgs", *inputs, "--save", str(tmp_path / "out")]) == 0
     assert pq.read_table(tmp_path / "out")["severity_level"].to_pylist() == ["high"]

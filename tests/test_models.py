@@ -97,9 +97,8 @@ def test_models_answer_with_little_or_no_training_data(spark, examples):
     assert values(magnitudes.corrected_magnitudes(quakes, CUTOFF), "predicted_magnitude") == [5.0]
 
     fires = landed(spark, FIRMS, *past, {"brightness": None, "frp": -math.inf, "satellite": "new"})
-    assert values(
-        confidence.graded_detections(fires, CUTOFF), "predicted_confidence"
-    ) == ["nominal"]
+    found = values(confidence.graded_detections(fires, CUTOFF), "predicted_confidence")
+    assert found == ["nominal"]
 
     times = [*(at(days=-30, hours=n) for n in range(examples + 1)), at(), at(hours=1)]
     air = landed(spark, OPENAQ, *({"reading_time": time} for time in times))
@@ -110,9 +109,8 @@ def test_models_answer_with_little_or_no_training_data(spark, examples):
         for n in range(examples)
         for h in (0, 6, 12, 18)
     )
-    assert values(
-        profiles.clustered_profiles(landed(spark, OPENAQ, *days)), "cluster_id"
-    ) == [0] * examples
+    found = values(profiles.clustered_profiles(landed(spark, OPENAQ, *days)), "cluster_id")
+    assert found == [0] * examples
 
 
 def test_planted_faults_are_flagged_and_a_real_episode_is_not(spark):

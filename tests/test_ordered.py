@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from perilgrid.functions.times import HOUR, slot_of
+from perilgrid.functions.times import HOUR
 from perilgrid.operators import ordered
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, values
@@ -18,39 +18,48 @@ SCHEMA = "key string, time timestamp_ntz, value double"
 
 @pytest.fixture(scope="module")
 def series():
-    """One hot key, a null key and a key of one row; times repeat on the hour across days."""
+    """One hot key, a null key and many small ones; clock times repeat across days."""
     rng = random.Random(1)
     return [
         (key, at(minutes=20 * step), rng.choice([None, 0.0, rng.uniform(-50, 50)]))
-        for key, size in (("hot", 300), (None, 40), ("one", 1))
+        for key, size in (("hot", 300), (None, 40), *((f"k{size}", size) for size in range(1, 20)))
         for step in rng.sample(range(-400, 400), size)
     ]
 
 
-def test_neighbours_and_running_totals_cross_blocks(spark, series):
+@pytest.fixture
+def small_blocks(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+def test_neighbours_cross_blocks(spark, series, small_blocks):
     rows, by_key = frame(spark, SCHEMA, series), Window.partitionBy("key").orderBy("time")
-    found = ordered.with_running_total(
-        ordered.with_neighbours(rows, ["key"], "time", ["value"], HOUR),
-        ["key"],
-        ["time"],
-        slot_of(F.col("time"), HOUR),
-        F.col("value"),
-    )
-    item = F.struct("time", "value")
+    found = ordered.with_neighbours(rows, ["key"], "time")
+    item = F.to_json(F.struct("time", "value"))
     expected = rows.select(
         "*",
         F.row_number().over(by_key).cast("bigint").alias("position"),
         F.lag(item).over(by_key).alias("previous"),
         F.lead(item).over(by_key).alias("following"),
-        F.zeroifnull(
-            F.sum("value").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("total_before"),
-        F.sum("value").over(Window.partitionBy("key")).alias("total"),
-    )
-    neighbours = {name: F.to_json(name) for name in ("previous", "following")}
-    assert_same_rows(
-        *(side.withColumns(neighbours).select(*expected.columns) for side in (found, expected))
     )
+    as_text = {name: F.to_json(name) for name in ("previous", "following")}
+    assert_same_rows(found.withColumns(as_text), expected)
+
+
+def test_running_totals_cross_blocks(spark, series, small_blocks):
+    rows = frame(spark, SCHEMA, series)
+    earlier = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("total_before", F.zeroifnull(F.sum("value").over(earlier)))
+    assert_same_rows(ordered.with_total_before(rows, ["key"], ["time"], F.col("value")), expected)
+
+
+def test_one_key_at_one_instant_is_still_spread_over_tasks(spark, small_blocks):
+    burst = spark.range(8000).selectExpr("'hot' AS key", "0 AS time", "id")
+    totals = ordered.with_total_before(burst, ["key"], ["time", "id"], F.lit(1))
+    per_task = totals.where("total_before = id").groupBy(F.spark_partition_id()).count()
+    sizes = values(per_task, "count")
+    assert sum(sizes) == 8000
+    assert max(sizes) < 4500
 
 
 def test_trailing_day_matches_brute_force_and_forgets_huge_values(spark, series):
@@ -67,7 +76,7 @@ def test_trailing_day_matches_brute_force_and_forgets_huge_values(spark, series)
         assert (row.total, row.least) == (pytest.approx(sum(seen)), min(seen, default=None))
 
 
-def test_percentiles_are_exact_values_without_interpolation(spark):
+def test_percentiles_are_exact_values_without_interpolation(spark, small_blocks):
     rng = random.Random(2)
     counts = [("k", v / 7, rng.randint(1, 5)) for v in rng.sample(range(-9000, 9000), 500)]
     counts += [("even", float(v), 1) for v in range(1, 21)]

@@ -1,5 +1,6 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -41,9 +42,7 @@ def test_filters_reach_the_scan(spark, data_dir, plan_of):
 def test_active_alerts_skip_old_date_folders(spark, lake, plan_of):
     refresh_events(lake, {USGS: landed(spark, USGS, {})}, NOON)
     plan = plan_of(gold.active_alerts(lake.events(), NOON + timedelta(days=7)))
-    assert f">= {NOON.date()})]" in plan.partition("PartitionFilters")[2].partition(
-        "PushedFilters"
-    )[0]
+    assert re.search(rf"PartitionFilters: \[[^]]*>= {NOON.date()}", plan)
 
 
 def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, configure, plan_of):

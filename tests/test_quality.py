@@ -36,9 +36,8 @@ def test_each_check_counts_and_lists_the_same_planted_faults(spark):
         "magnitude_range": 1,
         "severity_level_accepted": 1,
     }
-    assert dict(
-        values(quality.run_checks(quakes, silver, NOON), "check_name", "failures")
-    ) == expected
+    found = dict(values(quality.run_checks(quakes, silver, NOON), "check_name", "failures"))
+    assert found == expected
     listed = quality.violations(quakes, silver)
     assert dict(values(listed.groupBy("check_name").count(), "check_name", "count")) == expected
     assert values(listed.dropna(subset="bad_number"), "bad_number") == [10.1, 90.5, 181.0]
@@ -74,6 +73,5 @@ def test_a_box_may_span_longitude_180(spark):
     fires = landed(
         spark, FIRMS, *({"longitude": east} for east in (169.0, 170.0, -170.0, 0.0, float("nan")))
     )
-    assert values(
-        scope.in_scope(fires, scope.Scope(box=(170, 0, -170, 30))), "longitude"
-    ) == [-170.0, 170.0]
+    found = values(scope.in_scope(fires, scope.Scope(box=(170, 0, -170, 30))), "longitude")
+    assert found == [-170.0, 170.0]

@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from perilgrid.feeds import USGS
 from perilgrid.plans import monitoring
@@ -47,9 +49,8 @@ def quake_responses(spark):
 def test_a_scan_never_opens_other_dates(lake):
     poll(lake, a=0, b=1, c=3, d=4)
     damage(lake, days=4)
-    assert values(
-        lake.raw.scan("usgs", at(days=1).date(), at(days=3).date()), "event_id"
-    ) == ["b", "c"]
+    found = values(lake.raw.scan("usgs", at(days=1).date(), at(days=3).date()), "event_id")
+    assert found == ["b", "c"]
     assert lake.raw.scan("usgs", at(days=9).date()).isEmpty()
     assert lake.raw.scan("firms").isEmpty()
 
@@ -134,9 +135,10 @@ def test_a_batch_without_records_writes_no_file(spark, lake):
 
 
 def test_a_failed_write_is_raised(spark, lake):
-    raw_path(lake, "x", days=1).parent.with_name(f"date={NOON.date()}").write_text("in the way")
-    Path(lake.root.removeprefix("file:"), "rejected_responses").write_text("in the way")
-    with pytest.raises(Exception, match="exists|parquet|PARQUET"):
+    obstacle = Path(lake.raw.folder("usgs").removeprefix("file:"))
+    obstacle.parent.mkdir(parents=True)
+    obstacle.write_text("a file where the source's folder belongs")
+    with pytest.raises((PySparkException, Py4JJavaError)):
         ingest_responses(lake, quake_responses(spark))
 
 

@@ -21,9 +21,10 @@ def test_a_bad_earthquake_field_costs_only_itself(spark):
         None,
     ]
     rows = flattened(spark, "usgs", {"features": features}, {"features": {}}, "<html>", None)
-    assert values(
+    found = values(
         rows, "record_no", "event_id", "magnitude", "latitude", "longitude", "event_time"
-    ) == [
+    )
+    assert found == [
         (1, "q1", 7.0, 20.5, 77.5, None),
         (2, "2", None, None, 1.5, None),
         (3, None, None, None, None, None),

@@ -46,9 +46,8 @@ def test_a_batch_that_comes_again_is_counted_once(lake, stop_after_write):
     stream = deliver(lake, OPENAQ, {}, {"value": 40.0}, {"value": -0.0})
     stop_after_write("live_hourly_air", lambda: activity.start_hourly_air(lake, stream))
     activity.start_hourly_air(lake, stream).awaitTermination()
-    assert values(
-        activity.hourly_air(lake), "readings", "mean_value", "max_value"
-    ) == [(3, 20.0, 40.0)]
+    found = values(activity.hourly_air(lake), "readings", "mean_value", "max_value")
+    assert found == [(3, 20.0, 40.0)]
 
 
 def test_a_late_report_joins_two_stretches_unless_lateness_is_bounded(spark, tmp_path):
@@ -98,9 +97,8 @@ def test_downgraded_and_redated_events_leave_their_groups(spark, lake, stop_afte
     revisions = deliver(lake, USGS, {"magnitude": 4.0}, moved | {"event_time": at(days=3)})
     stop_after_write("live_daily_exposure", lambda: start(revisions))
     start(revisions).awaitTermination()
-    assert values(
-        severe.daily_exposure(lake).read(), "event_date", "event_count"
-    ) == [(at(days=3).date(), 1)]
+    found = values(severe.daily_exposure(lake).read(), "event_date", "event_count")
+    assert found == [(at(days=3).date(), 1)]
 
 
 def test_a_stream_can_stay_up_and_poll(lake):
