@@ -1,4 +1,4 @@
-"""Fires: whole complexes out of single detections, and how they relate to air stations."""
+"""Fires: whole complexes out of single detections, and how they relate to weather and air."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,26 +6,34 @@ from pyspark.sql import functions as F
 from perilgrid.analytics.air import severe_readings
 from perilgrid.functions.hexgrid import FINE
 from perilgrid.functions.numbers import or_zero
-from perilgrid.functions.severity import is_severe
+from perilgrid.functions.severity import SEVERE_LEVELS, fire_level, is_severe
 from perilgrid.functions.sphere import POSITION, is_located
-from perilgrid.operators.cells import with_cell
+from perilgrid.operators.cells import index_cells, with_cell
 from perilgrid.operators.clusters import with_cluster
 from perilgrid.operators.combine import look_up, union_all
 from perilgrid.operators.ordered import with_trailing_day
 from perilgrid.operators.proximity import nearest_within, within_distance
+from perilgrid.plans.enrich import with_weather
 from perilgrid.sources.scratch import materialize
 
 SMOKE_REACH_KM = 50.0
 STATION_REACH_KM = 100.0
 
+# A wildfire uses up the fuel of one fine cell in fewer days than this.
+STEADY_DAYS = 14
+
+
+def _dated_and_located(detections: DataFrame) -> DataFrame:
+    return detections.where(F.col("acq_date").isNotNull() & is_located())
+
 
 def burning_patches(detections: DataFrame) -> DataFrame:
     """The dated, located bronze detections summed per cell and day, with each patch's ``cluster``.
 
     Patches and not detections are linked, so a gas flare seen a million times is a few nodes.
     """
-    usable = detections.where(F.col("acq_date").isNotNull() & is_located())
-    patches = with_cell(usable, FINE).groupBy("cell", "acq_date").agg(
+    placed = with_cell(_dated_and_located(detections), FINE)
+    patches = placed.groupBy("cell", "acq_date").agg(
         F.min("event_id").alias("first_id"),
         F.count("*").alias("detections"),
         F.sum("frp").alias("frp"),
@@ -50,6 +58,45 @@ def complexes(detections: DataFrame) -> DataFrame:
     )
 
 
+def steady_sources(detections: DataFrame, min_days: int = STEADY_DAYS) -> DataFrame:
+    """The cells that burn on more days than a wildfire could, such as gas flares and furnaces.
+
+    ``severe_detections`` tells how many severe wildfire events each of them has raised.
+    """
+    severe = fire_level(F.col("confidence"), F.col("frp")).isin(*SEVERE_LEVELS)
+    return (
+        index_cells(_dated_and_located(detections), [FINE])
+        .groupBy(FINE.id_column)
+        .agg(
+            F.count_distinct("acq_date").alias("days_burning"),
+            F.min("acq_date").alias("first_date"),
+            F.max("acq_date").alias("last_date"),
+            F.count("*").alias("detections"),
+            F.count_if(severe).alias("severe_detections"),
+            F.avg("frp").alias("mean_frp"),
+        )
+        .where(F.col("days_burning") >= min_days)
+    )
+
+
+def spread_weather(fires: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each severe conformed fire with how much its latest weather favours spreading.
+
+    ``hot_dry_windy`` is the index of Srock and others (2018), taken at the surface: the air's
+    vapour pressure deficit in hPa times the wind speed in m/s. It is null without usable weather.
+    """
+    heat, humidity = F.col("temperature_2m"), F.col("relative_humidity")
+    wind = F.col("wind_speed_10m")
+    saturated_hpa = 6.112 * F.exp(17.67 * heat / (heat + 243.5))
+    usable = heat.between(-90, 60) & humidity.between(0, 100) & wind.between(0, 500)
+    index = F.when(usable, saturated_hpa * (1 - humidity / 100) * wind / 3.6)
+    return with_weather(fires.where(is_severe()), observations).select(
+        "hazard_id", "severity_level", "event_time", heat, humidity, wind, index.alias(
+            "hot_dry_windy"
+        )
+    )
+
+
 def fires_before_readings(
     air: DataFrame, fires: DataFrame, radius_km: float = SMOKE_REACH_KM
 ) -> DataFrame:

@@ -1,13 +1,17 @@
-"""The history that bronze discards: earthquake revisions and changes of alert level."""
+"""The history that bronze discards: revisions, changes of alert level and the tracks of storms."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilgrid.feeds import GDACS, USGS
+from perilgrid.feeds import EONET, GDACS, USGS
 from perilgrid.functions.severity import ALERT_SCORES, alert_score
+from perilgrid.functions.sphere import POSITION, distance_km
+from perilgrid.functions.times import seconds_between
+from perilgrid.operators.combine import union_all
 from perilgrid.operators.ordered import with_neighbours
 from perilgrid.operators.versions import latest_per_key
 from perilgrid.plans.bronze import valid_versions, version_columns
+from perilgrid.plans.silver import hazard_id
 
 
 def revision_history(landed: DataFrame) -> DataFrame:
@@ -50,3 +54,36 @@ def level_changes(landed: DataFrame) -> DataFrame:
             direction.alias("direction"),
         )
     )
+
+
+def storm_tracks(alerts: DataFrame, natural_events: DataFrame) -> DataFrame:
+    """One row per storm in the landed alerts or natural events: where it is and how it has moved.
+
+    A natural event dates its position itself, while an alert's position is that of its poll.
+    """
+    storms = {
+        GDACS: (alerts.where(F.col("event_type") == "TC"), "_ingested_at"),
+        EONET: (natural_events.where(F.col("category") == "Severe Storms"), EONET.time),
+    }
+    fixes = []
+    for feed, (landed, time) in storms.items():
+        versions = valid_versions(feed, landed).dropna(subset=time)
+        latest = latest_per_key(versions, ["event_id", time], version_columns(feed, landed.columns))
+        fixes.append(
+            latest.select(hazard_id(feed), time, *POSITION).toDF("hazard_id", "time", *POSITION)
+        )
+
+    first, last = F.min("time"), F.max("time")
+    travelled = F.sum(F.when(F.col("previous").isNull(), 0.0).otherwise(distance_km("previous")))
+    return (
+        with_neighbours(union_all(fixes), ["hazard_id"], "time")
+        .groupBy("hazard_id")
+        .agg(
+            F.count("*").alias("fixes"),
+            first.alias("first_seen_at"),
+            last.alias("last_seen_at"),
+            *(F.max_by(name, "time").alias(name) for name in POSITION),
+            travelled.alias("track_km"),
+            F.try_divide(travelled * 3600, seconds_between(first, last)).alias("mean_speed_kmh"),
+        )
+    )

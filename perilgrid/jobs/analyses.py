@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from perilgrid.analytics import air, estimates, fires, history, incidents, quakes
-from perilgrid.feeds import FIRMS, GDACS, OPENAQ, USGS
+from perilgrid.feeds import EONET, FIRMS, GDACS, OPENAQ, USGS
 from perilgrid.jobs.defaults import CUTOFF, open_lake, views
 from perilgrid.models import confidence, forecast, magnitudes, profiles, sensor_faults
 from perilgrid.plans.bronze import all_records
@@ -21,6 +21,12 @@ def alert_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.level_changes(views(spark, data_dir).landed(GDACS))
 
 
+def storm_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each storm through its polls: its last position, distance covered and mean speed."""
+    inputs = views(spark, data_dir)
+    return history.storm_tracks(inputs.landed(GDACS), inputs.landed(EONET))
+
+
 def match_quakes_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each earthquake alert to the same quake in the seismic feed, by time and place."""
     inputs = views(spark, data_dir)
@@ -47,6 +53,17 @@ def fire_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fires.complexes(views(spark, data_dir).bronze(FIRMS))
 
 
+def persistent_heat_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find gas flares and other steady heat sources that keep being reported as wildfires."""
+    return fires.steady_sources(views(spark, data_dir).bronze(FIRMS))
+
+
+def fire_weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each severe fire by how hot, dry and windy its weather is."""
+    inputs = views(spark, data_dir)
+    return fires.spread_weather(inputs.conformed(FIRMS), inputs.table("weather_observations"))
+
+
 def fires_near_bad_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each severe air reading to the fires detected nearby in the day before it."""
     inputs = views(spark, data_dir)

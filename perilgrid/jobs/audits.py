@@ -73,6 +73,11 @@ def poller_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.outages(read_input(spark, data_dir, "poller_runs"))
 
 
+def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a poller was due but didn't run at all."""
+    return monitoring.silences(read_input(spark, data_dir, "poller_runs"))
+
+
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per feed and day how long polled rows take to land."""
     return monitoring.landing_delays(views(spark, data_dir).all_landed())

@@ -1,6 +1,6 @@
 """Jobs that feed the dashboard, and that enrich events for it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ def population_exposed_total(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The headline number: exposure summed over the severe events of the last seven days."""
-    exposure = views(spark, data_dir).exposure("event_time", "event_date")
+    since = as_of - timedelta(days=dashboard.HEADLINE_DAYS)
+    exposure = views(spark, data_dir).exposure("event_time", "event_date", since=since)
     return dashboard.exposure_headline(exposure, as_of)
 
 

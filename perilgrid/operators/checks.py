@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +74,8 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         )
         return F.when(check.fails, details)
 
-    findings = rows.withColumn("_finding", F.explode(F.array(*map(finding, checks))))
+    failing = rows.where(reduce(or_, (check.fails for check in checks)))
+    findings = failing.withColumn("_finding", F.explode(F.array(*map(finding, checks))))
     return findings.where(F.col("_finding").isNotNull()).select(*rows.columns, "_finding.*")
 
 

@@ -15,6 +15,9 @@ from perilgrid.plans.gold import happened_since
 LEVEL_COLOURS = {"low": "green", "medium": "yellow", "high": "orange", "critical": "red"}
 POINT_RADIUS_PER_SCORE = 100
 
+# How many days the bar chart and the headline number look back.
+CHART_DAYS, HEADLINE_DAYS = 30, 7
+
 RANKING_COLUMNS = ("hazard_id", "event_date", "hazard_type", "place_name", "severity_score")
 
 
@@ -31,7 +34,7 @@ def map_points(alerts: DataFrame) -> DataFrame:
     )
 
 
-def events_per_day(summary: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
+def events_per_day(summary: DataFrame, as_of: datetime, days: int = CHART_DAYS) -> DataFrame:
     """The summary's event counts per day and hazard type, over the whole days before ``as_of``."""
     today = utc(as_of).cast("date")
     recent = summary.where(
@@ -42,7 +45,7 @@ def events_per_day(summary: DataFrame, as_of: datetime, days: int = 30) -> DataF
     )
 
 
-def exposure_headline(exposure: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+def exposure_headline(exposure: DataFrame, as_of: datetime, days: int = HEADLINE_DAYS) -> DataFrame:
     """One row: the severe events of the last days, and their exposure counted once per event."""
     recent = happened_since(as_of - timedelta(days=days)) & (F.col("event_time") < utc(as_of))
     return exposure.where(recent).agg(

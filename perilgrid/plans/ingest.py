@@ -13,7 +13,6 @@ from perilgrid.plans.lake import Lake, refresh_layers
 from perilgrid.session import side_by_side
 from perilgrid.sources.responses import FLATTENERS, split_by_verdict, with_verdict
 from perilgrid.sources.schemas import ORIGIN
-from perilgrid.sources.scratch import materialize
 
 
 def ingest_responses(
@@ -51,9 +50,8 @@ def _append_records(lake: Lake, responses: DataFrame, extent: Row) -> None:
 def _set_errors_aside(lake: Lake, responses: DataFrame) -> None:
     _, rejected = split_by_verdict(with_verdict(responses))
     if lake.rejected.exists():
-        rejected = rejected.join(lake.rejected.read(), "response_id", "left_anti")
-    rejected = materialize(rejected)
-    if not rejected.isEmpty():
+        lake.rejected.append(rejected.join(lake.rejected.read(), "response_id", "left_anti"))
+    elif not rejected.isEmpty():
         lake.rejected.append(rejected)
 
 

@@ -50,7 +50,7 @@ class Lake:
         self.audit = self.table("quality_results")
         self.runs = self.table("run_log")
         self.quarantine = self.table("quarantined_rows", "source")
-        self.rejected = self.table("rejected_responses")
+        self.rejected = self.table("rejected_responses", "verdict")
 
     def table(
         self, name: str, partition: str | None = None, cluster_by: Sequence[str] = ()

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS, WEATHER_SOURCE, Feed
 from perilgrid.functions.numbers import or_zero
+from perilgrid.functions.text import translate_label
 from perilgrid.functions.times import seconds_between, slot_of, slot_start, utc, utc_now
 from perilgrid.operators.combine import look_up, union_all
-from perilgrid.operators.ordered import exact_percentiles, top_rows, with_total_before
+from perilgrid.operators.ordered import (
+    exact_percentiles,
+    top_rows,
+    with_neighbours,
+    with_total_before,
+)
 from perilgrid.operators.versions import LOOKBACK, is_after_mark
 from perilgrid.plans.bronze import PerFeed, all_records
 from perilgrid.plans.lake import Lake
@@ -21,6 +27,15 @@ from perilgrid.sources.raw import RETENTION_DAYS, RawStore
 from perilgrid.sources.schemas import INPUTS, LINEAGE, fit_to
 from perilgrid.sources.scratch import materialize
 
+# How often each feed is polled.
+POLL_INTERVALS = {
+    "usgs": timedelta(minutes=5),
+    "gdacs": timedelta(minutes=15),
+    "firms": timedelta(minutes=30),
+    "openaq": timedelta(minutes=60),
+    "eonet": timedelta(minutes=30),
+}
+
 # The failure alert is evaluated this often, and looks this far back.
 ALERT_INTERVAL = timedelta(minutes=15)
 ALERT_WINDOW = timedelta(hours=1)
@@ -102,6 +117,26 @@ def outages(runs: DataFrame) -> DataFrame:
     )
 
 
+def silences(runs: DataFrame, intervals: Mapping[str, timedelta] = POLL_INTERVALS) -> DataFrame:
+    """The gaps in which a poller logged nothing although at least one poll was due.
+
+    A poller that never starts logs no failure either, so the failure alert can't see these.
+    """
+    seconds = {source: interval.total_seconds() for source, interval in intervals.items()}
+    logged = runs.where(F.col("source").isin(*seconds)).dropna(subset="run_time")
+    in_order = with_neighbours(
+        logged.select("source", "run_time").distinct(), ["source"], "run_time"
+    )
+    before, after = F.col("run_time"), F.col("following.run_time")
+    # Runs start a little late, so a gap counts as the nearest whole number of intervals.
+    due = F.floor(seconds_between(before, after) / translate_label(F.col("source"), seconds) + 0.5)
+    return in_order.where(due > 1).select(
+        "source", before.alias("last_run_at"), after.alias("next_run_at"), (due - 1).alias(
+            "missed_polls"
+        )
+    )
+
+
 def landing_delays(landed: PerFeed, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Per feed and poll date, the exact seconds from poll to first arrival, and the late rows."""
     day = ["source", "poll_date"]

@@ -74,11 +74,12 @@ class Views:
         rows[OPENAQ] = rows[OPENAQ].where(F.col("parameter") == FINE_PARTICLES)
         return silver.unify_events(rows, self.as_of).where(is_severe()).select(*silver.EVENTS)
 
-    def exposure(self, *wanted: str) -> DataFrame:
-        """The exposure mart, optionally with little more than the ``wanted`` silver columns.
+    def exposure(self, *wanted: str, since: datetime | None = None) -> DataFrame:
+        """The exposure mart, optionally cut to ``wanted`` silver columns and events ``since``.
 
         It reads the severe events twice, so those are computed beforehand.
         """
         columns = dict.fromkeys([*gold.EXPOSURE_INPUTS, *wanted]) if wanted else silver.EVENTS
-        severe = materialize(self.severe().select(*columns))
+        events = self.severe().where(gold.happened_since(since)) if since else self.severe()
+        severe = materialize(events.select(*columns))
         return gold.event_exposure(severe, self.table("population_cells"), self.as_of)

@@ -16,7 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a field is still a usable response.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming state lives on disk, and each batch uploads only what it changed.
+}
+
+# Streaming state lives on the executors' disks, and each batch uploads only what it changed.
+CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,6 +43,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # One machine lists folders faster than it can schedule a job to list them.
         settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
+    else:
+        settings |= CLUSTER_SETTINGS
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

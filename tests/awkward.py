@@ -54,6 +54,8 @@ def _alerts() -> list[dict]:
         {"event_id": "None", "event_type": "EQ", "event_time": at(seconds=30), **EAST_OF_180},
         {"event_id": "edge", "event_type": "EQ", "event_time": at(seconds=120), **EAST_OF_180},
         {"event_id": "untimed", "event_type": "EQ", "event_time": None},
+        {"event_id": "storm", "event_type": "TC", **WEST_OF_180, **EARLY},
+        {"event_id": "storm", "event_type": "TC", **EAST_OF_180},
         {"event_id": "worded", "alert_level": "High", "country": ""},
         *(
             {"event_type": None, "alert_level": colour, "_ingested_at": at(minutes=40 * poll)}
@@ -67,6 +69,7 @@ def _fires() -> list[dict]:
     clocks = ["", "5", "0005", "2359", "2400", "1260", "12345", " 5", "5\n", "n/a", None]
     changes = [
         *({"event_id": f"clock-{n}", "acq_time": text} for n, text in enumerate(clocks)),
+        *({"event_id": f"flare-{day}", "acq_date": date(2024, 1, day)} for day in range(10, 24)),
         {"event_id": "west", "confidence": "high", "frp": 100.0, **WEST_OF_180},
         {"event_id": "east", "confidence": "high", "frp": 100.5, **EAST_OF_180},
         {"event_id": "day-old", "frp": NAN, "acq_date": date(2024, 1, 24), **EAST_OF_180},
@@ -131,7 +134,13 @@ def _runs() -> list[dict]:
 def _weather() -> list[dict]:
     seen = {"hazard_id": "usgs_wrap", "source": "openmeteo", "latitude": 0.0, "longitude": 0.0}
     seen |= {"fetched_at": at(), "_ingested_at": at()}
-    return [seen | {"temperature_2m": NAN, "weather_code": 9}, seen | {"temperature_2m": -5.0}]
+    windy = {"relative_humidity": 20.0, "wind_speed_10m": 36.0}
+    return [
+        seen | {"temperature_2m": NAN, "weather_code": 9},
+        seen | {"temperature_2m": -5.0},
+        seen | windy | {"hazard_id": "firms_east", "temperature_2m": 30.0},
+        seen | windy | {"hazard_id": "firms_west", "temperature_2m": -243.5},
+    ]
 
 
 def _responses() -> list[dict]:
