@@ -30,8 +30,8 @@ from perilgrid.plans.enrich import with_common_labels
 from perilgrid.plans.silver import conform
 from perilgrid.sources.scratch import materialize
 
-# The feeds from the most to the least authoritative.
-AUTHORITY = (USGS, GDACS, EONET, FIRMS, OPENAQ)
+# The feeds that can report the same hazard, from the most to the least authoritative.
+AUTHORITY = (USGS.name, GDACS.name, EONET.name, FIRMS.name)
 
 # How far apart in space (km) and time two feeds may see one incident of each hazard.
 TOLERANCES = {
@@ -47,6 +47,9 @@ TOLERANCES = {
 _SAME_HAZARD = {"tropical_cyclone": "storm", "severe storms": "storm", "landslides": "landslide"}
 _FURTHER_ALERT_CODES = {"WF": "wildfire", "TS": "tsunami"}
 
+# A feed's sightings in one cell stand for each other within this part of the time tolerance.
+_SITE_TIME_SHARE = 1 / 8
+
 _MEMBER = (
     "hazard_id",
     "source",
@@ -68,9 +71,7 @@ def incident_members(landed: PerFeed) -> DataFrame:
     reporting = (USGS, GDACS, EONET)
     reports = union_all(_records(feed, bronze[feed]) for feed in reporting)
     reports = materialize(reports.withColumn("unit", F.col("hazard_id")))
-    patches = burning_patches(bronze[FIRMS])
-    first_detection = F.concat(F.lit(f"{FIRMS.name}_"), F.min("first_id"))
-    patches = materialize(_with_unit(patches, ["cluster"], first_detection))
+    patches, detections = _fire_units(bronze[FIRMS])
 
     versions = union_all(
         _records(feed, valid_versions(feed, landed[feed]), "_ingested_at") for feed in reporting
@@ -78,15 +79,8 @@ def incident_members(landed: PerFeed) -> DataFrame:
     sightings = materialize(union_all([_tracks(versions, reports), _fire_sightings(patches)]))
     roots = trace_roots(_closest_links(sightings)).select(F.col("node").alias("unit"), "root")
 
-    detections = _records(FIRMS, with_cell(bronze[FIRMS], FINE), "cell", "acq_date")
-    detections = look_up(
-        detections, patches.select("cell", "acq_date", "unit"), ["cell", "acq_date"]
-    )
-    readings = _records(
-        OPENAQ, with_episode(severe_readings(bronze[OPENAQ])), "location_id", "episode"
-    )
-    readings = _with_unit(materialize(readings), ["location_id", "episode"], F.min("hazard_id"))
-    members = union_all(rows.select(*_MEMBER, "unit") for rows in (reports, detections, readings))
+    units = (reports, detections, _air_units(bronze[OPENAQ]))
+    members = union_all(rows.select(*_MEMBER, "unit") for rows in units)
     incident_id = F.coalesce("root", "unit", "hazard_id").alias("incident_id")
     return look_up(members, roots, ["unit"]).select(incident_id, *_MEMBER)
 
@@ -129,6 +123,22 @@ def _with_unit(rows: DataFrame, keys: list[str], name: Column) -> DataFrame:
     return look_up(rows, rows.groupBy(*keys).agg(name.alias("unit")), keys)
 
 
+def _fire_units(detections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The burning patches and the detections as events, each with its complex as its ``unit``."""
+    patch = ["cell", "acq_date"]
+    first_detection = F.concat(F.lit(f"{FIRMS.name}_"), F.min("first_id"))
+    patches = materialize(_with_unit(burning_patches(detections), ["cluster"], first_detection))
+    events = _records(FIRMS, with_cell(detections, FINE), *patch)
+    return patches, look_up(events, patches.select(*patch, "unit"), patch)
+
+
+def _air_units(air: DataFrame) -> DataFrame:
+    """The severe readings as events, each with its episode as its ``unit``."""
+    episode = ["location_id", "episode"]
+    events = materialize(_records(OPENAQ, with_episode(severe_readings(air)), *episode))
+    return _with_unit(events, episode, F.min("hazard_id"))
+
+
 def _kilometres() -> Column:
     return translate_label(F.col("hazard_type"), {kind: km for kind, (km, _) in TOLERANCES.items()})
 
@@ -163,7 +173,7 @@ def _tracks(versions: DataFrame, reports: DataFrame) -> DataFrame:
             F.max("second").alias("last"),
             F.min(position()).alias("at"),
         )
-        .select("unit", "source", kind, "slot", "first", "last", "at.*")
+        .select("unit", "source", kind, "cell", "first", "last", "at.*")
     )
 
 
@@ -177,37 +187,51 @@ def _fire_sightings(patches: DataFrame) -> DataFrame:
         "last": first + int(DAY.total_seconds()) - 1,
         **FINE.centre(F.col("cell")),
     }
-    sightings = patches.withColumns(described).select("unit", *described)
-    return sightings.withColumn("slot", F.floor(F.col("first") / _seconds()))
+    return patches.withColumns(described).select("unit", "cell", *described)
 
 
 def _closest_links(sightings: DataFrame) -> DataFrame:
-    """Every linked unit as a ``node``, with the unit it attaches to as its ``parent``."""
-    ranks = {feed.name: rank for rank, feed in enumerate(AUTHORITY)}
-    rank, slot, other = F.col("rank"), F.col("slot"), F.col("other")
-    ranked = sightings.withColumn("rank", translate_label(F.col("source"), ranks))
-    ranked = ranked.withColumn("who", F.struct("rank", "unit")).drop("source", "unit")
+    """Every linked unit as a ``node``, with the unit it attaches to as its ``parent``.
 
+    Sightings at one site, a cell at about one time, are matched through the first of them. The
+    number of pairs is thus bounded by the area in range, however many records crowd into it.
+    """
+    moment = F.floor(F.col("first") / (_seconds() * _SITE_TIME_SHARE)).alias("moment")
+    rank = F.array_position(F.lit(list(AUTHORITY)), F.col("source")).alias("rank")
+    sightings = sightings.withColumn("site", F.struct(rank, "hazard_type", "cell", moment))
+    first = F.min(F.struct("unit", "hazard_type", "source", "first", "last", *POSITION))
+    sites = sightings.groupBy("site").agg(first.alias("seen")).select("site", "seen.*")
+
+    links = (
+        join_on(sightings, _best_matches(sites), ["site"], "inner")
+        .groupBy(F.col("unit").alias("node"))
+        .agg(F.min("match")["unit"].alias("parent"))
+    )
+    nodes = union_all([links, links.select(F.col("parent").alias("node"))])
+    return nodes.groupBy("node").agg(F.max("parent").alias("parent"))
+
+
+def _best_matches(sites: DataFrame) -> DataFrame:
+    """Each site's closest ``match`` among the sites in range of more authoritative feeds."""
+    slot, other = F.col("slot"), F.col("other")
+    sites = sites.withColumn("slot", F.floor(F.col("first") / _seconds()))
     # Every pair has one side in the two small feeds of reports, so only those search. Naming the
     # other feed in the join key keeps a feed's own records from meeting each other.
+    other_feeds = F.array_remove(F.lit(list(AUTHORITY)), F.col("source"))
     probes = (
-        ranked.where(rank.isin(ranks[GDACS.name], ranks[EONET.name]))
-        .withColumn(
-            "rank", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(ranks[FIRMS.name])), rank))
-        )
+        sites.where(F.col("source").isin(GDACS.name, EONET.name))
+        .withColumn("source", F.explode(other_feeds))
         .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
     )
+    keys, reach = ("hazard_type", "source", "slot"), _kilometres()
+    pairs = within_distance(probes, sites, reach, 4 * reach, keys)
+
     apart = F.greatest(F.col("first") - other["last"], other["first"] - F.col("last"), F.lit(0))
-    mismatch = F.col("distance_km") / _kilometres() + apart / _seconds()
-    leader, follower = (pick("who", other["who"])["unit"] for pick in (F.least, F.greatest))
-    closest = (
-        within_distance(
-            probes, ranked, _kilometres(), 4 * _kilometres(), ("hazard_type", "rank", "slot")
-        )
-        .where(apart <= _seconds())
-        .groupBy(follower.alias("node"))
-        .agg(F.min(F.struct(mismatch, leader.alias("id")))["id"].alias("parent"))
-    )
-    return union_all([closest, closest.select(F.col("parent").alias("node"))]).groupBy("node").agg(
-        F.max("parent").alias("parent")
+    mismatch = (F.col("distance_km") / reach + apart / _seconds()).alias("mismatch")
+    sides = (F.struct("site", "unit"), F.struct("other.site", "other.unit"))
+    leader, follower = F.least(*sides), F.greatest(*sides)
+    return (
+        pairs.where(apart <= _seconds())
+        .groupBy(follower["site"].alias("site"))
+        .agg(F.min(F.struct(mismatch, leader["unit"].alias("unit"))).alias("match"))
     )

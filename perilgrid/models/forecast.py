@@ -34,9 +34,8 @@ _MAX_VALUE = 100_000.0
 def hourly_values(air: DataFrame) -> DataFrame:
     """Each station's mean fine-particle value, ``actual``, per numbered ``hour``."""
     hour = slot_of(F.col("reading_time"), HOUR).alias("hour")
-    return fine_particle_readings(air).groupBy("location_id", hour).agg(
-        F.avg("value").alias("actual")
-    )
+    readings = fine_particle_readings(air)
+    return readings.groupBy("location_id", hour).agg(F.avg("value").alias("actual"))
 
 
 def _with_history(hours: DataFrame) -> DataFrame:

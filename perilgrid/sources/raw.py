@@ -40,9 +40,14 @@ class RawStore:
 
     def table(self, source: str) -> str:
         """The name of the source's catalog table, which is created on first use."""
+        name, folder = f"raw_{source}", self.folder(source)
+        is_new = not self.spark.catalog.tableExists(f"{self.database}.{name}")
         schema = RAW[source] | {"date": "date"}
-        folder = self.folder(source)
-        return declare_table(self.spark, self.database, f"raw_{source}", folder, schema, "date")
+        table = declare_table(self.spark, self.database, name, folder, schema, "date")
+        # The files outlive a catalog that is kept in memory.
+        if is_new and self._poll_dates(source):
+            self.refresh(source)
+        return table
 
     def refresh(self, source: str) -> None:
         """Make the table show exactly the unexpired folders, with any hand-placed files."""

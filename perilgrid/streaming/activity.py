@@ -5,7 +5,7 @@ By default no row is ever dropped for being late. ``max_lateness`` trades that f
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,12 +24,16 @@ from perilgrid.streaming.state import accumulate, first_sightings
 # Fires are counted over windows of this length, which start this often.
 FIRE_WINDOW, FIRE_SLIDE = DAY, timedelta(hours=6)
 
+_AIR_TABLE = "live_hourly_air"
+_FIRE_TABLE = "live_fire_counts"
+_UPTIME_TABLE = "live_station_hours"
+
 
 def _slot_table(lake: Lake, name: str) -> Table:
     return lake.table(name, "day")
 
 
-def _slot_columns(time: str, width: timedelta) -> list:
+def _slot_columns(time: str, width: timedelta) -> list[Column]:
     """A row's numbered ``slot`` of time, and the ``day`` by which slots are stored."""
     return [slot_of(F.col(time), width).alias("slot"), F.col(time).cast("date").alias("day")]
 
@@ -63,12 +67,12 @@ def start_hourly_air(
         value.alias("max_value"),
     )
     combiners = {"readings": F.sum, "total_value": F.sum, "max_value": F.max}
-    return _keep_totals(lake, "live_hourly_air", increments, combiners, every)
+    return _keep_totals(lake, _AIR_TABLE, increments, combiners, every)
 
 
 def hourly_air(lake: Lake) -> DataFrame:
     """The count, mean and greatest value of the readings per country, pollutant and hour."""
-    return _slot_table(lake, "live_hourly_air").read().select(
+    return _slot_table(lake, _AIR_TABLE).read().select(
         "country",
         "parameter",
         slot_start(F.col("slot"), HOUR).alias("hour_start"),
@@ -101,7 +105,7 @@ def start_fire_counts(
         F.col("event_time").alias("last_seen_at"),
     )
     combiners = {"detections": F.sum, "last_seen_at": F.max}
-    return _keep_totals(lake, "live_fire_counts", increments, combiners, every)
+    return _keep_totals(lake, _FIRE_TABLE, increments, combiners, every)
 
 
 def fire_counts(lake: Lake) -> DataFrame:
@@ -109,7 +113,7 @@ def fire_counts(lake: Lake) -> DataFrame:
     slot = F.col("slot")
     first_slots = F.explode(F.sequence(slot - (FIRE_WINDOW // FIRE_SLIDE - 1), slot))
     return (
-        _slot_table(lake, "live_fire_counts")
+        _slot_table(lake, _FIRE_TABLE)
         .read()
         .withColumn("slot", first_slots)
         .groupBy(COARSE.id_column, slot_start(slot, FIRE_SLIDE).alias("window_start"))
@@ -136,7 +140,7 @@ def start_station_uptime(
         F.lit(1).cast("bigint").alias("report_times"),
     )
     combiners = {"started_at": F.min, "ended_at": F.max, "report_times": F.sum}
-    return _keep_totals(lake, "live_station_hours", increments, combiners, every)
+    return _keep_totals(lake, _UPTIME_TABLE, increments, combiners, every)
 
 
 def station_uptime(lake: Lake) -> DataFrame:
@@ -145,7 +149,7 @@ def station_uptime(lake: Lake) -> DataFrame:
     Hours are joined into stretches on reading, so a late report that closes a gap changes only
     its own hour's row.
     """
-    hours = _slot_table(lake, "live_station_hours").read()
+    hours = _slot_table(lake, _UPTIME_TABLE).read()
     return (
         number_stretches(hours, ["location_id"], HOUR)
         .groupBy("location_id", "stretch")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from perilgrid.feeds import Feed
 from perilgrid.functions.times import from_instant, utc_now
 from perilgrid.operators.combine import union_all
 from perilgrid.plans.bronze import PerFeed
@@ -58,17 +59,12 @@ def start_upsert(
     makes it silver's only writer. Without ``as_of``, rows are stamped with the time of their batch.
     """
 
+    def merge_feed(feed: Feed, batch: DataFrame) -> None:
+        own_rows = batch.where(F.col("source") == feed.name)
+        merge_bronze(lake, feed, own_rows.select(*landed[feed].columns))
+
     def merge(batch: DataFrame, _: int) -> None:
-        merges = [
-            partial(
-                merge_bronze,
-                lake,
-                feed,
-                batch.where(F.col("source") == feed.name).select(*rows.columns),
-            )
-            for feed, rows in landed.items()
-        ]
-        side_by_side(lake.spark, merges)
+        side_by_side(lake.spark, [partial(merge_feed, feed, batch) for feed in landed])
         update_silver(lake, lake.stored_bronze(), as_of or utc_now())
 
     named = (rows.withColumn("source", F.lit(feed.name)) for feed, rows in landed.items())

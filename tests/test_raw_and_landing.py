@@ -66,6 +66,12 @@ def test_files_placed_by_hand_show_after_a_refresh(spark, lake):
     assert data_files(lake.raw.root) == before
 
 
+def test_a_new_catalog_finds_the_files_of_earlier_runs(spark, lake):
+    lake.raw.append("usgs", landed(spark, USGS, {}))
+    reopened = Lake(spark, lake.root, database="reopened")
+    assert values(spark.table(reopened.raw.table("usgs")), "event_id") == ["q"]
+
+
 def test_expired_polls_are_gone_for_every_reader_and_kept_files_untouched(spark, lake):
     poll(lake, old=-91, edge=-90, new=0)
     before = data_files(lake.raw.root)
