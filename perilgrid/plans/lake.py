@@ -97,7 +97,7 @@ def merge_bronze(lake: Lake, feed: Feed, landed: DataFrame, full: bool = False)
     if full or not table.exists():
         table.replace(rows)
         return
-    shared = set(rows.columns) & set(table.columns())
+    shared = set(rows.columns) & set(table.schema())
     keys = [*feed.key, feed.day] if feed.time in feed.key else feed.key
     table.merge(rows, keys, version_columns(feed, shared), ties_win=False)
 

@@ -1,6 +1,7 @@
 """Scratch space on the storage that all executors share."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return system.makeQualified(folder).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@cache
+def _slot_folder(spark: SparkSession, slot: str) -> str:
+    """The scratch folder that this application keeps for a named purpose."""
+    return scratch_folder(spark)
+
+
+def materialize(
+    rows: DataFrame, slot: str | None = None, spark: SparkSession | None = None
+) -> DataFrame:
     """Compute the rows once into a scratch table, and read them from there.
 
     This cuts the lineage in a way that outlives any executor. Unlike a checkpoint, it also keeps
     column pruning and tells Spark the true size, on which the choice to broadcast depends.
+
+    Args:
+        rows: What to compute.
+        slot: A name for a step that a stream repeats without end. Each result then takes the place
+            of the slot's last one, so that scratch space doesn't grow.
+        spark: The session in which to read the result, if not that of the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    spark = spark or rows.sparkSession
+    path = f"{_slot_folder(spark, slot) if slot else scratch_folder(spark)}/rows"
+    rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)

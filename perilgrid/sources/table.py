@@ -10,12 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from perilgrid.feeds import Schema
 from perilgrid.operators.combine import join_on, union_all
 from perilgrid.operators.versions import classify_updates, upsert
 from perilgrid.sources import files
 from perilgrid.sources.catalog import declare_table
+from perilgrid.sources.schemas import ddl, no_rows
+from perilgrid.sources.scratch import materialize
 
 # Partition values as their folders spell them. There is one per date, however large the table is.
 Partitions = list[str]
@@ -49,18 +51,18 @@ class Table:
         """Whether the table has been written in full."""
         return "schema" in self._note()
 
-    def columns(self) -> list[str]:
-        """The names of the stored columns, without listing any file."""
-        return StructType.fromJson(self._note()["schema"]).names
+    def schema(self) -> Schema:
+        """The stored columns, without listing any file. Older files may lack the later ones."""
+        return self._note()["schema"]
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as of now. Read again after any write."""
         note = self._note()
         if "schema" not in note:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        rows = self._scan(self.path, note)
+        rows = self._scan(self.path, note["schema"])
         if pending := note.get("pending"):
-            staged = self._scan(f"{self._staging}/partitions", note)
+            staged = self._scan(self._staging, note["schema"])
             rows = rows.where(~self._is_in(pending)).unionByName(staged)
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
@@ -84,15 +86,15 @@ class Table:
             raise FileExistsError(f"{self.path} exists and wasn't written by this library.")
         self._save_note({})
         self._write(rows, "overwrite")
-        self._save_note({"schema": rows.schema.jsonValue(), "progress": progress})
+        self._save_note({"schema": dict(rows.dtypes), "progress": progress})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have the table's columns."""
         if not self.exists():
             self.replace(rows)
             return
-        self._finish_swap()
-        self._write(rows.select(*self.columns()), "append")
+        self.finish_swap()
+        self._write(rows.select(*self.schema()), "append")
 
     def merge(
         self,
@@ -120,16 +122,17 @@ class Table:
         ties_win: bool = True,
     ) -> tuple[DataFrame, Partitions]:
         """The new content of the partitions that a merge would change, and which those are."""
-        updates = self._stage("updates", updates)
+        updates = materialize(updates, slot=f"updates of {self.path}")
         if not self.exists():
             return updates, self.partitions_of(updates)
-        self._finish_swap()
+        self.finish_swap()
         stored = self.read(self.partitions_of(updates) if self.partition in keys else None)
 
         # A revision can move a row to another date, which changes the partition it leaves too.
         if version:
             judged = classify_updates(stored, updates, keys, version, ties_win, [self.partition])
-            changes = self._stage("changes", judged.where("_action <> 'stale'"))
+            winning = judged.where("_action <> 'stale'")
+            changes = materialize(winning, slot=f"changes of {self.path}")
             replaced = changes.where("_action = 'updated'").select("_stored.*")
             updates = changes.drop("_action", "_stored")
         else:
@@ -145,35 +148,35 @@ class Table:
         if not self.exists():
             self.replace(rows, **progress)
             return
-        self._finish_swap()
-        rows = union_all([self._empty(self._note()), rows])
+        self.finish_swap()
+        rows = union_all([no_rows(self.spark, self.schema()), rows])
         if partitions:
-            self._stage("partitions", rows)
-        note = {"schema": rows.schema.jsonValue(), "progress": self.progress() | progress}
+            rows.write.parquet(self._staging, mode="overwrite")
+        note = {"schema": dict(rows.dtypes), "progress": self.progress() | progress}
         self._save_note(note | {"pending": partitions})
-        self._finish_swap()
+        self.finish_swap()
 
     def register(self, database: str) -> str:
         """Make the table's present content queryable by name, and return that name."""
-        schema = dict(self._empty(self._note()).dtypes)
+        schema = self.schema()
         table = declare_table(self.spark, database, self.name, self.path, schema, self.partition)
         if self.partition:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(table)
         return table
 
-    def _finish_swap(self) -> None:
-        """Move the staged partitions into the table. Doing so twice is harmless."""
+    def finish_swap(self) -> None:
+        """Move staged partitions into the table, if any wait. Doing so twice is harmless."""
         note = self._note()
         if not (pending := note.pop("pending", None)):
             return
-        staged = self._scan(f"{self._staging}/partitions", note)
+        staged = self._scan(self._staging, note["schema"])
         self._write(staged, "overwrite", overwrite="dynamic")
         # Dynamic overwrite passes over partitions for which it has no rows.
         for emptied in set(pending) - set(self.partitions_of(staged)):
             folder = f"{self.path}/{self.partition}={emptied}"
             if files.exists(self.spark, folder):
-                self._empty(note).drop(self.partition).write.parquet(folder, mode="overwrite")
+                staged.limit(0).drop(self.partition).write.parquet(folder, mode="overwrite")
         self._save_note(note)
 
     def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
@@ -186,17 +189,8 @@ class Table:
         writer = arranged.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path, mode=mode, partitionBy=folders, compression="snappy")
 
-    def _stage(self, step: str, rows: DataFrame) -> DataFrame:
-        path = f"{self._staging}/{step}"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _scan(self, path: str, note: dict) -> DataFrame:
-        schema = StructType.fromJson(note["schema"])
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
-
-    def _empty(self, note: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet().limit(0)
+    def _scan(self, path: str, schema: Schema) -> DataFrame:
+        return self.spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
     def _is_in(self, partitions: Partitions) -> Column:
         return F.array_contains(F.split(F.lit("/".join(partitions)), "/"), self._folder_value())

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from perilgrid.functions.times import utc
 from perilgrid.session import side_by_side
 from perilgrid.sources.schemas import INPUTS, ddl
+from perilgrid.sources.scratch import materialize
 
 # A backlog is worked off in batches of about this many bytes.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -45,11 +46,9 @@ def for_each_batch(
     The batch is written out first. It is thus computed once however often it is read, and is read
     in the caller's session, where adaptive execution is on. A batch may come again after a stop.
     """
-    spark, staging = rows.sparkSession, f"{checkpoint}/batch"
 
     def stage_and_handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(staging, mode="overwrite")
-        handle(spark.read.schema(batch.schema).parquet(staging), batch_id)
+        handle(materialize(batch, slot=checkpoint, spark=rows.sparkSession), batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(stage_and_handle)
     return start(writer, checkpoint, every)

@@ -49,6 +49,7 @@ def accumulate(
     The columns without a combiner are the key. The batch's number is committed together with the
     figures, so a batch that comes again is passed over.
     """
+    totals.finish_swap()
     if batch_id <= totals.progress().get("batch_id", -1):
         return
     touched = totals.partitions_of(increments)

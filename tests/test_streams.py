@@ -40,16 +40,27 @@ def stop_after_write(monkeypatch):
 
 
 def test_a_batch_that_comes_again_is_counted_once(lake, stop_after_write):
-    activity.start_hourly_air(
-        lake, deliver(lake, OPENAQ, {}, {}, {"value": 0.0})
-    ).awaitTermination()
-    stream = deliver(lake, OPENAQ, {}, {"value": 40.0}, {"value": -0.0})
+    stream = deliver(lake, OPENAQ, {}, {}, {"value": 0.0})
+    activity.start_hourly_air(lake, stream).awaitTermination()
+    deliver(lake, OPENAQ, {}, {"value": 40.0}, {"value": -0.0})
     stop_after_write("live_hourly_air", lambda: activity.start_hourly_air(lake, stream))
     activity.start_hourly_air(lake, stream).awaitTermination()
     found = values(activity.hourly_air(lake), "readings", "mean_value", "max_value")
     assert found == [(3, 20.0, 40.0)]
 
 
+def test_totals_survive_a_stop_in_the_middle_of_their_swap(lake, monkeypatch):
+    def stop(*_, **__):
+        raise ConnectionError
+
+    activity.start_hourly_air(lake, deliver(lake, OPENAQ, {})).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_write", stop)
+        activity.start_hourly_air(lake, deliver(lake, OPENAQ, {"value": 30.0})).awaitTermination()
+    activity.start_hourly_air(lake, deliver(lake, OPENAQ, {"value": 40.0})).awaitTermination()
+    assert values(activity.hourly_air(lake), "readings", "mean_value") == [(3, 30.0)]
+
+
 def test_a_late_report_joins_two_stretches_unless_lateness_is_bounded(spark, tmp_path):
     def uptime(name: str, **options) -> list:
         lake = Lake(spark, str(tmp_path / name))
