@@ -15,7 +15,7 @@ from perilgrid.operators.proximity import within_distance
 from perilgrid.plans.enrich import three_letter_code, with_common_labels, with_country
 from perilgrid.plans.gold import exposure_by_disk
 from perilgrid.plans.population import populated_cells
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # The people in a fine cell from which it counts as part of a settlement.
 DENSE_CELL_PEOPLE = 1500
@@ -78,9 +78,8 @@ def people_counted_once(silver: DataFrame, population: DataFrame) -> DataFrame:
         join_population(covered, cells).select(*group, F.col("population").alias("people_exposed")),
     ]
     figures = ["event_count", "summed_exposure", "covered_cells", "people_exposed"]
-    return union_all(parts).groupBy(*group).agg(
-        *(or_zero(F.sum(name)).alias(name) for name in figures)
-    )
+    totals = (or_zero(F.sum(name)).alias(name) for name in figures)
+    return union_all(parts).groupBy(*group).agg(*totals)
 
 
 def country_rollup(exposure: DataFrame, cell_countries: DataFrame) -> DataFrame:

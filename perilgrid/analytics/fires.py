@@ -14,7 +14,7 @@ from perilgrid.operators.combine import look_up, union_all
 from perilgrid.operators.ordered import with_trailing_day
 from perilgrid.operators.proximity import nearest_within, within_distance
 from perilgrid.plans.enrich import with_weather
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 SMOKE_REACH_KM = 50.0
 STATION_REACH_KM = 100.0

@@ -28,7 +28,7 @@ from perilgrid.operators.proximity import within_distance
 from perilgrid.plans.bronze import PerFeed, latest_versions, valid_versions
 from perilgrid.plans.enrich import with_common_labels
 from perilgrid.plans.silver import conform
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # The feeds that can report the same hazard, from the most to the least authoritative.
 AUTHORITY = (USGS.name, GDACS.name, EONET.name, FIRMS.name)

@@ -12,7 +12,7 @@ from perilgrid.functions.times import EPOCH, SECOND, seconds_between, slot_of, u
 from perilgrid.operators.combine import join_on, look_up, union_all
 from perilgrid.operators.graphs import trace_roots
 from perilgrid.operators.proximity import MARGIN_KM, tiles_in_reach, with_tile, within_distance
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # How far two feeds may differ on the time and place of one earthquake.
 MATCH_GAP, MATCH_KM = timedelta(seconds=60), 100.0

@@ -6,23 +6,38 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from perilgrid.feeds import POPULATION_SOURCE, USGS
+from perilgrid.feeds import FEEDS, FIRMS, OPENAQ, POPULATION_SOURCE, USGS, Feed
 from perilgrid.functions.times import utc_now
 from perilgrid.jobs import analyses, audits, dashboards, ingest, layers, spatial, streams
-from perilgrid.plans import monitoring, quality
+from perilgrid.plans import quality, run_log
+from perilgrid.plans.bronze import PerFeed
 from perilgrid.plans.ingest import backfill, responses_to_marts
 from perilgrid.plans.lake import Lake, refresh_layers
 from perilgrid.plans.publish import publish
 from perilgrid.plans.views import Views
 from perilgrid.session import build_session
+from perilgrid.sources.files import make_folder
 from perilgrid.sources.inputs import read_input
 from perilgrid.sources.raw import RETENTION_DAYS
 from perilgrid.sources.schemas import RAW
+from perilgrid.streaming import activity, loads, severe
+from perilgrid.streaming.runner import read_stream, wait_for
 
 Arguments = argparse.Namespace
 
+STREAMS = (
+    "ingest",
+    "landing",
+    "upsert",
+    "notices",
+    "daily-exposure",
+    "hourly-air",
+    "fire-counts",
+    "station-uptime",
+)
+
 
 def all_jobs() -> dict[str, Callable]:
     """Every public function of the job modules, by name."""
@@ -86,12 +101,45 @@ def _publish(lake: Lake, args: Arguments) -> None:
     publish(marts, args.to, args.mirror)
 
 
+def _stream(lake: Lake, args: Arguments) -> None:
+    """Run a stream over arriving files, until it has caught up or for good."""
+    every = timedelta(seconds=args.every) if args.every else None
+    inbox = args.inbox or f"{lake.root}/inbox"
+
+    def arriving(table: str) -> DataFrame:
+        make_folder(lake.spark, f"{inbox}/{table}")
+        return read_stream(lake.spark, f"{inbox}/{table}", table)
+
+    def feeds(*wanted: Feed) -> PerFeed:
+        return {feed: arriving(feed.table) for feed in wanted}
+
+    match args.name:
+        case "ingest":
+            queries = [loads.start_ingest(lake, arriving("feed_responses"), every)]
+        case "landing":
+            queries = [loads.start_landing(lake, feed.name, every) for feed in FEEDS]
+        case "upsert":
+            queries = [loads.start_upsert(lake, feeds(*FEEDS), every=every)]
+        case "notices":
+            queries = [severe.start_notices(lake, feeds(*severe.MEASURED_FEEDS), every)]
+        case "daily-exposure":
+            landed, population = feeds(*severe.MEASURED_FEEDS), lake.population.read()
+            queries = [severe.start_daily_exposure(lake, landed, population, every)]
+        case "hourly-air":
+            queries = [activity.start_hourly_air(lake, arriving(OPENAQ.table), every)]
+        case "fire-counts":
+            queries = [activity.start_fire_counts(lake, arriving(FIRMS.table), every)]
+        case "station-uptime":
+            queries = [activity.start_station_uptime(lake, arriving(OPENAQ.table), every)]
+    wait_for(queries)
+
+
 def _alert(spark: SparkSession, args: Arguments) -> int:
     """Show the polls and runs that failed in the past hour, and exit with 1 if there are any."""
     runs = read_input(spark, args.input, "poller_runs")
     if args.lake and (own_runs := Lake(spark, args.lake).runs).exists():
         runs = runs.unionByName(own_runs.read())
-    failures = monitoring.recent_failures(runs, args.as_of)
+    failures = run_log.recent_failures(runs, args.as_of)
     failures.show(truncate=False)
     return 0 if failures.isEmpty() else 1
 
@@ -110,7 +158,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _on_lake(step: Callable[[Lake, Arguments], None], spark: SparkSession, args: Arguments) -> None:
     lake = Lake(spark, args.lake, args.database)
-    with monitoring.logged_run(lake, args.command):
+    with run_log.logged_run(lake, args.command):
         step(lake, args)
 
 
@@ -154,6 +202,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--to", required=True, help="folder of the export")
     options.add_argument("--mirror", nargs="*", default=[], help="folders of further copies")
 
+    options = lake_command("stream", _stream)
+    options.add_argument("name", choices=STREAMS)
+    options.add_argument("--inbox", help="holds a folder per input table; default: in the lake")
+    options.add_argument("--every", type=float, help="stay up, and look every so many seconds")
+
     options = command("alert", _alert)
     options.add_argument("--input", required=True, help=tables)
     options.add_argument("--lake", help="a lake whose own runs count too")

@@ -9,10 +9,10 @@ from perilgrid.feeds import FEEDS, USGS
 from perilgrid.jobs.defaults import AS_OF, CUTOFF, open_lake, views
 from perilgrid.operators.combine import union_all
 from perilgrid.operators.versions import LOOKBACK, high_water_mark
-from perilgrid.plans import monitoring, quality
+from perilgrid.plans import monitoring, quality, run_log
+from perilgrid.scratch import materialize
 from perilgrid.session import side_by_side
 from perilgrid.sources.inputs import read_input
-from perilgrid.sources.scratch import materialize
 
 
 def quality_report(
@@ -48,15 +48,21 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resent_records(views(spark, data_dir).all_landed())
 
 
-def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed row as invalid, superseded, or kept in bronze and silver."""
+def reconcile_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account for every landed row as invalid, superseded, or kept in bronze and silver.
+
+    The layers are those stored in ``out_dir``, and without one are built on the way.
+    """
     inputs = views(spark, data_dir)
-    return quality.reconcile(inputs.all_landed(), inputs.all_bronze(), inputs.silver())
+    if out_dir is None:
+        return quality.reconcile(inputs.all_landed(), inputs.all_bronze(), inputs.silver())
+    lake = open_lake(spark, out_dir)
+    return quality.reconcile(inputs.all_landed(), lake.stored_bronze(), lake.events())
 
 
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the failure alert at every quarter hour: did a poll fail in the hour before?"""
-    return monitoring.alert_history(read_input(spark, data_dir, "poller_runs"))
+    return run_log.alert_history(read_input(spark, data_dir, "poller_runs"))
 
 
 def recent_failures(
@@ -65,17 +71,17 @@ def recent_failures(
     )
 ) -> DataFrame:
     """List the last week's failed polls with their messages, for whoever answers the alert."""
-    return monitoring.recent_failures(read_input(spark, data_dir, "poller_runs"), as_of, window)
+    return run_log.recent_failures(read_input(spark, data_dir, "poller_runs"), as_of, window)
 
 
 def poller_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each feed's stretches of consecutive failed polls."""
-    return monitoring.outages(read_input(spark, data_dir, "poller_runs"))
+    return run_log.outages(read_input(spark, data_dir, "poller_runs"))
 
 
 def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which a poller was due but didn't run at all."""
-    return monitoring.silences(read_input(spark, data_dir, "poller_runs"))
+    return run_log.silences(read_input(spark, data_dir, "poller_runs"))
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from perilgrid.plans.lake import Lake
 from perilgrid.plans.views import Views
-from perilgrid.sources.scratch import scratch_folder
+from perilgrid.scratch import scratch_folder
 
 # The present, for stamps and for windows such as "the last seven days".
 AS_OF = datetime(2024, 1, 31)

@@ -10,19 +10,14 @@ from perilgrid.feeds import EONET, FIRMS, GDACS, OPENAQ, USGS, Feed
 from perilgrid.functions.times import epoch_micros
 from perilgrid.jobs.defaults import AS_OF, CUTOFF, CUTOFFS, open_lake, views
 from perilgrid.operators.combine import union_all
-from perilgrid.operators.versions import (
-    LOOKBACK,
-    classify_updates,
-    high_water_mark,
-    rows_after_mark,
-)
+from perilgrid.operators.versions import LOOKBACK, contested_keys, high_water_mark, rows_after_mark
 from perilgrid.plans import gold
 from perilgrid.plans.bronze import latest_versions, record_columns, typed_population
 from perilgrid.plans.ingest import responses_to_marts
 from perilgrid.plans.lake import MERGED_AT, load_bronze, merge_bronze, refresh_layers, update_silver
 from perilgrid.plans.monitoring import layer_contents
 from perilgrid.plans.publish import publish, variants_as_json
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 from perilgrid.sources.table import Table
 from perilgrid.sources.uploads import uploaded_rows
 
@@ -277,15 +272,19 @@ def upsert_quake_revisions(
     table = open_lake(spark, out_dir).table("quake_revisions", USGS.day)
     table.replace(views(spark, data_dir, loaded_before=cutoff).bronze(USGS))
     updates = materialize(latest_versions(USGS, views(spark, data_dir).landed_since(USGS, cutoff)))
-    classified = classify_updates(table.read(), updates, USGS.key, USGS.revision, carry=[USGS.day])
-    outcomes = materialize(classified.select("event_id", "_action", "_stored"))
+    contested = contested_keys(table.read(), updates, USGS.key, USGS.revision, carry=[USGS.day])
+    stale = F.col("_stale")
+    action = F.when(stale, "stale").when(~stale, "updated").otherwise("inserted").alias("action")
+    offered = updates.join(contested, "event_id", "left")
+    outcomes = materialize(offered.select("event_id", action, "_stored"))
     table.merge(updates, USGS.key, USGS.revision)
 
-    untouched = F.col("_action").isNull()
+    untouched = F.col("action").isNull()
     previous_date = F.when(untouched, F.col("event_date")).otherwise(F.col("_stored.event_date"))
-    return table.read().join(outcomes, "event_id", "left").select(
+    merged = table.read().join(outcomes, "event_id", "left")
+    return merged.select(
         "event_id",
-        F.when(untouched, "untouched").otherwise(F.col("_action")).alias("action"),
+        F.coalesce("action", F.lit("untouched")).alias("action"),
         "magnitude",
         "status",
         "updated_at",

@@ -13,8 +13,8 @@ from perilgrid.operators.combine import union_all
 from perilgrid.operators.standard_cells import with_h3_cells
 from perilgrid.plans import enrich, population
 from perilgrid.plans.bronze import all_records
+from perilgrid.scratch import materialize
 from perilgrid.sources.inputs import read_input
-from perilgrid.sources.scratch import materialize
 
 
 def index_cells(spark: SparkSession, data_dir: str) -> DataFrame:

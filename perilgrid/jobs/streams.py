@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from perilgrid.feeds import FEEDS, FIRMS, OPENAQ, USGS, Feed
+from perilgrid.feeds import FEEDS, FIRMS, OPENAQ, Feed
 from perilgrid.jobs.defaults import AS_OF, CUTOFFS, open_lake
 from perilgrid.plans import monitoring
 from perilgrid.plans.bronze import PerFeed
@@ -19,9 +19,6 @@ from perilgrid.sources.inputs import read_input
 from perilgrid.streaming import activity, loads, severe
 from perilgrid.streaming.runner import replay
 
-# The feeds whose measurements can make an event severe.
-_MEASURED_FEEDS = (USGS, FIRMS, OPENAQ)
-
 
 def _replay_feeds(
     lake: Lake, data_dir: str, feeds: Sequence[Feed], start: Callable[[PerFeed], StreamingQuery]
@@ -64,7 +61,7 @@ def stream_daily_exposure(
     """Keep the daily counts and exposure of severe events live as events arrive and are revised."""
     lake, population = open_lake(spark, out_dir), read_input(spark, data_dir, "population_cells")
     start = partial(severe.start_daily_exposure, lake, population=population)
-    _replay_feeds(lake, data_dir, _MEASURED_FEEDS, start)
+    _replay_feeds(lake, data_dir, severe.MEASURED_FEEDS, start)
     return severe.daily_exposure(lake).read()
 
 
@@ -73,7 +70,7 @@ def stream_severe_notices(
 ) -> DataFrame:
     """Issue one notice when a hazard is first seen as high, and one when first seen as critical."""
     lake = open_lake(spark, out_dir)
-    _replay_feeds(lake, data_dir, _MEASURED_FEEDS, partial(severe.start_notices, lake))
+    _replay_feeds(lake, data_dir, severe.MEASURED_FEEDS, partial(severe.start_notices, lake))
     return severe.notices(lake).drop("batch_id")
 
 

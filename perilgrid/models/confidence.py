@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perilgrid.functions.numbers import or_zero
 from perilgrid.functions.times import utc
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 CLASSES = ("low", "nominal", "high")
 

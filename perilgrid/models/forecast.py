@@ -16,7 +16,7 @@ from perilgrid.analytics.air import fine_particle_readings
 from perilgrid.functions.numbers import or_zero
 from perilgrid.functions.times import HOUR, slot_of, slot_start, utc
 from perilgrid.models.linear import fit_linear
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # The model sees the mean departure over each of these numbers of past hours.
 LOOKBACK_HOURS = (1, 2, 3, 6, 24)

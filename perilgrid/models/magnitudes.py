@@ -11,7 +11,7 @@ from perilgrid.functions.severity import PLAUSIBLE_MAGNITUDES
 from perilgrid.functions.times import utc
 from perilgrid.models.linear import fit_linear
 from perilgrid.plans.bronze import valid_versions, version_columns
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # A greater change is a mistake being withdrawn and not a bias to learn from.
 MAX_CORRECTION = 1.5

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilgrid.analytics.air import fine_particle_readings
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # Each quarter of the UTC day, by its first hour.
 QUARTERS = {"profile_00": 0, "profile_06": 6, "profile_12": 12, "profile_18": 18}

@@ -16,7 +16,7 @@ from perilgrid.functions.severity import SEVERE_LEVELS, air_level
 from perilgrid.operators.combine import look_up, union_all
 from perilgrid.operators.ordered import with_neighbours
 from perilgrid.plans.silver import hazard_id
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # Readings further apart than this say nothing about each other.
 NEIGHBOUR_GAP = timedelta(hours=3)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilgrid.operators.combine import join_on, look_up
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 # About the most edges that a task holds in memory at once.
 EDGES_PER_CHUNK = 1_000_000

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from perilgrid.functions.numbers import or_zero
 from perilgrid.operators.combine import join_on, look_up
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 
 _START = Window.unboundedPreceding
 

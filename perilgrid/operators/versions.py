@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilgrid.functions.times import utc
-from perilgrid.operators.combine import join_on, look_up, union_all
+from perilgrid.operators.combine import join_on, union_all
 
 # How far before a mark to read again, for files that land late.
 LOOKBACK = timedelta(hours=6)
@@ -30,7 +30,7 @@ def _rank_from_newest(keys: tuple[str, ...], version: tuple[str, ...]) -> Column
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, version)))
 
 
-def classify_updates(
+def contested_keys(
     target: DataFrame,
     updates: DataFrame,
     keys: Sequence[str],
@@ -38,22 +38,29 @@ def classify_updates(
     ties_win: bool = True,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Tell what each update would do to a table. Both hold one row per key.
+    """The keys that both a table and its updates hold, each once, and who keeps them.
 
-    Adds ``_action``, which is ``inserted``, ``updated`` or ``stale``, and ``_stored``, a struct of
-    the stored row's ``version`` and ``carry`` columns. Without a version no update is stale.
+    ``_stale`` says that the update loses, which it never does without a ``version``. ``_stored`` is
+    a struct of the stored row's key, version and ``carry`` columns. No other column is read.
     """
-    described = F.struct(F.lit(True).alias("_found"), *dict.fromkeys([*version, *carry]))
-    stored = F.col("_stored")
+    stored = F.struct(*dict.fromkeys([*keys, *version, *carry])).alias("_stored")
     stale = F.lit(False)
     if version:
-        new, old = F.struct(*version), F.struct(*(stored[name].alias(name) for name in version))
+        new, old = F.struct(*version), F.struct(*(f"_stored.{name}" for name in version))
         stale = new < old if ties_win else new <= old
-    action = F.when(stored.isNull(), "inserted").when(stale, "stale").otherwise("updated")
-    # Unlike the outer join, a semi-join can broadcast few updates and leave the table unshuffled.
-    contested = join_on(target, updates.select(*keys), keys, "left_semi")
-    matched = look_up(updates, contested.select(*keys, described.alias("_stored")), keys)
-    return matched.withColumn("_action", action)
+    both = join_on(updates, target.select(*keys, stored), keys, "inner")
+    return both.select(*keys, stale.alias("_stale"), "_stored")
+
+
+def survivors(
+    target: DataFrame, updates: DataFrame, contested: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The table's rows that aren't replaced, and the updates that aren't stale.
+
+    Most updates bring new keys. While few are contested, Spark shuffles neither side.
+    """
+    kept = join_on(target, contested.where("NOT _stale").select(*keys), keys, "left_anti")
+    return kept, join_on(updates, contested.where("_stale").select(*keys), keys, "left_anti")
 
 
 def upsert(
@@ -63,10 +70,8 @@ def upsert(
 
     No key is deleted, and no column either: those that one side lacks are null in its rows.
     """
-    if version:
-        classified = classify_updates(target, updates, keys, version)
-        updates = classified.where(F.col("_action") != "stale").drop("_action", "_stored")
-    return union_all([join_on(target, updates.select(*keys), keys, "left_anti"), updates])
+    contested = contested_keys(target, updates, keys, version)
+    return union_all(survivors(target, updates, contested, keys))
 
 
 def high_water_mark(rows: DataFrame, column: str) -> datetime | int | None:

@@ -21,10 +21,11 @@ def ingest_responses(
     """Append the sources' records to their raw tables, and set their error bodies aside.
 
     Records that are stored already are recognised by response id and number. A batch can thus be
-    repeated after any failure, even one that left it half written.
+    repeated after any failure, even one that left it half written. Expired polls stay out.
     """
-    responses = responses.where(F.col("source").isin(*sources))
     poll_date = F.col("fetched_at").cast("date")
+    unexpired = poll_date >= lake.raw.kept_from().isoformat()
+    responses = responses.where(F.col("source").isin(*sources) & unexpired)
     extents = responses.groupBy("source").agg(
         F.min("response_id").alias("first_id"),
         F.max("response_id").alias("last_id"),
@@ -60,11 +61,8 @@ def backfill(
 ) -> datetime:
     """Land the sources' raw files that haven't landed yet, and return the load time they got."""
     loaded_at = utc_now()
-    landings = map(lake.landing, sources)
-    side_by_side(
-        lake.spark,
-        [partial(table.backfill, lake.raw, loaded_at, first, last) for table in landings],
-    )
+    loads = (lake.landing(source).backfill for source in sources)
+    side_by_side(lake.spark, [partial(load, lake.raw, loaded_at, first, last) for load in loads])
     return loaded_at
 
 

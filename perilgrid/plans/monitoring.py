@@ -1,140 +1,23 @@
-"""Watching the loads themselves: failed polls, late files and what the tables hold."""
+"""Watching the loads: how late rows land, and what each store and table holds."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
-from time import time_ns
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS, WEATHER_SOURCE, Feed
 from perilgrid.functions.numbers import or_zero
-from perilgrid.functions.text import translate_label
-from perilgrid.functions.times import seconds_between, slot_of, slot_start, utc, utc_now
+from perilgrid.functions.times import seconds_between, utc
 from perilgrid.operators.combine import look_up, union_all
-from perilgrid.operators.ordered import (
-    exact_percentiles,
-    top_rows,
-    with_neighbours,
-    with_total_before,
-)
+from perilgrid.operators.ordered import exact_percentiles, top_rows
 from perilgrid.operators.versions import LOOKBACK, is_after_mark
 from perilgrid.plans.bronze import PerFeed, all_records
 from perilgrid.plans.lake import Lake
+from perilgrid.scratch import materialize
 from perilgrid.sources.landing import file_date, file_source
 from perilgrid.sources.raw import RETENTION_DAYS, RawStore
-from perilgrid.sources.schemas import INPUTS, LINEAGE, fit_to
-from perilgrid.sources.scratch import materialize
-
-# How often each feed is polled.
-POLL_INTERVALS = {
-    "usgs": timedelta(minutes=5),
-    "gdacs": timedelta(minutes=15),
-    "firms": timedelta(minutes=30),
-    "openaq": timedelta(minutes=60),
-    "eonet": timedelta(minutes=30),
-}
-
-# The failure alert is evaluated this often, and looks this far back.
-ALERT_INTERVAL = timedelta(minutes=15)
-ALERT_WINDOW = timedelta(hours=1)
-
-
-@contextmanager
-def logged_run(lake: Lake, name: str) -> Iterator[None]:
-    """Append how the enclosed step ended to the lake's run log, in the form of the pollers' log."""
-    status, message = "OK", None
-    try:
-        yield
-    except BaseException as error:
-        status, message = "ERROR", f"{type(error).__name__}: {error}"
-        raise
-    finally:
-        entry = (time_ns(), name, status, utc(utc_now()), message)
-        schema = INPUTS["poller_runs"]
-        row = lake.spark.range(1).withColumns(dict(zip(schema, map(F.lit, entry))))
-        lake.runs.append(fit_to(row, schema))
-
-
-def _runs_with_status(runs: DataFrame, *statuses: str) -> DataFrame:
-    """The timed runs with one of the statuses. The log repeats rows, and each run counts once."""
-    wanted = runs.where(F.col("status").isin(*statuses) & F.col("run_time").isNotNull())
-    return wanted.select("run_id", "source", "status", "run_time").distinct()
-
-
-def recent_failures(
-    runs: DataFrame, as_of: datetime, window: timedelta = ALERT_WINDOW
-) -> DataFrame:
-    """The failed runs that the alert sees at ``as_of``. It fires if there is any."""
-    seen = (F.col("run_time") > utc(as_of - window)) & (F.col("run_time") <= utc(as_of))
-    return runs.where((F.col("status") == "ERROR") & seen).distinct()
-
-
-def alert_history(
-    runs: DataFrame, interval: timedelta = ALERT_INTERVAL, window: timedelta = ALERT_WINDOW
-) -> DataFrame:
-    """What the failure alert sees of each feed at every check that isn't quiet."""
-    if window % interval:
-        raise ValueError("The alert's window must be a whole number of intervals.")
-    # A failure on the very instant of a check is seen by that check.
-    first_check = slot_of(F.col("run_time") - F.lit(timedelta(microseconds=1)), interval) + 1
-    checks = F.explode(F.sequence(first_check, first_check + (window // interval - 1)))
-    return (
-        _runs_with_status(runs, "ERROR")
-        .withColumn("check", checks)
-        .groupBy(slot_start(F.col("check"), interval).alias("checked_at"), "source")
-        .agg(
-            F.count("*").alias("failed_runs"),
-            F.min("run_time").alias("first_failure_at"),
-            F.max("run_time").alias("last_failure_at"),
-        )
-    )
-
-
-def outages(runs: DataFrame) -> DataFrame:
-    """Each feed's stretches of consecutive failed polls, which mark the periods to backfill.
-
-    The failures of one outage and the success that ends it all have the same number of successes
-    before them.
-    """
-    failed, time = F.col("status") == "ERROR", F.col("run_time")
-    decisive = _runs_with_status(runs, "OK", "ERROR")
-    successes = (~failed).cast("bigint")
-    numbered = with_total_before(decisive, ["source"], ["run_time", "run_id"], successes)
-    first_failure = F.min(F.when(failed, F.struct("run_time", "run_id")))
-    return (
-        numbered.groupBy("source", "total_before")
-        .agg(
-            first_failure["run_id"].alias("first_run_id"),
-            first_failure["run_time"].alias("started_at"),
-            F.max(F.when(failed, time)).alias("last_failure_at"),
-            F.count_if(failed).alias("failed_runs"),
-            F.max(F.when(~failed, time)).alias("recovered_at"),
-        )
-        .where(F.col("failed_runs") > 0)
-        .drop("total_before")
-    )
-
-
-def silences(runs: DataFrame, intervals: Mapping[str, timedelta] = POLL_INTERVALS) -> DataFrame:
-    """The gaps in which a poller logged nothing although at least one poll was due.
-
-    A poller that never starts logs no failure either, so the failure alert can't see these.
-    """
-    seconds = {source: interval.total_seconds() for source, interval in intervals.items()}
-    logged = runs.where(F.col("source").isin(*seconds)).dropna(subset="run_time")
-    in_order = with_neighbours(
-        logged.select("source", "run_time").distinct(), ["source"], "run_time"
-    )
-    before, after = F.col("run_time"), F.col("following.run_time")
-    # Runs start a little late, so a gap counts as the nearest whole number of intervals.
-    due = F.floor(seconds_between(before, after) / translate_label(F.col("source"), seconds) + 0.5)
-    return in_order.where(due > 1).select(
-        "source", before.alias("last_run_at"), after.alias("next_run_at"), (due - 1).alias(
-            "missed_polls"
-        )
-    )
+from perilgrid.sources.schemas import LINEAGE
 
 
 def landing_delays(landed: PerFeed, lookback: timedelta = LOOKBACK) -> DataFrame:

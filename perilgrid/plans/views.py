@@ -11,8 +11,8 @@ from perilgrid.feeds import FEEDS, FIRMS, GDACS, OPENAQ, USGS, Feed
 from perilgrid.functions.severity import FINE_PARTICLES, is_severe
 from perilgrid.functions.times import utc
 from perilgrid.plans import bronze, gold, silver
+from perilgrid.scratch import materialize
 from perilgrid.sources.inputs import read_input
-from perilgrid.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

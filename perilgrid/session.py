@@ -39,11 +39,14 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if spark.conf.get(_APPLIED, None):
         return spark
     settings = DEFAULT_SETTINGS | {_APPLIED: "true"}
+    cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(cores)
         # One machine lists folders faster than it can schedule a job to list them.
         settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
     else:
+        # Adaptive execution merges shuffle partitions that are too small, so start with many.
+        settings["spark.sql.shuffle.partitions"] = str(max(200, 4 * cores))
         settings |= CLUSTER_SETTINGS
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

@@ -10,10 +10,10 @@ from perilgrid.feeds import Schema
 from perilgrid.functions.json_values import parse_object, text_at
 from perilgrid.functions.times import utc
 from perilgrid.operators.combine import join_on, union_all
+from perilgrid.scratch import materialize
 from perilgrid.sources import files
 from perilgrid.sources.raw import RawStore
 from perilgrid.sources.schemas import LANDING, LOAD_DATE, RAW, ddl, no_rows
-from perilgrid.sources.scratch import materialize
 from perilgrid.sources.texts import with_typed
 
 # Up to this many missed files are opened by name; more are picked out of their date folders.

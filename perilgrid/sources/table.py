@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import Schema
-from perilgrid.operators.combine import join_on, union_all
-from perilgrid.operators.versions import classify_updates, upsert
+from perilgrid.operators.combine import union_all
+from perilgrid.operators.versions import contested_keys, survivors
+from perilgrid.scratch import materialize
 from perilgrid.sources import files
 from perilgrid.sources.catalog import declare_table
 from perilgrid.sources.schemas import ddl, no_rows
-from perilgrid.sources.scratch import materialize
 
 # Partition values as their folders spell them. There is one per date, however large the table is.
 Partitions = list[str]
@@ -127,18 +127,14 @@ class Table:
             return updates, self.partitions_of(updates)
         self.finish_swap()
         stored = self.read(self.partitions_of(updates) if self.partition in keys else None)
+        contested = contested_keys(stored, updates, keys, version, ties_win, [self.partition])
+        contested = materialize(contested, slot=f"contested keys of {self.path}")
+        kept, accepted = survivors(stored, updates, contested, keys)
 
         # A revision can move a row to another date, which changes the partition it leaves too.
-        if version:
-            judged = classify_updates(stored, updates, keys, version, ties_win, [self.partition])
-            winning = judged.where("_action <> 'stale'")
-            changes = materialize(winning, slot=f"changes of {self.path}")
-            replaced = changes.where("_action = 'updated'").select("_stored.*")
-            updates = changes.drop("_action", "_stored")
-        else:
-            replaced = join_on(stored, updates.select(*keys), keys, "left_semi")
-        touched = self.partitions_of(union_all([updates, replaced]))
-        return upsert(stored.where(self._is_in(touched)), updates, keys), touched
+        replaced = contested.where("NOT _stale").select("_stored.*")
+        touched = self.partitions_of(union_all([accepted, replaced]))
+        return union_all([kept.where(self._is_in(touched)), accepted]), touched
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, **progress) -> None:
         """Make the rows the whole content of the given partitions, which may end up empty.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from perilgrid.functions.times import utc
+from perilgrid.scratch import materialize
 from perilgrid.session import side_by_side
 from perilgrid.sources.schemas import INPUTS, ddl
-from perilgrid.sources.scratch import materialize
 
 # A backlog is worked off in batches of about this many bytes.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -35,6 +35,16 @@ def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) ->
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],

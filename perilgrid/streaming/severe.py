@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from perilgrid.feeds import OPENAQ, Feed
+from perilgrid.feeds import FIRMS, OPENAQ, USGS, Feed
 from perilgrid.functions.hexgrid import FINE
 from perilgrid.functions.severity import FINE_PARTICLES, is_severe
 from perilgrid.functions.sphere import POSITION
@@ -18,12 +18,15 @@ from perilgrid.plans.gold import with_exposure
 from perilgrid.plans.lake import Lake
 from perilgrid.plans.population import populated_cells
 from perilgrid.plans.silver import EVENT_KEY, conform, fallback_key
+from perilgrid.scratch import materialize
 from perilgrid.sources.schemas import LINEAGE
-from perilgrid.sources.scratch import materialize
 from perilgrid.sources.table import Table
 from perilgrid.streaming.runner import for_each_batch, start
 from perilgrid.streaming.state import first_sightings
 
+# The feeds whose measurements can make an event severe.
+MEASURED_FEEDS = (USGS, FIRMS, OPENAQ)
+
 # Orders the versions of an event as bronze does, whichever feed it is from.
 _VERSION = ("_source_updated_at", "_ingested_at", *LINEAGE)
 

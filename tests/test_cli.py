@@ -5,9 +5,12 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from perilgrid.cli import main
+from perilgrid.cli import STREAMS, main
 from perilgrid.feeds import USGS
+from perilgrid.jobs import audits
+from perilgrid.sources.inputs import read_input
 from perilgrid.sources.schemas import INPUTS
+from perilgrid.streaming import severe
 from tests.rows import NOON, arrow_table, record, response, values
 
 
@@ -28,6 +31,8 @@ def test_refresh_then_publish(spark, inputs, tmp_path):
     lake = ["--lake", str(tmp_path / "lake")]
     assert main(["refresh", *inputs, *lake, "--database", "from_cli"]) == 0
     assert values(spark.table("from_cli.quality_results"), "passed") == [True] * 8
+    balance = audits.reconcile_counts(spark, str(tmp_path), str(tmp_path / "lake"))
+    assert values(balance, "silver_rows", "balanced") == [(0, True)] * 4 + [(1, True)]
     folders = ["--to", str(tmp_path / "a"), "--mirror", str(tmp_path / "b")]
     assert main(["publish", *lake, *folders]) == 0
     exported = pq.read_table(tmp_path / "b" / "gold_event_exposure").to_pylist()
@@ -48,6 +53,18 @@ def test_ingest_then_backfill_and_expire(spark, inputs, tmp_path, capsys):
     assert values(exposure, "hazard_id") == ["usgs_polled", "usgs_q"]
 
 
+def test_every_stream_starts_and_catches_up(spark, inputs, tmp_path, lake):
+    for table in ("feed_responses", USGS.table):
+        read_input(spark, str(tmp_path), table).write.parquet(f"{lake.root}/inbox/{table}")
+    lake.population.replace(read_input(spark, str(tmp_path), "population_cells"))
+    for name in STREAMS:
+        assert main(["stream", name, "--lake", lake.root]) == 0
+    assert values(lake.landing("usgs").typed(), "event_id") == ["polled"]
+    assert values(lake.events(), "hazard_id") == ["usgs_q"]
+    assert values(severe.notices(lake), "hazard_id") == ["usgs_q"]
+    assert values(severe.daily_exposure(lake).read(), "event_count") == [1]
+
+
 def test_the_alert_sets_the_exit_code(inputs):
     assert main(["alert", *inputs, "--as-of", "2024-01-25T14:30+02:00"]) == 1
     assert main(["alert", *inputs, "--as-of", "2024-01-25T14:30"]) == 0

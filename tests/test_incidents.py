@@ -6,7 +6,7 @@ from perilgrid.analytics import incidents
 from perilgrid.feeds import EONET, FIRMS, GDACS, OPENAQ, USGS
 from perilgrid.jobs import analyses
 from perilgrid.jobs.sql import statement
-from perilgrid.sources.scratch import materialize
+from perilgrid.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, landed, values
 

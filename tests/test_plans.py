@@ -6,12 +6,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from perilgrid import scratch
 from perilgrid.feeds import USGS
 from perilgrid.jobs import analyses, ingest, layers
 from perilgrid.operators.combine import look_up
 from perilgrid.plans import gold
 from perilgrid.plans.lake import refresh_events
-from perilgrid.sources import scratch
 from tests.rows import NOON, landed
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from perilgrid.feeds import FIRMS, USGS
-from perilgrid.plans import monitoring, quality, scope
+from perilgrid.plans import quality, run_log, scope
 from perilgrid.plans.bronze import latest_versions
 from perilgrid.plans.silver import unify_events
 from perilgrid.sources.schemas import INPUTS
@@ -64,9 +64,9 @@ def test_a_failure_exactly_an_hour_old_no_longer_fires_the_alert(spark):
         INPUTS["poller_runs"],
         [(1, "usgs", "ERROR", at(hours=-1)), (2, "usgs", "ERROR", NOON)],
     )
-    assert values(monitoring.recent_failures(runs, NOON), "run_id") == [2]
+    assert values(run_log.recent_failures(runs, NOON), "run_id") == [2]
     with pytest.raises(ValueError):
-        monitoring.alert_history(runs, interval=timedelta(minutes=7))
+        run_log.alert_history(runs, interval=timedelta(minutes=7))
 
 
 def test_a_box_may_span_longitude_180(spark):

@@ -86,6 +86,14 @@ def test_expired_polls_are_gone_for_every_reader_and_kept_files_untouched(spark,
     assert values(lake.raw.scan("usgs"), "event_id") == landed_ids(lake) == ["edge", "new"]
 
 
+def test_ingesting_again_does_not_bring_expired_polls_back(spark, lake):
+    responses = quake_responses(spark)
+    ingest_responses(lake, responses)
+    lake.raw.expire(at(days=100).date())
+    ingest_responses(lake, responses)
+    assert spark.table(lake.raw.table("usgs")).isEmpty()
+
+
 def test_a_landed_row_is_the_whole_raw_row(spark, lake):
     odd = {"magnitude": math.nan, "depth_km": -math.inf, "place": "Ōtsu 山", "event_time": None}
     rows = landed(spark, USGS, odd, {"event_id": "", "updated_at": at(microseconds=1)})
