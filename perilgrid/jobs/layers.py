@@ -16,7 +16,8 @@ from perilgrid.plans.bronze import latest_versions, record_columns, typed_popula
 from perilgrid.plans.ingest import responses_to_marts
 from perilgrid.plans.lake import MERGED_AT, load_bronze, merge_bronze, refresh_layers, update_silver
 from perilgrid.plans.monitoring import layer_contents
-from perilgrid.plans.publish import publish, variants_as_json
+from perilgrid.plans.publish import publish
+from perilgrid.plans.silver import with_extra_as_json
 from perilgrid.scratch import materialize
 from perilgrid.sources.table import Table
 from perilgrid.sources.uploads import uploaded_rows
@@ -121,7 +122,7 @@ def silver_hazard_events(
         bronze = views(spark, data_dir, as_of, loaded_before).all_bronze()
         stamped = {feed: rows.withColumn(MERGED_AT, loaded_at) for feed, rows in bronze.items()}
         update_silver(lake, stamped, as_of)
-    return variants_as_json(lake.events())
+    return with_extra_as_json(lake.events())
 
 
 def gold_event_exposure(
@@ -130,7 +131,7 @@ def gold_event_exposure(
     """Replace the mart of severe events with the number of people that each exposes."""
     mart = open_lake(spark, out_dir).exposure
     mart.replace(views(spark, data_dir, as_of).exposure())
-    return variants_as_json(mart.read())
+    return with_extra_as_json(mart.read())
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,7 +148,7 @@ def gold_active_alerts(
     """Replace the mart of the last seven days' active events, and list the most severe first."""
     mart = open_lake(spark, out_dir).alerts
     mart.replace(gold.active_alerts(views(spark, data_dir, as_of).silver(), as_of))
-    return variants_as_json(gold.most_severe_first(mart.read()))
+    return with_extra_as_json(gold.most_severe_first(mart.read()))
 
 
 def refresh_layers_full(

@@ -10,7 +10,7 @@ from perilgrid.session import side_by_side
 from perilgrid.sources.table import Table
 
 
-def variants_as_json(rows: DataFrame) -> DataFrame:
+def _variants_as_json(rows: DataFrame) -> DataFrame:
     """Variant columns as JSON text, which every Parquet reader and client understands."""
     variants = [name for name, spark_type in rows.dtypes if spark_type == "variant"]
     return rows.withColumns({name: F.to_json(name) for name in variants})
@@ -24,7 +24,7 @@ def publish(marts: Mapping[str, DataFrame], destination: str, mirrors: Sequence[
 
     def export(name: str, rows: DataFrame) -> None:
         published = Table(spark, destination, name, cluster_by=["event_date"])
-        published.replace(variants_as_json(rows))
+        published.replace(_variants_as_json(rows))
         for mirror in mirrors:
             Table(spark, mirror, name, cluster_by=["event_date"]).replace(published.read())
 

@@ -14,7 +14,7 @@ from perilgrid.functions.times import at_clock, compact_text, utc
 from perilgrid.operators.cells import index_cells
 from perilgrid.operators.combine import union_all
 from perilgrid.plans.bronze import PerFeed
-from perilgrid.sources.schemas import null_column
+from perilgrid.sources.schemas import ddl, null_column
 
 EVENTS: Schema = {
     "hazard_id": "string",
@@ -63,6 +63,7 @@ EXTRAS = {
     EONET: ("title", "category"),
 }
 
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _ADDED_WHEN_UNIFIED = ("h3_index_res7", "h3_index_res5", "extra", "_dbt_updated_at")
 
 
@@ -181,7 +182,7 @@ def _conformed_columns(feed: Feed) -> list[Column]:
 @cache
 def _extra(feed: Feed) -> Column:
     """Going through JSON leaves out null values, which ``to_variant_object`` would keep."""
-    as_json = F.to_json(F.struct(*EXTRAS[feed]), {"ignoreNullFields": "true"})
+    as_json = F.to_json(F.struct(*EXTRAS[feed]), _WITHOUT_NULLS)
     return F.parse_json(as_json).alias("extra")
 
 
@@ -203,3 +204,10 @@ def unify_events(bronze: PerFeed, as_of: datetime) -> DataFrame:
     )
     unified = index_cells(union_all(conformed)).withColumn("_dbt_updated_at", utc(as_of))
     return unified.select(*EVENTS, FALLBACK_KEY)
+
+
+def with_extra_as_json(events: DataFrame) -> DataFrame:
+    """Turn ``extra`` into JSON text. Spark writes a struct far faster than it does a variant."""
+    fields = {name: feed.fields[name] for feed, names in EXTRAS.items() for name in names}
+    typed = F.col("extra").cast(f"struct<{ddl(fields)}>")
+    return events.withColumn("extra", F.to_json(typed, _WITHOUT_NULLS))
