@@ -1,6 +1,8 @@
 """Scratch space on the storage that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -15,12 +17,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="perilgrid-"))
-    return spark.sparkContext.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``, which lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``, which lasts until the application ends.
+
+    Only a session that runs in one process may leave that setting out.
+    """
     folder = spark._jvm.org.apache.hadoop.fs.Path(_shared_folder(spark), f"perilgrid-{uuid4().hex}")
     system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     system.mkdirs(folder)
@@ -52,3 +56,16 @@ def materialize(
     path = f"{_slot_folder(spark, slot) if slot else scratch_folder(spark)}/rows"
     rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store a large intermediate result compactly, and free its space when the block ends."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    try:
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    finally:
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)

@@ -12,6 +12,8 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Free a step's shuffle files once its result is stored, not at the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The JVM only interprets longer methods, so Spark had better split such a stage up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a field is still a usable response.
