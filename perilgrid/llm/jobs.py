@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from perilgrid.jobs.defaults import AS_OF
 from perilgrid.llm.decontamination import find_contamination
 from perilgrid.llm.exact_dedup import find_copies
+from perilgrid.llm.jaccard_join import near_duplicate_groups
+from perilgrid.llm.language_id import fit_language_model, identify_languages
 from perilgrid.llm.packing import pack_sequences
+from perilgrid.llm.rows import in_fold
 from perilgrid.llm.sharding import ShardTree, assign_shards
 from perilgrid.llm.token_files import read_token_files, write_token_files
 from perilgrid.llm.tokens import tokenize
+from perilgrid.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from perilgrid.llm.warc import read_collection, write_collection
 from perilgrid.scratch import scratch_folder
 from perilgrid.session import apply_defaults
@@ -66,6 +70,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumnRenamed("digest", "text_sha256")
 
 
+def near_copies(spark: SparkSession, data_dir: str, words: int = 4, percent: int = 85) -> DataFrame:
+    """Each document's number of shingles, and the group that Jaccard links put it in."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), words, percent)
+
+
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have if one more were added."""
     docs = read_table(spark, data_dir, "documents")
@@ -102,3 +111,25 @@ def store_token_ids(
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, path, tokenizer_file or default_tokenizer(), end_id)
     return read_token_files(spark, path).drop("ids")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that a quarter of them is held out from."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and nearest example, with a fifth of the labels held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    nearest = F.get("evidence", 0)
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        nearest["example_id"].alias("nearest_example"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )

@@ -21,6 +21,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, size: int, population: Column | int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their values and so the same in every run.
+
+    ``population`` is roughly the number of rows. If it is that of each row's class instead, all
+    classes get an equal share. It lets tasks discard rows that have no chance before any is sent.
+    """
+    expected_rank = (F.xxhash64(bundle(rows.columns)) / 2.0**64 + 0.5) * population
+    return rows.where(expected_rank < 4 * size).sort(expected_rank).limit(size)
+
+
 def keep_once(docs: DataFrame, fingerprint: Column, keepers: DataFrame) -> DataFrame:
     """One row of ``docs`` for each pair of id and fingerprint in the two columns of ``keepers``.
 
