@@ -13,6 +13,9 @@ from perilgrid.operators.versions import latest_per_key
 from perilgrid.plans.bronze import valid_versions, version_columns
 from perilgrid.plans.silver import hazard_id
 
+# What feeds send in place of a missing id, in lower case.
+PLACEHOLDER_IDS = ("", "none")
+
 
 def revision_history(landed: DataFrame) -> DataFrame:
     """Every timed revision of every landed earthquake, with the period in which it was current."""
@@ -60,6 +63,7 @@ def storm_tracks(alerts: DataFrame, natural_events: DataFrame) -> DataFrame:
     """One row per storm in the landed alerts or natural events: where it is and how it has moved.
 
     A natural event dates its position itself, while an alert's position is that of its poll.
+    Records with a placeholder id belong to unrelated storms, and form no track.
     """
     storms = {
         GDACS: (alerts.where(F.col("event_type") == "TC"), "_ingested_at"),
@@ -67,7 +71,8 @@ def storm_tracks(alerts: DataFrame, natural_events: DataFrame) -> DataFrame:
     }
     fixes = []
     for feed, (landed, time) in storms.items():
-        versions = valid_versions(feed, landed).dropna(subset=time)
+        named = landed.where(~F.lower(F.trim("event_id")).isin(*PLACEHOLDER_IDS))
+        versions = valid_versions(feed, named).dropna(subset=time)
         latest = latest_per_key(versions, ["event_id", time], version_columns(feed, landed.columns))
         fixes.append(
             latest.select(hazard_id(feed), time, *POSITION).toDF("hazard_id", "time", *POSITION)

@@ -47,9 +47,6 @@ TOLERANCES = {
 _SAME_HAZARD = {"tropical_cyclone": "storm", "severe storms": "storm", "landslides": "landslide"}
 _FURTHER_ALERT_CODES = {"WF": "wildfire", "TS": "tsunami"}
 
-# A feed's sightings in one cell stand for each other within this part of the time tolerance.
-_SITE_TIME_SHARE = 1 / 8
-
 _MEMBER = (
     "hazard_id",
     "source",
@@ -193,14 +190,13 @@ def _fire_sightings(patches: DataFrame) -> DataFrame:
 def _closest_links(sightings: DataFrame) -> DataFrame:
     """Every linked unit as a ``node``, with the unit it attaches to as its ``parent``.
 
-    Sightings at one site, a cell at about one time, are matched through the first of them. The
-    number of pairs is thus bounded by the area in range, however many records crowd into it.
+    A feed's sightings with the same position and interval are one site, which is matched once for
+    all of them. They have exactly the same partners, so that loses no link.
     """
-    moment = F.floor(F.col("first") / (_seconds() * _SITE_TIME_SHARE)).alias("moment")
     rank = F.array_position(F.lit(list(AUTHORITY)), F.col("source")).alias("rank")
-    sightings = sightings.withColumn("site", F.struct(rank, "hazard_type", "cell", moment))
-    first = F.min(F.struct("unit", "hazard_type", "source", "first", "last", *POSITION))
-    sites = sightings.groupBy("site").agg(first.alias("seen")).select("site", "seen.*")
+    site = F.struct(rank, "hazard_type", "source", "first", "last", *POSITION)
+    sightings = sightings.withColumn("site", site)
+    sites = sightings.groupBy("site").agg(F.min("unit").alias("unit")).select("*", "site.*")
 
     links = (
         join_on(sightings, _best_matches(sites), ["site"], "inner")

@@ -66,9 +66,10 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_failures(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, window: timedelta = timedelta(
-        days=7
-    )
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    window: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """List the last week's failed polls with their messages, for whoever answers the alert."""
     return run_log.recent_failures(read_input(spark, data_dir, "poller_runs"), as_of, window)
@@ -79,9 +80,9 @@ def poller_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.outages(read_input(spark, data_dir, "poller_runs"))
 
 
-def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a poller was due but didn't run at all."""
-    return run_log.silences(read_input(spark, data_dir, "poller_runs"))
+def missed_polls(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Find the periods in which a poller was due but didn't run, those still going on included."""
+    return run_log.silences(read_input(spark, data_dir, "poller_runs"), as_of)
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ WITH fixes AS (
         UNION ALL BY NAME
         SELECT *, event_date AS seen_at FROM eonet_events WHERE category = 'Severe Storms'
     )
-    WHERE event_id IS NOT NULL AND seen_at IS NOT NULL
+    WHERE lower(trim(event_id)) NOT IN ('', 'none') AND seen_at IS NOT NULL
         AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
     QUALIFY row_number() OVER (
         PARTITION BY source, event_id, seen_at

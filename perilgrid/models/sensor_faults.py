@@ -1,30 +1,35 @@
 """Telling a faulty air sensor from polluted air.
 
-Pollution builds up and fades, so a true peak has high neighbours in time. A fault jumps away from
-them by much more than the sensor usually moves between readings. What is usual is learnt per
-station and pollutant with medians, which the faults themselves hardly shift.
+Pollution builds up and fades, so a true peak has high neighbours in time. A fault, of one reading
+or a few in a row, jumps away from them and back by much more than the sensor usually moves. What is
+usual is learnt per station and pollutant with medians, which the faults themselves hardly shift.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import OPENAQ
 from perilgrid.functions.numbers import finite_or_null
 from perilgrid.functions.severity import SEVERE_LEVELS, air_level
 from perilgrid.operators.combine import look_up, union_all
-from perilgrid.operators.ordered import with_neighbours
 from perilgrid.plans.silver import hazard_id
 from perilgrid.scratch import materialize
 
-# Readings further apart than this say nothing about each other.
+# Successive readings further apart than this say nothing about each other.
 NEIGHBOUR_GAP = timedelta(hours=3)
 
+# The most readings in a row that count as one spike or dropout, rather than a change in the air.
+LONGEST_BURST = 4
+
 # A fault lies this many usual steps from what was expected, and at least this factor.
 FAULT_STEPS, FAULT_FACTOR = 8.0, 4.0
 
-# Three equal readings in a row are a stuck sensor if fewer than this share come as equal pairs.
+# Three or more equal readings in a row are a stuck sensor if runs are rarer than this share.
 STUCK_BELOW_PAIR_SHARE = 0.02
 
 # With fewer readings than this, a sensor has no known normal behaviour.
@@ -36,14 +41,42 @@ _SENSOR = ("location_id", "parameter")
 _NOISE_FLOOR = 0.05
 
 
-def _neighbour(name: str) -> Column:
-    near = F.abs(F.col(f"{name}.reading_time") - F.col("reading_time")) <= F.lit(NEIGHBOUR_GAP)
-    return F.when(near, F.col(f"{name}.value"))
+def _with_surroundings(readings: DataFrame) -> DataFrame:
+    """Add ``around``: the values from ``LONGEST_BURST`` readings before to as many after.
+
+    Work is done per sensor and day, which the calendar bounds. A reading near midnight is also
+    copied into the other day, as a neighbour only.
+    """
+    time, reach = F.col("reading_time"), F.lit(LONGEST_BURST * NEIGHBOUR_GAP)
+    days = F.sequence((time - reach).cast("date"), (time + reach).cast("date"))
+    in_order = Window.partitionBy(*_SENSOR, "day").orderBy(time)
+
+    def value_at(offset: int) -> Column:
+        apart = F.abs(F.lead(time, offset).over(in_order) - time)
+        near = apart <= F.lit(abs(offset) * NEIGHBOUR_GAP)
+        return F.when(near, F.lead("value", offset).over(in_order))
+
+    around = F.array(*map(value_at, range(-LONGEST_BURST, LONGEST_BURST + 1)))
+    copied = readings.withColumn("day", F.explode(days)).withColumn("around", around)
+    return copied.where(F.col("day") == time.cast("date")).drop("day")
+
+
+def _at(offset: int) -> Column:
+    return F.col("around")[LONGEST_BURST + offset]
+
+
+def _runs(*lengths: int) -> Iterator[range]:
+    """The offsets of every run of readings that has one of the lengths and includes this one."""
+    return (range(first, first + n) for n in lengths for first in range(1 - n, 1))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
 
 
 def normal_behaviour(readings: DataFrame) -> DataFrame:
     """Each sensor's ``usual_value``, ``usual_step`` as a log ratio, and ``pair_share``."""
-    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    value, before, after = F.col("value"), _at(-1), _at(1)
     step = F.when((value > 0) & (before > 0), F.abs(F.log(value) - F.log(before)))
     run_ends = (value == before) & ~value.eqNullSafe(after)
     return (
@@ -65,29 +98,30 @@ def judged_readings(air: DataFrame) -> DataFrame:
     A fault is ``impossible`` (negative or infinite), a ``spike``, a ``dropout`` or ``stuck``.
     ``raises_alert`` says whether silver would turn the reading into a severe event.
     """
-    value, before, after, usual = map(F.col, ("value", "before", "after", "usual_value"))
+    value, before, after, usual = F.col("value"), _at(-1), _at(1), F.col("usual_value")
     readings = materialize(air.dropna(subset=["reading_time", "value"]).select(*OPENAQ.key, value))
     possible = (finite_or_null(value) >= 0).eqNullSafe(True)
-    in_context = materialize(
-        with_neighbours(readings.where(possible), _SENSOR, "reading_time").select(
-            *readings.columns,
-            _neighbour("previous").alias("before"),
-            _neighbour("following").alias("after"),
-        )
-    )
-
-    def log_ratio(expected: Column) -> Column:
-        floor = usual * _NOISE_FLOOR
-        return F.log(value + floor) - F.log(expected + floor)
-
-    # A reading must stand apart from both neighbours and from the usual value to be a fault.
-    limit = F.greatest(F.col("usual_step") * FAULT_STEPS, F.log(F.lit(FAULT_FACTOR)))
-    repeated = (value == before) & (value == after)
+    in_context = materialize(_with_surroundings(readings.where(possible)))
+    factor = F.greatest(F.exp(F.col("usual_step") * FAULT_STEPS), F.lit(FAULT_FACTOR))
+
+    def stands_apart(run: range, upwards: bool) -> Column:
+        """Whether a whole run lies far from both its flanks and from the usual value."""
+        inside, flanks = F.array(*map(_at, run)), (_at(run.start - 1), _at(run.stop))
+        high = F.array_min(inside) if upwards else F.least(*flanks, usual)
+        low = F.greatest(*flanks, usual) if upwards else F.array_max(inside)
+        floor = F.when(usual > 0, usual * _NOISE_FLOOR)
+        # Several readings at the edge of the data may well be the start of something real.
+        enclosed = F.lit(len(run) == 1) | (flanks[0].isNotNull() & flanks[1].isNotNull())
+        return enclosed & (high + floor > factor * (low + floor))
+
+    bursts = list(_runs(*range(1, LONGEST_BURST + 1)))
+    repeated = _any((_at(a) == _at(b)) & (_at(b) == _at(c)) for a, b, c in _runs(3))
+    implausible = (F.col("pair_share") < STUCK_BELOW_PAIR_SHARE) | (value > factor * usual)
     fault = (
         F.when(~possible, "impossible")
-        .when(log_ratio(F.greatest(before, after, usual)) > limit, "spike")
-        .when(log_ratio(F.least(before, after, usual)) < -limit, "dropout")
-        .when(repeated & (F.col("pair_share") < STUCK_BELOW_PAIR_SHARE), "stuck")
+        .when(_any(stands_apart(run, upwards=True) for run in bursts), "spike")
+        .when(_any(stands_apart(run, upwards=False) for run in bursts), "dropout")
+        .when(repeated & implausible, "stuck")
     )
     everything = union_all([in_context, readings.where(~possible)])
     return look_up(everything, normal_behaviour(in_context), _SENSOR).select(

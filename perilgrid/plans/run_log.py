@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from perilgrid.functions.text import translate_label
 from perilgrid.functions.times import seconds_between, slot_of, slot_start, utc, utc_now
+from perilgrid.operators.combine import union_all
 from perilgrid.operators.ordered import with_neighbours, with_total_before
 from perilgrid.plans.lake import Lake
 from perilgrid.sources.schemas import INPUTS, fit_to
@@ -104,21 +105,29 @@ def outages(runs: DataFrame) -> DataFrame:
     )
 
 
-def silences(runs: DataFrame, intervals: Mapping[str, timedelta] = POLL_INTERVALS) -> DataFrame:
-    """The gaps in which a poller logged nothing although at least one poll was due.
+def silences(
+    runs: DataFrame, as_of: datetime, intervals: Mapping[str, timedelta] = POLL_INTERVALS
+) -> DataFrame:
+    """The gaps up to ``as_of`` in which a poller logged nothing although a poll was due.
 
-    A poller that never starts logs no failure either, so the failure alert can't see these.
+    A poller that never starts logs no failure either, so the failure alert can't see these. A gap
+    that is still open has no ``next_run_at``. A feed without any run has a row of nulls.
     """
     seconds = {source: interval.total_seconds() for source, interval in intervals.items()}
-    logged = runs.where(F.col("source").isin(*seconds)).dropna(subset="run_time")
+    logged = runs.where(F.col("source").isin(*seconds) & (F.col("run_time") <= utc(as_of)))
     in_order = with_neighbours(
         logged.select("source", "run_time").distinct(), ["source"], "run_time"
     )
     before, after = F.col("run_time"), F.col("following.run_time")
+    silence = seconds_between(before, F.coalesce(after, utc(as_of)))
     # Runs start a little late, so a gap counts as the nearest whole number of intervals.
-    due = F.floor(seconds_between(before, after) / translate_label(F.col("source"), seconds) + 0.5)
-    return in_order.where(due > 1).select(
-        "source", before.alias("last_run_at"), after.alias("next_run_at"), (due - 1).alias(
-            "missed_polls"
-        )
+    due = F.floor(silence / translate_label(F.col("source"), seconds) + 0.5)
+    gaps = in_order.where(due > 1).select(
+        "source",
+        before.alias("last_run_at"),
+        after.alias("next_run_at"),
+        (due - 1).alias("missed_polls"),
     )
+    scheduled = runs.sparkSession.range(1).select(F.explode(F.lit(list(seconds))).alias("source"))
+    never_run = scheduled.join(logged.select("source").distinct(), "source", "left_anti")
+    return union_all([gaps, never_run])

@@ -3,12 +3,12 @@
 from pyspark.sql import functions as F
 
 from perilgrid.analytics import incidents
-from perilgrid.feeds import EONET, FIRMS, GDACS, OPENAQ, USGS
+from perilgrid.feeds import EONET, FEEDS, FIRMS, GDACS, OPENAQ, USGS
 from perilgrid.jobs import analyses
 from perilgrid.jobs.sql import statement
 from perilgrid.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, landed, values
+from tests.rows import NOON, at, landed, values
 
 
 def test_a_made_up_day_of_hazards(spark):
@@ -86,3 +86,15 @@ def test_every_record_is_in_exactly_one_incident_of_its_own_hazard(spark, data_d
     assert_same_rows(members.select("hazard_id"), expected)
     shown = ["incident_id", "hazard_type"]
     assert_same_rows(incidents.incidents(members).select(*shown), members.select(*shown).distinct())
+
+
+def test_an_alert_that_is_out_of_time_range_removes_no_link(spark):
+    def alert(name: str, until_hours: int) -> dict:
+        return {"event_id": name, "event_time": NOON, "_ingested_at": at(hours=until_hours)}
+
+    later = {"event_date": at(hours=80), "_ingested_at": at(hours=80)}
+    rows = {GDACS: [alert("m", 11), alert("a", 0)], EONET: [later]}
+    members = incidents.incident_members(
+        {feed: landed(spark, feed, *rows.get(feed, ())) for feed in FEEDS}
+    )
+    assert values(members.where("source = 'eonet'"), "incident_id") == ["gdacs_m"]

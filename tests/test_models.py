@@ -131,8 +131,21 @@ def test_planted_faults_are_flagged_and_a_real_episode_is_not(spark):
         (at(hours=20), "spike", True),
         (at(hours=50), "dropout", False),
         (at(hours=70), "impossible", False),
-        (at(hours=201), "stuck", False),
-        (at(hours=202), "stuck", False),
+        *((at(hours=hour), "stuck", False) for hour in range(200, 204)),
+    ]
+
+
+def test_adjacent_faults_do_not_hide_each_other(spark):
+    rng = random.Random(6)
+    series = [30 * rng.lognormvariate(0, 0.2) for _ in range(300)]
+    # The first burst spans midnight, and the last change is a plume that arrives at once and stays.
+    series[11:13], series[60:63], series[120:126] = [1985.0] * 2, [1500.0, 1900.0, 800.0], [999.0] * 6
+    series[200:212] = [400 * rng.lognormvariate(0, 0.2) for _ in range(12)]
+    readings = ({"reading_time": at(hours=n), "value": value} for n, value in enumerate(series))
+    faults = sensor_faults.judged_readings(landed(spark, OPENAQ, *readings)).dropna(subset="fault")
+    assert values(faults, "reading_time", "fault") == [
+        *((at(hours=hour), "spike") for hour in (11, 12, 60, 61, 62)),
+        *((at(hours=hour), "stuck") for hour in range(120, 126)),
     ]
 
 
