@@ -82,8 +82,8 @@ def _refresh(lake: Lake, args: Arguments) -> None:
 
 
 def _backfill(lake: Lake, args: Arguments) -> None:
-    """Land raw files that were missed or placed by hand, and show those that gave no rows."""
-    backfill(lake, args.source, args.first, args.last)
+    """Land raw files that were missed or placed by hand, and show those that fell short."""
+    backfill(lake, args.source, args.first, args.last, args.new_columns)
     for source in args.source:
         lake.raw.refresh(source)
         lake.landing(source).unloaded_files(lake.raw, args.first, args.last).show(truncate=False)
@@ -149,6 +149,8 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     job = all_jobs()[args.job]
     offered = {"as_of": args.as_of, "cutoff": args.cutoff, "out_dir": args.lake}
     taken = inspect.signature(job).parameters
+    if args.lake and "out_dir" not in taken:
+        raise SystemExit(f"{args.job} neither reads nor writes a lake; leave out --lake.")
     rows = job(spark, args.input, **{k: v for k, v in offered.items() if v and k in taken})
     if args.save:
         rows.write.parquet(args.save)
@@ -194,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--source", nargs="+", choices=list(RAW), default=list(RAW))
     options.add_argument("--first", type=date.fromisoformat, help="first poll date")
     options.add_argument("--last", type=date.fromisoformat, help="last poll date")
+    options.add_argument("--new-columns", action="store_true", help="land undeclared fields too")
 
     options = lake_command("expire", _expire)
     options.add_argument("--days", type=int, default=RETENTION_DAYS, help="days of polls to keep")
@@ -214,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("run", _run)
     options.add_argument("job", choices=list(all_jobs()), metavar="job", help="%(choices)s")
     options.add_argument("--input", required=True, help=tables)
-    options.add_argument("--lake", help="where the job keeps its tables; default: scratch space")
+    options.add_argument("--lake", help="the lake that the job writes or reads")
     options.add_argument("--cutoff", type=_utc_time, help="end of the history or training data")
     options.add_argument("--save", help="a new folder for the result, as Parquet")
     return parser

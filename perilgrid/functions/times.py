@@ -64,16 +64,6 @@ def slot_start(slot: Column, width: timedelta) -> Column:
     return F.timestamp_add("SECOND", slot * (width // SECOND), utc(EPOCH))
 
 
-def to_instant(time: Column) -> Column:
-    """The zoned timestamp of a time's whole second, as watermarks need it."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def from_instant(instant: Column) -> Column:
-    """The UTC time of a zoned timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), utc(EPOCH))
-
-
 def from_epoch_millis(millis: Column) -> Column:
     """The time of epoch milliseconds; null for 0 and outside the years 1 to 9999."""
     usable = (millis != 0) & millis.between(_FIRST_SECOND * 1000, _LAST_SECOND * 1000)

@@ -1,37 +1,54 @@
-"""Jobs that feed the dashboard, and that enrich events for it."""
+"""Jobs that feed the dashboard, and that enrich events for it.
+
+Given a refreshed lake as ``out_dir``, the four charts read nothing but its marts. Without one, they
+compute what they need from the landed feeds.
+"""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilgrid.jobs.defaults import AS_OF, views
+from perilgrid.jobs.defaults import AS_OF, open_lake, views
 from perilgrid.plans import dashboard, enrich, gold
 
 
-def alert_map_points(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def alert_map_points(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
     """The world map: one point per active alert, sized by score and coloured by level."""
-    return dashboard.map_points(gold.active_alerts(views(spark, data_dir).silver(), as_of))
+    events = open_lake(spark, out_dir).alerts.read() if out_dir else views(spark, data_dir).silver()
+    return dashboard.map_points(gold.active_alerts(events, as_of))
 
 
-def daily_event_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def daily_event_counts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
     """The bar chart: severe events per day and hazard type over the last 30 days."""
+    if out_dir:
+        return dashboard.events_per_day(open_lake(spark, out_dir).summary.read(), as_of)
     # Counts need no population, so each event stands in for a summary row of its own.
     events = views(spark, data_dir).severe().withColumn("event_count", F.lit(1))
     return dashboard.events_per_day(events, as_of)
 
 
 def population_exposed_total(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """The headline number: exposure summed over the severe events of the last seven days."""
+    if out_dir:
+        return dashboard.exposure_headline(open_lake(spark, out_dir).exposure.read(), as_of)
     since = as_of - timedelta(days=dashboard.HEADLINE_DAYS)
     exposure = views(spark, data_dir).exposure("event_time", "event_date", since=since)
     return dashboard.exposure_headline(exposure, as_of)
 
 
-def top_exposed_events(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_exposed_events(
+    spark: SparkSession, data_dir: str, count: int = 10, out_dir: str | None = None
+) -> DataFrame:
     """The table of the events that expose the most people."""
+    if out_dir:
+        return dashboard.most_exposed(open_lake(spark, out_dir).exposure.read(), count)
     exposure = views(spark, data_dir).exposure(*dashboard.RANKING_COLUMNS)
     return dashboard.most_exposed(exposure, count)
 

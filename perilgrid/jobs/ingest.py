@@ -88,7 +88,8 @@ def scan_raw_dates(
     """Archive landed fires and earthquakes as raw files, and read some days of fires in place."""
     store = open_lake(spark, out_dir).raw
     landed = views(spark, data_dir).all_landed([FIRMS, USGS])
-    side_by_side(spark, [partial(store.write, feed.name, rows) for feed, rows in landed.items()])
+    writes = [partial(store.write_missing, feed.name, rows) for feed, rows in landed.items()]
+    side_by_side(spark, writes)
     shown = (name for name in FIRMS.fields if name not in ("source", "raw_json"))
     fires = store.scan(FIRMS.name, first, first + timedelta(days=days - 1))
     return fires.select("source", F.col("date").alias("poll_date"), *shown)

@@ -43,13 +43,19 @@ def index_cells(rows: DataFrame, grids: Sequence[Grid] = (FINE, COARSE)) -> Data
     return rows
 
 
-def with_disk(events: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFrame:
+def with_disk(
+    events: DataFrame, km_per_ring: float = KM_PER_RING, clip_to_globe: bool = False
+) -> DataFrame:
     """Add an indexed event's disk: its centre ``cell`` and its number of rings ``k``.
 
-    ``k`` is null, meaning no disk, if the radius is null or gives fewer than no rings.
+    ``k`` is null, meaning no disk, if the radius is null or gives fewer than no rings. More rings
+    than cover the globe are an error, unless the caller only needs the disk's set of populated
+    cells, which ``clip_to_globe`` leaves the same.
     """
     rings = F.col("affected_radius_km") / km_per_ring
-    k = F.when(rings > -1, F.ceil(F.least(rings, F.lit(_RINGS_FOR_GLOBE))).cast("int"))
+    complaint = F.format_string("A radius of %s km is beyond the globe.", "affected_radius_km")
+    beyond = F.lit(_RINGS_FOR_GLOBE) if clip_to_globe else F.raise_error(complaint)
+    k = F.when(rings > _RINGS_FOR_GLOBE, beyond).when(rings > -1, F.ceil(rings).cast("int"))
     return events.withColumns({"cell": F.col(FINE.id_column).cast("bigint"), "k": k})
 
 

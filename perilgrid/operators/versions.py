@@ -40,11 +40,11 @@ def contested_keys(
 ) -> DataFrame:
     """The keys that both a table and its updates hold, each once, and who keeps them.
 
-    ``_stale`` says that the update loses, which it never does without a ``version``. ``_stored`` is
+    ``_stale`` says that the update loses; without a ``version``, every pair ties. ``_stored`` is
     a struct of the stored row's key, version and ``carry`` columns. No other column is read.
     """
     stored = F.struct(*dict.fromkeys([*keys, *version, *carry])).alias("_stored")
-    stale = F.lit(False)
+    stale = F.lit(not ties_win)
     if version:
         new, old = F.struct(*version), F.struct(*(f"_stored.{name}" for name in version))
         stale = new < old if ties_win else new <= old

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilgrid.functions.numbers import or_zero
@@ -16,8 +16,8 @@ ACTIVE_DAYS = 7
 EXPOSURE_INPUTS = ("hazard_id", "severity_level", "h3_index_res7", "affected_radius_km")
 SUMMARY_GROUP = ("event_date", "hazard_type", "severity_level", "country_iso3")
 
-# About as many ids as one task and one Parquet row can safely hold in a list.
-MAX_IDS_PER_ROW = 2_000_000
+# The most that Spark can hold in one row, and the most that an id takes there beyond its text.
+MAX_ROW_BYTES, _BYTES_PER_ID = 2**31 - 2**20, 16
 
 
 def exposure_by_disk(disks: DataFrame, cells: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def with_exposure(
     events: DataFrame, cells: DataFrame, km_per_ring: float = KM_PER_RING
 ) -> DataFrame:
     """Add ``estimated_population_exposed``: the people in each event's disk, or 0 without an id."""
-    disks = with_disk(events, km_per_ring)
+    disks = with_disk(events, km_per_ring, clip_to_globe=True)
     people = or_zero(F.when(F.col("hazard_id").isNotNull(), F.col("people")))
     exposed = look_up(disks, exposure_by_disk(disks, cells), ["cell", "k"])
     return exposed.select(*events.columns, people.alias("estimated_population_exposed"))
@@ -58,29 +58,42 @@ def event_exposure(
     return exposed.withColumn("_gold_updated_at", utc(as_of))
 
 
-def daily_summary(exposure: DataFrame, max_ids_per_row: int = MAX_IDS_PER_ROW) -> DataFrame:
+def daily_summary(exposure: DataFrame) -> DataFrame:
     """Severe events and their exposure per day, hazard type, level and country, with their ids.
 
-    A group with more events than one row can list is spread by a hash of the id over as many rows
-    as it needs. Each of those summarises its own events, so nothing is lost and sums stay right.
+    A group is cut into ranges of ids, which are summed and sorted in separate tasks and only then
+    put end to end. A group whose ids fit into no row fails the job; it is never split or cut.
     """
-    oversized = (
-        exposure.groupBy(*SUMMARY_GROUP)
-        .agg(F.ceil(F.count("hazard_id") / max_ids_per_row).alias("_parts"))
-        .where(F.col("_parts") > 1)
+    ranged = exposure.select(
+        *SUMMARY_GROUP, "hazard_id", "severity_score", "estimated_population_exposed"
+    ).repartitionByRange(*SUMMARY_GROUP, "hazard_id")
+    blocks = (
+        ranged.withColumn("block", F.spark_partition_id())
+        .groupBy(*SUMMARY_GROUP, "block")
+        .agg(
+            F.count("*").alias("events"),
+            F.count("severity_score").alias("scores"),
+            F.sum("severity_score").alias("score_sum"),
+            F.max("severity_score").alias("top_score"),
+            F.sum("estimated_population_exposed").alias("people"),
+            F.sum(F.octet_length("hazard_id") + _BYTES_PER_ID).alias("id_bytes"),
+            F.sort_array(F.collect_list("hazard_id")).alias("ids"),
+        )
     )
-    part = F.pmod(F.xxhash64("hazard_id"), F.col("_parts")).alias("_part")
+    too_long = F.sum("id_bytes").over(Window.partitionBy(*SUMMARY_GROUP)) > MAX_ROW_BYTES
+    complaint = F.concat_ws(" ", F.lit("Too many ids for one summary row:"), *SUMMARY_GROUP)
+    ids = F.when(too_long, F.raise_error(complaint)).otherwise(F.col("ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "ids")))
     return (
-        look_up(exposure, oversized, SUMMARY_GROUP)
-        .groupBy(*SUMMARY_GROUP, part)
+        blocks.withColumn("ids", ids)
+        .groupBy(*SUMMARY_GROUP)
         .agg(
-            F.count("*").alias("event_count"),
-            F.max("severity_score").alias("max_severity"),
-            F.avg("severity_score").alias("avg_severity"),
-            F.sum("estimated_population_exposed").alias("total_population_exposed"),
-            F.sort_array(F.collect_list("hazard_id")).alias("hazard_ids"),
+            F.sum("events").alias("event_count"),
+            F.max("top_score").alias("max_severity"),
+            F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("avg_severity"),
+            F.sum("people").alias("total_population_exposed"),
+            F.flatten(in_order["ids"]).alias("hazard_ids"),
         )
-        .drop("_part")
     )
 
 

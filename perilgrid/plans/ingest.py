@@ -57,12 +57,16 @@ def _set_errors_aside(lake: Lake, responses: DataFrame) -> None:
 
 
 def backfill(
-    lake: Lake, sources: Sequence[str], first: date | None = None, last: date | None = None
+    lake: Lake,
+    sources: Sequence[str],
+    first: date | None = None,
+    last: date | None = None,
+    new_columns: bool = False,
 ) -> datetime:
-    """Land the sources' raw files that haven't landed yet, and return the load time they got."""
+    """Land the sources' raw rows that haven't landed yet, and return the load time they got."""
     loaded_at = utc_now()
-    loads = (lake.landing(source).backfill for source in sources)
-    side_by_side(lake.spark, [partial(load, lake.raw, loaded_at, first, last) for load in loads])
+    loads = (partial(lake.landing(source).backfill, lake.raw, loaded_at) for source in sources)
+    side_by_side(lake.spark, [partial(load, first, last, new_columns) for load in loads])
     return loaded_at
 
 

@@ -4,7 +4,7 @@ Every step first writes its rows and only then records its progress, and every w
 without effect. A run that stops anywhere is therefore resumed by starting it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from time import time_ns
@@ -17,7 +17,7 @@ from perilgrid.functions.times import utc
 from perilgrid.operators.versions import NO_LOOKBACK, high_water_mark, rows_after_mark
 from perilgrid.plans import gold
 from perilgrid.plans.bronze import PerFeed, latest_versions, typed_population, version_columns
-from perilgrid.plans.silver import EVENT_KEY, EVENTS, unify_events
+from perilgrid.plans.silver import EVENT_KEY, EVENTS, id_fixes_date, unify_events
 from perilgrid.session import apply_defaults, side_by_side
 from perilgrid.sources import files
 from perilgrid.sources.catalog import database_for
@@ -43,7 +43,7 @@ class Lake:
         self.population = self.table("bronze_population", "year")
         # Hazard types are free text, and a folder name can't tell '' from null. They order the
         # rows inside each date's files instead, where Parquet statistics skip by them.
-        self.silver = self.table("silver_hazard_events", "event_date", ["hazard_type"])
+        self.silver = self.table("silver_hazard_events", "event_date", ["hazard_type"], "source")
         self.exposure = self.table("gold_event_exposure", "event_date", ["hazard_type"])
         self.summary = self.table("gold_daily_summary", cluster_by=["event_date"])
         self.alerts = self.table("gold_active_alerts")
@@ -53,10 +53,18 @@ class Lake:
         self.rejected = self.table("rejected_responses", "verdict")
 
     def table(
-        self, name: str, partition: str | None = None, cluster_by: Sequence[str] = ()
+        self,
+        name: str,
+        partition: str | None = None,
+        cluster_by: Sequence[str] = (),
+        split_by: str | None = None,
     ) -> Table:
         """A table under the lake's root."""
-        return Table(self.spark, self.root, name, partition, cluster_by)
+        return Table(self.spark, self.root, name, partition, cluster_by, split_by)
+
+    def register(self, tables: Iterable[Table]) -> None:
+        """Make the tables' present content queryable by name."""
+        side_by_side(self.spark, [partial(table.register, self.database) for table in tables])
 
     def landing(self, source: str) -> Landing:
         """A source's landing table."""
@@ -98,8 +106,8 @@ def merge_bronze(lake: Lake, feed: Feed, landed: DataFrame, full: bool = False)
         table.replace(rows)
         return
     shared = set(rows.columns) & set(table.schema())
-    keys = [*feed.key, feed.day] if feed.time in feed.key else feed.key
-    table.merge(rows, keys, version_columns(feed, shared), ties_win=False)
+    version, dated = version_columns(feed, shared), feed.time in feed.key
+    table.merge(rows, feed.key, version, ties_win=False, key_fixes_partition=dated)
 
 
 def load_bronze(
@@ -108,13 +116,14 @@ def load_bronze(
     """Take up the rows of a landed table that have arrived since the last load.
 
     Progress is the time of arrival and not of the poll, so a file that lands weeks late is still
-    found. Give a ``lookback`` if several loaders can commit out of the order of their load times.
-    A landed table that lies in ``_load_date`` folders has only its new folders read.
+    found. Rows that tie with the mark are read again, since more of them may have come. Give a
+    ``lookback`` if several loaders can commit out of the order of their load times. A landed table
+    that lies in ``_load_date`` folders has only its new folders read.
     """
     table = lake.bronze[feed]
     saved = None if full else table.progress().get("loaded_until")
     mark = datetime.fromisoformat(saved) if saved else None
-    landed = rows_after_mark(landed, "_loaded_at", mark, lookback)
+    landed = rows_after_mark(landed, "_loaded_at", mark, lookback + timedelta(microseconds=1))
     if mark and LOAD_DATE in landed.columns:
         landed = landed.where(F.col(LOAD_DATE) >= utc(mark - lookback).cast("date"))
     newest = high_water_mark(landed, "_loaded_at")
@@ -134,15 +143,14 @@ def update_silver(lake: Lake, bronze: PerFeed, as_of: datetime, full: bool = Fal
         feed: rows.where(F.col(MERGED_AT) > seen[feed.name]) if feed.name in seen else rows
         for feed, rows in bronze.items()
     }
-    marks = side_by_side(
-        lake.spark, [partial(high_water_mark, rows, MERGED_AT) for rows in changed.values()]
-    )
-    reached = {feed: mark for feed, mark in zip(changed, marks) if mark}
+    events = unify_events(changed, as_of, carry=[MERGED_AT])
     if full or not lake.silver.exists():
-        lake.silver.replace(unify_events(changed, as_of))
-    elif reached:
-        lake.silver.merge(unify_events({feed: changed[feed] for feed in reached}, as_of), EVENT_KEY)
-    lake.silver.save_progress(**{feed.name: mark for feed, mark in reached.items()})
+        lake.silver.replace(events)
+        events = lake.silver.read()
+    else:
+        events = lake.silver.merge(events, EVENT_KEY, key_fixes_partition=id_fixes_date())
+    marks = events.groupBy("source").agg(F.max(MERGED_AT)).dropna()
+    lake.silver.save_progress(**dict(marks.collect()))
 
 
 def rebuild_gold(lake: Lake, as_of: datetime) -> None:
@@ -192,4 +200,4 @@ def refresh_layers(
         steps.append(partial(lake.population.replace, typed_population(population)))
     side_by_side(lake.spark, steps)
     rebuild_gold(lake, as_of)
-    side_by_side(lake.spark, [partial(table.register, lake.database) for table in lake.layers()])
+    lake.register(lake.layers())

@@ -15,6 +15,7 @@ from perilgrid.operators.versions import LOOKBACK, is_after_mark
 from perilgrid.plans.bronze import PerFeed, all_records
 from perilgrid.plans.lake import Lake
 from perilgrid.scratch import materialize
+from perilgrid.sources import files
 from perilgrid.sources.landing import file_date, file_source
 from perilgrid.sources.raw import RETENTION_DAYS, RawStore
 from perilgrid.sources.schemas import LINEAGE
@@ -113,7 +114,7 @@ def load_outcome(lake: Lake, source: str) -> DataFrame:
     base_name = F.substring_index("raw_file_name", "/", -1).alias("barren_file")
     entries = [
         landing.read().select(poll_date),
-        landing.unloaded_files(lake.raw).select(poll_date, base_name),
+        landing.unloaded_files(lake.raw).where("rows_landed = 0").select(poll_date, base_name),
     ]
     return union_all(entries).groupBy("poll_date").agg(
         F.count_if(F.col("barren_file").isNull()).alias("rows_loaded"),
@@ -148,15 +149,12 @@ def layer_contents(lake: Lake) -> DataFrame:
 def expire_raw(
     store: RawStore, sources: Sequence[str], today: date, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Apply retention, and report the rows readable per source and poll date before and after."""
+    """Apply retention, and count per source and poll date what any reader finds before and after."""
 
     def readable(name: str) -> DataFrame:
-        rows = union_all(
-            store.scan(source).select(
-                F.lit(source).alias("source"), F.col("date").alias("poll_date")
-            )
-            for source in sources
-        )
+        stored = (source for source in sources if files.exists(store.spark, store.folder(source)))
+        reader = store.spark.read.schema("source string, date date").option("basePath", store.root)
+        rows = reader.parquet(*map(store.folder, stored)).withColumnRenamed("date", "poll_date")
         return rows.groupBy("source", "poll_date").agg(F.count("*").alias(name))
 
     before = materialize(readable("rows_before"))

@@ -169,9 +169,9 @@ def _conformed_columns(feed: Feed) -> list[Column]:
     values = usual | _RULES[feed]()
 
     def common(name: str) -> Column:
-        return F.lit(values[name]).alias(name) if name in values else null_column(
-            name, EVENTS[name]
-        )
+        if name in values:
+            return F.lit(values[name]).alias(name)
+        return null_column(name, EVENTS[name])
 
     return [
         *(common(name) for name in EVENTS if name not in _ADDED_WHEN_UNIFIED),
@@ -194,16 +194,22 @@ def conform(feed: Feed, bronze: DataFrame, carry: Sequence[Column | str] = ()) -
     return bronze.select(*_conformed_columns(feed), *carry)
 
 
-def unify_events(bronze: PerFeed, as_of: datetime) -> DataFrame:
+def id_fixes_date() -> Column:
+    """Whether an event's feed makes its time part of its id, so that no revision can redate it."""
+    return F.col("source").isin([feed.name for feed in _RULES if feed.time in feed.key])
+
+
+def unify_events(bronze: PerFeed, as_of: datetime, carry: Sequence[str] = ()) -> DataFrame:
     """The silver rows of the given feeds: one per bronze row, stamped with ``as_of``.
 
     Nothing is matched across feeds, so an earthquake that two feeds report stays two events.
     """
     conformed = (
-        conform(feed, rows, [_extra(feed), fallback_key(feed)]) for feed, rows in bronze.items()
+        conform(feed, rows, [_extra(feed), fallback_key(feed), *carry])
+        for feed, rows in bronze.items()
     )
     unified = index_cells(union_all(conformed)).withColumn("_dbt_updated_at", utc(as_of))
-    return unified.select(*EVENTS, FALLBACK_KEY)
+    return unified.select(*EVENTS, FALLBACK_KEY, *carry)
 
 
 def with_extra_as_json(events: DataFrame) -> DataFrame:

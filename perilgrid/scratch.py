@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perilgrid.session import is_local
 
+# The scratch folders that this application has made, and so the only ones that it may clear.
+_MADE_HERE: set[str] = set()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -29,7 +32,18 @@ def scratch_folder(spark: SparkSession) -> str:
     system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     system.mkdirs(folder)
     system.deleteOnExit(folder)
-    return system.makeQualified(folder).toString()
+    path = system.makeQualified(folder).toString()
+    _MADE_HERE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if it lies in this application's own scratch space, and say whether it does."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not f"{location.toString()}/".startswith(tuple(f"{own}/" for own in list(_MADE_HERE))):
+        return False
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+    return True
 
 
 @cache
@@ -67,5 +81,4 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.parquet(f"{folder}/rows", compression="zstd")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     finally:
-        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        discard(spark, folder)

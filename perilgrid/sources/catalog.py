@@ -6,6 +6,7 @@ All tables are external: dropping one, or one of its partitions, never removes a
 import hashlib
 import re
 import threading
+from collections.abc import Sequence
 from posixpath import dirname
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,12 @@ def database_for(root: str, database: str | None = None) -> str:
 
 
 def declare_table(
-    spark: SparkSession, database: str, name: str, path: str, schema: Schema, partition: str | None
+    spark: SparkSession, database: str, name: str, path: str, schema: Schema, folders: Sequence[str]
 ) -> str:
     """Create the Parquet table over a folder, or add the columns it lacks. Returns its name."""
     table = f"{database}.{name}"
     location = path.replace("\\", "\\\\").replace("'", "\\'")
-    layout = f"PARTITIONED BY (`{partition}`)" if partition else ""
+    layout = f"PARTITIONED BY (`{'`, `'.join(folders)}`)" if folders else ""
     options = ", ".join(f"'{option}' = '{value}'" for option, value in WRITE_OPTIONS.items())
     with _CREATING:
         spark.sql(

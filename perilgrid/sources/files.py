@@ -1,13 +1,17 @@
 """The few file system calls that the library needs, on whatever storage Spark can reach."""
 
 import json
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The folder value under which Spark stores rows whose partition column is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_MOVES_AT_ONCE = 8
+
 
 @lru_cache
 def _hadoop(spark: SparkSession, name: str):
@@ -38,27 +42,44 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders under a path, without looking inside them."""
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names of the data files and folders directly under a path; none if it doesn't exist."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
+    return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
 
-def read_note(spark: SparkSession, path: str) -> dict | None:
-    """A small JSON file's content; ``None`` if there is no such file."""
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders under a path, without looking inside them."""
+    folders = (name.partition("=") for name in children(spark, path))
+    return [value for name, _, value in folders if name == column]
+
+
+def list_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The ``path`` of each data file in the folders. A scan would pass over those of no bytes."""
+    found = spark.read.format("binaryFile").load(folders)._jdf.inputFiles()
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found)
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """A small JSON file's content; ``None`` if there is no such file."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _locate(spark, path)
@@ -73,9 +94,28 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Save a small JSON file so that a reader sees the old or the new content, never a part."""
     draft = f"{path}.draft"
     write_bytes(spark, draft, json.dumps(note).encode())
-    system, location = _locate(spark, path)
+    _move_onto(spark, draft, path)
+
+
+def move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Move files or folders, each in place of any file at its target, unless moved already."""
+
+    def move(source: str, target: str) -> None:
+        (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+        if not system.exists(origin):
+            return
+        system.mkdirs(destination.getParent())
+        if not system.rename(origin, destination):
+            _move_onto(spark, source, target)
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda paths: move(*paths), moves))
+
+
+def _move_onto(spark: SparkSession, source: str, target: str) -> None:
+    system, destination = _locate(spark, target)
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(_locate(spark, draft)[1], location, options)
+    context.rename(_locate(spark, source)[1], destination, options)

@@ -2,45 +2,51 @@
 
 from datetime import date, datetime
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import Schema
 from perilgrid.functions.json_values import parse_object, text_at
+from perilgrid.functions.numbers import or_zero
 from perilgrid.functions.times import utc
-from perilgrid.operators.combine import join_on, union_all
+from perilgrid.operators.combine import join_on, look_up
 from perilgrid.scratch import materialize
 from perilgrid.sources import files
 from perilgrid.sources.raw import RawStore
-from perilgrid.sources.schemas import LANDING, LOAD_DATE, RAW, ddl, no_rows
+from perilgrid.sources.schemas import LANDING, LOAD_DATE, RAW, no_rows
+from perilgrid.sources.table import Partitions, Table
 from perilgrid.sources.texts import with_typed
 
-# Up to this many missed files are opened by name; more are picked out of their date folders.
+# Up to this many files are opened by name; more are picked out of their date folders.
 MAX_NAMED_FILES = 10_000
 
+_NAME = "raw_file_name"
+_COUNTS = {_NAME: "string", "rows_landed": "bigint", "rows_in_file": "bigint"}
 
-def _file_name() -> Column:
-    """A scanned row's file as ``source=S/date=D/name``, which stays valid if the store moves."""
-    return F.substring_index("_metadata.file_path", "/", -3)
+
+def _file_name(path: str = "_metadata.file_path") -> Column:
+    """A file's path as ``source=S/date=D/name``, which stays valid if the store moves."""
+    return F.substring_index(path, "/", -3).alias(_NAME)
 
 
 def file_source() -> Column:
     """The source that a row's ``raw_file_name`` names; null if it names none."""
-    return F.get(F.regexp_extract_all("raw_file_name", F.lit("source=([^/]*)/")), 0)
+    return F.get(F.regexp_extract_all(_NAME, F.lit("source=([^/]*)/")), 0)
 
 
 def file_date() -> Column:
     """The poll date that a row's ``raw_file_name`` names; null if it names none."""
-    return F.regexp_extract("raw_file_name", "date=([^/]*)/", 1).try_cast("date")
+    return F.regexp_extract(_NAME, "date=([^/]*)/", 1).try_cast("date")
 
 
-def wrap_rows(raw: DataFrame, source: str, loaded_at: Column) -> DataFrame:
-    """Landing rows for a scan or stream of a source's raw files."""
+def wrap_rows(raw: DataFrame, loaded_at: Column) -> DataFrame:
+    """Landing rows for a scan or stream of raw files."""
     return raw.select(
-        _file_name().alias("raw_file_name"),
+        _file_name(),
         (F.col("_metadata.row_index") + 1).alias("raw_row_number"),
-        F.to_variant_object(F.struct(*RAW[source])).alias("raw_value"),
+        F.to_variant_object(F.expr("struct(* EXCEPT (date))")).alias("raw_value"),
         loaded_at.alias("_loaded_at"),
         loaded_at.cast("date").alias(LOAD_DATE),
     )
@@ -65,46 +71,49 @@ def extract_typed(landing: DataFrame, fields: Schema) -> DataFrame:
 
 
 class Landing:
-    """One source's landing table, fed by a stream and by backfills.
+    """One source's landing table, fed by a stream or a backfill, one at a time.
 
-    A streaming sink shows only the files in its own log, so the two write to separate folders.
-    Each skips the files that the other had loaded when it started; don't run them at once.
+    A ledger beside it tells for each raw file how many rows have landed and how many its footer
+    promises. Loads consult only the ledger, never the landed rows. A damaged file gives the rows
+    before the damage; once it is repaired, a backfill lands the rest.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str):
-        folder = f"{files.qualified(spark, root)}/landing_{source}"
         self.spark = spark
         self.source = source
-        self.streamed = f"{folder}/streamed"
-        self.backfilled = f"{folder}/backfilled"
-        self.checkpoint = f"{folder}/_checkpoint"
+        self.table = Table(spark, root, f"landing_{source}", LOAD_DATE, rebalance=False)
+        self._ledger = Table(spark, root, f"landed_files_{source}", "poll_date")
+
+    def read(self) -> DataFrame:
+        """The landed rows."""
+        return self.table.read() if self.table.exists() else no_rows(self.spark, LANDING)
 
-    def read(self, *folders: str) -> DataFrame:
-        """The landed rows, of both folders unless one is named."""
-        reader = self.spark.read.schema(ddl(LANDING))
-        wanted = folders or (self.streamed, self.backfilled)
-        parts = [reader.parquet(folder) for folder in wanted if files.exists(self.spark, folder)]
-        return union_all(parts) if parts else no_rows(self.spark, LANDING)
+    def typed(self, more_fields: Schema | None = None) -> DataFrame:
+        """The landed rows with the source's own columns, and any more, ready for bronze."""
+        return extract_typed(self.read(), RAW[self.source] | (more_fields or {}))
 
-    def typed(self) -> DataFrame:
-        """The landed rows with the source's own columns, ready for bronze."""
-        return extract_typed(self.read(), RAW[self.source])
+    def ledger(self, poll_dates: Partitions | None = None) -> DataFrame:
+        """``raw_file_name``, ``rows_landed`` and ``rows_in_file`` of the files that gave rows."""
+        if not (self._ledger.exists() and self.table.exists()):
+            return no_rows(self.spark, _COUNTS)
+        entries = self._ledger.read(poll_dates).where(~F.col("load_id").isin(self._open_loads()))
+        latest = F.max(F.struct("rows_landed", "rows_in_file")).alias("latest")
+        return entries.groupBy(_NAME).agg(latest).select(_NAME, "latest.*")
 
     def unloaded_files(
         self, store: RawStore, first: date | None = None, last: date | None = None
     ) -> DataFrame:
-        """The ``raw_file_name`` of each raw file of which no row has landed.
+        """The raw files of which no or too few rows have landed, in the columns of the ledger.
 
-        After a load these are the damaged and the empty files. Spark doesn't list files of no
-        bytes at all.
+        After a load these are the damaged and the empty files, those of no bytes included.
         """
         folders = store.date_folders(self.source, first, last)
         if not folders:
-            return no_rows(self.spark, {"raw_file_name": "string"})
-        listed = self.spark.read.format("binaryFile").load(folders)
-        loaded = self.read().select("raw_file_name").distinct()
-        names = listed.select(_file_name().alias("raw_file_name"))
-        return names.join(loaded, "raw_file_name", "left_anti")
+            return no_rows(self.spark, _COUNTS)
+        listed = files.list_files(self.spark, folders).select(_file_name("path"))
+        known = self.ledger([folder.rpartition("=")[2] for folder in folders])
+        counted = look_up(listed, known, [_NAME]).withColumn("rows_landed", or_zero("rows_landed"))
+        return counted.where("rows_landed = 0 OR rows_landed < rows_in_file")
 
     def backfill(
         self,
@@ -112,23 +121,65 @@ class Landing:
         loaded_at: datetime,
         first: date | None = None,
         last: date | None = None,
+        new_columns: bool = False,
         max_named_files: int = MAX_NAMED_FILES,
     ) -> None:
-        """Load the raw files that haven't landed yet, going on past unreadable ones."""
+        """Load the raw rows that haven't landed yet, going on past unreadable files.
+
+        With ``new_columns``, fields that the source doesn't declare are landed too.
+        """
         missed = materialize(self.unloaded_files(store, first, last))
-        names = [row[0] for row in missed.take(max_named_files + 1)]
-        if not names:
+        paths, by_name = _paths(store, missed, max_named_files)
+        if not paths:
+            return
+        raw = store.read_paths(self.source, paths, skip_unreadable=True, new_columns=new_columns)
+        rows = wrap_rows(raw, utc(loaded_at))
+        self.land(store, rows if by_name else join_on(rows, missed, [_NAME], "left_semi"))
+
+    def land(self, store: RawStore, rows: DataFrame) -> None:
+        """Add the landing rows of whole raw files, except those that have landed before."""
+        staged = self.table.stage(rows)
+        counts = self._keep("counts", _rows_per_file(staged))
+        if not (poll_dates := self._ledger.partitions_of(counts)):
             return
-        by_folder = len(names) > max_named_files
-        if by_folder:
-            folders = missed.select(F.substring_index("raw_file_name", "/", 2)).distinct()
-            names = [row[0] for row in folders.collect()]
-        paths = [f"{store.root}/{_literal_path(name)}" for name in names]
-        raw = store.read_paths(self.source, paths, skip_unreadable=True)
-        rows = wrap_rows(raw, self.source, utc(loaded_at))
-        if by_folder:
-            rows = join_on(rows, missed, ["raw_file_name"], "left_semi")
-        rows.write.parquet(self.backfilled, mode="append", partitionBy=LOAD_DATE)
+        known = self._keep("known", join_on(self.ledger(poll_dates), counts, [_NAME], "left_semi"))
+        if not known.isEmpty():
+            is_new = F.col("raw_row_number") > or_zero("rows_landed")
+            rest = look_up(staged, known, [_NAME]).where(is_new).select(*LANDING)
+            staged = self.table.stage(self._keep("rest", rest))
+
+        # Counting rows reads nothing but the footers.
+        raw = store.read_paths(self.source, _paths(store, counts)[0], skip_unreadable=True)
+        promised = raw.groupBy(_file_name()).agg(F.count("*").alias("rows_in_file"))
+
+        # A load's entries count only once it is no longer open, which its rows' commit decides.
+        load_id, abandoned = uuid4().hex, self._open_loads()
+        self.table.save_progress(open_loads=[*abandoned, load_id])
+        entries = look_up(counts, promised, [_NAME]).withColumn("load_id", F.lit(load_id))
+        (self._ledger.append if self.table.exists() else self._ledger.replace)(entries)
+        self.table.commit(staged, open_loads=abandoned)
+
+    def _open_loads(self) -> list[str]:
+        return self.table.progress().get("open_loads", [])
+
+    def _keep(self, purpose: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows, slot=f"{purpose} of {self.table.path}")
+
+
+def _rows_per_file(landed: DataFrame) -> DataFrame:
+    counts = landed.groupBy(_NAME).agg(F.max("raw_row_number").alias("rows_landed"))
+    return counts.withColumn("poll_date", file_date())
+
+
+def _paths(
+    store: RawStore, wanted: DataFrame, max_named_files: int = MAX_NAMED_FILES
+) -> tuple[list[str], bool]:
+    """The paths of the wanted files if they are few, else of their date folders; and which."""
+    names = [row[0] for row in wanted.select(_NAME).take(max_named_files + 1)]
+    if not (by_name := len(names) <= max_named_files):
+        folders = wanted.select(F.substring_index(_NAME, "/", 2)).distinct()
+        names = [row[0] for row in folders.collect()]
+    return [f"{store.root}/{_literal_path(name)}" for name in names], by_name
 
 
 def _literal_path(name: str) -> str:

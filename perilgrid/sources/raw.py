@@ -1,10 +1,13 @@
 """The raw store: append-only Snappy Parquet in folders by source and poll date."""
 
+from contextlib import suppress
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perilgrid.scratch import discard
 from perilgrid.sources import files
 from perilgrid.sources.catalog import WRITE_OPTIONS, database_for, declare_table
 from perilgrid.sources.schemas import RAW, ddl, fit_to, no_rows
@@ -34,6 +37,13 @@ class RawStore:
         writer = _by_poll_date(source, rows).write.options(**WRITE_OPTIONS)
         writer.parquet(self.folder(source), mode="append", partitionBy="date")
 
+    def write_missing(self, source: str, rows: DataFrame) -> None:
+        """Like :meth:`write`, but a row is added only as often as it isn't stored yet."""
+        rows = fit_to(rows, RAW[source])
+        if self.date_folders(source):
+            rows = rows.exceptAll(self.scan(source).select(*rows.columns))
+        self.write(source, rows)
+
     def append(self, source: str, rows: DataFrame) -> None:
         """Add files through the source's table. An empty batch writes none."""
         _by_poll_date(source, rows).write.insertInto(self.table(source))
@@ -43,7 +53,7 @@ class RawStore:
         name, folder = f"raw_{source}", self.folder(source)
         is_new = not self.spark.catalog.tableExists(f"{self.database}.{name}")
         schema = RAW[source] | {"date": "date"}
-        table = declare_table(self.spark, self.database, name, folder, schema, "date")
+        table = declare_table(self.spark, self.database, name, folder, schema, ["date"])
         # The files outlive a catalog that is kept in memory.
         if is_new and self._poll_dates(source):
             self.refresh(source)
@@ -75,13 +85,27 @@ class RawStore:
         """Read a source in place. Folders of other sources and dates aren't even listed."""
         return self.read_paths(source, self.date_folders(source, first, last))
 
-    def read_paths(self, source: str, paths: list[str], skip_unreadable: bool = False) -> DataFrame:
-        """Read some of a source's folders or files with its declared schema."""
+    def read_paths(
+        self,
+        source: str,
+        paths: list[str],
+        skip_unreadable: bool = False,
+        new_columns: bool = False,
+    ) -> DataFrame:
+        """Read some of a source's folders or files with its declared schema.
+
+        With ``new_columns``, undeclared columns found in any file's footer follow the declared.
+        """
         schema = RAW[source] | {"date": "date"}
         if not paths:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.folder(source))
-        return reader.option("ignoreCorruptFiles", skip_unreadable).parquet(*paths)
+        options = {"basePath": self.folder(source), "ignoreCorruptFiles": skip_unreadable}
+        if new_columns:
+            # Spark can infer nothing if every file is unreadable.
+            with suppress(AnalysisException):
+                found = self.spark.read.options(mergeSchema=True, **options).parquet(*paths).dtypes
+                schema |= {name: kind for name, kind in found if name.lower() not in schema}
+        return self.spark.read.schema(ddl(schema)).options(**options).parquet(*paths)
 
     def kept_from(self) -> date:
         """The first poll date that hasn't expired."""
@@ -97,8 +121,9 @@ class RawStore:
         """Take polls older than ``days`` out of the store; return their sources and dates.
 
         Their partitions are dropped from the tables, and no scan, backfill or stream reads them
-        again. The files themselves are left to the storage's lifecycle rule, so that a wrong date
-        given here cannot destroy data.
+        again. If the store lies in this application's scratch space, their folders are deleted.
+        In a folder that the caller named they are left to the storage's lifecycle rule, so that a
+        wrong path or date cannot destroy data.
         """
         before, kept_from = self.kept_from(), today - timedelta(days=days)
         if kept_from > before:
@@ -106,7 +131,10 @@ class RawStore:
         sources = [s for s in files.partition_values(self.spark, self.root, "source") if s in RAW]
         for source in sources:
             self.refresh(source)
-        return [(s, day) for s in sources for day in self.expired_dates(s) if day >= before]
+        expired = [(s, day) for s in sources for day in self.expired_dates(s)]
+        for source, day in expired:
+            discard(self.spark, f"{self.folder(source)}/date={day}")
+        return [(source, day) for source, day in expired if day >= before]
 
     def _poll_dates(self, source: str) -> list[date | None]:
         values = files.partition_values(self.spark, self.folder(source), "date")

@@ -1,12 +1,15 @@
 """A plain Parquet table that can be replaced, appended to and merged into by key.
 
-Parquet has no ``MERGE``, so a merge rewrites the partitions that it touches with Spark's dynamic
-partition overwrite. That swap isn't atomic. The new partitions are therefore staged first and named
-in the table's note, and whoever writes next finishes a swap that was cut short. A table takes one
-writer at a time.
+Parquet has no ``MERGE``. Here rows with new keys become new files, and only the files that hold a
+replaced row are rewritten, so a merge costs as much as its change. Every change is written once, to
+a staging folder, and then moved into the table. The moves aren't atomic, so they are listed in the
+table's note first, and whoever writes next finishes them. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import zip_longest
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +27,10 @@ Partitions = list[str]
 
 
 class Table:
-    """The folder ``root/name``, split by ``partition`` and sorted in its files by ``cluster_by``.
+    """The folder ``root/name``, split by ``partition`` and then by ``split_by``.
 
-    Beside it, ``root/_state`` holds a note with the table's schema and load progress, and
-    ``root/_staging`` holds the rows of its latest merge.
+    Files are sorted by ``cluster_by``, and evened out in size by a shuffle if ``rebalance`` is set.
+    Beside the table, ``root/_state`` holds a note with its schema and load progress.
     """
 
     def __init__(
@@ -37,6 +40,8 @@ class Table:
         name: str,
         partition: str | None = None,
         cluster_by: Sequence[str] = (),
+        split_by: str | None = None,
+        rebalance: bool = True,
     ):
         root = files.qualified(spark, root)
         self.spark = spark
@@ -44,11 +49,13 @@ class Table:
         self.path = f"{root}/{name}"
         self.partition = partition
         self.cluster_by = tuple(cluster_by)
+        self._folders = [column for column in (partition, split_by) if column]
+        self._rebalance = rebalance
         self._note_path = f"{root}/_state/{name}.json"
         self._staging = f"{root}/_staging/{name}"
 
     def exists(self) -> bool:
-        """Whether the table has been written in full."""
+        """Whether the table has ever been written in full."""
         return "schema" in self._note()
 
     def schema(self) -> Schema:
@@ -60,16 +67,20 @@ class Table:
         note = self._note()
         if "schema" not in note:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        rows = self._scan(self.path, note["schema"])
-        if pending := note.get("pending"):
-            staged = self._scan(self._staging, note["schema"])
-            rows = rows.where(~self._is_in(pending)).unionByName(staged)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+        schema = note["schema"]
+        rows = self._scan(self._staging if note.get("clear") else self.path, schema)
+        if note.get("moves") and not note.get("clear"):
+            waiting = (to for name, to in note["moves"] if self._is_waiting(name))
+            current = rows.where(~_is_among(self._file_name(), waiting))
+            rows = current.unionByName(self._scan(self._staging, schema))
+        rows = rows.select(*schema)
+        if partitions is None:
+            return rows
+        return rows.where(_is_among(_folder_value(self.partition), partitions))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions of this table in which the rows belong."""
-        values = rows.select(self.partition).distinct().select(self._folder_value())
-        return [value for (value,) in values.collect()]
+        return _distinct(rows, _folder_value(self.partition))
 
     def progress(self) -> dict:
         """What loaders have recorded about the table. Replacing the table forgets it."""
@@ -80,21 +91,21 @@ class Table:
         self._save_note(self._note() | {"progress": self.progress() | progress})
 
     def replace(self, rows: DataFrame, **progress) -> None:
-        """Make the rows the table's whole content. Refuses a folder that isn't this table's own."""
-        is_own = files.exists(self.spark, self._note_path)
-        if not is_own and files.exists(self.spark, self.path):
-            raise FileExistsError(f"{self.path} exists and wasn't written by this library.")
-        self._save_note({})
-        self._write(rows, "overwrite")
-        self._save_note({"schema": dict(rows.dtypes), "progress": progress})
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that have the table's columns."""
+        """Make the rows the whole content. The old content stays until all of them are computed."""
+        self._prepare()
+        note = {"schema": dict(rows.dtypes), "folders": self._folders, "progress": progress}
         if not self.exists():
-            self.replace(rows)
+            self._write(rows, self.path)
+            self._save_note(note)
             return
+        self._write(rows, self._staging)
+        moves = [(name, name) for name in files.children(self.spark, self._staging)]
+        self._save_note(note | {"clear": True, "moves": moves})
         self.finish_swap()
-        self._write(rows.select(*self.schema()), "append")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows: all of them, or after a failure none."""
+        self.commit(self.stage(rows))
 
     def merge(
         self,
@@ -102,102 +113,164 @@ class Table:
         keys: Sequence[str],
         version: Sequence[str] = (),
         ties_win: bool = True,
-    ) -> None:
-        """Insert or replace rows by key, adding any new columns. ``updates`` has one row per key.
+        key_fixes_partition: Column | bool = False,
+        note_changes: str | None = None,
+    ) -> DataFrame:
+        """Insert or replace rows by key, adding any new columns. Returns the updates as computed.
 
-        An update with a lower ``version`` than the stored row is ignored, as is one with an equal
-        version unless ``ties_win``. Where the key fixes a row's partition, list the partition
-        column among the keys: then no other partition is even read.
+        Args:
+            updates: One row per key. A key must always have the same value of ``split_by``.
+            keys: The columns that identify a row.
+            version: An update with lower values here than the stored row is ignored.
+            ties_win: Whether an update replaces a stored row of the same version.
+            key_fixes_partition: Whether, or for which ``split_by``, a key never changes its
+                partition. Such keys aren't even looked for in other partitions.
+            note_changes: An entry of the progress to which the changed partitions are added.
         """
+        self._prepare()
+        updates = materialize(updates, slot=f"updates of {self.path}")
+        rows, outgoing = updates, []
         if self.exists():
-            self.replace_partitions(*self.plan_merge(updates, keys, version, ties_win))
-        else:
-            self.replace(updates)
+            fixed = F.when(F.lit(key_fixes_partition), _folder_value(self.partition))
+            place = F.concat_ws("/", fixed, *map(_folder_value, self._folders[1:]))
+            if not (places := _distinct(updates, place)):
+                return updates
+            stored = self._with_file_names().where(_is_among(place, places))
+            contested = contested_keys(stored, updates, keys, version, ties_win, ["_file"])
+            contested = materialize(contested, slot=f"contested keys of {self.path}")
+            outgoing = _distinct(contested.where("NOT _stale"), F.col("_stored._file"))
+            rewritten = self._scan(self.path, self.schema(), outgoing)
+            rows = union_all(survivors(rewritten, updates, contested, keys))
+        staged, progress = self.stage(rows), {}
+        if note_changes:
+            folders = (name.partition("/")[0] for name in [*outgoing, *self._files_of(staged)])
+            changed = {folder.partition("=")[2] for folder in folders}
+            progress[note_changes] = sorted(changed.union(self.progress().get(note_changes, ())))
+        self.commit(staged, outgoing, **progress)
+        return updates
 
-    def plan_merge(
-        self,
-        updates: DataFrame,
-        keys: Sequence[str],
-        version: Sequence[str] = (),
-        ties_win: bool = True,
-    ) -> tuple[DataFrame, Partitions]:
-        """The new content of the partitions that a merge would change, and which those are."""
-        updates = materialize(updates, slot=f"updates of {self.path}")
-        if not self.exists():
-            return updates, self.partitions_of(updates)
-        self.finish_swap()
-        stored = self.read(self.partitions_of(updates) if self.partition in keys else None)
-        contested = contested_keys(stored, updates, keys, version, ties_win, [self.partition])
-        contested = materialize(contested, slot=f"contested keys of {self.path}")
-        kept, accepted = survivors(stored, updates, contested, keys)
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions, **progress) -> None:
+        """Make the rows the whole content of the given partitions, which may end up empty."""
+        staged = self.stage(rows)
+        stored = set(partitions) & set(files.partition_values(self.spark, self.path, self.partition))
+        folders = [f"{self.partition}={value}" for value in stored]
+        outgoing = self._files_of(self._scan(self.path, dict(staged.dtypes), folders))
+        self.commit(staged, outgoing, **progress)
 
-        # A revision can move a row to another date, which changes the partition it leaves too.
-        replaced = contested.where("NOT _stale").select("_stored.*")
-        touched = self.partitions_of(union_all([accepted, replaced]))
-        return union_all([kept.where(self._is_in(touched)), accepted]), touched
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write rows beside the table, in place of any staged before, and read them from there."""
+        self._prepare()
+        if self.exists():
+            if self._note().get("folders", self._folders[:1]) != self._folders:
+                raise ValueError(f"{self.path} has an older layout; rebuild it in full.")
+            rows = union_all([no_rows(self.spark, self.schema()), rows])
+        self._write(rows, self._staging)
+        return self._scan(self._staging, dict(rows.dtypes)).select(*rows.columns)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, **progress) -> None:
-        """Make the rows the whole content of the given partitions, which may end up empty.
+    def commit(self, staged: DataFrame, outgoing: Sequence[str] = (), **progress) -> None:
+        """Let the staged rows take the place of the ``outgoing`` files, together with ``progress``.
 
-        Any ``progress`` takes effect together with the rows, or not at all.
+        In each folder, staged files are moved onto outgoing ones. Further staged files are added,
+        and further outgoing files are left without rows.
         """
-        if not self.exists():
-            self.replace(rows, **progress)
-            return
-        self.finish_swap()
-        rows = union_all([no_rows(self.spark, self.schema()), rows])
-        if partitions:
-            rows.write.parquet(self._staging, mode="overwrite")
-        note = {"schema": dict(rows.dtypes), "progress": self.progress() | progress}
-        self._save_note(note | {"pending": partitions})
+        by_folder = defaultdict(lambda: ([], []))
+        for side, names in enumerate((self._files_of(staged), outgoing)):
+            for name in names:
+                by_folder[dirname(name)][side].append(name)
+        pairs = (pair for sides in by_folder.values() for pair in zip_longest(*sides))
+        note = {"schema": dict(staged.dtypes), "folders": self._folders, "clear": not self.exists()}
+        moves = [(new, old or new) for new, old in pairs]
+        self._save_note(note | {"progress": self.progress() | progress, "moves": moves})
         self.finish_swap()
 
+    def finish_swap(self) -> None:
+        """Move staged files into the table, if any wait. Doing so twice is harmless."""
+        note = self._note()
+        if note.pop("clear", False):
+            # Overwriting with no rows, by folder, leaves not even an empty file.
+            nothing = no_rows(self.spark, {"folder": "int", "value": "int"})
+            _overwrite(nothing, self.path, ["folder"])
+            self._save_note(note)
+        if not (moves := note.pop("moves", None)):
+            return
+        if emptied := [to for name, to in moves if name is None]:
+            columns = no_rows(self.spark, note["schema"]).drop(*self._folders)
+            (empty,) = materialize(columns, slot=f"empty file of {self.path}").inputFiles()
+            content = files.read_bytes(self.spark, empty)
+            for name in emptied:
+                files.write_bytes(self.spark, f"{self.path}/{name}", content)
+        paths = [(f"{self._staging}/{name}", f"{self.path}/{to}") for name, to in moves if name]
+        files.move_all(self.spark, paths)
+        self._save_note(note)
+
     def register(self, database: str) -> str:
         """Make the table's present content queryable by name, and return that name."""
+        self.finish_swap()
         schema = self.schema()
-        table = declare_table(self.spark, database, self.name, self.path, schema, self.partition)
+        table = declare_table(self.spark, database, self.name, self.path, schema, self._folders)
         if self.partition:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(table)
         return table
 
-    def finish_swap(self) -> None:
-        """Move staged partitions into the table, if any wait. Doing so twice is harmless."""
-        note = self._note()
-        if not (pending := note.pop("pending", None)):
-            return
-        staged = self._scan(self._staging, note["schema"])
-        self._write(staged, "overwrite", overwrite="dynamic")
-        # Dynamic overwrite passes over partitions for which it has no rows.
-        for emptied in set(pending) - set(self.partitions_of(staged)):
-            folder = f"{self.path}/{self.partition}={emptied}"
-            if files.exists(self.spark, folder):
-                staged.limit(0).drop(self.partition).write.parquet(folder, mode="overwrite")
-        self._save_note(note)
+    def _prepare(self) -> None:
+        """Claim the table's folder, unless it is someone else's, and finish any earlier change."""
+        if files.exists(self.spark, self._note_path):
+            self.finish_swap()
+        elif files.exists(self.spark, self.path):
+            raise FileExistsError(f"{self.path} exists and wasn't written by this library.")
+        if not self.exists():
+            self._save_note({})
 
-    def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
+    def _write(self, rows: DataFrame, path: str) -> None:
         """Rebalancing gives a quiet date one file and splits a busy date over many tasks."""
-        folders = [self.partition] if self.partition else []
-        layout = [*folders, *self.cluster_by]
-        arranged = rows.hint("rebalance", *layout)
+        layout = [*self._folders, *self.cluster_by]
+        arranged = rows.hint("rebalance", *(self._folders or layout)) if self._rebalance else rows
         if self.cluster_by:
             arranged = arranged.sortWithinPartitions(*layout)
-        writer = arranged.write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.path, mode=mode, partitionBy=folders, compression="snappy")
+        _overwrite(arranged, path, self._folders)
 
-    def _scan(self, path: str, schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+    def _scan(self, root: str, schema: Schema, names: Sequence[str] = ("",)) -> DataFrame:
+        if not names:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", root)
+        return reader.parquet(*(f"{root}/{name}" for name in names))
 
-    def _is_in(self, partitions: Partitions) -> Column:
-        return F.array_contains(F.split(F.lit("/".join(partitions)), "/"), self._folder_value())
+    def _file_name(self) -> Column:
+        return F.substring_index("_metadata.file_path", "/", -1 - len(self._folders))
 
-    def _folder_value(self) -> Column:
-        return F.coalesce(F.col(self.partition).cast("string"), F.lit(files.NULL_FOLDER))
+    def _with_file_names(self) -> DataFrame:
+        return self._scan(self.path, self.schema()).withColumn("_file", self._file_name())
+
+    def _files_of(self, rows: DataFrame) -> list[str]:
+        depth = 1 + len(self._folders)
+        return sorted("/".join(path.split("/")[-depth:]) for path in rows.inputFiles())
+
+    def _is_waiting(self, name: str | None) -> bool:
+        return name is None or files.exists(self.spark, f"{self._staging}/{name}")
 
     def _note(self) -> dict:
-        if not files.exists(self.spark, self.path):
-            return {}
-        return files.read_note(self.spark, self._note_path) or {}
+        note = files.read_note(self.spark, self._note_path) or {}
+        return note if note.get("clear") or files.exists(self.spark, self.path) else {}
 
     def _save_note(self, note: dict) -> None:
         files.write_note(self.spark, self._note_path, note)
+
+
+def _overwrite(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(folders), compression="snappy")
+
+
+def _folder_value(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(files.NULL_FOLDER))
+
+
+def _distinct(rows: DataFrame, name: Column) -> list[str]:
+    """The names of folders or files, of which Spark's own listing holds at least as many."""
+    return [value for (value,) in rows.select(name).distinct().collect()]
+
+
+def _is_among(name: Column, names: Iterable[str]) -> Column:
+    """Like ``isin``, but one literal for any number of names, which builds the plan far faster."""
+    return F.array_contains(F.split(F.lit("\n".join(names)), "\n"), name)

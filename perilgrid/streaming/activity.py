@@ -1,8 +1,10 @@
 """Live figures of feed activity: hourly air quality, sliding fire counts and station uptime.
 
-By default no row is ever dropped for being late. ``max_lateness`` trades that for bounded state.
+No row is ever dropped for being late, and yet the streams hold no state. What they have counted
+lies in a table by date, of which a batch reads only its own dates.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from perilgrid.plans.bronze import is_valid
 from perilgrid.plans.lake import Lake
 from perilgrid.sources.table import Table
 from perilgrid.streaming.runner import for_each_batch
-from perilgrid.streaming.state import accumulate, first_sightings
+from perilgrid.streaming.state import accumulate, unseen
 
 # Fires are counted over windows of this length, which start this often.
 FIRE_WINDOW, FIRE_SLIDE = DAY, timedelta(hours=6)
@@ -33,41 +35,47 @@ def _slot_table(lake: Lake, name: str) -> Table:
     return lake.table(name, "day")
 
 
-def _slot_columns(time: str, width: timedelta) -> list[Column]:
-    """A row's numbered ``slot`` of time, and the ``day`` by which slots are stored."""
-    return [slot_of(F.col(time), width).alias("slot"), F.col(time).cast("date").alias("day")]
-
-
 def _keep_totals(
-    lake: Lake, name: str, increments: DataFrame, combiners: dict, every: timedelta | None
+    lake: Lake,
+    name: str,
+    things: DataFrame,
+    group: list[Column | str],
+    figures: dict[str, tuple[Callable, Column]],
+    every: timedelta | None,
 ) -> StreamingQuery:
+    """Keep figures per ``group`` and ``day`` over the distinct rows of a stream.
+
+    Each figure has the aggregate that combines it, and the value that one row contributes.
+    """
+    values = [value.alias(figure) for figure, (_, value) in figures.items()]
+    combiners = {figure: combine for figure, (combine, _) in figures.items()}
+
     def fold(batch: DataFrame, batch_id: int) -> None:
-        accumulate(_slot_table(lake, name), batch, batch_id, combiners)
+        new = unseen(_slot_table(lake, f"{name}_seen"), batch, batch_id)
+        accumulate(_slot_table(lake, name), new.select(*group, "day", *values), batch_id, combiners)
+
+    return for_each_batch(things, fold, lake.checkpoint(name), every)
 
-    return for_each_batch(increments, fold, lake.checkpoint(name), every)
+
+def _one() -> Column:
+    return F.lit(1).cast("bigint")
 
 
 def start_hourly_air(
-    lake: Lake,
-    readings: DataFrame,
-    every: timedelta | None = None,
-    max_lateness: timedelta | None = None,
+    lake: Lake, readings: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep :func:`hourly_air` current. Resent readings count once, corrected ones count anew."""
-    value = F.col("value")
+    value, time = F.col("value"), F.col("reading_time")
     usable = readings.dropna(subset=["location_id", "reading_time"]).where(is_measured(value))
-    reading = ["location_id", "country", "parameter", "reading_time", "value"]
-    new = first_sightings(usable, reading, time="reading_time", max_lateness=max_lateness)
-    increments = new.select(
-        "country",
-        "parameter",
-        *_slot_columns("reading_time", HOUR),
-        F.lit(1).cast("bigint").alias("readings"),
-        value.alias("total_value"),
-        value.alias("max_value"),
-    )
-    combiners = {"readings": F.sum, "total_value": F.sum, "max_value": F.max}
-    return _keep_totals(lake, _AIR_TABLE, increments, combiners, every)
+    day = time.cast("date").alias("day")
+    things = usable.select("location_id", "country", "parameter", time, value, day)
+    group = ["country", "parameter", slot_of(time, HOUR).alias("slot")]
+    figures = {
+        "readings": (F.sum, _one()),
+        "total_value": (F.sum, value),
+        "max_value": (F.max, value),
+    }
+    return _keep_totals(lake, _AIR_TABLE, things, group, figures, every)
 
 
 def hourly_air(lake: Lake) -> DataFrame:
@@ -83,29 +91,20 @@ def hourly_air(lake: Lake) -> DataFrame:
 
 
 def start_fire_counts(
-    lake: Lake,
-    detections: DataFrame,
-    every: timedelta | None = None,
-    max_lateness: timedelta | None = None,
+    lake: Lake, detections: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep :func:`fire_counts` current. A detection is stored in one slot, which windows share."""
+    time, cell = F.col("event_time"), COARSE.id_column
     timed = (
         detections.where(is_valid(FIRMS))
         .withColumn("event_time", at_clock(F.col("acq_date"), F.col("acq_time")))
         .dropna(subset="event_time")
     )
-    detection = ["event_id", COARSE.id_column, "event_time"]
-    new = first_sightings(
-        index_cells(timed, [COARSE]), detection, time="event_time", max_lateness=max_lateness
-    )
-    increments = new.select(
-        COARSE.id_column,
-        *_slot_columns("event_time", FIRE_SLIDE),
-        F.lit(1).cast("bigint").alias("detections"),
-        F.col("event_time").alias("last_seen_at"),
-    )
-    combiners = {"detections": F.sum, "last_seen_at": F.max}
-    return _keep_totals(lake, _FIRE_TABLE, increments, combiners, every)
+    day = time.cast("date").alias("day")
+    things = index_cells(timed, [COARSE]).select("event_id", cell, time, day)
+    group = [cell, slot_of(time, FIRE_SLIDE).alias("slot")]
+    figures = {"detections": (F.sum, _one()), "last_seen_at": (F.max, time)}
+    return _keep_totals(lake, _FIRE_TABLE, things, group, figures, every)
 
 
 def fire_counts(lake: Lake) -> DataFrame:
@@ -122,25 +121,18 @@ def fire_counts(lake: Lake) -> DataFrame:
 
 
 def start_station_uptime(
-    lake: Lake,
-    readings: DataFrame,
-    every: timedelta | None = None,
-    max_lateness: timedelta | None = None,
+    lake: Lake, readings: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep :func:`station_uptime` current, as each station's first and last report of each hour."""
-    report, time = ["location_id", "reading_time"], F.col("reading_time")
-    new = first_sightings(
-        readings.dropna(subset=report), report, time="reading_time", max_lateness=max_lateness
-    )
-    increments = new.select(
-        "location_id",
-        *_slot_columns("reading_time", HOUR),
-        time.alias("started_at"),
-        time.alias("ended_at"),
-        F.lit(1).cast("bigint").alias("report_times"),
-    )
-    combiners = {"started_at": F.min, "ended_at": F.max, "report_times": F.sum}
-    return _keep_totals(lake, _UPTIME_TABLE, increments, combiners, every)
+    time = F.col("reading_time")
+    reports = readings.select("location_id", time, time.cast("date").alias("day")).dropna()
+    group = ["location_id", slot_of(time, HOUR).alias("slot")]
+    figures = {
+        "started_at": (F.min, time),
+        "ended_at": (F.max, time),
+        "report_times": (F.sum, _one()),
+    }
+    return _keep_totals(lake, _UPTIME_TABLE, reports, group, figures, every)
 
 
 def station_uptime(lake: Lake) -> DataFrame:

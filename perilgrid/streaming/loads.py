@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perilgrid.feeds import Feed
-from perilgrid.functions.times import from_instant, utc_now
+from perilgrid.functions.times import utc, utc_now
 from perilgrid.operators.combine import union_all
 from perilgrid.plans.bronze import PerFeed
 from perilgrid.plans.ingest import ingest_responses
@@ -42,12 +42,14 @@ def start_landing(lake: Lake, source: str, every: timedelta | None = None) -> St
         .parquet(folder)
         .where(F.col("date").isNull() | (F.col("date") >= lake.raw.kept_from().isoformat()))
     )
-    rows = wrap_rows(raw, source, from_instant(F.current_timestamp()))
-    if files.exists(lake.spark, landing.backfilled):
-        backfilled = landing.read(landing.backfilled).select("raw_file_name").distinct()
-        rows = rows.join(backfilled, "raw_file_name", "left_anti")
-    writer = rows.writeStream.format("parquet").partitionBy(LOAD_DATE)
-    return start(writer.option("path", landing.streamed), landing.checkpoint, every)
+
+    def land(batch: DataFrame, _: int) -> None:
+        # The time is taken now, as a batch that comes again would bring that of its first attempt.
+        now = utc(utc_now())
+        landing.land(lake.raw, batch.withColumns({"_loaded_at": now, LOAD_DATE: now.cast("date")}))
+
+    writer = wrap_rows(raw, utc(None)).writeStream.foreachBatch(land)
+    return start(writer, lake.checkpoint(f"landing_{source}"), every)
 
 
 def start_upsert(
@@ -57,6 +59,7 @@ def start_upsert(
 
     The tables are the only state, so no revision is too late. The feeds share one query, which
     makes it silver's only writer. Without ``as_of``, rows are stamped with the time of their batch.
+    After each batch, its rows are visible under the tables' names.
     """
 
     def merge_feed(feed: Feed, batch: DataFrame) -> None:
@@ -66,6 +69,7 @@ def start_upsert(
     def merge(batch: DataFrame, _: int) -> None:
         side_by_side(lake.spark, [partial(merge_feed, feed, batch) for feed in landed])
         update_silver(lake, lake.stored_bronze(), as_of or utc_now())
+        lake.register([*(lake.bronze[feed] for feed in landed), lake.silver])
 
     named = (rows.withColumn("source", F.lit(feed.name)) for feed, rows in landed.items())
     return for_each_batch(union_all(named), merge, lake.checkpoint("upsert"), every)

@@ -17,7 +17,7 @@ from perilgrid.plans.bronze import PerFeed, valid_versions
 from perilgrid.plans.gold import with_exposure
 from perilgrid.plans.lake import Lake
 from perilgrid.plans.population import populated_cells
-from perilgrid.plans.silver import EVENT_KEY, conform, fallback_key
+from perilgrid.plans.silver import EVENT_KEY, conform, fallback_key, id_fixes_date
 from perilgrid.scratch import materialize
 from perilgrid.sources.schemas import LINEAGE
 from perilgrid.sources.table import Table
@@ -78,31 +78,37 @@ def start_daily_exposure(
 ) -> StreamingQuery:
     """Keep :func:`daily_exposure` right as events arrive, move, change date or stop being severe.
 
-    A narrow table holds each event's winning version, and the days that a batch changes there are
-    summed afresh. The totals are written first: if the stream stops in between, the batch still
-    counts as new when it comes again.
+    A narrow table holds each event's winning version together with its exposure, so only a batch's
+    own events meet the population grid. The days that a merge changes are noted with it, and then
+    summed afresh from the stored figures; a stop in between leaves them noted.
     """
-    described = [
-        "hazard_type",
-        "severity_level",
-        "severity_score",
-        "event_date",
-        "affected_radius_km",
-    ]
-    winners = lake.table("live_event_versions", "event_date")
+    described = ["source", "hazard_type", "severity_level", "severity_score", "event_date"]
+    place = ["affected_radius_km", *POSITION]
+    winners = lake.table("live_event_versions", "event_date", ["severity_level"], "source")
     cells = materialize(populated_cells(population))
 
     def refresh(batch: DataFrame, _: int) -> None:
-        latest = latest_per_key(batch, EVENT_KEY, _VERSION)
-        events, days = winners.plan_merge(latest, EVENT_KEY, _VERSION, ties_win=False)
-        exposed = with_exposure(index_cells(events.where(is_severe()), [FINE]), cells)
-        totals = exposed.groupBy("event_date", "hazard_type").agg(
+        latest = materialize(latest_per_key(batch, EVENT_KEY, _VERSION), slot=winners.path)
+        severe = is_severe().eqNullSafe(True)
+        exposed = with_exposure(index_cells(latest.where(severe), [FINE]), cells)
+        winners.merge(
+            union_all([exposed, latest.where(~severe)]).drop(FINE.id_column, *place),
+            EVENT_KEY,
+            _VERSION,
+            ties_win=False,
+            key_fixes_partition=id_fixes_date(),
+            note_changes="unsummed",
+        )
+        days = winners.progress()["unsummed"]
+        groups = winners.read(days).where(is_severe()).groupBy("event_date", "hazard_type")
+        totals = groups.agg(
             F.count("*").alias("event_count"),
             F.max("severity_score").alias("max_severity"),
             F.sum("estimated_population_exposed").alias("population_exposed"),
         )
         daily_exposure(lake).replace_partitions(totals, days)
-        winners.replace_partitions(events, days)
+        winners.save_progress(unsummed=[])
+        lake.register([daily_exposure(lake)])
 
-    versions = _event_versions(landed).select(*EVENT_KEY, *_VERSION, *described, *POSITION)
+    versions = _event_versions(landed).select(*EVENT_KEY, *_VERSION, *described, *place)
     return for_each_batch(versions, refresh, lake.checkpoint("daily_exposure"), every)

@@ -1,43 +1,41 @@
 """Counting each thing once in a stream that resends it, however late."""
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perilgrid.functions.times import to_instant
 from perilgrid.sources.table import Table
 
 
-def first_sightings(
-    rows: DataFrame,
-    keys: Sequence[str],
-    figures: Sequence[Column] = (),
-    time: str | None = None,
-    max_lateness: timedelta | None = None,
-) -> DataFrame:
+def first_sightings(rows: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
     """Each key of a stream, with ``figures`` over its rows, in the batch that first has it.
 
     This is ``dropDuplicates`` written as an aggregate, so that a flood of copies is combined before
-    the shuffle: a key is new as long as all its rows carry one batch's timestamp. Keys are kept in
-    the state store for good. To bound it, name the key's ``time`` and a ``max_lateness``, beyond
-    which rows are dropped and keys forgotten.
+    the shuffle: a key is new as long as all its rows carry one batch's timestamp. Keys stay in the
+    state store for good, so this suits rare ones; see :func:`unseen` for those of a whole feed.
     """
-    keys = list(keys)
-    if max_lateness is not None:
-        delay = f"{max_lateness.total_seconds()} seconds"
-        rows = rows.withColumn("_instant", to_instant(F.col(time))).withWatermark("_instant", delay)
-        keys.append("_instant")
     return (
         rows.withColumn("_batch", F.current_timestamp())
         .groupBy(*keys)
         .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), *figures)
         .where("_is_new")
-        .drop("_is_new", "_instant")
+        .drop("_is_new")
     )
 
 
+def unseen(seen: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch had, which are added to ``seen``.
+
+    A row includes its date, so only the batch's own dates are read, and the stream needs no state.
+    Rows are stored with the number of their first batch, so one that comes again gets the same.
+    """
+    numbered = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    offered = seen.merge(numbered, batch.columns, ties_win=False, key_fixes_partition=True)
+    stored = seen.read(seen.partitions_of(offered))
+    return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def accumulate(
     totals: Table,
     increments: DataFrame,

@@ -5,6 +5,7 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from perilgrid.functions.hexgrid import COARSE, FINE, column_of, row_of
@@ -79,7 +80,10 @@ def test_rings_follow_the_radius(spark):
     events = frame(
         spark, "affected_radius_km double, h3_index_res7 string", [(km, "1") for km in radii]
     )
-    assert dict(values(cells.with_disk(events), "affected_radius_km", "k")) == radii
+    clipped = cells.with_disk(events, clip_to_globe=True)
+    assert dict(values(clipped, "affected_radius_km", "k")) == radii
+    with pytest.raises(PySparkException, match="beyond the globe"):
+        cells.with_disk(events).collect()
 
 
 def test_cells_and_strips_describe_the_same_disks(spark):

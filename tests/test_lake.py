@@ -1,18 +1,22 @@
 """Keeping the stored layers current, and exporting them."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import FEEDS, OPENAQ, USGS
+from perilgrid.jobs import dashboards, layers
+from perilgrid.jobs.sql import statement
 from perilgrid.plans import gold
 from perilgrid.plans import lake as lake_module
 from perilgrid.plans.lake import Lake, load_bronze, refresh_events, refresh_layers
 from perilgrid.plans.publish import publish
 from perilgrid.sources.schemas import POPULATION
-from tests.compare import data_files
+from tests.compare import assert_same_rows, data_files, run_sql
 from tests.rows import at, frame, landed, values
 
 AS_OF = at(days=2)
@@ -28,12 +32,30 @@ def test_a_run_without_new_rows_touches_no_file(lake):
     def files() -> list[dict]:
         return [data_files(table.path) for table in (lake.bronze[USGS], lake.silver)]
 
-    refresh(lake, [{}])
+    quakes = [{"raw_row_number": 1}]
+    refresh(lake, quakes)
     before = files()
-    refresh(lake, [{"magnitude": 9.0}])
+    refresh(lake, quakes)
     assert files() == before
 
 
+def test_a_row_that_ties_with_the_load_mark_is_not_lost(lake):
+    refresh(lake, [{}])
+    refresh(lake, [{"event_id": "tied", "raw_file_name": "another file"}])
+    assert values(lake.events(), "hazard_id") == ["usgs_q", "usgs_tied"]
+
+
+def test_a_quake_revision_neither_reads_nor_writes_air_files(lake):
+    reading = {"raw_row_number": 1}
+    refresh(lake, [{}], [reading])
+    (air,) = (name for name in data_files(lake.silver.path) if "source=openaq" in name)
+    # Made up for the test: a file that fails whoever opens it.
+    Path(air).write_bytes(b"not a parquet file")
+    refresh(lake, [{"magnitude": 7.0, **NEXT_DAY}], [reading])
+    assert Path(air).read_bytes() == b"not a parquet file"
+    assert values(lake.events().where("source = 'usgs'"), "severity_level") == ["critical"]
+
+
 def test_a_feed_that_was_empty_loads_everything_however_old(lake):
     refresh(lake, [{}])
     refresh(lake, [{}], [{"_ingested_at": at(days=-50), "_loaded_at": at(days=-50)}])
@@ -102,13 +124,29 @@ def exposure_rows(spark, count: int):
     )
 
 
-def test_a_group_too_large_for_one_row_is_split_without_loss(spark):
-    parts = gold.daily_summary(exposure_rows(spark, 90), max_ids_per_row=30).collect()
-    assert len(parts) == 3
-    assert sorted(name for part in parts for name in part.hazard_ids) == [
-        f"e{n:02}" for n in range(90)
-    ]
-    assert all(part.total_population_exposed == 2 * len(part.hazard_ids) for part in parts)
+def test_a_hot_group_spread_over_many_blocks_is_one_row_with_all_ids_in_order(spark):
+    (row,) = gold.daily_summary(exposure_rows(spark, 90).repartition(5)).collect()
+    assert row.hazard_ids == [f"e{n:02}" for n in range(90)]
+    assert (row.event_count, row.avg_severity, row.total_population_exposed) == (90, 1.0, 180.0)
+
+
+def test_a_group_too_large_for_any_row_fails_clearly(spark, monkeypatch):
+    monkeypatch.setattr(gold, "MAX_ROW_BYTES", 1_000)
+    with pytest.raises(PySparkException, match="Too many ids for one summary row: flood high"):
+        gold.daily_summary(exposure_rows(spark, 90)).collect()
+
+
+def test_the_charts_read_only_the_marts_of_a_lake(spark, data_dir, duck, tmp_path):
+    layers.refresh_layers_full(spark, data_dir, str(tmp_path))
+    for chart in (
+        dashboards.alert_map_points,
+        dashboards.daily_event_counts,
+        dashboards.population_exposed_total,
+        dashboards.top_exposed_events,
+    ):
+        rows = chart(spark, "no such folder", out_dir=str(tmp_path))
+        assert all("/gold_" in name for name in rows.inputFiles())
+        assert_same_rows(rows, run_sql(duck, statement(chart.__name__)))
 
 
 def test_publishing_leaves_only_the_last_export_as_snappy(spark, tmp_path):

@@ -11,10 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from perilgrid.feeds import USGS
+from perilgrid.jobs.ingest import scan_raw_dates
 from perilgrid.plans import monitoring
 from perilgrid.plans.ingest import backfill, ingest_responses, responses_to_marts
 from perilgrid.plans.lake import Lake
+from perilgrid.scratch import scratch_folder
 from perilgrid.sources.schemas import POPULATION, RESPONSES
+from perilgrid.sources.table import Table
 from perilgrid.streaming.loads import start_landing
 from tests.compare import assert_same_rows, data_files
 from tests.rows import NOON, arrow_table, at, frame, landed, record, response, values
@@ -72,7 +75,20 @@ def test_a_new_catalog_finds_the_files_of_earlier_runs(spark, lake):
     assert values(spark.table(reopened.raw.table("usgs")), "event_id") == ["q"]
 
 
-def test_expired_polls_are_gone_for_every_reader_and_kept_files_untouched(spark, lake):
+def test_expiry_deletes_from_a_store_in_the_applications_own_scratch_space(spark):
+    lake = Lake(spark, scratch_folder(spark))
+    poll(lake, old=-91, edge=-90, new=0)
+    before, old_day = data_files(lake.raw.root), at(days=-91).date()
+    assert lake.raw.expire(NOON.date()) == [("usgs", old_day)]
+    assert lake.raw.expire(NOON.date()) == []
+    assert data_files(lake.raw.root) == {k: v for k, v in before.items() if str(old_day) not in k}
+
+    spark.catalog.recoverPartitions(lake.raw.table("usgs"))
+    for rows in (spark.read.parquet(lake.raw.folder("usgs")), spark.table(lake.raw.table("usgs"))):
+        assert values(rows, "event_id") == ["edge", "new"]
+
+
+def test_expiry_hides_polls_but_deletes_nothing_in_a_folder_that_was_given(spark, lake):
     poll(lake, old=-91, edge=-90, new=0)
     before = data_files(lake.raw.root)
     assert lake.raw.expire(NOON.date()) == [("usgs", at(days=-91).date())]
@@ -143,6 +159,76 @@ def test_stream_and_backfill_together_land_every_file_once(lake):
     assert landed_ids(lake) == ["a", "b", "c"]
 
 
+@pytest.mark.parametrize("first_load", ["backfill", "stream"])
+def test_short_files_are_listed_and_a_repaired_one_lands_exactly_once(lake, first_load):
+    def short_files() -> list:
+        short = lake.landing("usgs").unloaded_files(lake.raw)
+        return values(short, "rows_landed", "rows_in_file")
+
+    ids, path = [f"q{n:03}" for n in range(100)], raw_path(lake, "half.parquet")
+    quakes = arrow_table(USGS.fields, [record(USGS, event_id=name) for name in ids])
+    pq.write_table(quakes, path, row_group_size=50)
+    whole, damage_at = path.read_bytes(), pq.read_metadata(path).row_group(1).column(0)
+    # Made up for the test: the second half of the file is overwritten where its pages begin.
+    start = damage_at.dictionary_page_offset
+    path.write_bytes(whole[:start] + b"\xff" * 64 + whole[start + 64 :])
+    raw_path(lake, "nothing.parquet").touch()
+    if first_load == "stream":
+        start_landing(lake, "usgs").awaitTermination()
+    backfill(lake, ["usgs"])
+    assert short_files() == [(0, None), (50, 100)]
+
+    path.write_bytes(whole)
+    backfill(lake, ["usgs"])
+    assert (landed_ids(lake), short_files()) == (ids, [(0, None)])
+
+
+def test_no_load_reads_the_rows_that_have_landed(lake):
+    poll(lake, a=0)
+    backfill(lake, ["usgs"])
+    (first,) = map(Path, data_files(lake.landing("usgs").table.path))
+    content = first.read_bytes()
+    # Made up for the test: a file that fails whoever opens it.
+    first.write_bytes(b"not a parquet file")
+    poll(lake, b=0)
+    backfill(lake, ["usgs"])
+    poll(lake, c=0)
+    start_landing(lake, "usgs").awaitTermination()
+    first.write_bytes(content)
+    assert landed_ids(lake) == ["a", "b", "c"]
+
+
+def test_a_load_that_stops_between_its_ledger_and_its_rows_is_repeated(lake, monkeypatch):
+    commit = Table.commit
+
+    def commit_only_the_ledger(table, *args, **progress):
+        if table.name == "landing_usgs":
+            raise ConnectionError
+        commit(table, *args, **progress)
+
+    for name in "ab":
+        poll(lake, **{name: 0})
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Table, "commit", commit_only_the_ledger)
+            backfill(lake, ["usgs"])
+        backfill(lake, ["usgs"])
+    assert landed_ids(lake) == ["a", "b"]
+
+
+def test_undeclared_fields_are_landed_on_request(lake):
+    wider = arrow_table(USGS.fields | {"mag_type": "string"}, [record(USGS, mag_type="mww")])
+    pq.write_table(wider, raw_path(lake, "wider.parquet"))
+    damage(lake)
+    for _ in range(2):
+        backfill(lake, ["usgs"], new_columns=True)
+    assert values(lake.landing("usgs").typed({"mag_type": "string"}), "mag_type") == ["mww"]
+
+
+def test_archiving_landed_rows_can_be_repeated(spark, data_dir, tmp_path):
+    first, second = (scan_raw_dates(spark, data_dir, str(tmp_path)).toArrow() for _ in range(2))
+    assert_same_rows(second, first)
+
+
 def test_a_batch_without_records_writes_no_file(spark, lake):
     ingest_responses(lake, frame(spark, RESPONSES, [response("usgs", '{"features": []}')]))
     assert not [path for path in Path(lake.root.removeprefix("file:")).rglob("*") if path.is_file()]

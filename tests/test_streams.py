@@ -1,16 +1,19 @@
 """Streams give the same tables whatever the order of rows, and survive a batch that comes again."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from perilgrid.feeds import OPENAQ, USGS, Feed
 from perilgrid.plans.lake import Lake
+from perilgrid.sources import files
 from perilgrid.sources.schemas import POPULATION
 from perilgrid.sources.table import Table
 from perilgrid.streaming import activity, loads, severe
 from perilgrid.streaming.runner import read_stream
+from tests.compare import data_files
 from tests.rows import NOON, at, frame, landed, values
 
 
@@ -24,7 +27,7 @@ def deliver(lake: Lake, feed: Feed, *rows: dict):
 @pytest.fixture
 def stop_after_write(monkeypatch):
     """Run a stream so that it fails right after writing a table, before its batch is committed."""
-    write = Table.replace_partitions
+    write = Table.commit
 
     def run(name: str, start) -> None:
         def write_and_stop(table, *args, **progress):
@@ -33,45 +36,64 @@ def stop_after_write(monkeypatch):
                 raise ConnectionError
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Table, "replace_partitions", write_and_stop)
+            patch.setattr(Table, "commit", write_and_stop)
             start().awaitTermination()
 
     return run
 
 
-def test_a_batch_that_comes_again_is_counted_once(lake, stop_after_write):
+@pytest.mark.parametrize("table", ["live_hourly_air_seen", "live_hourly_air"])
+def test_a_batch_that_comes_again_is_counted_once(lake, stop_after_write, table):
     stream = deliver(lake, OPENAQ, {}, {}, {"value": 0.0})
     activity.start_hourly_air(lake, stream).awaitTermination()
     deliver(lake, OPENAQ, {}, {"value": 40.0}, {"value": -0.0})
-    stop_after_write("live_hourly_air", lambda: activity.start_hourly_air(lake, stream))
+    stop_after_write(table, lambda: activity.start_hourly_air(lake, stream))
     activity.start_hourly_air(lake, stream).awaitTermination()
     found = values(activity.hourly_air(lake), "readings", "mean_value", "max_value")
     assert found == [(3, 20.0, 40.0)]
 
 
 def test_totals_survive_a_stop_in_the_middle_of_their_swap(lake, monkeypatch):
-    def stop(*_, **__):
-        raise ConnectionError
+    move_all = files.move_all
+
+    def stop(spark, moves):
+        if "/live_hourly_air/" in moves[0][1]:
+            raise ConnectionError
+        move_all(spark, moves)
 
     activity.start_hourly_air(lake, deliver(lake, OPENAQ, {})).awaitTermination()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "_write", stop)
+        patch.setattr(files, "move_all", stop)
         activity.start_hourly_air(lake, deliver(lake, OPENAQ, {"value": 30.0})).awaitTermination()
     activity.start_hourly_air(lake, deliver(lake, OPENAQ, {"value": 40.0})).awaitTermination()
     assert values(activity.hourly_air(lake), "readings", "mean_value") == [(3, 30.0)]
 
 
-def test_a_late_report_joins_two_stretches_unless_lateness_is_bounded(spark, tmp_path):
-    def uptime(name: str, **options) -> list:
-        lake = Lake(spark, str(tmp_path / name))
-        for hours in ((0, 2, 500), (1,)):
-            stream = deliver(lake, OPENAQ, *({"reading_time": at(hours=hour)} for hour in hours))
-            activity.start_station_uptime(lake, stream, **options).awaitTermination()
-        return values(activity.station_uptime(lake), "started_at", "report_times")
+def test_a_report_that_is_weeks_late_joins_two_stretches(lake):
+    for hours in ((0, 2, 500), (1, 2)):
+        stream = deliver(lake, OPENAQ, *({"reading_time": at(hours=hour)} for hour in hours))
+        activity.start_station_uptime(lake, stream).awaitTermination()
+    found = values(activity.station_uptime(lake), "started_at", "report_times")
+    assert found == [(NOON, 3), (at(hours=500), 1)]
+
+
+def test_a_counting_stream_holds_no_state_and_reads_only_its_own_dates(lake):
+    activity.start_hourly_air(lake, deliver(lake, OPENAQ, {})).awaitTermination()
+    for name in data_files(f"{lake.root}/live_hourly_air_seen"):
+        # Made up for the test: a file that fails whoever opens it.
+        Path(name).write_bytes(b"not a parquet file")
+    query = activity.start_hourly_air(lake, deliver(lake, OPENAQ, {"reading_time": at(days=1)}))
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert values(activity.hourly_air(lake), "readings") == [1, 1]
+
 
-    assert uptime("exact") == [(NOON, 3), (at(hours=500), 1)]
-    bounded = uptime("bounded", max_lateness=timedelta(days=1))
-    assert bounded == [(NOON, 1), (at(hours=2), 1), (at(hours=500), 1)]
+def test_a_streamed_new_date_is_visible_by_table_name(spark, lake):
+    for day in (0, 1):
+        stream = deliver(lake, USGS, {"event_id": f"q{day}", "event_time": at(days=day)})
+        loads.start_upsert(lake, {USGS: stream}, NOON).awaitTermination()
+        for name in ("bronze_usgs", "silver_hazard_events"):
+            assert spark.table(f"{lake.database}.{name}").count() == day + 1
 
 
 def test_each_notice_is_issued_once_in_the_batch_that_first_shows_it(lake):
@@ -99,14 +121,15 @@ def test_silver_catches_up_after_a_stop_and_ignores_a_stale_batch(lake, stop_aft
     assert values(lake.events(), "severity_level", "event_time") == [("critical", at(days=-5))]
 
 
-def test_downgraded_and_redated_events_leave_their_groups(spark, lake, stop_after_write):
+@pytest.mark.parametrize("table", ["live_event_versions", "live_daily_exposure"])
+def test_downgraded_and_redated_events_leave_their_groups(spark, lake, stop_after_write, table):
     def start(stream):
         return severe.start_daily_exposure(lake, {USGS: stream}, frame(spark, POPULATION, []))
 
     moved = {"event_id": "moved", "magnitude": 7.0}
     start(deliver(lake, USGS, {"magnitude": 6.5}, moved | {"event_time": None})).awaitTermination()
     revisions = deliver(lake, USGS, {"magnitude": 4.0}, moved | {"event_time": at(days=3)})
-    stop_after_write("live_daily_exposure", lambda: start(revisions))
+    stop_after_write(table, lambda: start(revisions))
     start(revisions).awaitTermination()
     found = values(severe.daily_exposure(lake).read(), "event_date", "event_count")
     assert found == [(at(days=3).date(), 1)]

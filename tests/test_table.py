@@ -1,10 +1,15 @@
 """Merging into a partitioned Parquet table."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from perilgrid.operators.versions import upsert
+from perilgrid.sources import files
 from perilgrid.sources.table import Table
 from tests.compare import data_files
 from tests.rows import frame, values
@@ -68,19 +73,78 @@ def test_new_columns_are_added_and_none_is_lost(spark, table):
         ]
 
 
-def test_a_swap_that_was_cut_short_is_hidden_and_then_finished(spark, table, monkeypatch):
-    def lose_a_partition_and_stop(self, rows, *_, **__):
-        rows.drop("day").limit(0).write.parquet(f"{self.path}/day={TUE}", mode="overwrite")
-        raise ConnectionError
+def test_new_keys_rewrite_no_file_and_their_replay_adds_none(table):
+    before = data_files(table.path)
+    merge(table, ("d", 1, MON), ("e", 1, WED), ties_win=False)
+    after = data_files(table.path)
+    assert before.items() <= after.items() and len(after) == len(before) + 2
+    merge(table, ("d", 1, MON), ("e", 1, WED), ties_win=False)
+    assert data_files(table.path) == after
+
+
+def test_a_revision_rewrites_its_own_file_and_not_its_whole_date(table):
+    before = data_files(table.path)
+    merge(table, ("d", 1, MON))
+    merge(table, ("d", 2, MON))
+    assert before.items() <= data_files(table.path).items()
+    assert content(table) == [*START[:3], ("d", 2, MON), START[3]]
+
+
+def test_a_key_that_fixes_its_date_is_not_looked_for_elsewhere(table):
+    (tuesday,) = (name for name in data_files(table.path) if str(TUE) in name)
+    # Made up for the test: a file that fails whoever opens it.
+    Path(tuesday).write_bytes(b"not a parquet file")
+    merge(table, ("a", 2, MON), key_fixes_partition=True)
+    assert values(table.read([str(MON)]), "version") == [2]
+
+
+@pytest.fixture
+def cut_short(monkeypatch):
+    """Run a change so that it stops after so many of its moves."""
+    move_all = files.move_all
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "_write", lose_a_partition_and_stop)
-        merge(table, ("a", 2, TUE))
-    expected = [("a", 2, TUE), *START[1:]]
+    def run(change, moves_done: int) -> None:
+        def move_some(spark, moves):
+            move_all(spark, moves[:moves_done])
+            raise ConnectionError
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(files, "move_all", move_some)
+            change()
+
+    return run
+
+
+@pytest.mark.parametrize("moves_done", [0, 1, 2])
+def test_a_merge_that_was_cut_short_is_hidden_and_then_finished(table, cut_short, moves_done):
+    cut_short(lambda: merge(table, ("a", 2, WED), ("b", 6, TUE)), moves_done)
+    expected = [("a", 2, WED), ("b", 6, TUE), *START[2:]]
     assert content(table) == expected
 
     merge(table)
-    assert values(spark.read.parquet(table.path), "id", "version", "day") == expected
+    assert values(table.spark.read.parquet(table.path), "id", "version", "day") == expected
+
+
+def test_a_replace_that_was_cut_short_is_finished_before_the_next_merge(spark, table, cut_short):
+    new = [("x", 1, MON), ("y", 1, WED)]
+    cut_short(lambda: table.replace(frame(spark, SCHEMA, new)), 1)
+    assert content(table) == new
+    merge(table, ("z", 1, MON))
+    assert values(spark.read.parquet(table.path), "id") == ["x", "y", "z"]
+
+
+def test_a_failed_replace_followed_by_a_merge_keeps_every_key(table):
+    failing = table.read().withColumn("version", F.raise_error("lost input").cast("int"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.replace(failing)
+    merge(table, ("d", 1, WED))
+    assert content(table) == [*START[:3], ("d", 1, WED), START[3]]
+
+
+def test_a_table_in_another_layout_is_not_merged_into(spark, table, tmp_path):
+    finer = Table(spark, str(tmp_path), "things", "day", split_by="version")
+    with pytest.raises(ValueError, match="older layout"):
+        finer.append(frame(spark, SCHEMA, START))
 
 
 def test_replacing_forgets_rows_and_progress_whatever_the_session_default(spark, table, configure):
