@@ -23,13 +23,16 @@ DENSE_CELL_PEOPLE = 1500
 # Circles up to the small tile's size search small tiles, and wider ones large tiles.
 _SMALL_TILE_KM, _LARGE_TILE_KM = 10.0, 40.0
 
+_CELLS_PER_TASK = 1_000_000
+
 
 def footprints(silver: DataFrame, population: DataFrame) -> DataFrame:
     """One row per severe event and cell of its disk, with the cell's ring and population."""
-    disks = with_disk(silver.where(is_severe())).select("hazard_id", "cell", "k")
-    # A few events become very many rows, so they are spread over all tasks first.
-    tasks = silver.sparkSession.sparkContext.defaultParallelism
-    cells = expand_disks(disks.repartition(tasks, "hazard_id"))
+    disks = materialize(with_disk(silver.where(is_severe())).select("hazard_id", "cell", "k"))
+    # A few events become very many rows, so they are first spread by the cells that they cover.
+    k = F.col("k").cast("bigint")
+    covered = disks.agg(F.sum(3 * k * (k + 1) + 1)).first()[0] or 0
+    cells = expand_disks(disks.repartition(covered // _CELLS_PER_TASK + 1, "hazard_id"))
     return look_up(cells, populated_cells(population), ["cell"]).select(
         "hazard_id", F.col("cell").cast("string").alias(FINE.id_column), "k", "ring", "population"
     )

@@ -90,11 +90,9 @@ def spread_weather(fires: DataFrame, observations: DataFrame) -> DataFrame:
     saturated_hpa = 6.112 * F.exp(17.67 * heat / (heat + 243.5))
     usable = heat.between(-90, 60) & humidity.between(0, 100) & wind.between(0, 500)
     index = F.when(usable, saturated_hpa * (1 - humidity / 100) * wind / 3.6)
-    return with_weather(fires.where(is_severe()), observations).select(
-        "hazard_id", "severity_level", "event_time", heat, humidity, wind, index.alias(
-            "hot_dry_windy"
-        )
-    )
+    shown = ["hazard_id", "severity_level", "event_time", heat, humidity, wind]
+    severe = with_weather(fires.where(is_severe()), observations)
+    return severe.select(*shown, index.alias("hot_dry_windy"))
 
 
 def fires_before_readings(

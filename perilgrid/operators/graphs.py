@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perilgrid.operators.combine import join_on, look_up
+from perilgrid.operators.combine import join_on, look_up, union_all
 from perilgrid.scratch import materialize
 
 # About the most edges that a task holds in memory at once.
@@ -99,7 +99,7 @@ def _solve_chunks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
 def trace_roots(links: DataFrame) -> DataFrame:
     """Add each ``node``'s ``root`` and ``depth`` in a forest given by ``parent``, null at a root.
 
-    Every pass doubles the distance that each unfinished node has climbed.
+    Every pass doubles the distance that each unfinished node has climbed, and stores only those.
     """
     has_parent = F.col("parent").isNotNull()
     start = {
@@ -112,9 +112,11 @@ def trace_roots(links: DataFrame) -> DataFrame:
         "depth": F.col("depth") + F.col("_above.depth"),
         "_climbing": F.col("_above._climbing"),
     }
-    paths = materialize(links.withColumns(start))
-    while not (climbing := paths.where("_climbing")).isEmpty():
+    finished, latest = [], materialize(links.withColumns(start))
+    while not (climbing := latest.where("_climbing")).isEmpty():
+        paths = union_all([*finished, latest])
         above = paths.select(F.col("node").alias("root"), F.struct(*start).alias("_above"))
         climbed = join_on(climbing, above, ["root"], "inner").withColumns(higher).drop("_above")
-        paths = materialize(paths.where(~F.col("_climbing")).unionByName(climbed))
-    return paths.drop("_climbing")
+        finished.append(latest.where(~F.col("_climbing")))
+        latest = materialize(climbed)
+    return union_all([*finished, latest]).drop("_climbing")

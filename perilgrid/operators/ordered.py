@@ -1,8 +1,8 @@
 """Work on each key's rows in order, without giving any key to a single task.
 
 A window partitioned by key alone sorts a hot station or feed on one core. These operators cut the
-order into blocks of bounded size and work inside the blocks. Only one summary row per block is ever
-ordered by key.
+order into blocks of equal size, one per shuffle partition, and work inside the blocks. Only one
+summary row per block is ever ordered by key.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -39,9 +39,8 @@ def in_scope(rows: DataFrame, scope: Scope) -> DataFrame:
     """The rows within all of the scope's limits. Edges count, and text must match exactly."""
     if scope.box:
         west, south, east, north = scope.box
-        from_west, to_east = F.col("longitude").between(west, 180), F.col("longitude").between(
-            -180, east
-        )
+        from_west = F.col("longitude").between(west, 180)
+        to_east = F.col("longitude").between(-180, east)
         sideways = from_west & to_east if west <= east else from_west | to_east
         rows = rows.where(sideways & F.col("latitude").between(south, north))
     if scope.countries is not None:

@@ -28,6 +28,10 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# One machine lists folders faster than it can schedule a job to list them.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
+_LEAST_CLUSTER_PARTITIONS = 4_000
 _APPLIED = "perilgrid.defaultsApplied"
 
 
@@ -36,20 +40,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def default_settings(local: bool, cores: int) -> dict[str, str]:
+    """The library's settings for one machine, or for a cluster that has so many cores just now."""
+    if local:
+        return DEFAULT_SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    # Adaptive execution merges shuffle partitions that are too small but splits hardly any, and a
+    # cluster may grow. So shuffles start wide, and the data decides how many tasks remain.
+    partitions = max(_LEAST_CLUSTER_PARTITIONS, 4 * cores)
+    return DEFAULT_SETTINGS | CLUSTER_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings. Whatever the session's owner has set stays as it is."""
     if spark.conf.get(_APPLIED, None):
         return spark
-    settings = DEFAULT_SETTINGS | {_APPLIED: "true"}
-    cores = spark.sparkContext.defaultParallelism
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(cores)
-        # One machine lists folders faster than it can schedule a job to list them.
-        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
-    else:
-        # Adaptive execution merges shuffle partitions that are too small, so start with many.
-        settings["spark.sql.shuffle.partitions"] = str(max(200, 4 * cores))
-        settings |= CLUSTER_SETTINGS
+    settings = default_settings(is_local(spark), spark.sparkContext.defaultParallelism)
+    settings[_APPLIED] = "true"
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

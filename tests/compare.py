@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from perilgrid.sources.schemas import INPUTS
@@ -16,6 +17,8 @@ JSON_COLUMNS = ("extra", "raw_json")
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

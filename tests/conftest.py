@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sample tables with awkward rows added."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from perilgrid.plans.lake import Lake
 from perilgrid.session import build_session
@@ -62,3 +63,20 @@ def configure(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plans(monkeypatch, capsys):
+    """The physical plans of some rows and of everything that was stored on the way to them."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    def gather(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return gather

@@ -2,11 +2,12 @@
 
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from perilgrid import scratch
+from perilgrid import scratch, session
 from perilgrid.feeds import USGS
 from perilgrid.jobs import analyses, ingest, layers
 from perilgrid.operators.combine import look_up
@@ -62,8 +63,55 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, configure, plan_of
     assert "skew=true" in plan_of(joined)
 
 
-def test_intermediate_results_are_files_in_the_shared_folder(spark):
+@pytest.fixture
+def share(spark, monkeypatch):
+    """Make the session report a checkpoint folder, which can't be changed once it runs."""
+    get = type(spark.conf).get
+
+    def report(folder: str | None) -> None:
+        def answer(conf, name, *default):
+            return folder if name == "spark.checkpoint.dir" else get(conf, name, *default)
+
+        monkeypatch.setattr(type(spark.conf), "get", answer)
+        monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda _: None)
+
+    return report
+
+
+def test_intermediate_results_are_files_in_the_shared_folder(spark, tmp_path, share):
+    share(str(tmp_path))
     rows = scratch.materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert rows.inputFiles()
-    assert all(shared.removeprefix("file:") in name for name in rows.inputFiles())
+    assert all(str(tmp_path) in name for name in rows.inputFiles())
+
+
+def test_only_the_applications_own_scratch_space_is_ever_cleared(spark, tmp_path):
+    with scratch.temporary_table(spark.range(3)) as rows:
+        stored = Path(rows.inputFiles()[0].removeprefix("file://"))
+        assert stored.exists()
+    assert not stored.exists()
+    for foreign in (str(tmp_path), f"{scratch.scratch_folder(spark)}/../no-such-neighbour"):
+        assert not scratch.discard(spark, foreign)
+    assert tmp_path.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch, share):
+    share(None)
+    monkeypatch.setattr(scratch, "is_local", lambda _: False)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(spark)
+
+
+def test_cluster_defaults_are_known_to_spark_and_yield_to_the_owner(spark, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    settings = session.default_settings(local=False, cores=2_000)
+    # The state store reads its own options by their prefix, so Spark doesn't list them.
+    assert all(spark.conf.isModifiable(name) or ".rocksdb." in name for name in settings)
+    assert settings.pop("spark.sql.shuffle.partitions") == "8000"
+
+    cluster = session.apply_defaults(spark.newSession())
+    assert {name: cluster.conf.get(name) for name in settings} == settings
+    assert cluster.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark._jvm.java.lang.Class.forName(
+        settings["spark.sql.streaming.stateStore.providerClass"]
+    )
