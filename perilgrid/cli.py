@@ -17,7 +17,7 @@ from perilgrid.plans.ingest import backfill, responses_to_marts
 from perilgrid.plans.lake import Lake, refresh_layers
 from perilgrid.plans.publish import publish
 from perilgrid.plans.views import Views
-from perilgrid.session import build_session
+from perilgrid.session import build_session, side_by_side
 from perilgrid.sources.files import make_folder
 from perilgrid.sources.inputs import read_input
 from perilgrid.sources.raw import RETENTION_DAYS
@@ -95,6 +95,13 @@ def _expire(lake: Lake, args: Arguments) -> None:
         print(f"{lake.raw.folder(source)}/date={day}")
 
 
+def _compact(lake: Lake, args: Arguments) -> None:
+    """Join the small files that many merges have left in bronze and silver."""
+    written = [table for table in (*lake.bronze.values(), lake.silver) if table.exists()]
+    side_by_side(lake.spark, [table.compact for table in written])
+    lake.register(written)
+
+
 def _publish(lake: Lake, args: Arguments) -> None:
     """Export the stored exposure and summary marts as open Parquet data."""
     marts = {mart.name: mart.read() for mart in (lake.exposure, lake.summary)}
@@ -201,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     options = lake_command("expire", _expire)
     options.add_argument("--days", type=int, default=RETENTION_DAYS, help="days of polls to keep")
 
+    lake_command("compact", _compact)
+
     options = lake_command("publish", _publish)
     options.add_argument("--to", required=True, help="folder of the export")
     options.add_argument("--mirror", nargs="*", default=[], help="folders of further copies")

@@ -149,7 +149,7 @@ def layer_contents(lake: Lake) -> DataFrame:
 def expire_raw(
     store: RawStore, sources: Sequence[str], today: date, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Apply retention, and count per source and poll date what any reader finds before and after."""
+    """Apply retention, and count per source and poll date what a reader finds before and after."""
 
     def readable(name: str) -> DataFrame:
         stored = (source for source in sources if files.exists(store.spark, store.folder(source)))

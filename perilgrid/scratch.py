@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def discard(spark: SparkSession, path: str) -> bool:
-    """Remove a folder if it lies in this application's own scratch space, and say whether it does."""
+    """Remove a folder if it lies in this application's own scratch space; say whether it does."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not f"{location.toString()}/".startswith(tuple(f"{own}/" for own in list(_MADE_HERE))):
         return False

@@ -6,7 +6,7 @@ a staging folder, and then moved into the table. The moves aren't atomic, so the
 table's note first, and whoever writes next finishes them. A table takes one writer at a time.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import zip_longest
 from posixpath import dirname
@@ -25,6 +25,11 @@ from perilgrid.sources.schemas import ddl, no_rows
 # Partition values as their folders spell them. There is one per date, however large the table is.
 Partitions = list[str]
 
+# A folder is worth compacting if most of its files, and at least two, are smaller than this.
+SMALL_FILE_BYTES = 8 << 20
+
+_WHOLE_TABLE = [""]
+
 
 class Table:
     """The folder ``root/name``, split by ``partition`` and then by ``split_by``.
@@ -68,11 +73,14 @@ class Table:
         if "schema" not in note:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         schema = note["schema"]
-        rows = self._scan(self._staging if note.get("clear") else self.path, schema)
-        if note.get("moves") and not note.get("clear"):
+        rows = self._scan(self._staging if note.get("clear") == _WHOLE_TABLE else self.path, schema)
+        if "moves" in note and note.get("clear") != _WHOLE_TABLE:
             waiting = (to for name, to in note["moves"] if self._is_waiting(name))
-            current = rows.where(~_is_among(self._file_name(), waiting))
-            rows = current.unionByName(self._scan(self._staging, schema))
+            rows = rows.where(~_is_among(self._file_name(), waiting))
+            if cleared := note.get("clear"):
+                folder = F.substring_index(self._file_name(), "/", len(self._folders))
+                rows = rows.where(~_is_among(folder, cleared))
+            rows = rows.unionByName(self._scan(self._staging, schema))
         rows = rows.select(*schema)
         if partitions is None:
             return rows
@@ -100,7 +108,7 @@ class Table:
             return
         self._write(rows, self._staging)
         moves = [(name, name) for name in files.children(self.spark, self._staging)]
-        self._save_note(note | {"clear": True, "moves": moves})
+        self._save_note(note | {"clear": _WHOLE_TABLE, "moves": moves})
         self.finish_swap()
 
     def append(self, rows: DataFrame) -> None:
@@ -152,11 +160,24 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, **progress) -> None:
         """Make the rows the whole content of the given partitions, which may end up empty."""
         staged = self.stage(rows)
-        stored = set(partitions) & set(files.partition_values(self.spark, self.path, self.partition))
-        folders = [f"{self.partition}={value}" for value in stored]
+        stored = set(files.partition_values(self.spark, self.path, self.partition))
+        folders = [f"{self.partition}={value}" for value in partitions if value in stored]
         outgoing = self._files_of(self._scan(self.path, dict(staged.dtypes), folders))
         self.commit(staged, outgoing, **progress)
 
+    def compact(self) -> None:
+        """Rewrite the folders in which many merges or appends have left mostly small files."""
+        self._prepare()
+        rows = self._scan(self.path, self.schema())
+        large = rows.where(F.col("_metadata.file_size") >= SMALL_FILE_BYTES)
+        n_large = Counter(map(dirname, _distinct(large, self._file_name())))
+        n_files = Counter(map(dirname, self._files_of(rows)))
+        if crowded := [name for name, n in n_files.items() if n > max(1, 2 * n_large[name])]:
+            staged = self.stage(self._scan(self.path, self.schema(), crowded))
+            moves = [(name, name) for name in self._files_of(staged)]
+            self._save_note(self._note() | {"clear": crowded, "moves": moves})
+            self.finish_swap()
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows beside the table, in place of any staged before, and read them from there."""
         self._prepare()
@@ -178,7 +199,8 @@ class Table:
             for name in names:
                 by_folder[dirname(name)][side].append(name)
         pairs = (pair for sides in by_folder.values() for pair in zip_longest(*sides))
-        note = {"schema": dict(staged.dtypes), "folders": self._folders, "clear": not self.exists()}
+        clear = [] if self.exists() else _WHOLE_TABLE
+        note = {"schema": dict(staged.dtypes), "folders": self._folders, "clear": clear}
         moves = [(new, old or new) for new, old in pairs]
         self._save_note(note | {"progress": self.progress() | progress, "moves": moves})
         self.finish_swap()
@@ -186,12 +208,13 @@ class Table:
     def finish_swap(self) -> None:
         """Move staged files into the table, if any wait. Doing so twice is harmless."""
         note = self._note()
-        if note.pop("clear", False):
+        if cleared := note.pop("clear", None):
             # Overwriting with no rows, by folder, leaves not even an empty file.
             nothing = no_rows(self.spark, {"folder": "int", "value": "int"})
-            _overwrite(nothing, self.path, ["folder"])
+            for folder in cleared:
+                _overwrite(nothing, f"{self.path}/{folder}", ["folder"])
             self._save_note(note)
-        if not (moves := note.pop("moves", None)):
+        if (moves := note.pop("moves", None)) is None:
             return
         if emptied := [to for name, to in moves if name is None]:
             columns = no_rows(self.spark, note["schema"]).drop(*self._folders)
@@ -230,7 +253,7 @@ class Table:
             arranged = arranged.sortWithinPartitions(*layout)
         _overwrite(arranged, path, self._folders)
 
-    def _scan(self, root: str, schema: Schema, names: Sequence[str] = ("",)) -> DataFrame:
+    def _scan(self, root: str, schema: Schema, names: Sequence[str] = _WHOLE_TABLE) -> DataFrame:
         if not names:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", root)

@@ -46,6 +46,8 @@ def test_ingest_then_backfill_and_expire(spark, inputs, tmp_path, capsys):
     pq.write_table(arrow_table(USGS.fields, [record(USGS, magnitude=6.0)]), by_hand)
     assert main(["backfill", *lake, "--source", "usgs", "worldpop"]) == 0
     assert main(["refresh", *lake, "--from-landing"]) == 0
+    assert main(["compact", *lake]) == 0
+    assert len(spark.table("polled.silver_hazard_events").collect()) == 2
     assert main(["expire", *lake, "--as-of", "2025-01-01"]) == 0
     assert "source=usgs/date=2024-01-25" in capsys.readouterr().out
     assert spark.table("polled.raw_usgs").isEmpty()

@@ -139,7 +139,8 @@ def test_adjacent_faults_do_not_hide_each_other(spark):
     rng = random.Random(6)
     series = [30 * rng.lognormvariate(0, 0.2) for _ in range(300)]
     # The first burst spans midnight, and the last change is a plume that arrives at once and stays.
-    series[11:13], series[60:63], series[120:126] = [1985.0] * 2, [1500.0, 1900.0, 800.0], [999.0] * 6
+    series[11:13], series[60:63] = [1985.0, 1985.0], [1500.0, 1900.0, 800.0]
+    series[120:126] = [999.0] * 6
     series[200:212] = [400 * rng.lognormvariate(0, 0.2) for _ in range(12)]
     readings = ({"reading_time": at(hours=n), "value": value} for n, value in enumerate(series))
     faults = sensor_faults.judged_readings(landed(spark, OPENAQ, *readings)).dropna(subset="fault")

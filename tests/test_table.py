@@ -133,6 +133,28 @@ def test_a_replace_that_was_cut_short_is_finished_before_the_next_merge(spark, t
     assert values(spark.read.parquet(table.path), "id") == ["x", "y", "z"]
 
 
+@pytest.mark.parametrize("stop_in", ["write_note", "move_all", None])
+def test_compacting_joins_small_files_and_survives_a_stop(table, monkeypatch, stop_in):
+    merge(table, ("d", 1, MON))
+    table.save_progress(mark="x")
+    before, expected, write_note = data_files(table.path), content(table), files.write_note
+
+    def stop_once_cleared(spark, *args):
+        if stop_in == "move_all" or "clear" not in args[1]:
+            raise ConnectionError
+        write_note(spark, *args)
+
+    if stop_in:
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(files, stop_in, stop_once_cleared)
+            table.compact()
+        assert content(table) == expected
+    table.compact()
+    after = data_files(table.path)
+    assert (len(before), len(after), len(before.items() & after.items())) == (4, 3, 2)
+    assert (content(table), table.progress()) == (expected, {"mark": "x"})
+
+
 def test_a_failed_replace_followed_by_a_merge_keeps_every_key(table):
     failing = table.read().withColumn("version", F.raise_error("lost input").cast("int"))
     with pytest.raises((PySparkException, Py4JJavaError)):
