@@ -34,7 +34,7 @@ class BlockMaxIndex:
         """The ``k`` rows with the highest positive scores, and those. Ties go to the lower row.
 
         Blocks are read in growing waves, best bound first, until none can beat the k-th row. Bounds
-        and scores add their terms in the same order, so rounding cannot put a score above its bound.
+        and scores add their terms in one order, so rounding cannot put a score above its bound.
         """
         bounds = np.cumsum(weights[:, None] * self._maxima[terms], axis=0)[-1]
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]

@@ -22,7 +22,8 @@ ENTRIES_PER_RANGE = 100_000
 
 ORDER = ("url_key", "timestamp", "file", "offset")
 
-_URL = r"(?s)^(?:[A-Za-z][\w+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(#.*)?$"
+# Scheme and user are skipped; the groups are host, port, path and query.
+_URL = r"(?s)^(?:[a-z][\w+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
 
 
 def url_key(url: Column) -> Column:

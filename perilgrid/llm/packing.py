@@ -89,7 +89,8 @@ def pack_sequences(
 
 def collate(packed: DataFrame, pad_id: int) -> DataFrame:
     """One row per batch: its ``doc_ids``, their true ``lengths``, and the matrix ``input_ids``."""
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    missing = (F.col("padded_length") - F.col("n_tokens")).cast("int")
+    padding = F.array_repeat(F.lit(pad_id), missing)
     row = F.struct("slot", "doc_id", "n_tokens", F.concat("ids", padding).alias("ids"))
     batches = packed.groupBy("batch_id", "bucket", "padded_length")
     return batches.agg(F.sort_array(F.collect_list(row)).alias("rows")).select(

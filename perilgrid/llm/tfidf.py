@@ -88,7 +88,7 @@ def count_terms(texts: pa.Array, wanted: list[str] | None = None) -> TermCounts:
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """At most so many terms that are significantly more common in a ``text`` whose ``label`` is 1."""
+    """At most so many terms that are significantly more common in a ``text`` with ``label`` 1."""
     n, n_with = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_with in (0, n):
         return []

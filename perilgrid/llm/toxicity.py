@@ -77,7 +77,7 @@ def fit_toxicity(
     max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` of the documents that ``labels`` marks as ``toxic`` or not.
+    """Learn from at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
 
     Document frequencies are counted over all of ``docs``. Labels that are null or name no document
     are ignored, and an id with both labels is toxic. Near copies count as one example, so that a
@@ -96,7 +96,8 @@ def fit_toxicity(
         # Examples with the same terms become neighbours in the index, which tightens its bounds.
         table = table.toArrow().sort_by([("terms", "ascending"), ("draw", "ascending")])
 
-    (terms, bounds), (weights, _) = unpack(table["terms"], np.int64), unpack(table["weights"], float)
+    terms, bounds = unpack(table["terms"], np.int64)
+    weights, _ = unpack(table["weights"], np.float64)
     index = BlockMaxIndex(row_numbers(bounds), terms, weights, len(tfidf.terms) + 1)
     model = ToxicityModel(
         tfidf, index, table["id"].to_pylist(), table["label"].to_numpy(), neighbours
@@ -162,7 +163,7 @@ def _distinct_vectors(terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """``id``, ``label`` and ``text`` of at most ``size`` documents. Only their texts are shuffled."""
+    """``id``, ``label`` and ``text`` of at most ``size`` documents. No other text moves."""
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     usable = materialize(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))

@@ -67,7 +67,8 @@ def test_hostile_conversations_survive_the_round_trip(spark, plans):
         assert list(map(unescape, masked)) == answers
 
         lines, loss = "".join(f"{role}\n{said}\n" for role, said in expected), "".join(answers)
-        assert audited[conv_id] == (len(expected), digest(lines), len(loss), digest(loss), len(text))
+        digests = (digest(lines), len(loss), digest(loss))
+        assert audited[conv_id] == (len(expected), *digests, len(text))
     every_plan = plans(audit)
     assert not [node for node in ("Python", "Arrow", "Pandas") if node in every_plan]
 

@@ -18,9 +18,11 @@ def padded(histogram: dict[int, int], widths) -> int:
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=9), st.data())
-def test_no_other_boundaries_pad_less(histogram, data):
-    buckets = data.draw(st.integers(1, 5))
+@given(
+    histogram=st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), min_size=1, max_size=9),
+    buckets=st.integers(1, 5),
+)
+def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
     widths = optimal_widths(histogram, buckets)

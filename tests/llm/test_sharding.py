@@ -79,8 +79,8 @@ def test_written_shards_hold_the_rows_where_the_manifest_says(spark, tmp_path):
     write_shards(docs, tree, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_same_rows(stored.select("row.*"), docs)
-    place = ["region", "rack", "shard"]
-    assert values(stored, "row.doc_id", *place) == values(assign_shards(docs, tree), "doc_id", *place)
+    manifest, place = assign_shards(docs, tree), ["region", "rack", "shard"]
+    assert values(stored, "row.doc_id", *place) == values(manifest, "doc_id", *place)
 
 
 def test_an_empty_table(spark):

@@ -21,7 +21,8 @@ from perilgrid.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, ordered, prose, sample_sql
 from tests.rows import values
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'.,-1é山𝒳…sA", "  ", "'ll", "word", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\u2003\u3000"
+FRAGMENTS = [*SPACES, *"'.,-1é山𝒳…sA", "  ", "'ll", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 load = cache(Tokenizer.from_file)

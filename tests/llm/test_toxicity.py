@@ -39,7 +39,7 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     weights, read = np.linspace(0.1, 1, 6_400), []
     index = BlockMaxIndex(np.arange(6_400), np.zeros(6_400, int), weights, 1)
     score = index._score
-    monkeypatch.setattr(index, "_score", lambda blocks, *q: read.extend(blocks) or score(blocks, *q))
+    monkeypatch.setattr(index, "_score", lambda wave, *q: read.extend(wave) or score(wave, *q))
     assert index.nearest(np.array([0]), np.ones(1), 2)[0].tolist() == [6_399, 6_398]
     assert len(read) < 10
 
@@ -78,8 +78,9 @@ def model(spark):
 
 
 def test_scores_come_with_toxic_examples_as_evidence(spark, model):
-    texts = [(1, f"{prose(random.Random(9), 50)} You SNURFLE, grobnaks!"), (2, "innocent bystanders")]
-    rude, harmless = toxicity.score_toxicity(documents(spark, texts), model).sort("doc_id").collect()
+    rant = f"{prose(random.Random(9), 50)} You SNURFLE, grobnaks!"
+    docs = documents(spark, [(1, rant), (2, "innocent bystanders")])
+    rude, harmless = toxicity.score_toxicity(docs, model).sort("doc_id").collect()
     assert rude.score > 0.9 and harmless.score < 0.1
     assert [(int(seen.example_id) % 5, seen.toxic) for seen in rude.evidence] == [(0, 1)] * 3
 
