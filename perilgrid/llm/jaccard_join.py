@@ -83,7 +83,7 @@ def cheapest_boundary(costs: Sequence[tuple[int, float, float]]) -> int:
     """The size from which sets should be heavy, given each size's cost if light and if heavy."""
     costs = sorted(costs)
     extra = np.cumsum([0, *(light - heavy for _, light, heavy in costs)])
-    return [0, *(size + 1 for size, _, _ in costs)][extra.argmin()]
+    return [0, *(size + 1 for size, _, _ in costs)][np.flatnonzero(extra == extra.min())[-1]]
 
 
 def _digest(text: Column) -> Column:
@@ -134,10 +134,7 @@ def _postings(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     prefixes = sets.withColumn("n_shared", F.size("shared"))
     prefixes = prefixes.withColumn("prefix", F.slice("shared", 1, spare + 2)).drop("shared")
     if boundary is None:
-        as_light = F.sum(SIGNATURE_COST * (spare + 2) * (spare + 1) / 2)
-        as_heavy = F.sum(SIGNATURE_COST * (spare + 1.0) + F.col("scan_cost"))
-        costs = prefixes.where(size < ALWAYS_HEAVY).groupBy("size").agg(as_light, as_heavy)
-        boundary = cheapest_boundary(costs.collect())
+        boundary = cheapest_boundary(_costs_by_size(prefixes, spare + 1.0).collect())
 
     def is_light(set_size: Column) -> Column:
         # Where a single common shingle could be enough, there may be no common subset.
@@ -162,6 +159,40 @@ def _postings(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     )
 
 
+def _costs_by_size(prefixes: DataFrame, n_singles: Column) -> DataFrame:
+    """Per size below ``ALWAYS_HEAVY``, the estimated cost of its sets if light and if heavy.
+
+    Either way a set pays for its signatures and for the length of their lists. Subsets shorten the
+    lists only where shingles occur apart from each other, which those of near copies don't. So each
+    set offers one subset as a probe: of the sets that agree on its first shingle, how many also
+    agree on the second?
+    """
+    probe, sets, growth = F.array_sort("prefix"), F.col("sets"), (n_singles + 1) / 2
+    figures = {
+        "sets": F.lit(1.0),
+        "singles": n_singles,
+        "subsets": n_singles * growth,
+        "single_scans": F.col("scan_cost").cast("double"),
+        "subset_scans": F.col("scan_cost") * growth,
+    }
+    sums, meetings = [F.sum(name).alias(name) for name in figures], F.sum(sets * (sets - 1))
+    return (
+        prefixes.where(F.col("size") < ALWAYS_HEAVY)
+        .withColumns(figures | {"first": probe[0], "second": F.get(probe, 1)})
+        .groupBy("size", "first", "second")
+        .agg(*sums)
+        .groupBy("size", "first")
+        .agg(meetings.alias("on_both"), *sums)
+        .groupBy("size")
+        .agg(((F.sum("on_both") + 1) / (meetings + 1)).alias("agreeing"), *sums)
+        .select(
+            "size",
+            SIGNATURE_COST * F.col("subsets") + F.col("agreeing") * F.col("subset_scans"),
+            SIGNATURE_COST * F.col("singles") + F.col("single_scans"),
+        )
+    )
+
+
 def _spanning_links(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """Enough of the links to give the same components as all of them.
 
@@ -198,11 +229,12 @@ def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
         F.max("largest_partner").alias("largest_partner"),
         F.max("scans").alias("scans"),
     )
+    major = F.max(F.struct("sets", "pivot")).alias("major")
     lists = (
         postings.groupBy("signature", "component")
         .agg(F.count("*").alias("sets"), F.max(pivot).alias("pivot"), *extremes)
         .groupBy("signature")
-        .agg(F.sum("sets").alias("length"), F.max(F.struct("sets", "pivot")).alias("major"), *extremes)
+        .agg(F.sum("sets").alias("length"), major, *extremes)
         .where(F.col("scans") & (F.col("major.sets") < F.col("length")))
         .select("signature", "length", "major", _bounds().alias("best_case"))
     )

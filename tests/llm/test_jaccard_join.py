@@ -99,3 +99,22 @@ def test_the_boundary_is_where_the_summed_cost_is_lowest():
     assert jaccard_join.cheapest_boundary([]) == 0
     assert jaccard_join.cheapest_boundary([(5, 9, 1)]) == 0
     assert jaccard_join.cheapest_boundary([(50, 90, 9), (5, 3, 1), (9, 2, 8)]) == 10
+
+
+@pytest.mark.parametrize("near_copies", [False, True])
+def test_subsets_are_chosen_only_where_they_shorten_the_lists(spark, monkeypatch, near_copies):
+    class Chosen(Exception):
+        pass
+
+    def choose_and_stop(costs, choose=jaccard_join.cheapest_boundary):
+        raise Chosen(choose(costs))
+
+    def text(n: int) -> str:
+        words = range(9) if near_copies else random.Random(n).sample(range(60), 9)
+        return " ".join(f"w{word}" for word in words)
+
+    monkeypatch.setattr(jaccard_join, "cheapest_boundary", choose_and_stop)
+    rows = [(n, f"{text(n)} own{n}") for n in range(4_000)]
+    with pytest.raises(Chosen) as chosen:
+        jaccard_join.similar_pairs(documents(spark, rows), words=1)
+    assert (chosen.value.args[0] <= 10) == near_copies
