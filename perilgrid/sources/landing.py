@@ -156,7 +156,10 @@ class Landing:
         load_id, abandoned = uuid4().hex, self._open_loads()
         self.table.save_progress(open_loads=[*abandoned, load_id])
         entries = look_up(counts, promised, [_NAME]).withColumn("load_id", F.lit(load_id))
-        (self._ledger.append if self.table.exists() else self._ledger.replace)(entries)
+        if self.table.exists():
+            self._ledger.append(entries)
+        else:
+            self._ledger.replace(entries)
         self.table.commit(staged, open_loads=abandoned)
 
     def _open_loads(self) -> list[str]:

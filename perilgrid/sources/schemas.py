@@ -110,4 +110,4 @@ def fit_to(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame, which the optimizer drops from any plan."""
-    return fit_to(spark.range(0).drop("id"), schema).limit(0)
+    return fit_to(spark.range(1).drop("id"), schema).limit(0)
