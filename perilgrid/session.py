@@ -28,8 +28,12 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# One machine lists folders faster than it can schedule a job to list them.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+LOCAL_SETTINGS = {
+    # One machine lists folders faster than it can schedule a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Its tasks are cheap too, so even a small write into many folders should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
 
 _LEAST_CLUSTER_PARTITIONS = 4_000
 _APPLIED = "perilgrid.defaultsApplied"

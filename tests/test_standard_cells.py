@@ -1,4 +1,7 @@
-"""H3 ids: examples from the standard's documentation, and the structure that it guarantees."""
+"""H3 ids: a few examples, and the structure that the standard guarantees.
+
+The examples were written from memory of its documentation, and not checked with an H3 library.
+"""
 
 import numpy as np
 import pandas as pd
