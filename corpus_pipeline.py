@@ -2,9 +2,11 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the rows that they keep,
-with their columns unchanged.
+with their columns unchanged. As a script: ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perilgrid.llm.decontamination import drop_contaminated
@@ -15,7 +17,7 @@ from perilgrid.llm.packing import pack_sequences
 from perilgrid.llm.tokens import tokenize
 from perilgrid.llm.toxicity import drop_toxic, fit_toxicity
 from perilgrid.scratch import materialize
-from perilgrid.session import apply_defaults
+from perilgrid.session import apply_defaults, build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("input", help="folder of the input tables")
+    parser.add_argument("output", help="a new folder for the batches, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
