@@ -11,6 +11,7 @@ Subsets and single shingles are both *signatures*, each with the list of the set
 Candidates from a list must pass a bound on their overlap, and are then compared in full.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -18,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilgrid.functions.numbers import or_zero
 from perilgrid.llm.rows import keep_once, text_of
 from perilgrid.llm.shingles import ordered_sets
 from perilgrid.operators.combine import join_on, look_up
@@ -33,6 +35,9 @@ ALWAYS_HEAVY = 256
 # Making, shuffling and grouping one signature costs about as much as this many steps of a scan.
 SIGNATURE_COST = 100
 
+# Where pivots get nowhere in lists of this mean length, so many more are tried before scanning.
+LONG_LIST, PIVOT_RETRIES = 200, 4
+
 # A long list is scanned in tiles of this many sets on either side.
 TILE = 1_024
 
@@ -198,19 +203,24 @@ def _spanning_links(sets: DataFrame, postings: DataFrame, percent: int) -> DataF
 
     Sets that are known to be connected need no comparison. So every set first tries just one
     pivot, which joins up a group of near copies in linear time, for as long as that halves the
-    pairs left. All pairs that then still lie in different components are scanned.
+    pairs left. Long lists get a few more tries, with random pivots. All pairs that then still lie
+    in different components are scanned.
     """
     links = sets.sparkSession.range(0).select(F.col("id").alias("source"), F.lit(0).alias("target"))
-    postings, before, attempt = postings.withColumn("component", F.col("node")), math.inf, 0
-    affordable = sets.count()
-    while True:
+    postings, affordable = postings.withColumn("component", F.col("node")), sets.count()
+    before, misses = math.inf, 0
+    for attempt in itertools.count():
         postings = materialize(_open_lists(postings, attempt))
-        pending = _outsiders(postings).agg(F.sum(F.col("length") - 1.0)).first()[0] or 0
-        if pending <= affordable or pending > before / 2:
+        pairs = or_zero(F.sum(F.col("length") - 1.0))
+        pending, scans = _outsiders(postings).agg(pairs, F.count("*")).first()
+        misses += pending > before / 2
+        if pending <= affordable or misses > (PIVOT_RETRIES if pending > LONG_LIST * scans else 0):
             break
         found = _verify(_pivot_pairs(postings), sets, percent).select(links.columns)
-        links = materialize(links.union(found))
-        postings, before, attempt = _label(postings.select(*_POSTING), links), pending, attempt + 1
+        links, before = materialize(links.union(found)), pending
+        postings = _label(postings.select(*_POSTING), links)
+        if misses:
+            postings = postings.withColumn("typicality", F.lit(0.0))
     if not pending:
         return links
     return links.union(_verify(_scan_lists(postings), sets, percent).select(links.columns))

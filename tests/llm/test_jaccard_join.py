@@ -68,7 +68,8 @@ def test_groups_equal_brute_force_on_odd_rows_and_tiled_lists(spark, monkeypatch
     assert values(found, *found.columns) == ordered(components(rows, 4, 85))
 
 
-def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize("decoys", [0, 20])
+def test_many_near_copies_take_a_linear_number_of_comparisons(spark, monkeypatch, decoys):
     verify, compared = jaccard_join._verify, []
 
     def count_and_verify(pairs, *args):
@@ -78,8 +79,11 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark
     monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
     words = prose(random.Random(2), 200).split()
     rows = [(n, " ".join([*words[: n % 200], f"own{n}", *words[n % 200 :]])) for n in range(1_000)]
-    found = jaccard_join.near_duplicate_groups(documents(spark, rows))
-    assert values(found, "component_id") == [0] * 1_000
+    # Excerpts have no shingle of their own and so look like the best pivots, but match no copy.
+    excerpts = [(-1 - n, " ".join(words[10 * n : 10 * n + 15])) for n in range(decoys)]
+    excerpts += [(-100 - n, " ".join(words[n : n + 5])) for n in range(10 * decoys)]
+    found = jaccard_join.near_duplicate_groups(documents(spark, rows + excerpts), boundary=0)
+    assert values(found.where("doc_id >= 0"), "component_id") == [0] * 1_000
     assert sum(compared) < 3_000
 
 
