@@ -157,13 +157,13 @@ def _write_archives(folder: str, archive_records: int, batches: Batches) -> Iter
 
 def _record(capture: dict, original: dict | None, payload: bytes) -> tuple[dict, bytes]:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-    http_headers = http % len(payload) + _BLANK_LINE
+    http_headers, digest = http % len(payload) + _BLANK_LINE, _digest(payload)
     headers = {
         "WARC-Type": "response",
-        "WARC-Record-ID": _record_id(capture),
+        "WARC-Record-ID": _record_id(capture, digest),
         "WARC-Date": capture["timestamp"],
         "WARC-Target-URI": quote(capture["url"], safe=string.punctuation),
-        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": capture["page_id"],
     }
@@ -172,15 +172,15 @@ def _record(capture: dict, original: dict | None, payload: bytes) -> tuple[dict,
     revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(original),
+        "WARC-Refers-To": _record_id(original, digest),
         "WARC-Refers-To-Target-URI": quote(original["url"], safe=string.punctuation),
         "WARC-Refers-To-Date": original["timestamp"],
     }
     return headers | revisit, http_headers
 
 
-def _record_id(capture: dict) -> str:
-    name = "{page_id} {timestamp} {url}".format_map(capture)
+def _record_id(capture: dict, digest: str) -> str:
+    name = "{0} {page_id} {timestamp} {url}".format(digest, **capture)
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 

@@ -25,6 +25,7 @@ ROWS = [
     (200, "http://a.example/x y\r\nWARC-Type: evil", "\r\n\r\nWARC/1.1\r\n\r\n", None),
     *[(201, "http://twice.example", "repeated row", None)] * 2,
     (202, None, None, None),
+    (203, "", "another payload under the same id, URL and time", None),
     (203, "", "", None),
     (None, "http://nobody.example", "long " * 600_000, None),
 ]
