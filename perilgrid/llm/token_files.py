@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.llm.arrays import bounds_of
-from perilgrid.llm.rows import text_of
+from perilgrid.llm.rows import bounded_sample, text_of
 from perilgrid.llm.storage import FileWriter, new_folder, open_file
 from perilgrid.llm.tasks import Batches, map_batches, slices
 from perilgrid.llm.tokens import ENCODE_BYTES, Encoder
@@ -67,8 +67,8 @@ def write_token_files(
     """Encode every text, append ``end_id``, and store the ids in a new folder, ordered by id.
 
     A null or empty text is the end id alone. Null ids come first, and rows with equal ids all stay,
-    ordered by a hash of their texts. Where the ``sample_docs`` short documents with the lowest
-    hashes are too few to learn from, the dictionary is empty.
+    ordered by a hash of their texts. The dictionary learns from at most ``sample_docs`` short
+    documents; where there are too few, it is empty.
     """
     spark = docs.sparkSession
     encoder = Encoder(tokenizer_file)
@@ -77,7 +77,7 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
 
     short = texts.where(F.octet_length("text") <= SAMPLE_DOC_BYTES)
-    sample = short.withColumn("draw", F.xxhash64("doc_id", "text")).sort("draw").limit(sample_docs)
+    sample = bounded_sample(short, sample_docs, docs.count())
     trained = map_batches(sample, partial(_train, serialise), "dictionary binary").collect()
     dictionary = bytes(trained[0].dictionary) if trained else b""
     folder = new_folder(spark, path)
