@@ -26,7 +26,7 @@ KNOWN_PIECES = 1_000_000
 # Longer pieces make a worker forget sooner.
 KNOWN_BYTES = 32 << 20
 
-_PIECES_PER_CALL = 2_000
+_PIECES_PER_CALL = 200
 
 _BYTES = np.arange(256)
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in _BYTES])
@@ -98,18 +98,27 @@ class Encoder:
         """Encode the pieces that are new, and return the number under which each is known."""
         while len(self._pieces) > KNOWN_PIECES or self._pieces.nbytes > KNOWN_BYTES:
             self._pieces = self._pieces[: len(self._pieces) // 2]
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids, lengths = [self._ids[: self._bounds[known]]], [np.diff(self._bounds[: known + 1])]
-        for first in range(known, len(coded.dictionary), _PIECES_PER_CALL):
-            new = coded.dictionary[first : first + _PIECES_PER_CALL].cast(pa.string())
-            words = new.to_numpy(zero_copy_only=False).tolist()
+        # Hashing the few distinct pieces at hand is far cheaper than hashing all known ones.
+        coded, known = pieces.dictionary_encode(), len(self._pieces)
+        places = pc.index_in(self._pieces, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = known + np.arange(len(new))
+        self._add(coded.dictionary.take(new))
+        return numbers[coded.indices]
+
+    def _add(self, pieces: pa.Array) -> None:
+        bounds = self._bounds[: len(self._pieces) + 1]
+        ids, lengths = [self._ids[: bounds[-1]]], [np.diff(bounds)]
+        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(texts), _PIECES_PER_CALL):
+            words = texts[first : first + _PIECES_PER_CALL]
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(new)))
-        self._pieces = coded.dictionary
+            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return coded.indices[known:].to_numpy()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, with_ids: bool = True) -> DataFrame:
