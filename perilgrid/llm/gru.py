@@ -2,6 +2,8 @@
 
 Windows are the columns of a ``(steps, windows)`` array of bytes, filled up at the end with ``PAD``.
 Both directions and all windows advance together, so one step is a handful of array operations.
+Gates and candidates are squashed by the softsign ``x / (1 + |x|)`` (Glorot and Bengio, 2010), since
+the exponentials of sigmoid and tanh would take half of the time spent on each byte.
 """
 
 from collections.abc import Callable
@@ -28,7 +30,7 @@ class ByteGru:
             "bias": np.zeros((classes, 1)),
         }
         # Update gates start nearly closed, so that the gradient reaches far back at once.
-        weights["input"][_UPDATE] -= 2
+        weights["input"][_UPDATE] -= 3
         weights["input"][:, PAD::_SYMBOLS] = 0
         self.weights = {name: values.astype(dtype) for name, values in weights.items()}
 
@@ -52,9 +54,9 @@ class ByteGru:
         for step in reversed(range(len(symbols))):
             (update, reset, candidate), recalled = tape[step]
             before, at_state = states[step], carried + from_output[step]
-            at_candidate = at_state * update * (1 - candidate**2)
-            at_update = at_state * (candidate - before) * update * (1 - update)
-            at_reset = at_candidate * recalled * reset * (1 - reset)
+            at_candidate = at_state * update * (1 - np.abs(candidate)) ** 2
+            at_update = at_state * (candidate - before) * _gate_slope(update)
+            at_reset = at_candidate * recalled * _gate_slope(reset)
             at_gates[:, step] = at_recalled = np.array([at_update, at_reset, at_candidate])
             at_recalled[_CANDIDATE] *= reset
             recurrent += before.swapaxes(1, 2) @ at_recalled
@@ -93,20 +95,20 @@ class ByteGru:
         inputs, recurrent = self.weights["input"], self.weights["recurrent"]
         states = np.empty((len(symbols) + 1, *symbols.shape[1:], inputs.shape[2]), inputs.dtype)
         states[0] = 0
-        with np.errstate(over="ignore"):
-            for read, before, after in zip(symbols, states, states[1:]):
-                gates, recalled = inputs.take(read, axis=1), before @ recurrent
-                update, reset, candidate = gates
-                gates[:_CANDIDATE] += recalled[:_CANDIDATE]
-                _logistic(gates[:_CANDIDATE], 1)
-                candidate += reset * recalled[_CANDIDATE]
-                _logistic(candidate, 2)
-                candidate -= 1
-                np.subtract(candidate, before, out=after)
-                after *= update
-                after += before
-                if tape is not None:
-                    tape.append((gates, recalled[_CANDIDATE]))
+        for read, before, after in zip(symbols, states, states[1:]):
+            values, recalled = inputs.take(read, axis=1), before @ recurrent
+            (update, reset, candidate), gates = values, values[:_CANDIDATE]
+            gates += recalled[:_CANDIDATE]
+            _softsign(gates)
+            gates *= 0.5
+            gates += 0.5
+            candidate += reset * recalled[_CANDIDATE]
+            _softsign(candidate)
+            np.subtract(candidate, before, out=after)
+            after *= update
+            after += before
+            if tape is not None:
+                tape.append((values, recalled[_CANDIDATE]))
         return states
 
     def _probabilities(self, states: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -121,9 +123,13 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
     return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1).astype(np.intp)
 
 
-def _logistic(values: np.ndarray, scale: int) -> None:
-    """``scale / (1 + exp(-scale * x))`` in place: the sigmoid at scale 1, and tanh + 1 at 2."""
-    values *= -scale
-    np.exp(values, out=values)
-    values += 1
-    np.divide(scale, values, out=values)
+def _softsign(values: np.ndarray) -> None:
+    """Squash values into (-1, 1), in place."""
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    """The derivative of a gate, which is a softsign moved into (0, 1), from its value."""
+    return 2 * np.minimum(gate, 1 - gate) ** 2
