@@ -107,7 +107,8 @@ def fit_language_model(
         "lang", F.substring(content, start, EXCERPT_BYTES).alias("excerpt")
     )
     size_of = F.create_map(*(F.lit(part) for pair in ({"": 0} | sizes).items() for part in pair))
-    sample = bounded_sample(excerpts, sample_docs, size_of[F.col("lang")]).collect()
+    population = size_of[F.col("lang")] * float(len(sizes))
+    sample = bounded_sample(excerpts, sample_docs, population).collect()
     if not sample:
         return LanguageModel([UNDETERMINED], ByteGru(1, 1))
 

@@ -24,8 +24,9 @@ def in_fold(folds: int, fold: int) -> Column:
 def bounded_sample(rows: DataFrame, size: int, population: Column | int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their values and so the same in every run.
 
-    ``population`` is roughly the number of rows. If it is that of each row's class instead, all
-    classes get an equal share. It lets tasks discard rows that have no chance before any is sent.
+    ``population`` is roughly the number of rows, so that tasks discard all but a few times ``size``
+    of them before any is sent. For an equal share of each class of rows, give the size of the row's
+    class times the number of classes.
     """
     expected_rank = (F.xxhash64(bundle(rows.columns)) / 2.0**64 + 0.5) * population
     return rows.where(expected_rank < 4 * size).sort(expected_rank).limit(size)
