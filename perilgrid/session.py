@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Free a step's shuffle files once its result is stored, not at the next garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Small batches keep Python workers lean where rows are long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # The JVM only interprets longer methods, so Spark had better split such a stage up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a field is still a usable response.
