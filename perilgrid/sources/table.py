@@ -139,8 +139,8 @@ class Table:
         updates = materialize(updates, slot=f"updates of {self.path}")
         rows, outgoing = updates, []
         if self.exists():
-            fixed = F.when(F.lit(key_fixes_partition), _folder_value(self.partition))
-            place = F.concat_ws("/", fixed, *map(_folder_value, self._folders[1:]))
+            levels = zip(self._folders, (F.lit(key_fixes_partition), F.lit(True)))
+            place = F.concat_ws("/", *(F.when(fixed, _folder_value(by)) for by, fixed in levels))
             if not (places := _distinct(updates, place)):
                 return updates
             stored = self._with_file_names().where(_is_among(place, places))

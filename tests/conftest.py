@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             # Hundreds of tiny jobs run fastest with small buffers and without the slow compiler.
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xmn400m"
-            " -XX:ReservedCodeCacheSize=400m",
+            " -XX:ReservedCodeCacheSize=400m -Djdk.lang.Process.launchMechanism=VFORK",
             "spark.buffer.pageSize": "1m",
         }
     )

@@ -4,10 +4,11 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from perilgrid.feeds import OPENAQ, USGS, Feed
-from perilgrid.plans.lake import Lake
+from perilgrid.plans.lake import Lake, refresh_events
 from perilgrid.sources import files
 from perilgrid.sources.schemas import POPULATION
 from perilgrid.sources.table import Table
@@ -121,6 +122,19 @@ def test_silver_catches_up_after_a_stop_and_ignores_a_stale_batch(lake, stop_aft
     assert values(lake.events(), "severity_level", "event_time") == [("critical", at(days=-5))]
 
 
+def test_a_failed_full_refresh_followed_by_a_batch_keeps_every_key(spark, lake):
+    def upsert(*ids: str) -> None:
+        stream = deliver(lake, USGS, *({"event_id": name} for name in ids))
+        loads.start_upsert(lake, {USGS: stream}, NOON).awaitTermination()
+
+    upsert("a", "b")
+    lost = landed(spark, USGS, {}).withColumn("place", F.raise_error("lost input").cast("string"))
+    with pytest.raises(PySparkException, match="lost input"):
+        refresh_events(lake, {USGS: lost}, NOON, full=True)
+    upsert("c")
+    assert values(lake.bronze[USGS].read(), "event_id") == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize("table", ["live_event_versions", "live_daily_exposure"])
 def test_downgraded_and_redated_events_leave_their_groups(spark, lake, stop_after_write, table):
     def start(stream):
