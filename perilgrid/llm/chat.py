@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perilgrid.llm.rows import text_of
+from perilgrid.operators.combine import union_all
 
 OPEN, COLON, CLOSE = "### ", ": ", "</turn>"
 END = CLOSE + "\n"
@@ -77,10 +78,10 @@ def format_chats(
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Render conversations: ``conv_id``, ``part``, ``text``, ``loss_spans`` and ``n_escaped``.
+    """Render turns as ``conv_id``, ``part``, ``whole``, ``text``, ``loss_spans`` and ``n_escaped``.
 
     A conversation's text is that of its parts in order. A part covers ``turns_per_part`` turn
-    numbers, so most conversations are one row and an endless one is spread over many tasks. The
+    numbers, so an endless conversation is spread over many tasks; most lie ``whole`` in part 0. The
     loss spans are the contents of the ``loss_roles``, as ``start`` (from 0) and ``length`` in code
     points of the part's text. Each finished text is parsed once more and held against its turns.
 
@@ -95,9 +96,13 @@ def format_chats(
         number.alias("turn"),
         source.alias("source"),
     )
+    # A row without a turn tells part 0 that its conversation has other parts.
+    longer = numbered.where("part != 0").select("conv_id", F.lit(0).alias("part")).distinct()
+    is_turn = F.col("source").isNotNull()
+
     # Texts cross the shuffle once, before they are rendered beside their source.
-    gathered = numbered.repartition("conv_id", "part")
-    written = gathered.select("*", F.inline(F.array(_written(F.col("source")))))
+    gathered = union_all([numbered, longer]).repartition("conv_id", "part")
+    written = gathered.select("*", F.inline(F.array(F.when(is_turn, _written(F.col("source"))))))
 
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "source")
     rendered = F.concat("header", "content", F.lit(END))
@@ -110,9 +115,11 @@ def format_chats(
         written.withColumn("end", end)
         .groupBy("conv_id", "part")
         .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.sort_array(F.collect_list(F.when(is_turn, entry))).alias("entries"),
+            F.every(is_turn & (F.col("part") == 0)).alias("whole"),
             F.count_if(F.col("level") > VERBATIM).alias("n_escaped"),
         )
+        .where(F.size("entries") > 0)
         .withColumn("text", F.array_join("entries.rendered", ""))
     )
     identical = parse(F.col("text")) == F.col("entries.source")
@@ -120,6 +127,7 @@ def format_chats(
     return parts.select(
         "conv_id",
         "part",
+        "whole",
         F.when(identical, F.col("text")).otherwise(failure).alias("text"),
         F.array_compact("entries.span").alias("loss_spans"),
         "n_escaped",
@@ -130,8 +138,9 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     """Counts and digests per conversation, read from its formatted text and loss spans alone.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn; ``loss_sha256`` and
-    ``loss_chars`` cover the unescaped text under the mask. Parts are parsed where they lie. SHA-256
-    can't be merged from pieces, so only the final concatenation sees a conversation whole.
+    ``loss_chars`` cover the unescaped text under the mask. Parts are parsed where they lie, and
+    whole conversations digested there too. SHA-256 can't be merged from pieces, so what was read
+    from the parts of a longer one is put end to end in one task, and must fit into one row.
     """
     text = F.col("text")
 
@@ -141,28 +150,25 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    read = F.struct(
+    read = formatted.withColumn("turns", parse(text)).select(
+        "conv_id",
         "part",
+        "whole",
+        F.size("turns").alias("n_turns"),
+        F.length(text).alias("formatted_chars"),
         F.array_join(F.transform("turns", lines), "").alias("lines"),
         F.array_join(F.transform("loss_spans", masked), "").alias("loss"),
     )
-    whole = (
-        formatted.withColumn("turns", parse(text))
-        .select("conv_id", F.size("turns").alias("n"), F.length(text).alias("chars"), read)
-        .toDF("conv_id", "n_turns", "formatted_chars", "read")
-        .groupBy("conv_id")
-        .agg(
-            F.sum("n_turns").alias("n_turns"),
-            F.sum("formatted_chars").alias("formatted_chars"),
-            F.sort_array(F.collect_list("read")).alias("parts"),
-        )
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+
+    def sha256(column: str) -> Column:
+        sent = F.when(F.col("whole"), F.sha2(column, 256)).otherwise(F.col(column)).alias("sent")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", sent)))["sent"], "")
+        return F.when(F.every("whole"), joined).otherwise(F.sha2(joined, 256))
+
+    return read.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        sha256("lines").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        sha256("loss").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
