@@ -32,9 +32,10 @@ from perilgrid.sources import files
 ARCHIVE_BYTES = 1 << 30
 ARCHIVE_RECORDS = 100_000
 
-# A reading task takes stretches of an archive of this size.
-_STRETCH_BYTES = 4 << 20
+# About how much of the archives one reading task takes.
+READ_BYTES = 16 << 20
 
+_PLACE = ("file", "offset")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _RUN = (
@@ -120,8 +121,9 @@ def read_collection(spark: SparkSession, path: str) -> DataFrame:
     index, folder = materialize(read_index(spark, path)), files.qualified(spark, f"{path}/archives")
 
     def fetch(entries: DataFrame) -> DataFrame:
-        stretches = entries.repartition("file", F.floor(F.col("offset") / _STRETCH_BYTES))
-        places = stretches.sortWithinPartitions("file", "offset")
+        # Spark would size the tasks by the entries, which are tiny beside the records they name.
+        tasks = (entries.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
+        places = entries.repartitionByRange(tasks, *_PLACE).sortWithinPartitions(*_PLACE)
         return map_batches(places, partial(_read_records, folder), _RECORD)
 
     revisits = index.where(F.col("original_id").isNotNull())
