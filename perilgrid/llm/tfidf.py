@@ -44,9 +44,9 @@ class TermCounts(NamedTuple):
 class TfIdf:
     """A vocabulary with its inverse document frequencies.
 
-    The words outside the vocabulary are folded into one last term, whose weight is the norm that
-    they would have at weight 1 each. One stray term thus hardly turns a long text, and texts with
-    no term at all are each other's nearest neighbours.
+    The words outside the vocabulary are folded into one last term. Every text holds it at least
+    once, so its ``idf`` is 1, and texts with no other term are each other's nearest neighbours. It
+    outweighs one stray term, but grows too slowly for harmless padding to hide several.
     """
 
     terms: list[str]
@@ -57,7 +57,7 @@ class TfIdf:
         found, every_text = count_terms(texts, self.terms), np.arange(len(texts))
         ends = np.searchsorted(found.rows, every_text, side="right")
         own = (1 + np.log(found.counts)) * self.idf[found.terms]
-        weights = np.insert(own, ends, np.sqrt(1 + found.other_words))
+        weights = np.insert(own, ends, 1 + np.log1p(found.other_words))
         rows = np.insert(found.rows, ends, every_text)
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         bounds = np.concatenate([[0], ends + every_text + 1])

@@ -1,6 +1,5 @@
 """The index against brute force, and toxicity scores on held-out labels."""
 
-import math
 import random
 
 import numpy as np
@@ -49,7 +48,7 @@ def test_vectors_are_unit_tf_idf_with_frequencies_from_all_documents(spark):
     terms, weights, bounds = fit_tfidf(docs, ["cat", "walk*"]).vectors(
         pa.array(["cat «walked» cat one two three", ""])
     )
-    raw = np.array([(1 + math.log(2)) * (1 + math.log(4 / 3)), 1 + math.log(4 / 2), 2])
+    raw = (1 + np.log([2, 1, 4])) * (1 + np.log([4 / 3, 4 / 2, 4 / 4]))
     assert (terms.tolist(), bounds.tolist()) == ([0, 1, 2, 2], [0, 3, 4])
     assert weights == pytest.approx([*raw / np.linalg.norm(raw), 1])
 
@@ -85,6 +84,12 @@ def test_scores_come_with_toxic_examples_as_evidence(spark, model):
     assert [(int(seen.example_id) % 5, seen.toxic) for seen in rude.evidence] == [(0, 1)] * 3
 
 
+def test_padding_does_not_hide_insults(spark, model):
+    padding = prose(random.Random(11), 3_000)
+    docs = documents(spark, [(1, f"{padding} {' '.join(INSULTS)}"), (2, padding)])
+    assert values(toxicity.drop_toxic(docs, model), "doc_id") == [2]
+
+
 def test_only_toxic_rows_are_dropped_and_odd_ones_stay(spark, model):
     docs = documents(spark, [(1, "blorvish grobnak"), *odd_rows()])
     assert_same_rows(toxicity.drop_toxic(docs, model), docs.where("doc_id IS DISTINCT FROM 1"))
