@@ -29,6 +29,9 @@ LEAST_LIFT = 10
 # The number of terms that may be expected to pass the test by chance.
 CHANCE_TERMS = 1.0
 
+# Byte by byte: ASCII letters in lower case, and a space for any ASCII that separates words.
+_ASCII_FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
 
 class TermCounts(NamedTuple):
     """How often each term occurs in each text, sorted by text and term."""
@@ -66,10 +69,20 @@ class TfIdf:
 
 def count_terms(texts: pa.Array, wanted: list[str] | None = None) -> TermCounts:
     """Count the wanted terms, or all. Each distinct word is stemmed and looked up only once."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
-    words = pc.ascii_split_whitespace(spaced)
+    words = _split_words(texts)
     coded = words.flatten().dictionary_encode()
-    distinct, letters = coded.dictionary, pc.utf8_length(coded.dictionary).to_numpy()
+    distinct = pc.utf8_lower(coded.dictionary)
+    letters = pc.utf8_length(distinct).to_numpy()
+    rows, codes = pc.list_parent_indices(words).to_numpy(), coded.indices.to_numpy()
+    n_words = np.bincount(rows[(letters > 0)[codes]], minlength=len(texts))
+    if wanted is not None:
+        # Only a word that begins like a wanted term can be one, or have one as its stem.
+        openings = pa.array([term[: min(STEM_LETTERS)] for term in wanted], pa.string())
+        cut = pc.utf8_slice_codeunits(distinct, 0, min(STEM_LETTERS))
+        hopeful = np.asarray(pc.is_in(cut, openings))
+        distinct, letters, kept = distinct.filter(hopeful), letters[hopeful], hopeful[codes]
+        rows, codes = rows[kept], (np.cumsum(hopeful) - 1)[codes[kept]]
+
     forms = [pc.if_else(letters > 0, distinct, None)]
     for length in STEM_LETTERS:
         stems = pc.utf8_replace_slice(distinct, length, 2**31, "*")
@@ -79,14 +92,23 @@ def count_terms(texts: pa.Array, wanted: list[str] | None = None) -> TermCounts:
     by_word = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
     by_word = by_word.reshape(1 + len(STEM_LETTERS), len(distinct))
 
-    rows, codes = pc.list_parent_indices(words).to_numpy(), coded.indices.to_numpy()
     has_term, width = (by_word >= 0).any(axis=0)[codes], max(1, len(vocabulary))
     terms = by_word.take(codes[has_term], axis=1)
     keys, counts = np.unique((rows[has_term] * width + terms)[terms >= 0], return_counts=True)
-    others = np.bincount(rows[~has_term & (letters > 0)[codes]], minlength=len(texts))
+    others = n_words - np.bincount(rows[has_term], minlength=len(texts))
     return TermCounts(*np.divmod(keys, width), counts, vocabulary, others)
 
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's runs of letters, marks and digits, perhaps with an empty one at either end.
+
+    A byte table blanks the ASCII separators, which leaves the pattern only the rare other ones.
+    """
+    plain = [text.translate(_ASCII_FOLDED) for text in texts.cast(pa.binary()).to_pylist()]
+    spaced = pc.replace_substring_regex(pa.array(plain, pa.string()), r"[^\pL\pM\pN ]+", " ")
+    return pc.ascii_split_whitespace(spaced)
+
+
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """At most so many terms that are significantly more common in a ``text`` with ``label`` 1."""
     n, n_with = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

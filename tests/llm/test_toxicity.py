@@ -1,14 +1,18 @@
 """The index against brute force, and toxicity scores on held-out labels."""
 
 import random
+import unicodedata
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from perilgrid.llm import jobs, toxicity
 from perilgrid.llm.block_max import BlockMaxIndex
-from perilgrid.llm.tfidf import fit_tfidf
+from perilgrid.llm.tfidf import STEM_LETTERS, count_terms, fit_tfidf
 from tests.compare import assert_same_rows, sample_dir
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.rows import frame, values
@@ -43,6 +47,25 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     assert len(read) < 10
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("aAÉé1\u0301山 \n\x00_,«\u00a0") | st.text("aAÉ "), max_size=4),
+    st.sampled_from([None, [], ["a", "é1", "aaaa", "aaaa*", "aéaaa*", "山"]]),
+)
+def test_term_counts_equal_brute_force(texts, wanted):
+    expected, others = Counter(), [0] * len(texts)
+    for row, text in enumerate(texts):
+        spaced = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in text.lower())
+        for word in spaced.split():
+            forms = [word, *(f"{word[:n]}*" for n in STEM_LETTERS if len(word) >= n)]
+            terms = [form for form in forms if wanted is None or form in wanted]
+            expected.update((row, term) for term in terms)
+            others[row] += not terms
+    found = count_terms(pa.array(texts, pa.string()), wanted)
+    places = zip(found.rows, found.vocabulary.take(found.terms).to_pylist())
+    assert (dict(zip(places, found.counts)), found.other_words.tolist()) == (expected, others)
+
+
 def test_vectors_are_unit_tf_idf_with_frequencies_from_all_documents(spark):
     docs = documents(spark, [(1, "Cat, cat… CAT! dog"), (2, "cat walking"), (3, None)])
     terms, weights, bounds = fit_tfidf(docs, ["cat", "walk*"]).vectors(
