@@ -19,9 +19,10 @@ from perilgrid.plans.lake import Lake
 from perilgrid.plans.population import populated_cells
 from perilgrid.plans.silver import EVENT_KEY, conform, fallback_key, id_fixes_date
 from perilgrid.scratch import materialize
+from perilgrid.sources import files
 from perilgrid.sources.schemas import LINEAGE
 from perilgrid.sources.table import Table
-from perilgrid.streaming.runner import for_each_batch, start
+from perilgrid.streaming.runner import for_each_batch
 from perilgrid.streaming.state import first_sightings
 
 # The feeds whose measurements can make an event severe.
@@ -30,6 +31,7 @@ MEASURED_FEEDS = (USGS, FIRMS, OPENAQ)
 # Orders the versions of an event as bronze does, whichever feed it is from.
 _VERSION = ("_source_updated_at", "_ingested_at", *LINEAGE)
 
+_NOTICE_KEY = ("hazard_id", "severity_level", "source")
 _NOTICE_SCHEMA = "hazard_id string, severity_level string, source string, noticed_at timestamp_ntz"
 
 
@@ -46,26 +48,33 @@ def _event_versions(landed: PerFeed) -> DataFrame:
     return union_all(versions(feed, rows) for feed, rows in landed.items())
 
 
+def _notice_folder(lake: Lake) -> str:
+    return f"{lake.root}/severe_notices"
+
+
 def start_notices(lake: Lake, landed: PerFeed, every: timedelta | None = None) -> StreamingQuery:
-    """Append one notice when a hazard is first seen as high, and another for critical."""
+    """Append one notice when a hazard is first seen as high, and another for critical.
+
+    The stored notices are the only state. With a state store, each task would report metrics for
+    every shuffle partition, which on a cluster adds up to gigabytes of task results per batch.
+    """
     severe = _event_versions(landed).where(is_severe() & F.col("hazard_id").isNotNull())
-    new = first_sightings(
-        severe, ["hazard_id", "severity_level", "source"], [F.min("_loaded_at").alias("noticed_at")]
-    )
+    files.make_folder(lake.spark, _notice_folder(lake))
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        issued = notices(lake).where(F.col("batch_id") < batch_id)
+        new = first_sightings(batch, issued, _NOTICE_KEY, [F.min("_loaded_at").alias("noticed_at")])
         # A batch that comes again lands in the same folder, and so adds nothing.
-        batch.write.parquet(f"{lake.root}/severe_notices/batch_id={batch_id}", mode="overwrite")
+        new.write.parquet(f"{_notice_folder(lake)}/batch_id={batch_id}", mode="overwrite")
 
-    writer = new.writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, lake.checkpoint("severe_notices"), every)
+    sightings = severe.select(*_NOTICE_KEY, "_loaded_at")
+    return for_each_batch(sightings, append, lake.checkpoint("severe_notices"), every)
 
 
 def notices(lake: Lake) -> DataFrame:
     """The notices issued so far, each with the ``batch_id`` that issued it."""
-    return lake.spark.read.schema(f"{_NOTICE_SCHEMA}, batch_id bigint").parquet(
-        f"{lake.root}/severe_notices"
-    )
+    reader = lake.spark.read.schema(f"{_NOTICE_SCHEMA}, batch_id bigint")
+    return reader.parquet(_notice_folder(lake))
 
 
 def daily_exposure(lake: Lake) -> Table:

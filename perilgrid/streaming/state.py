@@ -5,20 +5,23 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perilgrid.operators.combine import union_all
 from perilgrid.sources.table import Table
 
 
-def first_sightings(rows: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
-    """Each key of a stream, with ``figures`` over its rows, in the batch that first has it.
+def first_sightings(
+    batch: DataFrame, earlier: DataFrame, keys: Sequence[str], figures: Sequence[Column]
+) -> DataFrame:
+    """Each key of a batch that isn't among the ``earlier`` ones, with ``figures`` over its rows.
 
-    This is ``dropDuplicates`` written as an aggregate, so that a flood of copies is combined before
-    the shuffle: a key is new as long as all its rows carry one batch's timestamp. Keys stay in the
-    state store for good, so this suits rare ones; see :func:`unseen` for those of a whole feed.
+    This is an anti-join written as one aggregate, so that a flood of copies is combined before the
+    shuffle and the earlier keys are never broadcast. Each batch reads all of those, so this suits
+    rare keys; see :func:`unseen` for those of a whole feed.
     """
     return (
-        rows.withColumn("_batch", F.current_timestamp())
+        union_all([batch, earlier.select(*keys, F.lit(True).alias("_earlier"))])
         .groupBy(*keys)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), *figures)
+        .agg((F.count("_earlier") == 0).alias("_is_new"), *figures)
         .where("_is_new")
         .drop("_is_new")
     )

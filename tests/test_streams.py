@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import OPENAQ, USGS, Feed
@@ -109,6 +110,33 @@ def test_each_notice_is_issued_once_in_the_batch_that_first_shows_it(lake):
     ]
 
 
+def test_notices_hold_no_state_and_outlast_a_batch_that_comes_again(lake, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_stop(writer, path, **options):
+        write(writer, path, **options)
+        if "/severe_notices/" in path:
+            raise ConnectionError
+
+    def notify(day: int, *ids: str):
+        quakes = ({"event_id": name, "magnitude": 6.5, "_loaded_at": at(days=day)} for name in ids)
+        query = severe.start_notices(lake, {USGS: deliver(lake, USGS, {}, *quakes)})
+        query.awaitTermination()
+        return query
+
+    assert not notify(0).lastProgress.stateOperators
+    notify(1, "a", "a")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DataFrameWriter, "parquet", write_and_stop)
+        notify(2, "a", "b")
+    notify(40, "a", "b", "c")
+    assert values(severe.notices(lake), "batch_id", "hazard_id", "noticed_at") == [
+        (1, "usgs_a", at(days=1)),
+        (2, "usgs_b", at(days=2)),
+        (3, "usgs_c", at(days=40)),
+    ]
+
+
 def test_silver_catches_up_after_a_stop_and_ignores_a_stale_batch(lake, stop_after_write):
     def start(stream):
         return loads.start_upsert(lake, {USGS: stream}, NOON)
