@@ -138,7 +138,7 @@ def gold_daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replace the mart of severe events and exposure per day, type, level and country."""
     mart = open_lake(spark, out_dir).summary
     exposure = views(spark, data_dir).exposure(*gold.SUMMARY_GROUP, "severity_score")
-    mart.replace(gold.daily_summary(exposure))
+    mart.replace(gold.daily_summary(materialize(exposure)))
     return mart.read().withColumn("hazard_ids", F.array_join("hazard_ids", ","))
 
 

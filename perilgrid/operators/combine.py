@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many keys make a broadcast of a few megabytes.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with every column that any has; missing values are null."""
@@ -24,6 +27,14 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def shuffled_if_many(rows: DataFrame, n_keys: int) -> DataFrame:
+    """Rule out broadcasting in the rows' next join, if that is on more than a few keys.
+
+    Spark goes by the size of Parquet files, in which millions of keys can look small.
+    """
+    return rows.hint("merge") if n_keys > MAX_BROADCAST_KEYS else rows
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of a table with one row per key. Every row stays, and stays single."""
     return join_on(rows, table, keys, "left")

@@ -19,6 +19,9 @@ SUMMARY_GROUP = ("event_date", "hazard_type", "severity_level", "country_iso3")
 # The most that Spark can hold in one row, and the most that an id takes there beyond its text.
 MAX_ROW_BYTES, _BYTES_PER_ID = 2**31 - 2**20, 16
 
+# About the most ids that one task of the daily summary sorts.
+IDS_PER_RANGE = 250_000
+
 
 def exposure_by_disk(disks: DataFrame, cells: DataFrame) -> DataFrame:
     """The ``people`` in each distinct disk that covers a populated cell.
@@ -63,10 +66,14 @@ def daily_summary(exposure: DataFrame) -> DataFrame:
 
     A group is cut into ranges of ids, which are summed and sorted in separate tasks and only then
     put end to end. A group whose ids fit into no row fails the job; it is never split or cut.
+
+    Spark collects a few hundred ids per range to find their bounds, so the number of ranges follows
+    the number of events. ``exposure`` is read several times, and had better be stored.
     """
+    n_ranges = exposure.count() // IDS_PER_RANGE + 1
     ranged = exposure.select(
         *SUMMARY_GROUP, "hazard_id", "severity_score", "estimated_population_exposed"
-    ).repartitionByRange(*SUMMARY_GROUP, "hazard_id")
+    ).repartitionByRange(n_ranges, *SUMMARY_GROUP, "hazard_id")
     blocks = (
         ranged.withColumn("block", F.spark_partition_id())
         .groupBy(*SUMMARY_GROUP, "block")

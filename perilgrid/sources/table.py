@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilgrid.feeds import Schema
-from perilgrid.operators.combine import union_all
+from perilgrid.operators.combine import shuffled_if_many, union_all
 from perilgrid.operators.versions import contested_keys, survivors
 from perilgrid.scratch import materialize
 from perilgrid.sources import files
@@ -141,14 +141,19 @@ class Table:
         if self.exists():
             levels = zip(self._folders, (F.lit(key_fixes_partition), F.lit(True)))
             place = F.concat_ws("/", *(F.when(fixed, _folder_value(by)) for by, fixed in levels))
-            if not (places := _distinct(updates, place)):
+            if not (places := _counts(updates, place)):
                 return updates
             stored = self._with_file_names().where(_is_among(place, places))
+            stored = shuffled_if_many(stored, places.total())
             contested = contested_keys(stored, updates, keys, version, ties_win, ["_file"])
             contested = materialize(contested, slot=f"contested keys of {self.path}")
-            outgoing = _distinct(contested.where("NOT _stale"), F.col("_stored._file"))
+            replaced = _counts(contested, F.when(~F.col("_stale"), F.col("_stored._file")))
+            n_stale = replaced.pop(None, 0)
+            outgoing = list(replaced)
             rewritten = self._scan(self.path, self.schema(), outgoing)
-            rows = union_all(survivors(rewritten, updates, contested, keys))
+            rewritten = shuffled_if_many(rewritten, replaced.total())
+            offered = shuffled_if_many(updates, n_stale)
+            rows = union_all(survivors(rewritten, offered, contested, keys))
         staged, progress = self.stage(rows), {}
         if note_changes:
             folders = (name.partition("/")[0] for name in [*outgoing, *self._files_of(staged)])
@@ -294,6 +299,11 @@ def _distinct(rows: DataFrame, name: Column) -> list[str]:
     return [value for (value,) in rows.select(name).distinct().collect()]
 
 
+def _counts(rows: DataFrame, name: Column) -> Counter:
+    """Like :func:`_distinct`, with the number of rows under each name."""
+    return Counter(dict(rows.groupBy(name.alias("name")).count().collect()))
+
+
 def _is_among(name: Column, names: Iterable[str]) -> Column:
     """Like ``isin``, but one literal for any number of names, which builds the plan far faster."""
     return F.array_contains(F.split(F.lit("\n".join(names)), "\n"), name)

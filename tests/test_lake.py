@@ -1,5 +1,6 @@
 """Keeping the stored layers current, and exporting them."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -130,6 +131,20 @@ def test_a_hot_group_spread_over_many_blocks_is_one_row_with_all_ids_in_order(sp
     assert (row.event_count, row.avg_severity, row.total_population_exposed) == (90, 1.0, 180.0)
 
 
+def test_the_summary_has_as_many_ranges_as_its_events_need(spark, configure, monkeypatch, plans):
+    def n_ranges(events) -> int:
+        plan = plans(gold.daily_summary(events))
+        return int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan)[1])
+
+    configure({"spark.sql.shuffle.partitions": "4000"})
+    events = exposure_rows(spark, 85)
+    assert n_ranges(events) == 1
+    monkeypatch.setattr(gold, "IDS_PER_RANGE", 10)
+    assert n_ranges(events) == 9
+    (row,) = gold.daily_summary(events).collect()
+    assert (row.event_count, row.hazard_ids) == (85, [f"e{n:02}" for n in range(85)])
+
+
 def test_a_group_too_large_for_any_row_fails_clearly(spark, monkeypatch):
     monkeypatch.setattr(gold, "MAX_ROW_BYTES", 1_000)
     with pytest.raises(PySparkException, match="Too many ids for one summary row: flood high"):

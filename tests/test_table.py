@@ -98,6 +98,20 @@ def test_a_key_that_fixes_its_date_is_not_looked_for_elsewhere(table):
     assert values(table.read([str(MON)]), "version") == [2]
 
 
+def test_a_merge_broadcasts_few_keys_but_not_many_however_well_they_compress(spark, table, plans):
+    def many(version: str):
+        columns = ("string(id) AS id", f"int({version}) AS version", f"date'{WED}' AS day")
+        return spark.range(220_000, numPartitions=2).selectExpr(*columns)
+
+    table.append(many("2"))
+    table.merge(many("if(id % 2 = 0, 1, 3)"), ["id"], ["version"])
+    assert "BroadcastExchange" not in plans(table.read())
+    merge(table, ("0", 4, WED))
+    assert "SortMergeJoin" not in plans(table.read())
+    versions = table.read([str(WED)]).groupBy("version").count()
+    assert values(versions, "version", "count") == [(2, 109_999), (3, 110_000), (4, 1)]
+
+
 @pytest.fixture
 def cut_short(monkeypatch):
     """Run a change so that it stops after so many of its moves."""
