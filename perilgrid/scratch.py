@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perilgrid.session import is_local
+from perilgrid.session import SPLITTABLE, is_local
 
 # The scratch folders that this application has made, and so the only ones that it may clear.
 _MADE_HERE: set[str] = set()
@@ -68,7 +68,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     path = f"{_slot_folder(spark, slot) if slot else scratch_folder(spark)}/rows"
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.options(**SPLITTABLE).parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 

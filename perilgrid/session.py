@@ -9,7 +9,17 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# A task that sorts or shuffles holds all its rows, and those of a feed take over ten times more
+# room there than in Parquet. So tasks read this much at most, and more input means more tasks.
+SPLIT_BYTES = 16 << 20
+
+# A file can be split only between its row groups, so the library writes small ones.
+SPLITTABLE = {"parquet.block.size": str(SPLIT_BYTES // 2)}
+
 DEFAULT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+    # Shuffled rows are packed less tightly, so a task can take more bytes of them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * SPLIT_BYTES),
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Free a step's shuffle files once its result is stored, not at the next garbage collection.

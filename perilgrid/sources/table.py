@@ -18,6 +18,7 @@ from perilgrid.feeds import Schema
 from perilgrid.operators.combine import shuffled_if_many, union_all
 from perilgrid.operators.versions import contested_keys, survivors
 from perilgrid.scratch import materialize
+from perilgrid.session import SPLITTABLE
 from perilgrid.sources import files
 from perilgrid.sources.catalog import declare_table
 from perilgrid.sources.schemas import ddl, no_rows
@@ -286,7 +287,7 @@ class Table:
 
 
 def _overwrite(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(partitionOverwriteMode="static", **SPLITTABLE)
     writer.parquet(path, mode="overwrite", partitionBy=list(folders), compression="snappy")
 
 

@@ -13,7 +13,8 @@ from perilgrid.jobs import analyses, ingest, layers
 from perilgrid.operators.combine import look_up
 from perilgrid.plans import gold
 from perilgrid.plans.lake import refresh_events
-from tests.rows import NOON, landed
+from perilgrid.sources.table import Table
+from tests.rows import NOON, landed, values
 
 
 @pytest.fixture
@@ -63,6 +64,24 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, configure, plan_of
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("place", ["scratch", "table"])
+def test_a_large_stored_file_is_read_by_several_tasks_even_with_no_core_to_spare(
+    spark, tmp_path, place
+):
+    busy = session.apply_defaults(spark.newSession())
+    busy.conf.set("spark.sql.files.minPartitionNum", "1")
+    rows = busy.range(400_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS digest")
+    if place == "scratch":
+        stored = scratch.materialize(rows)
+    else:
+        table = Table(busy, str(tmp_path), "digests", rebalance=False)
+        table.replace(rows)
+        stored = table.read()
+    per_task = values(stored.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(stored.inputFiles()) == 1
+    assert sum(per_task) == 400_000 and max(per_task) < 200_000
+
+
 @pytest.fixture
 def share(spark, monkeypatch):
     """Make the session report a checkpoint folder, which can't be changed once it runs."""
