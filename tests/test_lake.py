@@ -1,6 +1,5 @@
 """Keeping the stored layers current, and exporting them."""
 
-import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -132,15 +131,11 @@ def test_a_hot_group_spread_over_many_blocks_is_one_row_with_all_ids_in_order(sp
 
 
 def test_the_summary_has_as_many_ranges_as_its_events_need(spark, configure, monkeypatch, plans):
-    def n_ranges(events) -> int:
-        plan = plans(gold.daily_summary(events))
-        return int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan)[1])
-
     configure({"spark.sql.shuffle.partitions": "4000"})
     events = exposure_rows(spark, 85)
-    assert n_ranges(events) == 1
+    assert "SinglePartition, REPARTITION_BY_NUM" in plans(gold.daily_summary(events))
     monkeypatch.setattr(gold, "IDS_PER_RANGE", 10)
-    assert n_ranges(events) == 9
+    assert "FIRST, 9), REPARTITION_BY_NUM" in plans(gold.daily_summary(events))
     (row,) = gold.daily_summary(events).collect()
     assert (row.event_count, row.hazard_ids) == (85, [f"e{n:02}" for n in range(85)])
 
